@@ -147,3 +147,5 @@ ASSIGNMENTS = View(
 )
 
 WEEKLY_VIEWS = (INVOICES, TAGS, PAYERS, SERVICES, ASSIGNMENTS)
+
+ALL_VIEWS = (*WEEKLY_VIEWS, TYPED_INVOICES, CHANGES)
