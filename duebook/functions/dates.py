@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampType
 
+from duebook.functions.measures import as_column
+
 # A bare cast would also accept "2025", "2025-03" and the year 0000.
 _YEAR_MONTH_DAY = "((?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"
 _BILLING_PERIOD = r"^(0[1-9]|1[0-2])-[0-9]{4}\z"
@@ -21,8 +23,15 @@ def whole_date(text: Column | str) -> Column:
 
 
 def leading_date(text: Column | str) -> Column:
-    """The ``YYYY-M-D`` date that the text starts with, after any spaces."""
-    return F.try_to_date(F.regexp_extract(text, f"^ *{_YEAR_MONTH_DAY}", 1))
+    """The ``YYYY-M-D`` date that the text starts with, after any spaces.
+
+    A bare cast is several times faster than the pattern. It is trusted where the text opens with a
+    four-digit year and the day is not the 1st, which the cast also supplies when there is no day.
+    """
+    cast = F.try_to_date(text)
+    opens_with_year = F.ascii(text).between(ord("1"), ord("9")) & (F.instr(text, "-") == 5)
+    by_pattern = F.try_to_date(F.regexp_extract(text, f"^ *{_YEAR_MONTH_DAY}", 1))
+    return F.when(opens_with_year & (F.dayofmonth(cast) > 1), cast).otherwise(by_pattern)
 
 
 def instant(moment: datetime) -> Column:
@@ -35,6 +44,11 @@ def days_until(day: date, start: Column | str) -> Column:
     return F.datediff(F.lit(day), start)
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """The exact seconds between two wall-clock times, whatever the session's time zone."""
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+
+
 def day_first_text(day: Column | str) -> Column:
     """The date as accountants write it, ``DD-MM-YYYY``."""
     return F.date_format(day, "dd-MM-yyyy")

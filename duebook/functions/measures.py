@@ -9,17 +9,20 @@ MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
 
 
+def as_column(value: Column | str) -> Column:
+    """The column itself, or the one of that name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
 def total(amount: Column | str = "amount", where: Column | None = None) -> Column:
     """The exact sum of the amounts that meet ``where``. Nulls are skipped and an empty sum is 0."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    counted = amount if where is None else F.when(where, amount)
+    counted = amount if where is None else F.when(where, as_column(amount))
     return F.coalesce(F.sum(counted), F.lit(0)).cast(MONEY_TOTAL)
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as a double, null if ``whole`` is 0. Dividing decimals would keep too few digits."""
-    part, whole = (F.col(side) if isinstance(side, str) else side for side in (part, whole))
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+    return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -8,18 +8,25 @@ from duebook.functions.text import fold, matches_any
 from duebook.settings import Settings
 
 
+def has_status(settings: Settings, *statuses: str) -> Column:
+    """Whether the status is one of ``statuses``. The usual spellings skip the slower, collated comparison."""
+    status = F.col("status")
+    usual = status.isin(*settings.standing_statuses, settings.void_status)
+    return F.when(usual, status.isin(*statuses)).otherwise(matches_any(status, statuses))
+
+
 def is_pending(settings: Settings) -> Column:
-    return matches_any("status", [settings.pending_status])
+    return has_status(settings, settings.pending_status)
 
 
 def is_collected(settings: Settings) -> Column:
     """Paid in full or in part."""
-    return matches_any("status", settings.collected_statuses)
+    return has_status(settings, *settings.collected_statuses)
 
 
 def is_standing(settings: Settings) -> Column:
     """Pending or collected, as opposed to void, written off or held."""
-    return matches_any("status", [*settings.collected_statuses, settings.pending_status])
+    return has_status(settings, *settings.standing_statuses)
 
 
 def was_sent() -> Column:

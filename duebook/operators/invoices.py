@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from duebook.functions import rules
 from duebook.functions.dates import DateField
+from duebook.operators.columns import computed_once
 from duebook.operators.joins import left_join_many, lookup
 from duebook.settings import Settings
 
+_DATE_SOURCES = {"issue_date": "issued", "sent_date": "sent", "paid_date": "paid"}
+
 
 def with_payer(invoices: DataFrame, payers: DataFrame, how: str = "inner") -> DataFrame:
     """Add the payer's name. By default, invoices of an unknown payer drop."""
@@ -32,6 +35,12 @@ def invoice_lines(invoices: DataFrame, payers: DataFrame, services: DataFrame, t
     return with_each_tag_row(with_each_service_row(with_payer(invoices, payers), services), tags)
 
 
+def lines_of_few(invoices: DataFrame, payers: DataFrame, services: DataFrame, tags: DataFrame) -> DataFrame:
+    """The same lines for a small share of all invoices. Only their own services and tags are shuffled."""
+    services = lookup(services, invoices.select("service_id").distinct(), "service_id", "left_semi")
+    return invoice_lines(invoices, payers, services, lookup(tags, invoices.select("id"), "id", "left_semi"))
+
+
 def with_service(rows: DataFrame, services: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:
     """Add some columns of the row's service. Repeated service rows multiply nothing."""
     return lookup(rows, services.select("service_id", *columns).distinct(), "service_id", how)
@@ -43,10 +52,16 @@ def with_age(invoices: DataFrame, settings: Settings) -> DataFrame:
     return invoices.withColumns({"issue_date": issued.strict(), "age_days": issued.age_days(settings.as_of)})
 
 
-def with_dates(invoices: DataFrame) -> DataFrame:
-    """Add ``issue_date``, ``sent_date`` and ``paid_date``, each read leniently."""
-    sources = {"issue_date": "issued", "sent_date": "sent", "paid_date": "paid"}
-    return invoices.withColumns({name: DateField.of(invoices, source).lenient() for name, source in sources.items()})
+def with_dates(invoices: DataFrame, *names: str) -> DataFrame:
+    """Add the named ones, or all, of ``issue_date``, ``sent_date`` and ``paid_date``, read leniently."""
+    dates = {name: DateField.of(invoices, _DATE_SOURCES[name]).lenient() for name in names or _DATE_SOURCES}
+    return computed_once(invoices, dates)
+
+
+def with_days_to_pay(invoices: DataFrame) -> DataFrame:
+    """Add ``sent_date``, ``paid_date`` and ``days_to_pay``, the days from the one to the other."""
+    dated = with_dates(invoices, "sent_date", "paid_date")
+    return dated.withColumn("days_to_pay", F.datediff("paid_date", "sent_date"))
 
 
 def overdue_once(
@@ -58,19 +73,17 @@ def overdue_once(
 
 
 def standing(invoices: DataFrame, settings: Settings) -> DataFrame:
-    """Pending and collected invoices, with their dates, a ``pending`` flag and ``days_to_pay``.
+    """Pending and collected invoices, with a ``pending`` flag.
 
-    The status is believed over the dates: a pending invoice has no ``paid_date``.
+    The status is believed over the dates: a pending invoice loses any payment date that it has.
     """
-    dated = with_dates(invoices.where(rules.is_standing(settings))).withColumn("pending", rules.is_pending(settings))
-    believed = dated.withColumn("paid_date", F.when(~F.col("pending"), F.col("paid_date")))
-    return believed.withColumn("days_to_pay", F.datediff("paid_date", "sent_date"))
+    flagged = invoices.where(rules.is_standing(settings)).withColumn("pending", rules.is_pending(settings))
+    return flagged.withColumn("paid", F.when(~F.col("pending"), F.col("paid")))
 
 
 def timed_payments(invoices: DataFrame, settings: Settings) -> DataFrame:
     """Collected invoices that were paid on or after the day of sending, with ``days_to_pay``."""
-    collected = with_dates(invoices.where(rules.is_collected(settings)))
-    return collected.withColumn("days_to_pay", F.datediff("paid_date", "sent_date")).where(F.col("days_to_pay") >= 0)
+    return with_days_to_pay(invoices.where(rules.is_collected(settings))).where(F.col("days_to_pay") >= 0)
 
 
 def booked(invoices: DataFrame, settings: Settings) -> DataFrame:
@@ -81,5 +94,5 @@ def booked(invoices: DataFrame, settings: Settings) -> DataFrame:
     """
     complete = F.col("os_id").isNotNull() & F.col("amount").isNotNull() & F.col("issue_date").isNotNull()
     in_order = F.col("pending") | (F.col("paid_date") >= F.col("issue_date"))
-    usable = standing(invoices, settings).where(complete & in_order)
+    usable = with_dates(standing(invoices, settings), "issue_date", "paid_date").where(complete & in_order)
     return usable.select("id", "os_id", "amount", "issue_date", "paid_date")

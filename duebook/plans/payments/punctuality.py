@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions import rules
 from duebook.functions.calendar import each_date, mondays
+from duebook.functions.dates import DateField
 from duebook.functions.measures import ratio, total
-from duebook.operators.invoices import standing, timed_payments, with_payer, with_service
+from duebook.operators.invoices import standing, timed_payments, with_days_to_pay, with_payer, with_service
 from duebook.settings import STANDARD, Settings
 from duebook.sources.views import Source, open_views
 
@@ -42,7 +43,8 @@ def payer_scorecard(spark: SparkSession, source: Source, settings: Settings = ST
     missing or precedes the sending.
     """
     views = open_views(spark, source)
-    sent = standing(views.invoices, settings).where(F.year("sent_date") == (year or settings.run_date.year - 1))
+    year = year or settings.run_date.year - 1
+    sent = with_days_to_pay(standing(views.invoices, settings).where(DateField.of(views.invoices, "sent").in_years([year])))
     days, pending = F.col("days_to_pay"), F.col("pending")
     figures = {
         "sent": F.count("*"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.calendar import DAY, month_end
 from duebook.functions.dates import calendar_months, days_until
 from duebook.functions.measures import ratio, total
-from duebook.operators.invoices import booked, standing, timed_payments
+from duebook.operators.invoices import booked, standing, timed_payments, with_days_to_pay
 from duebook.settings import STANDARD, Settings
 from duebook.sources.views import Source, open_views
 
@@ -61,7 +61,7 @@ def payment_survival_curve(spark: SparkSession, source: Source, settings: Settin
 
     Pending invoices count for as long as they have been waiting, so slow payers don't look fast.
     """
-    invoices = standing(open_views(spark, source).invoices, settings).where(F.col("os_id").isNotNull())
+    invoices = with_days_to_pay(standing(open_views(spark, source).invoices, settings)).where(F.col("os_id").isNotNull())
     waiting = days_until(settings.run_date, "sent_date")
     watched = F.when(F.col("pending"), waiting).when(F.col("paid_date") <= settings.run_date, F.col("days_to_pay"))
     histogram = (

@@ -57,9 +57,9 @@ def billing_cube(spark: SparkSession, source: Source, settings: Settings = STAND
     ``rolled_up`` adds 4, 2 and 1 for the dimensions that are summed over, in that order.
     """
     views = open_views(spark, source)
-    invoices = with_payer(standing(views.invoices, settings), views.payers).withColumn("issue_year", F.year("issue_date"))
+    invoices = with_payer(with_dates(standing(views.invoices, settings), "issue_date"), views.payers)
     # A service is billed every month, so this shrinks the rows before the join and before the cube copies them.
-    yearly = invoices.groupBy("os_id", "issue_year", "service_id").agg(
+    yearly = invoices.groupBy("os_id", F.year("issue_date").alias("issue_year"), "service_id").agg(
         F.count("*").alias("invoices"), total().alias("billed"), total(where=F.col("pending")).alias("pending_amount")
     )
     described = with_service(yearly, views.services, "client_id", rules.service_kind())
@@ -75,7 +75,7 @@ def billing_cube(spark: SparkSession, source: Source, settings: Settings = STAND
 
 def client_summaries(invoices: DataFrame, services: DataFrame) -> DataFrame:
     """For each payer and issue year, the invoice count and a HyperLogLog sketch of the clients billed."""
-    dated = with_dates(invoices).select("os_id", F.year("issue_date").alias("issue_year"), "service_id")
+    dated = with_dates(invoices, "issue_date").select("os_id", F.year("issue_date").alias("issue_year"), "service_id")
     billed = with_service(dated.dropna(), services.where(F.col("client_id").isNotNull()), "client_id")
     return billed.groupBy("os_id", "issue_year").agg(
         F.count("*").alias("invoices"), F.hll_sketch_agg("client_id", SKETCH_PRECISION).alias("client_sketch")

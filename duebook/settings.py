@@ -52,6 +52,10 @@ class Settings:
     def run_date(self) -> date:
         return self.as_of.date()
 
+    @property
+    def standing_statuses(self) -> tuple[str, ...]:
+        return (*self.collected_statuses, self.pending_status)
+
     @property
     def first_day(self) -> date:
         """Where the daily, weekly and monthly series start: 1 January of the first year."""

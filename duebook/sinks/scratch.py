@@ -35,9 +35,9 @@ def output_folder(spark: SparkSession, output: Output) -> Folder:
     return scratch_folder(spark) if output is None else Folder.at(spark, output)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once into shared storage.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage and tells the planner its true size.
     """
-    return (scratch_folder(rows.sparkSession) / "rows").store(rows)
+    return (scratch_folder(rows.sparkSession) / "rows").store(rows, *partition_by)

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -73,11 +72,11 @@ class View:
             raise SourceError(f"view {self.name}: {'; '.join(problems)}")
         return rows.selectExpr(*selected)
 
-    def with_library_names(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"{field.source_name} AS {field.name}" for field in self.fields))
+    def with_library_names(self, rows: DataFrame, *extra: str) -> DataFrame:
+        return rows.selectExpr(*(f"{field.source_name} AS {field.name}" for field in self.fields), *extra)
 
     def with_source_names(self, rows: DataFrame, *extra: str) -> DataFrame:
-        return rows.select(*(F.col(field.name).alias(field.source_name) for field in self.fields), *extra)
+        return rows.selectExpr(*(f"{field.name} AS {field.source_name}" for field in self.fields), *extra)
 
 
 KEY = T.LongType()

@@ -18,15 +18,16 @@ class Views:
     ``paid`` are dates as the source delivers them, which may be dirty text.
     """
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], folder: str | None = None):
         self.spark = spark
         self._read = read
+        self._folder = folder
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Views":
         """Views stored as ``<folder>/<view>.parquet``, each a file or a directory."""
-        return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+        return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"), folder)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> "Views":
@@ -38,6 +39,10 @@ class Views:
         """Views that the caller has built, by view name and with source column names."""
         return cls(spark, frames.__getitem__)
 
+    def location(self, view: View) -> str | None:
+        """The view's Parquet file or directory, if the views are stored in a folder."""
+        return self._folder and f"{self._folder}/{view.name}.parquet"
+
     def raw(self, view: View) -> DataFrame:
         """The view under its source column names."""
         if view.name not in self._opened:

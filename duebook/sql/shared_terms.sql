@@ -24,6 +24,15 @@ versions AS NOT MATERIALIZED (
 ),
 invoices AS (SELECT * FROM versions WHERE cambio_id IS NULL),
 changes AS (SELECT * FROM versions WHERE cambio_id IS NOT NULL),
+-- A version that held for some time, which one replaced in the same instant did not.
+held_versions AS (
+    SELECT *, coalesce(cambio_ts, TIMESTAMP '-infinity') AS held_from,
+        lead(cambio_ts, 1, TIMESTAMP 'infinity') OVER (PARTITION BY id ORDER BY cambio_ts NULLS FIRST, cambio_id)
+            AS held_until
+    FROM versions
+    QUALIFY held_from < held_until
+),
+final_invoices AS (SELECT * FROM held_versions WHERE held_until = TIMESTAMP 'infinity' AND NOT is_deleted),
 service_rows AS (
     SELECT *,
         coalesce(alumno_apellido, 'None') || ', ' || coalesce(alumno_nombre, 'None') AS client,
