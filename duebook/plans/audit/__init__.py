@@ -1 +1,14 @@
 """What an auditor asks of the books: duplicates, gaps, odd amounts, samples and hidden age."""
+
+from duebook.plans.audit.amounts import amount_outliers, audit_sample, double_billing
+from duebook.plans.audit.clients import duplicate_client_clusters
+from duebook.plans.audit.numbering import invoice_number_gaps, reissue_chains
+
+__all__ = [
+    "amount_outliers",
+    "audit_sample",
+    "double_billing",
+    "duplicate_client_clusters",
+    "invoice_number_gaps",
+    "reissue_chains",
+]

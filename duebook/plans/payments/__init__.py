@@ -1 +1,19 @@
 """How payers pay. Windows here run over counts per payer and day, never over a payer's invoices."""
+
+from duebook.plans.payments.punctuality import collected_late, payer_scorecard, payer_slowdown
+from duebook.plans.payments.timing import (
+    approx_days_to_pay_quantiles,
+    collection_cohorts,
+    days_to_pay_percentiles,
+    payment_survival_curve,
+)
+
+__all__ = [
+    "approx_days_to_pay_quantiles",
+    "collected_late",
+    "collection_cohorts",
+    "days_to_pay_percentiles",
+    "payer_scorecard",
+    "payer_slowdown",
+    "payment_survival_curve",
+]

@@ -1,5 +1,7 @@
 """Handing the reports to the accountants as files that a spreadsheet opens."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,22 +10,33 @@ from duebook.operators.profiles import cell_counts
 from duebook.plans.weekly.run import prepare_run
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.archive import ReportArchive
-from duebook.sinks.formats import CSV
+from duebook.sinks.formats import CSV, FORMATS
+from duebook.sinks.layouts import LAYOUTS
 from duebook.sinks.scratch import Output, output_folder
 from duebook.sources.views import Source
 
 
+def packing_list(headed_reports: Mapping[str, DataFrame]) -> DataFrame:
+    """For every column of every report: the title, the header and its rows, null cells and empty cells."""
+    columns = union_all(
+        cell_counts(report).withColumns({"report": F.lit(name), "title": F.lit(LAYOUTS[name].title)})
+        for name, report in headed_reports.items()
+    )
+    return columns.select("report", "column_no", "title", "header", "row_count", "null_cells", "empty_cells")
+
+
 def report_bundle_export(
-    spark: SparkSession, source: Source, settings: Settings = STANDARD, output: Output = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = STANDARD,
+    output: Output = None,
+    file_format: str = CSV.name,
 ) -> DataFrame:
-    """Write all four reports, empty or not, as headed CSV to ``<output>/exports`` under the run date.
+    """Write all four reports, empty or not, with their headers to ``<output>/exports`` under the run date.
 
-    Returns a packing list with the rows, null cells and empty cells of every column, as read back.
+    Returns their packing list, counted in the files as they read back.
     """
+    chosen_format = FORMATS[file_format]
     archive = ReportArchive(output_folder(spark, output) / "exports")
-    bundle = archive.draft(prepare_run(spark, source, settings).reports, settings, CSV).publish()
-    packing_list = union_all(
-        cell_counts(bundle.report(name)).withColumns({"report": F.lit(name), "title": F.lit(bundle.title(name))})
-        for name in bundle.names
-    )
-    return packing_list.select("report", "column_no", "title", "header", "row_count", "null_cells", "empty_cells")
+    bundle = archive.draft(prepare_run(spark, source, settings).reports, settings, chosen_format).publish()
+    return packing_list({name: bundle.report(name) for name in bundle.names})

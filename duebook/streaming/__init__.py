@@ -5,3 +5,19 @@ last call with the same ``output`` stopped, works through what has arrived since
 stored. Without a ``feed``, it replays the stored view. No result depends on how the rows are batched, on
 the order in which they arrive or on where a job was stopped.
 """
+
+from duebook.streaming.alerts import stream_overdue_alerts
+from duebook.streaming.balances import stream_payer_balance
+from duebook.streaming.landing import stream_change_landing
+from duebook.streaming.payments import stream_remittance_sessions, stream_sent_to_collected
+from duebook.streaming.reports import stream_overdue_invoices, stream_unstaffed_services
+
+__all__ = [
+    "stream_change_landing",
+    "stream_overdue_alerts",
+    "stream_overdue_invoices",
+    "stream_payer_balance",
+    "stream_remittance_sessions",
+    "stream_sent_to_collected",
+    "stream_unstaffed_services",
+]
