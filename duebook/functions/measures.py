@@ -14,6 +14,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def holds(condition: Column) -> Column:
+    """The condition, with null taken as false."""
+    return F.coalesce(condition, F.lit(False))
+
+
 def total(amount: Column | str = "amount", where: Column | None = None) -> Column:
     """The exact sum of the amounts that meet ``where``. Nulls are skipped and an empty sum is 0."""
     counted = amount if where is None else F.when(where, as_column(amount))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 IGNORE_CASE_AND_ACCENTS = "UNICODE_CI_AI"
 
+# A replacement invoice opens its notes with the number of the invoice that it replaces.
+REPLACES = "Reemplaza a "
+CITATION = rf"^{REPLACES}([0-9]{{5}}-[0-9]{{8}})"
+
 # The Unicode blocks that hold precomposed Latin, Greek and Cyrillic letters.
 _LETTER_BLOCKS = (range(0x00C0, 0x0530), range(0x1E00, 0x2000))
 

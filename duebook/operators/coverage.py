@@ -83,5 +83,6 @@ def in_vacant_month(rows: DataFrame, runs: DataFrame, how: str = "inner") -> Dat
     previous_end, next_start, month = F.col("previous_end"), F.col("next_start"), F.col("month_start")
     first_free_month_end = F.last_day(F.add_months(previous_end, 1))
     long_runs = runs.where(previous_end.isNull() | next_start.isNull() | (first_free_month_end < next_start))
-    spans_month = (previous_end.isNull() | (previous_end < month)) & (next_start.isNull() | (next_start > F.last_day(month)))
-    return lookup(rows, long_runs, "service_id", how, where=month.isNotNull() & spans_month)
+    opens_before = previous_end.isNull() | (previous_end < month)
+    closes_after = next_start.isNull() | (next_start > F.last_day(month))
+    return lookup(rows, long_runs, "service_id", how, where=month.isNotNull() & opens_before & closes_after)

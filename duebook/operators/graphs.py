@@ -20,7 +20,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
         links.select("id", F.col("parent_id").alias("root_id"), F.lit(1).alias("depth"), F.lit(True).alias("moved"))
     )
     while not reach.where("moved").isEmpty():
-        onward = reach.select(F.col("id").alias("root_id"), F.col("root_id").alias("next_id"), F.col("depth").alias("steps"))
+        onward = reach.select("id", "root_id", "depth").toDF("root_id", "next_id", "steps")
         reach = stage(
             reach.join(onward, "root_id", "left").select(
                 "id",
@@ -68,5 +68,5 @@ def _is_star_forest(edges: DataFrame) -> bool:
     """Whether each node that points somewhere is the end of no other edge."""
     origins = edges.select("node", F.lit(True).alias("points"))
     targets = edges.select(F.col("target").alias("node"), F.lit(False).alias("points"))
-    nodes = origins.unionByName(targets).groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("tangled"))
-    return nodes.where("tangled").isEmpty()
+    tangled = F.bool_or("points") & (F.count("*") > 1)
+    return origins.unionByName(targets).groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()

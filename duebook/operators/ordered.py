@@ -85,16 +85,3 @@ class Ordering:
         )
         same_cell = [F.col(name).eqNullSafe(F.col(other)) for name, other in cell.items()]
         return blocks.join(carries, same_cell, "left").drop(*cell.values()).withColumns(result)
-
-
-def lower_median(histogram: DataFrame, within: tuple[str, ...], value: str, count: str) -> DataFrame:
-    """The exact median of each group, or the lower of its two middle values, with ``group_size``.
-
-    ``histogram`` has one row for each group and value, and says in ``count`` how often the value occurs.
-    """
-    ordering = Ordering(within, (value,))
-    occurrences = F.col(count)
-    ranked = ordering.scan(ordering.cut(histogram), running={"_through": occurrences}, overall={"group_size": occurrences})
-    through, size = F.col("_through"), F.col("group_size")
-    holds_middle = (2 * through >= size) & (2 * (through - occurrences) < size)
-    return ranked.where(holds_middle).select(*within, value, "group_size")

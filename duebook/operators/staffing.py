@@ -63,6 +63,11 @@ def unstaffed_report(waiting: DataFrame, summary: DataFrame, settings: Settings)
     )
 
 
+def unstaffed_rows(services: DataFrame, assignments: DataFrame, settings: Settings) -> DataFrame:
+    """The whole staffing report, in no order."""
+    return unstaffed_report(awaiting_assignee(services, settings), assignment_summary(assignments), settings)
+
+
 def shortest_gap_first(report: DataFrame) -> DataFrame:
     """Ties go by service, which also lets a range of equal gaps be sorted by several tasks."""
     return report.orderBy("gap_days", "service_id")

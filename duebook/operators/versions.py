@@ -5,10 +5,14 @@ invoice view holds the opening versions. Their ``committed_ts`` and ``change_id`
 before every change.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import rules
+from duebook.functions.dates import instant
+from duebook.functions.measures import holds
 from duebook.settings import Settings
 
 COMMIT_ORDER = ("committed_ts", "change_id")
@@ -27,14 +31,19 @@ def changed_versions(changes: DataFrame) -> DataFrame:
     return changes.withColumn("deleted", F.col("operation") == DELETE).drop("operation", "received_ts")
 
 
+def committed_by(moment: datetime) -> Column:
+    """Whether the version existed at an instant. Opening versions always did."""
+    return F.col("committed_ts").isNull() | (F.col("committed_ts") <= instant(moment))
+
+
 def exists_pending(settings: Settings) -> Column:
     """Whether the version is of a pending invoice; never null."""
-    return ~F.col("deleted") & rules.is_pending(settings).eqNullSafe(True)
+    return ~F.col("deleted") & holds(rules.is_pending(settings))
 
 
 def exists_collected(settings: Settings) -> Column:
     """Whether the version is of a collected invoice; never null."""
-    return ~F.col("deleted") & rules.is_collected(settings).eqNullSafe(True)
+    return ~F.col("deleted") & holds(rules.is_collected(settings))
 
 
 def latest(versions: DataFrame, *per: str) -> DataFrame:
@@ -46,3 +55,10 @@ def latest(versions: DataFrame, *per: str) -> DataFrame:
     group = ("id", *per)
     rest = F.struct(*(name for name in versions.columns if name not in group))
     return versions.groupBy(*group).agg(F.max_by(rest, F.struct(*COMMIT_ORDER)).alias("last")).select(*group, "last.*")
+
+
+def invoices_at(moment: datetime, invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """The invoice view as it stood at a later instant."""
+    changed = latest(changed_versions(changes).where(committed_by(moment)))
+    unchanged = invoices.join(changed, "id", "left_anti")
+    return unchanged.unionByName(changed.where(~F.col("deleted")).select(*invoices.columns))

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from duebook.functions import rules
 from duebook.functions.dates import is_billing_period
-from duebook.functions.measures import MONEY, MONEY_TOTAL, whole_quotient
+from duebook.functions.measures import MONEY, MONEY_TOTAL, holds, whole_quotient
 from duebook.operators.invoices import with_service
 from duebook.operators.joins import lookup
-from duebook.operators.ordered import Ordering, lower_median
+from duebook.operators.medians import lower_median
+from duebook.operators.ordered import Ordering
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.scratch import stage
+from duebook.sources.schemas import INVOICES, SERVICES
 from duebook.sources.views import Source, open_views
 
 
@@ -27,9 +29,14 @@ def double_billing(spark: SparkSession, source: Source, settings: Settings = STA
         .agg(F.min(F.struct("id", "invoice_no")).alias("original"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    copies = lookup(invoices, repeated, charge).where(F.col("id") != F.col("original.id"))
-    same_number = (F.col("invoice_no") == F.col("original.invoice_no")).eqNullSafe(True)
-    return copies.select("id", F.col("original.id").alias("original_id"), *charge, "group_size", same_number.alias("same_number"))
+    copies = lookup(invoices, stage(repeated), charge).where(F.col("id") != F.col("original.id"))
+    return copies.select(
+        "id",
+        F.col("original.id").alias("original_id"),
+        *charge,
+        "group_size",
+        holds(F.col("invoice_no") == F.col("original.invoice_no")).alias("same_number"),
+    )
 
 
 def amount_outliers(spark: SparkSession, source: Source, min_peers: int = 10, deviations: int = 5) -> DataFrame:
@@ -37,19 +44,16 @@ def amount_outliers(spark: SparkSession, source: Source, min_peers: int = 10, de
 
     Far means more than ``deviations`` median absolute deviations from the median. Both medians are exact.
     """
-    views = open_views(spark, source)
-    peers = ("service_type", "period")
+    views = open_views(spark, source, INVOICES, SERVICES)
+    peers = ["service_type", "period"]
     priced = views.invoices.where((F.col("amount") > 0) & is_billing_period("period"))
     invoices = stage(with_service(priced, views.services, rules.service_kind()).select("id", *peers, "amount"))
-    distance = F.abs(F.col("amount") - F.col("median_amount")).cast(MONEY)
-
-    amounts = invoices.groupBy(*peers, F.col("amount").alias("median_amount")).count()
-    medians = lower_median(amounts, peers, "median_amount", "count")
-    medians = stage(medians.where(F.col("group_size") >= min_peers).drop("group_size"))
 
-    centred = (*peers, "median_amount")
-    distances = lookup(invoices, medians, peers).groupBy(*centred, distance.alias("deviation")).count()
-    spreads = lower_median(distances, centred, "deviation", "count").where(F.col("deviation") > 0)
+    medians = lower_median(invoices, peers, "amount").where(F.col("group_size") >= min_peers)
+    medians = stage(medians.select(*peers, F.col("amount").alias("median_amount")))
+    distance = F.abs(F.col("amount") - F.col("median_amount")).cast(MONEY)
+    distances = lookup(invoices, medians, peers).withColumn("deviation", distance)
+    spreads = lower_median(distances, [*peers, "median_amount"], "deviation").where(F.col("deviation") > 0)
 
     outliers = lookup(invoices, stage(spreads), peers).where(distance > deviations * F.col("deviation"))
     return outliers.select("id", *peers, "amount", "median_amount", "deviation")
@@ -64,9 +68,8 @@ def audit_sample(spark: SparkSession, source: Source, settings: Settings = STAND
     amount = F.col("amount")
     population = open_views(spark, source).invoices.where((amount > 0) & rules.is_pending(settings))
     by_id = Ordering(within=(), by=("id",))
-    laid_out = by_id.scan(
-        by_id.cut(population.select("id", "os_id", "amount")), running={"running_amount": amount}, overall={"whole": amount}
-    )
+    blocks = by_id.cut(population.select("id", "os_id", "amount"))
+    laid_out = by_id.scan(blocks, running={"running_amount": amount}, overall={"whole": amount})
     through, whole = F.col("running_amount").cast(MONEY_TOTAL), F.col("whole").cast(MONEY_TOTAL)
 
     def points_up_to(money: Column) -> Column:

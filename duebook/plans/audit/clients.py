@@ -16,7 +16,7 @@ def client_names(services: DataFrame, settings: Settings) -> DataFrame:
     """Each real client whose first service gives both a ``first_name`` and a ``surname``, folded."""
     clients = services.where(rules.has_real_client(settings)).groupBy("client_id")
     first = clients.agg(F.min_by(F.struct("first_name", "surname"), "service_id").alias("name"))
-    folded = first.select("client_id", fold("name.first_name").alias("first_name"), fold("name.surname").alias("surname"))
+    folded = first.select("client_id", *(fold(f"name.{part}").alias(part) for part in ("first_name", "surname")))
     return folded.where((F.col("first_name") != "") & (F.col("surname") != ""))
 
 

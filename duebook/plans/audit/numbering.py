@@ -1,9 +1,10 @@
 """Audits of invoice numbers, and of the invoices that replace one another by number."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import days_until
+from duebook.functions.text import CITATION, REPLACES
 from duebook.operators.graphs import chain_roots
 from duebook.operators.invoices import with_dates
 from duebook.operators.joins import lookup, with_match_flag
@@ -12,31 +13,48 @@ from duebook.settings import STANDARD, Settings
 from duebook.sinks.scratch import stage
 from duebook.sources.views import Source, open_views
 
-# An invoice number is a series and a serial. A replacement opens its notes with the number it replaces.
 SERIES_AND_SERIAL = r"^[0-9]{1,5}-[0-9]{1,8}\z"
-REPLACES = "Reemplaza a "
-CITED_NUMBER = rf"^{REPLACES}([0-9]{{5}}-[0-9]{{8}})"
+
+# A serial has at most eight digits, so a series has no more blocks than a block has serials.
+SERIALS_PER_BLOCK = 10_000
+
+
+def _finding(first: Column, last: Column, kind: str, invoices: Column) -> Column:
+    return F.struct(
+        first.alias("first_serial"),
+        last.alias("last_serial"),
+        F.lit(kind).alias("kind"),
+        invoices.cast("long").alias("invoices"),
+    )
+
+
+def _gap_before(lowest: str, highest: str, group: WindowSpec) -> Column:
+    """The unused serials, if any, between the previous row's highest serial and this row's lowest."""
+    first, last = F.lag(highest).over(group.orderBy(lowest)) + 1, F.col(lowest) - 1
+    return F.when(first <= last, _finding(first, last, "gap", F.lit(0)))
 
 
 def invoice_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """In each series, the runs of serials that were skipped and the serials that were used more than once."""
-    numbered = open_views(spark, source).invoices.where(F.col("invoice_no").rlike(SERIES_AND_SERIAL))
-    used = numbered.groupBy(
+    """In each series, the runs of serials that were skipped and the serials that were used more than once.
+
+    Gaps are looked for inside blocks of serials and between the blocks, so no task sees a whole series.
+    """
+    serial, count = F.col("serial"), F.col("count")
+    invoices = open_views(spark, source).invoices.where(F.col("invoice_no").rlike(SERIES_AND_SERIAL))
+    numbers = invoices.select(
         F.substring_index("invoice_no", "-", 1).try_cast("int").alias("series"),
         F.substring_index("invoice_no", "-", -1).try_cast("long").alias("serial"),
-    ).count()
-    serial, earlier, count = F.col("serial"), F.col("earlier_serial"), F.col("count")
-    in_series = Ordering(within=("series",), by=("serial",))
-    neighbours = in_series.scan(in_series.cut(used), previous={"earlier_serial": serial})
-
-    def finding(first: Column, last: Column, kind: str, invoices: Column) -> Column:
-        return F.struct(
-            first.alias("first_serial"), last.alias("last_serial"), F.lit(kind).alias("kind"), invoices.alias("invoices")
-        )
-
-    gap = F.when(serial - earlier > 1, finding(earlier + 1, serial - 1, "gap", F.lit(0).cast("long")))
-    reused = F.when(count > 1, finding(serial, serial, "reused", count))
-    findings = neighbours.select("series", F.explode(F.array(gap, reused)).alias("finding"))
+    )
+    block = F.floor(serial / SERIALS_PER_BLOCK)
+
+    skipped = _gap_before("serial", "serial", Window.partitionBy("series", block))
+    reused = F.when(count > 1, _finding(serial, serial, "reused", count))
+    used = numbers.groupBy("series", "serial").count().withColumn("findings", F.array(skipped, reused))
+    inside_blocks = used.select("series", F.explode("findings").alias("finding"))
+
+    blocks = numbers.groupBy("series", block).agg(F.min(serial).alias("lowest"), F.max(serial).alias("highest"))
+    across = _gap_before("lowest", "highest", Window.partitionBy("series"))
+    findings = inside_blocks.unionByName(blocks.select("series", across.alias("finding")))
     return findings.where(F.col("finding").isNotNull()).select("series", "finding.*")
 
 
@@ -46,14 +64,16 @@ def replacement_links(invoices: DataFrame) -> DataFrame:
     The parent is the last invoice before it that carries the cited number. Citations and carriers are put
     in one order and each citation looks back, so a number that is used and cited very often makes no pairs.
     """
-    cited = F.regexp_extract("notes", CITED_NUMBER, 1)
+    cited = F.regexp_extract("notes", CITATION, 1)
     citations = invoices.where(F.col("notes").startswith(REPLACES)).select(cited.alias("invoice_no"), "id")
     citations = stage(citations.where(F.col("invoice_no") != ""))
-    carriers = lookup(with_dates(invoices), citations.select("invoice_no").distinct(), "invoice_no", "left_semi")
-    carriers = carriers.select("invoice_no", "id", F.struct("id", "issue_date").alias("carrier"))
+    carriers = lookup(invoices, citations.select("invoice_no").distinct(), "invoice_no", "left_semi")
+    carrier = F.struct("id", "issue_date").alias("carrier")
+    carriers = with_dates(carriers, "issue_date").select("invoice_no", "id", carrier)
 
     # An invoice's citation sorts before its own number, so it can't be its own parent.
-    mentions = citations.unionByName(carriers, allowMissingColumns=True).withColumn("carries", F.col("carrier").isNotNull())
+    mentions = citations.unionByName(carriers, allowMissingColumns=True)
+    mentions = mentions.withColumn("carries", F.col("carrier").isNotNull())
     in_order = Ordering(within=("invoice_no",), by=("id", "carries"))
     resolved = in_order.scan(in_order.cut(mentions), previous={"parent": F.col("carrier")})
     return resolved.where(~F.col("carries") & F.col("parent").isNotNull()).select(

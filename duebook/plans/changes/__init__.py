@@ -1,11 +1,18 @@
 """Jobs on the invoice change log: copies kept current, and the past that the views no longer show."""
 
-from duebook.plans.changes.history import invoice_status_history, overdue_week_over_week
+from duebook.plans.changes.history import (
+    bounced_payments,
+    invoice_status_history,
+    overdue_invoices_as_of,
+    overdue_week_over_week,
+)
 from duebook.plans.changes.merging import invoice_upsert, pending_report_incremental
 
 __all__ = [
+    "bounced_payments",
     "invoice_status_history",
     "invoice_upsert",
+    "overdue_invoices_as_of",
     "overdue_week_over_week",
     "pending_report_incremental",
 ]

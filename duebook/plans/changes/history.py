@@ -1,26 +1,30 @@
 """What invoices went through after the views were taken."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions import rules
 from duebook.functions.dates import DateField, instant, seconds_between
-from duebook.functions.measures import first_that_fits, total
+from duebook.functions.measures import first_that_fits, holds, total
 from duebook.functions.text import plain_upper
+from duebook.operators import reports
+from duebook.operators.invoices import invoice_lines
 from duebook.operators.joins import lookup, with_match_flag
 from duebook.operators.ordered import Ordering
 from duebook.operators.versions import (
     COMMIT_ORDER,
     changed_versions,
+    committed_by,
     exists_collected,
     exists_pending,
+    invoices_at,
     latest,
     opening_versions,
 )
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.attempts import replace_table
 from duebook.sinks.scratch import Output, output_folder, stage
-from duebook.sources.schemas import CHANGES, INVOICES, PAYERS, SERVICES
+from duebook.sources.schemas import CHANGES, INVOICES, PAYERS, SERVICES, TAGS
 from duebook.sources.views import Source, open_views
 
 WEEK_SECONDS = 7 * 24 * 3600
@@ -62,11 +66,38 @@ def invoice_status_history(spark: SparkSession, source: Source, output: Output =
     ``valid_from`` is null for a status that the invoice view already shows. ``valid_to`` is exclusive, and
     null for a status that lasts. A change of spelling alone starts no new row; a return after a delete does.
     """
-    views = open_views(spark, source).require(INVOICES, CHANGES)
+    views = open_views(spark, source, INVOICES, CHANGES)
     history = status_stretches(views.invoices, views.changes)
     return replace_table(output_folder(spark, output) / "status_history", history)
 
 
+def bounced_payments(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
+    """Each time that a collected invoice went straight back to pending: money that was reported but never came.
+
+    ``collected_ts`` is null if the invoice view already shows the payment, and ``resolved_ts`` is null if the
+    invoice is still pending.
+    """
+    views = open_views(spark, source, INVOICES, CHANGES)
+    history = stage(status_stretches(views.invoices, views.changes).dropna("all", subset=["valid_from", "valid_to"]))
+    collected = history.where(rules.is_collected(settings)).select("id", "valid_from", "valid_to")
+    pending = history.where(rules.is_pending(settings)).select("id", "valid_from", "valid_to")
+    bounces = collected.toDF("id", "collected_ts", "bounced_ts").join(
+        pending.toDF("id", "bounced_ts", "resolved_ts"), ["id", "bounced_ts"]
+    )
+    return bounces.select("id", "collected_ts", "bounced_ts", "resolved_ts")
+
+
+def overdue_invoices_as_of(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
+    """The overdue report that a run at the end of the period followed would have given, with that day's statuses.
+
+    Running the plain report for another date only shifts the ages. This rebuilds the invoices themselves.
+    """
+    views = open_views(spark, source, INVOICES, CHANGES, PAYERS, SERVICES, TAGS)
+    invoices = invoices_at(settings.until, views.invoices, views.changes)
+    lines = invoice_lines(invoices, views.payers, views.services, views.tags)
+    return reports.overdue_report(lines, settings.but(as_of=settings.until))
+
+
 def _weekly_versions(versions: DataFrame, settings: Settings) -> DataFrame:
     """Versions with the first ``week`` whose run sees them, counted from 0 at the run instant.
 
@@ -94,9 +125,9 @@ def overdue_week_over_week(spark: SparkSession, source: Source, settings: Settin
     Each run sees the changes committed by then. Those that left count with the amount they last had on it.
     Versions that hold for the same weeks are summed first, so no invoice is copied for each week.
     """
-    views = open_views(spark, source).require(INVOICES, CHANGES, PAYERS, SERVICES)
+    views = open_views(spark, source, INVOICES, CHANGES, PAYERS, SERVICES)
     opening = opening_versions(views.invoices.where(rules.is_pending(settings)))
-    later = changed_versions(views.changes.where(F.col("committed_ts") <= instant(settings.until)))
+    later = changed_versions(views.changes.where(committed_by(settings.until)))
     versions = _weekly_versions(opening, settings).unionByName(_weekly_versions(later, settings))
     versions = with_match_flag(versions, views.payers, "os_id", "known_payer")
     versions = with_match_flag(versions, views.services, "service_id", "known_service")
@@ -116,12 +147,9 @@ def overdue_week_over_week(spark: SparkSession, source: Source, settings: Settin
         .agg(F.count("*").alias("invoices"), total().alias("amount"), total("earlier_amount").alias("earlier_amount"))
     )
 
-    def overdue_in(week: Column, due_week: Column) -> Column:
-        return (due_week <= week).eqNullSafe(True)
-
     run = F.col("run")
     due_week_before = F.when(run == F.col("week"), F.col("earlier_due_week")).otherwise(F.col("due_week"))
-    now, before = overdue_in(run, F.col("due_week")), overdue_in(run - 1, due_week_before)
+    now, before = holds(F.col("due_week") <= run), holds(due_week_before < run)
     movement = F.when(now & before, "stayed").when(now, "entered").otherwise(F.col("way_out"))
     return (
         alike.withColumn("run", F.explode(F.sequence("week", "last_week")))

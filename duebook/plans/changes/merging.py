@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import days_until
 from duebook.operators import reports
-from duebook.operators.invoices import lines_of_few
+from duebook.operators.invoices import invoice_lines, lines_of_few
 from duebook.operators.versions import COMMIT_ORDER, changed_versions, exists_pending, latest, opening_versions
-from duebook.operators.invoices import invoice_lines
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.layouts import PENDING
-from duebook.sinks.scratch import Output, output_folder, stage
+from duebook.sinks.scratch import Output, output_folder, staged
 from duebook.sinks.tables import Table, TableSet, replacing
 from duebook.sources.schemas import CHANGES, INVOICES, PAYERS, SERVICES, TAGS
 from duebook.sources.views import Source, open_views
@@ -37,11 +36,11 @@ def merge_deliveries(tables: TableSet, changes: DataFrame, period: str, merge: C
     outstanding = {delivery: tally for delivery, *tally in sorted(tallies) if merged.get(delivery) != tally}
     if not outstanding:
         return
-    versions = stage(changed_versions(delivered.where(F.col("delivery").isin(*outstanding))), "delivery")
-    for delivery, tally in outstanding.items():
-        merged = {**merged, delivery: tally}
-        with tables.step(deliveries=merged):
-            merge(versions.where(F.col("delivery") == delivery).drop("delivery"))
+    with staged(changed_versions(delivered.where(F.col("delivery").isin(*outstanding))), "delivery") as versions:
+        for delivery, tally in outstanding.items():
+            merged = {**merged, delivery: tally}
+            with tables.step(deliveries=merged):
+                merge(versions.where(F.col("delivery") == delivery).drop("delivery"))
 
 
 def invoice_upsert(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -74,15 +73,15 @@ def pending_report_incremental(
     The first run stores the run date's full report. A refresh joins only the changed invoices, and replaces
     or removes all their lines. Returns the report, aged to the end of the period followed.
     """
-    views = open_views(spark, source).require(CHANGES, PAYERS, SERVICES, TAGS)
+    views = open_views(spark, source, CHANGES, PAYERS, SERVICES, TAGS)
     tables = TableSet(output_folder(spark, output) / "pending_report")
     fixed = (views.payers, views.services, views.tags)
     stored_columns = ["id", *COMMIT_ORDER, *(name for name in PENDING.columns if name != "age_days")]
 
     def refresh(versions: DataFrame) -> None:
-        changed = stage(latest(versions))
-        lines = reports.aged(lines_of_few(changed.where(exists_pending(settings)), *fixed), settings)
-        tables.add(PENDING_LINES, replacing(changed.select("id", *COMMIT_ORDER), lines.select(*stored_columns)))
+        with staged(latest(versions)) as changed:
+            lines = reports.aged(lines_of_few(changed.where(exists_pending(settings)), *fixed), settings)
+            tables.add(PENDING_LINES, replacing(changed.select("id", *COMMIT_ORDER), lines.select(*stored_columns)))
 
     if PENDING_LINES not in tables:
         opening = invoice_lines(opening_versions(views.invoices).where(exists_pending(settings)), *fixed)

@@ -82,7 +82,7 @@ def invoice_anomaly_scores(spark: SparkSession, source: Source, settings: Settin
 
     Audit from the highest score down. An invoice that is usual in every way scores 0 and has no reason.
     """
-    traits = stage(invoice_traits(open_views(spark, source).require(INVOICES, TAGS, SERVICES, ASSIGNMENTS), settings))
+    traits = stage(invoice_traits(open_views(spark, source, INVOICES, TAGS, SERVICES, ASSIGNMENTS), settings))
     scored = traits
     for trait, table in zip(PEERS, side_by_side(spark, lambda trait: stage(rarities(traits, trait)), PEERS)):
         scored = lookup(scored, table, [*PEERS[trait], trait], "left")

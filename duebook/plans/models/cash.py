@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import days_until
@@ -40,14 +40,16 @@ def waits_at(cutoff: date, invoices: DataFrame, settings: Settings, weeks: int)
 
 def weekly_chances(waits: DataFrame) -> DataFrame:
     """For each payer, ``chances``: at each age in weeks, how likely an open invoice is to be paid that week."""
-    age, waited, invoices = F.col("age"), F.col("waited"), F.col("invoices")
-    weeks_seen = F.greatest(waited + (~F.col("is_open")).cast("int") - age, F.lit(0))
+    age, waited, was_paid, oldest = F.col("age"), F.col("waited"), ~F.col("is_open"), F.lit(OLDEST_WEEK)
+    paid_at_age = (was_paid & (F.least(waited, oldest) == age)).cast("int")
+    weeks_from_age = F.greatest(waited + was_paid.cast("int") - age, F.lit(0))
+    weeks_at_age = F.when(age == oldest, weeks_from_age).otherwise(F.least(weeks_from_age, F.lit(1)))
     own = (
-        waits.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(OLDEST_WEEK))))
+        waits.withColumn("age", F.explode(F.sequence(F.lit(0), oldest)))
         .groupBy("os_id", "age")
         .agg(
-            F.sum(F.when(~F.col("is_open") & (F.least(waited, F.lit(OLDEST_WEEK)) == age), invoices).otherwise(0)).alias("paid"),
-            F.sum(invoices * F.when(age == OLDEST_WEEK, weeks_seen).otherwise(F.least(weeks_seen, F.lit(1)))).alias("seen"),
+            F.sum(F.col("invoices") * paid_at_age).alias("paid"),
+            F.sum(F.col("invoices") * weeks_at_age).alias("seen"),
         )
     )
     pooled = own.groupBy("age").agg((F.sum("paid") / (F.sum("seen") + 1)).alias("pooled"))

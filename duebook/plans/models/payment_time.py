@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from duebook.functions import rules
 from duebook.functions.calendar import month_end, month_start
 from duebook.functions.dates import calendar_months
+from duebook.functions.measures import holds
 from duebook.operators.invoices import standing, timed_payments, with_days_to_pay, with_service
 from duebook.plans.models.factors import fit_chance, fit_mean
 from duebook.plans.models.results import chance_quality, publish
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.scratch import Output, stage
+from duebook.sources.schemas import INVOICES, SERVICES
 from duebook.sources.views import Source, open_views
 
 FACTORS = ["os_id", "service_type", "sent_month"]
@@ -28,7 +30,8 @@ LEAST_WEIGHT = 0.001
 def _examples(invoices: DataFrame, services: DataFrame) -> DataFrame:
     """Sent invoices with the factors that were known on sending. An unknown service drops nothing."""
     typed = with_service(invoices, services, rules.service_kind(), how="left")
-    return stage(typed.withColumn("sent_month", F.month("sent_date")).select("id", "sent_date", "days_to_pay", *FACTORS))
+    examples = typed.withColumn("sent_month", F.month("sent_date"))
+    return stage(examples.select("id", "sent_date", "days_to_pay", *FACTORS))
 
 
 def _recency(day: Column, cutoff: date) -> Column:
@@ -38,18 +41,22 @@ def _recency(day: Column, cutoff: date) -> Column:
 
 
 def late_payment_model(
-    spark: SparkSession, source: Source, settings: Settings = STANDARD, output: Output = None, cutoff: date | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = STANDARD,
+    output: Output = None,
+    cutoff: date | None = None,
 ) -> DataFrame:
     """The chance that an invoice won't be collected by its deadline, beside whether it was.
 
     Learns from invoices sent before ``cutoff``. Their deadlines take two more months to pass, so the test is
     on the invoices of the four months after those.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, SERVICES)
     cutoff = cutoff or month_start(settings.run_date, -HELD_OUT_MONTHS)
     sent_date = F.col("sent_date")
     learned, tested = sent_date < cutoff, sent_date.between(month_start(cutoff, 2), month_end(cutoff, 5))
-    late = ~F.col("days_to_pay").between(0, settings.collection_days).eqNullSafe(True)
+    late = ~holds(F.col("days_to_pay").between(0, settings.collection_days))
 
     sent = with_days_to_pay(standing(views.invoices, settings)).where(learned | tested)
     examples = _examples(sent, views.services)
@@ -59,14 +66,18 @@ def late_payment_model(
 
 
 def days_to_pay_model(
-    spark: SparkSession, source: Source, settings: Settings = STANDARD, output: Output = None, cutoff: date | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = STANDARD,
+    output: Output = None,
+    cutoff: date | None = None,
 ) -> DataFrame:
     """The days from sending to payment predicted for each invoice sent since ``cutoff``, beside the actual.
 
     Learns from payments made before ``cutoff``. Modelling the logarithm aims at the typical time, which a few
     very slow payments don't move. The baseline always predicts the median of the payments learned from.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, SERVICES)
     cutoff = cutoff or month_start(settings.run_date, -HELD_OUT_MONTHS)
     paid_date = F.date_add("sent_date", F.col("days_to_pay"))
 

@@ -58,7 +58,8 @@ def payer_segments(
 
     The payers, and each segment's size and mean measures, are stored in ``<output>/models/payer_segments``.
     """
-    habits = stage(payment_habits(open_views(spark, source).invoices, settings, min_payments).sortWithinPartitions("os_id"))
+    habits = payment_habits(open_views(spark, source).invoices, settings, min_payments)
+    habits = stage(habits.sortWithinPartitions("os_id"))
     tables = model_tables(output_folder(spark, output), "payer_segments")
     with tables.step():
         members = tables.replace(MEMBERS, with_segment(habits, segments))

@@ -19,6 +19,7 @@ from duebook.operators.tags import folded_tags, tag_counts
 from duebook.plans.models.results import publish
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.scratch import Output, stage
+from duebook.sources.schemas import INVOICES, TAGS
 from duebook.sources.views import Source, open_views
 
 # By default, learning ends this many months before that of the run date.
@@ -52,13 +53,17 @@ def suggest_tags(noted: DataFrame, word_rules: DataFrame) -> DataFrame:
 
 
 def tag_suggestions(
-    spark: SparkSession, source: Source, settings: Settings = STANDARD, output: Output = None, cutoff: date | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = STANDARD,
+    output: Output = None,
+    cutoff: date | None = None,
 ) -> DataFrame:
     """A tag for each invoice with notes issued since ``cutoff``, learned from how staff tagged earlier ones.
 
     A suggestion hits if staff gave the invoice that tag too. The baseline always suggests the most common tag.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, TAGS)
     cutoff = cutoff or month_start(settings.run_date, -HELD_OUT_MONTHS)
     noted = with_dates(views.invoices.where(F.col("notes") != ""), "issue_date").select("id", "issue_date", "notes")
     tags = stage(folded_tags(views.tags))

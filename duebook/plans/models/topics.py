@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions import rules
 from duebook.functions.measures import ratio, total
-from duebook.functions.text import plain_upper
+from duebook.functions.text import CITATION, plain_upper
 from duebook.operators.graphs import connected_components
 from duebook.operators.joins import lookup
 from duebook.settings import STANDARD, Settings
@@ -23,17 +23,20 @@ PHRASE_BREAK = r"[.,;:!?()\r\n]+| - "
 MIN_INVOICES = 3
 MIN_SHARE = 0.001
 
-# Two phrases are linked if they meet this many times as often as expected, at the 0.1% level of a G-test.
+# Two phrases are linked if they meet this many times as often as expected, at the 1% level of a G-test.
 MIN_LIFT = 3
-MIN_G = 10.83
+MIN_G = 6.63
 
 PHRASES_SHOWN = 8
 NO_TOPIC = "(other)"
 
 
 def phrases(text: Column | str) -> Column:
-    """The different phrases of a whole note, in order. Case, accents, numbers and symbols are left out."""
-    pieces = F.split(plain_upper(text), PHRASE_BREAK)
+    """The different phrases of a whole note, in order. Case, accents, numbers and symbols are left out.
+
+    So is the citation of a replaced invoice, which says nothing about why it wasn't paid.
+    """
+    pieces = F.split(plain_upper(F.regexp_replace(text, CITATION, "")), PHRASE_BREAK)
     tidied = F.transform(pieces, lambda piece: F.trim(F.regexp_replace(piece, r"\P{L}+", " ")))
     return F.array_remove(F.array_distinct(tidied), "")
 
@@ -41,7 +44,8 @@ def phrases(text: Column | str) -> Column:
 def phrase_links(wordings: DataFrame, recurring: DataFrame) -> DataFrame:
     """Pairs of recurring phrases that belong together. Only neighbours in a note are paired."""
     neighbours = F.arrays_zip(F.col("phrases").alias("first"), F.slice("phrases", 2, F.size("phrases")).alias("second"))
-    pairs = wordings.select("invoices", F.inline(neighbours)).groupBy("first", "second").agg(F.sum("invoices").alias("met"))
+    meetings = wordings.select("invoices", F.inline(neighbours))
+    pairs = meetings.groupBy("first", "second").agg(F.sum("invoices").alias("met"))
     for side in ("first", "second"):
         pairs = lookup(pairs, recurring.select(F.col("phrase").alias(side)), side)
     pairs = compared = stage(pairs)
@@ -73,18 +77,26 @@ def pending_note_topics(spark: SparkSession, source: Source, settings: Settings
     pending with a note.
     """
     noted = open_views(spark, source).invoices.where((F.trim("notes") != "") & rules.is_pending(settings))
-    notes = noted.groupBy("notes").agg(F.min("id").alias("note_id"), F.count("*").alias("invoices"), total().alias("amount"))
+    notes = noted.groupBy("notes").agg(
+        F.min("id").alias("note_id"), F.count("*").alias("invoices"), total().alias("amount")
+    )
     wordings = stage(notes.withColumn("phrases", phrases("notes")).drop("notes"))
     topics = stage(phrase_topics(wordings))
 
     mentions = wordings.select("note_id", "invoices", "amount", F.posexplode_outer("phrases").alias("place", "phrase"))
     first_group = F.min_by("group", F.when(F.col("group").isNotNull(), F.col("place")))
-    assigned = lookup(mentions, topics, "phrase", "left").groupBy("note_id", "invoices", "amount").agg(first_group.alias("group"))
-    held_up = assigned.groupBy("group").agg(F.sum("invoices").alias("invoices"), total().alias("amount"))
+    held_up = (
+        lookup(mentions, topics, "phrase", "left")
+        .groupBy("note_id", "invoices", "amount")
+        .agg(first_group.alias("group"))
+        .groupBy("group")
+        .agg(F.sum("invoices").alias("invoices"), total().alias("amount"))
+    )
 
     most_used_first = Window.partitionBy("group").orderBy(F.desc("uses"), "phrase")
     leading = topics.withColumn("rank", F.row_number().over(most_used_first)).where(F.col("rank") <= PHRASES_SHOWN)
-    described = leading.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("rank", "phrase")))["phrase"].alias("phrases"))
+    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "phrase")))
+    described = leading.groupBy("group").agg(in_rank_order["phrase"].alias("phrases"))
     return held_up.join(described, "group", "left").select(
         F.coalesce(F.get("phrases", 0), F.lit(NO_TOPIC)).alias("topic"),
         F.coalesce("phrases", F.array().cast("array<string>")).alias("phrases"),

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from duebook.functions import rules
 from duebook.functions.calendar import month_end, month_start
+from duebook.functions.measures import holds
 from duebook.operators.coverage import staffed_stretches
 from duebook.plans.models.factors import fit_chance
 from duebook.plans.models.results import chance_quality, publish
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.scratch import Output, stage
+from duebook.sources.schemas import ASSIGNMENTS, SERVICES
 from duebook.sources.views import Source, open_views
 
 FACTORS = ["service_type", "end_month", "end_quarter", "last_was_long"]
@@ -28,7 +30,7 @@ def vacancy_examples(services: DataFrame, assignments: DataFrame, settings: Sett
     return ended.select(
         "service_id",
         F.col("last_day").alias("end_date"),
-        (~refilled.eqNullSafe(True)).alias("long_vacancy"),
+        (~holds(refilled)).alias("long_vacancy"),
         "service_type",
         F.month("last_day").alias("end_month"),
         F.quarter("last_day").alias("end_quarter"),
@@ -37,14 +39,18 @@ def vacancy_examples(services: DataFrame, assignments: DataFrame, settings: Sett
 
 
 def long_vacancy_model(
-    spark: SparkSession, source: Source, settings: Settings = STANDARD, output: Output = None, cutoff: date | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = STANDARD,
+    output: Output = None,
+    cutoff: date | None = None,
 ) -> DataFrame:
     """The chance that a service that loses its assignee gets no new one within the allowed gap.
 
     Learns from vacancies that opened before ``cutoff``. Their outcomes take two more months to show, so the
     test is on the vacancies of the eight months after those.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, SERVICES, ASSIGNMENTS)
     cutoff = cutoff or month_start(settings.run_date, -HELD_OUT_MONTHS)
     examples = stage(vacancy_examples(views.services, views.assignments, settings))
     end_date = F.col("end_date")

@@ -5,6 +5,7 @@ from duebook.plans.payments.timing import (
     approx_days_to_pay_quantiles,
     collection_cohorts,
     days_to_pay_percentiles,
+    dispatch_delays,
     payment_survival_curve,
 )
 
@@ -13,6 +14,7 @@ __all__ = [
     "collected_late",
     "collection_cohorts",
     "days_to_pay_percentiles",
+    "dispatch_delays",
     "payer_scorecard",
     "payer_slowdown",
     "payment_survival_curve",

@@ -12,6 +12,7 @@ from duebook.functions.dates import DateField
 from duebook.functions.measures import ratio, total
 from duebook.operators.invoices import standing, timed_payments, with_days_to_pay, with_payer, with_service
 from duebook.settings import STANDARD, Settings
+from duebook.sources.schemas import INVOICES, PAYERS, SERVICES
 from duebook.sources.views import Source, open_views
 
 RECENT_WEEKS = 4
@@ -20,7 +21,7 @@ BASE_WEEKS = 26
 
 def collected_late(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """Invoices of the report years that were paid after their deadline, and by how many days."""
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, PAYERS, SERVICES)
     invoices = views.invoices
     paid = timed_payments(invoices.where(rules.issued_in_years(invoices, settings)), settings)
     late = paid.where(F.col("days_to_pay") > settings.collection_days)
@@ -36,15 +37,17 @@ def collected_late(spark: SparkSession, source: Source, settings: Settings = STA
     )
 
 
-def payer_scorecard(spark: SparkSession, source: Source, settings: Settings = STANDARD, year: int | None = None) -> DataFrame:
+def payer_scorecard(
+    spark: SparkSession, source: Source, settings: Settings = STANDARD, year: int | None = None
+) -> DataFrame:
     """Every payer, ranked by the share of the invoices sent to it in a year that it paid on time.
 
     The year defaults to the last whole one. ``unclear`` counts collected invoices whose payment date is
     missing or precedes the sending.
     """
-    views = open_views(spark, source)
-    year = year or settings.run_date.year - 1
-    sent = with_days_to_pay(standing(views.invoices, settings).where(DateField.of(views.invoices, "sent").in_years([year])))
+    views = open_views(spark, source, INVOICES, PAYERS)
+    sent_in_year = DateField.of(views.invoices, "sent").in_years([year or settings.run_date.year - 1])
+    sent = with_days_to_pay(standing(views.invoices.where(sent_in_year), settings))
     days, pending = F.col("days_to_pay"), F.col("pending")
     figures = {
         "sent": F.count("*"),
@@ -59,8 +62,8 @@ def payer_scorecard(spark: SparkSession, source: Source, settings: Settings = ST
     rated = rated.withColumn("on_time_rate", ratio("on_time", "sent"))
     # Only one row per payer is ranked, however many invoices there are.
     place = F.when(F.col("sent") > 0, F.rank().over(Window.orderBy(F.desc_nulls_last("on_time_rate"))))
-    return rated.select(
-        "os_id", "payer", "sent", "on_time", "late", "unclear", "unpaid", "on_time_rate", "unpaid_amount", place.alias("place")
+    return rated.withColumn("place", place).select(
+        "os_id", "payer", "sent", "on_time", "late", "unclear", "unpaid", "on_time_rate", "unpaid_amount", "place"
     )
 
 
@@ -84,7 +87,8 @@ def payer_slowdown(
     )
 
     def summed(name: str, skipped_weeks: int, weeks_long: int) -> Column:
-        in_range = F.datediff("run_date", "next_monday").between(7 * skipped_weeks, 7 * (skipped_weeks + weeks_long - 1))
+        weeks_ago = F.datediff("run_date", "next_monday") / 7
+        in_range = weeks_ago.between(skipped_weeks, skipped_weeks + weeks_long - 1)
         return F.sum(F.when(in_range, F.col(name)).otherwise(0))
 
     windows = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.calendar import DAY, month_end
 from duebook.functions.dates import calendar_months, days_until
 from duebook.functions.measures import ratio, total
-from duebook.operators.invoices import booked, standing, timed_payments, with_days_to_pay
+from duebook.operators.invoices import booked, standing, timed_payments, with_dates, with_days_to_pay
 from duebook.settings import STANDARD, Settings
 from duebook.sources.views import Source, open_views
 
@@ -51,17 +51,39 @@ def approx_days_to_pay_quantiles(
     """Sketched quantiles of days to pay for each payer and, with a null ``os_id``, for all, in one shuffle."""
     quantiles = F.percentile_approx("days_to_pay", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     groups = _payer_payments(spark, source, settings).rollup("os_id")
-    sketched = groups.agg(F.count("*").alias("invoices"), F.lit(list(percents)).alias("pct"), quantiles.alias("days_to_pay"))
+    sketched = groups.agg(
+        F.count("*").alias("invoices"), F.lit(list(percents)).alias("pct"), quantiles.alias("days_to_pay")
+    )
     listed = sketched.select("os_id", "invoices", F.inline(F.arrays_zip("pct", "days_to_pay")))
     return listed.select("os_id", "pct", "invoices", "days_to_pay")
 
 
+def dispatch_delays(spark: SparkSession, source: Source, settings: Settings = STANDARD, days: int = 7) -> DataFrame:
+    """For each issue month, how long standing invoices took to go out: the part of the wait that is the office's.
+
+    ``prompt`` counts those sent within ``days`` days, and ``unclear`` those with no sent date or one before issue.
+    """
+    invoices = with_dates(standing(open_views(spark, source).invoices, settings), "issue_date", "sent_date")
+    elapsed = F.datediff("sent_date", "issue_date")
+    delay = F.when(elapsed >= 0, elapsed)
+    issued = invoices.where(F.col("issue_date") <= settings.run_date)
+    return issued.groupBy(F.trunc("issue_date", "month").alias("issue_month")).agg(
+        F.count("*").alias("invoices"),
+        F.count_if(delay <= days).alias("prompt"),
+        F.count_if(delay > days).alias("delayed"),
+        F.count_if(delay.isNull()).alias("unclear"),
+        F.avg(delay).alias("mean_days"),
+        total(where=delay > days).alias("delayed_amount"),
+    )
+
+
 def payment_survival_curve(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """Each payer's Kaplan-Meier estimate of the chance that an invoice is still unpaid after so many days.
 
     Pending invoices count for as long as they have been waiting, so slow payers don't look fast.
     """
-    invoices = with_days_to_pay(standing(open_views(spark, source).invoices, settings)).where(F.col("os_id").isNotNull())
+    of_a_payer = open_views(spark, source).invoices.where(F.col("os_id").isNotNull())
+    invoices = with_days_to_pay(standing(of_a_payer, settings))
     waiting = days_until(settings.run_date, "sent_date")
     watched = F.when(F.col("pending"), waiting).when(F.col("paid_date") <= settings.run_date, F.col("days_to_pay"))
     histogram = (

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from duebook.functions import rules
 from duebook.functions.dates import DateField
-from duebook.functions.measures import first_that_fits
+from duebook.functions.measures import first_that_fits, holds
 from duebook.operators.joins import lookup, with_match_flag
 from duebook.operators.staffing import assignment_summary, with_gap
 from duebook.operators.tags import tag_counts
 from duebook.settings import STANDARD, Settings
+from duebook.sources.schemas import ASSIGNMENTS, INVOICES, PAYERS, SERVICES, TAGS
 from duebook.sources.views import Source, open_views
 
 
@@ -18,10 +19,10 @@ def overdue_exclusion_reasons(spark: SparkSession, source: Source, settings: Set
 
     Most invoices are not pending, and those pass straight through without a join.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, PAYERS, SERVICES, TAGS)
     invoices = views.invoices
-    is_pending = rules.is_pending(settings).eqNullSafe(True)
-    others = invoices.where(~is_pending).select("id", F.lit("not_pending").alias("reason"), F.lit(0).alias("report_rows"))
+    is_pending = holds(rules.is_pending(settings))
+    others = invoices.where(~is_pending).select("id", F.lit("not_pending").alias("reason"))
 
     service_rows = views.services.groupBy("service_id").agg(F.count("*").alias("service_rows"))
     pending = with_match_flag(invoices.where(is_pending), views.payers, "os_id", "known_payer")
@@ -38,7 +39,7 @@ def overdue_exclusion_reasons(spark: SparkSession, source: Source, settings: Set
     explained = pending.withColumn("reason", first_that_fits(obstacles, "reported")).select(
         "id", "reason", F.when(F.col("reason") == "reported", lines).otherwise(0).alias("report_rows")
     )
-    return explained.unionByName(others)
+    return explained.unionByName(others.withColumn("report_rows", F.lit(0)))
 
 
 def unstaffed_exclusion_reasons(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
@@ -46,7 +47,7 @@ def unstaffed_exclusion_reasons(spark: SparkSession, source: Source, settings: S
 
     ``no_type``, ``no_client`` and ``no_date`` are services that only a missing value hides.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, SERVICES, ASSIGNMENTS)
     services = views.services.drop("first_name", "surname").distinct()
     obstacles = {
         "inactive": ~rules.is_active(settings),

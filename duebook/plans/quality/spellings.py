@@ -41,11 +41,12 @@ def status_spelling_audit(spark: SparkSession, source: Source, settings: Setting
     """
 
     def report_status(text: Column) -> Column:
-        statuses = (settings.pending_status, *settings.collected_statuses)
-        return first_that_fits({status: matches_any(text, [status]) for status in statuses})
+        return first_that_fits({status: matches_any(text, [status]) for status in settings.standing_statuses})
 
     invoices = open_views(spark, source).invoices
-    spellings = invoices.groupBy(F.col("status").alias("spelling")).agg(F.count("*").alias("invoices"), total().alias("amount"))
+    spellings = invoices.groupBy(F.col("status").alias("spelling")).agg(
+        F.count("*").alias("invoices"), total().alias("amount")
+    )
     matched = report_status(F.col("spelling"))
     near_miss = F.when(matched.isNull(), report_status(single_spaced("spelling")))
     return spellings.select("spelling", matched.alias("matched"), near_miss.alias("near_miss"), "invoices", "amount")

@@ -10,7 +10,7 @@ from duebook.plans.receivables.aging import (
 from duebook.plans.receivables.balances import month_end_receivables, payer_statement
 from duebook.plans.receivables.ledger import approx_billed_clients, billing_cube, invoice_ledger
 from duebook.plans.receivables.remarks import approx_frequent_pending_notes, overdue_by_tag, tag_pairs
-from duebook.plans.receivables.roll_rates import aging_roll_rates, collection_odds_by_horizon
+from duebook.plans.receivables.roll_rates import aging_roll_rates, collection_odds_by_horizon, doubtful_debt_provision
 
 __all__ = [
     "aging_by_payer",
@@ -20,6 +20,7 @@ __all__ = [
     "billing_cube",
     "clients_at_risk",
     "collection_odds_by_horizon",
+    "doubtful_debt_provision",
     "invoice_ledger",
     "month_end_receivables",
     "overdue_by_tag",

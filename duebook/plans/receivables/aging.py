@@ -13,6 +13,7 @@ from duebook.operators.ordered import Ordering
 from duebook.operators.tags import with_tag_list
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.scratch import stage
+from duebook.sources.schemas import ASSIGNMENTS, INVOICES, PAYERS, SERVICES, TAGS
 from duebook.sources.views import Source, open_views
 
 AGE_LIMITS = (45, 90, 180, 365)
@@ -25,7 +26,7 @@ def aging_by_payer(
     spark: SparkSession, source: Source, settings: Settings = STANDARD, limits: tuple[int, ...] = AGE_LIMITS
 ) -> DataFrame:
     """Each payer's pending invoices and money by age band, with the band's share of the payer's balance."""
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, PAYERS, SERVICES)
     pending = with_age(views.invoices.where(rules.is_pending(settings)), settings).where(F.col("age_days").isNotNull())
     bands = (
         with_service(pending, views.services)
@@ -38,13 +39,15 @@ def aging_by_payer(
     )
 
 
-def overdue_worklist(spark: SparkSession, source: Source, settings: Settings = STANDARD, per_payer: int = 20) -> DataFrame:
+def overdue_worklist(
+    spark: SparkSession, source: Source, settings: Settings = STANDARD, per_payer: int = 20
+) -> DataFrame:
     """A call list: each payer's largest overdue invoices, one line each, with the payer's overdue count.
 
     Spark keeps only each task's best ``per_payer`` rows before it shuffles, so a large payer costs no more
     than a small one. Names and tags are fetched for the listed invoices alone.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, PAYERS, SERVICES, TAGS)
     overdue = overdue_once(views.invoices, views.payers, views.services, settings)
     overdue = stage(overdue.select("os_id", "id", "invoice_no", "amount", "age_days", "service_id"))
     largest_first = Window.partitionBy("os_id").orderBy(F.desc_nulls_last("amount"), F.desc("age_days"), "id")
@@ -60,7 +63,7 @@ def overdue_worklist(spark: SparkSession, source: Source, settings: Settings = S
 
 def overdue_client_concentration(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """All clients ranked by overdue money, with running shares and A, B and C tiers."""
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, PAYERS, SERVICES)
     overdue = overdue_once(views.invoices, views.payers, views.services, settings, "client_id")
     clients = (
         overdue.where((F.col("amount") > 0) & F.col("client_id").isNotNull())
@@ -82,7 +85,7 @@ def overdue_client_concentration(spark: SparkSession, source: Source, settings:
 
 def unsent_invoices(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """Overdue invoices with no readable record of being sent: to be fixed in house, not chased."""
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, PAYERS, SERVICES)
     sent = DateField.of(views.invoices, "sent")
     unsent = overdue_once(views.invoices, views.payers, views.services, settings).where(sent.lenient().isNull())
     cause = first_that_fits({"unreadable_date": sent.present()}, "never_sent")
@@ -91,7 +94,7 @@ def unsent_invoices(spark: SparkSession, source: Source, settings: Settings = ST
 
 def clients_at_risk(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """Clients who are on both alert lists: they have overdue invoices and a service long unstaffed."""
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, PAYERS, SERVICES, ASSIGNMENTS)
     overdue = overdue_once(views.invoices, views.payers, views.services, settings, "client_id")
     debts = overdue.groupBy("client_id").agg(
         F.count("*").alias("overdue_invoices"), total().alias("overdue_amount"), F.max("age_days").alias("max_age_days")

@@ -21,7 +21,8 @@ def payer_statement(spark: SparkSession, source: Source, settings: Settings = ST
         return F.struct(F.col(day).alias("entry_date"), F.lit(kind).alias("kind"), movement.alias("movement"))
 
     invoices = booked(open_views(spark, source).invoices, settings)
-    both_sides = F.array(entry("issue_date", "charge", F.col("amount")), entry("paid_date", "payment", -F.col("amount")))
+    amount = F.col("amount")
+    both_sides = F.array(entry("issue_date", "charge", amount), entry("paid_date", "payment", -amount))
     entries = invoices.select("os_id", "id", F.inline(both_sides)).where(F.col("entry_date").isNotNull())
     account = Ordering(within=("os_id",), by=("entry_date", "kind", "id"))
     lines = account.scan(account.cut(entries), running={"line_no": F.lit(1), "balance": F.col("movement")})

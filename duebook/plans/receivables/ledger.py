@@ -12,20 +12,22 @@ from duebook.operators.tags import with_tag_list
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.attempts import replace_table
 from duebook.sinks.scratch import Output, output_folder
-from duebook.sources.schemas import INVOICES, TYPED_INVOICES
+from duebook.sources.schemas import INVOICES, PAYERS, SERVICES, TAGS, TYPED_INVOICES
 from duebook.sources.views import Source, open_views
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per summary.
 SKETCH_PRECISION = 14
 
 
-def invoice_ledger(spark: SparkSession, source: Source, settings: Settings = STANDARD, output: Output = None) -> DataFrame:
+def invoice_ledger(
+    spark: SparkSession, source: Source, settings: Settings = STANDARD, output: Output = None
+) -> DataFrame:
     """Store both invoice views as one table, ``<output>/ledger``, divided by issue year, and return its rows.
 
     Dates are typed, statuses have one spelling and tags are a list. No invoice drops or repeats, so amounts
     can be summed.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, TYPED_INVOICES, PAYERS, SERVICES, TAGS)
     invoices = union_all(
         with_dates(views.table(view)).drop("issued", "sent", "paid").withColumn("source_view", F.lit(view.name))
         for view in (INVOICES, TYPED_INVOICES)
@@ -56,21 +58,22 @@ def billing_cube(spark: SparkSession, source: Source, settings: Settings = STAND
 
     ``rolled_up`` adds 4, 2 and 1 for the dimensions that are summed over, in that order.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, PAYERS, SERVICES)
     invoices = with_payer(with_dates(standing(views.invoices, settings), "issue_date"), views.payers)
     # A service is billed every month, so this shrinks the rows before the join and before the cube copies them.
     yearly = invoices.groupBy("os_id", F.year("issue_date").alias("issue_year"), "service_id").agg(
         F.count("*").alias("invoices"), total().alias("billed"), total(where=F.col("pending")).alias("pending_amount")
     )
     described = with_service(yearly, views.services, "client_id", rules.service_kind())
-    cube = described.cube("os_id", "issue_year", "service_type").agg(
+    dimensions = ["os_id", "issue_year", "service_type"]
+    cube = described.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("invoices").alias("invoices"),
         total("billed").alias("billed"),
         total("pending_amount").alias("pending_amount"),
         F.count_distinct("client_id").alias("clients"),
     )
-    return cube.select("rolled_up", "os_id", "issue_year", "service_type", "invoices", "billed", "pending_amount", "clients")
+    return cube.select("rolled_up", *dimensions, "invoices", "billed", "pending_amount", "clients")
 
 
 def client_summaries(invoices: DataFrame, services: DataFrame) -> DataFrame:
@@ -91,6 +94,6 @@ def combine_client_summaries(summaries: DataFrame) -> DataFrame:
 
 def approx_billed_clients(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Store small client summaries in ``<output>/client_summaries`` and derive every total from them alone."""
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, SERVICES)
     summaries = client_summaries(views.invoices, views.services)
     return combine_client_summaries(replace_table(output_folder(spark, output) / "client_summaries", summaries))

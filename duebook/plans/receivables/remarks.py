@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions import rules
-from duebook.functions.measures import ratio, total
+from duebook.functions.measures import holds, ratio, total
 from duebook.functions.text import fold
 from duebook.operators.invoices import overdue_once
 from duebook.operators.joins import left_join_many, lookup
 from duebook.operators.tags import folded_tags, frequent_pairs, tag_counts
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.scratch import stage
+from duebook.sources.schemas import INVOICES, PAYERS, SERVICES, TAGS
 from duebook.sources.views import Source, open_views
 
 # A frequent-items sketch that tracks this many notes overcounts by at most 0.043% of all notes.
@@ -28,30 +29,32 @@ def overdue_by_tag(spark: SparkSession, source: Source, settings: Settings = STA
     ``full_amount`` gives each tag the whole invoice. ``split_amount`` shares it among the invoice's tags,
     so that column adds up to what is really overdue.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, PAYERS, SERVICES, TAGS)
     overdue = overdue_once(views.invoices, views.payers, views.services, settings).select("id", "amount", "age_days")
     overdue = stage(overdue)
     tags = folded_tags(views.tags.join(overdue, "id", "left_semi"))
     tagged = left_join_many(overdue, lookup(tags, tag_counts(tags), "id"), "id").fillna({"tag": "", "tag_count": 1})
+    share = F.col("amount") / F.col("tag_count").cast("int")
     return tagged.groupBy("tag").agg(
         F.count("*").alias("invoices"),
         total().alias("full_amount"),
-        F.coalesce(F.sum(F.col("amount") / F.col("tag_count").cast("int")), F.lit(0)).cast("double").alias("split_amount"),
+        F.coalesce(F.sum(share), F.lit(0)).cast("double").alias("split_amount"),
         F.avg("age_days").alias("mean_age_days"),
     )
 
 
 def tag_pairs(spark: SparkSession, source: Source, settings: Settings = STANDARD, min_invoices: int = 5) -> DataFrame:
     """Tags that occur together, how much more often than by chance, and how many such invoices are pending."""
-    views = open_views(spark, source)
-    invoices = views.invoices.select("id", rules.is_pending(settings).eqNullSafe(True).alias("pending"))
+    views = open_views(spark, source, INVOICES, TAGS)
+    invoices = views.invoices.select("id", holds(rules.is_pending(settings)).alias("pending"))
     tagged = stage(folded_tags(views.tags).join(invoices, "id"))
     usage = tagged.groupBy("tag").count()
     pairs = frequent_pairs(tagged, min_invoices, flag="pending")
     pairs = lookup(lookup(pairs, usage.toDF("tag_a", "with_a"), "tag_a"), usage.toDF("tag_b", "with_b"), "tag_b")
     with_any_tag = tagged.agg(F.count_distinct("id")).scalar()
     lift = ratio(F.col("invoices").cast("double") * with_any_tag, F.col("with_a").cast("double") * F.col("with_b"))
-    return pairs.select("tag_a", "tag_b", "invoices", lift.alias("lift"), ratio("flagged", "invoices").alias("pending_share"))
+    pending_share = ratio("flagged", "invoices")
+    return pairs.select("tag_a", "tag_b", "invoices", lift.alias("lift"), pending_share.alias("pending_share"))
 
 
 def approx_frequent_pending_notes(

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duebook.functions import rules
 from duebook.functions.calendar import each_date, month_ends
+from duebook.functions.dates import days_until
 from duebook.functions.measures import age_band, band_names, ratio, total
 from duebook.operators.invoices import booked
 from duebook.settings import STANDARD, Settings
+from duebook.sinks.scratch import stage
 from duebook.sources.views import Source, open_views
 
 AGE_LIMITS = (45, 90, 180)
@@ -46,16 +49,16 @@ def aging_roll_rates(spark: SparkSession, source: Source, settings: Settings = S
     return flows.withColumn("roll_rate", ratio("invoices", in_band))
 
 
-def collection_odds_by_horizon(
-    spark: SparkSession, source: Source, settings: Settings = STANDARD, months: int = 12
-) -> DataFrame:
-    """For each payer and age band, the chance that an open invoice is paid within 1 to ``months`` months.
+def paid_chances(invoices: DataFrame, settings: Settings, months: int) -> DataFrame:
+    """For each payer and band with ``moves``, the ``paid_chance`` within 1 to ``months`` ``months_ahead``.
 
-    The payer's pooled moves define a Markov chain. It fits in one row, and is stepped forward there.
+    A null ``os_id`` stands for all payers together. A payer's pooled moves define a Markov chain, which fits
+    in one row and is stepped forward there.
     """
 
     def moved(origin: str, target: str) -> Column:
-        return F.sum(F.when((F.col("from_band") == origin) & (F.col("to_band") == target), F.col("invoices")).otherwise(0))
+        this_move = (F.col("from_band") == origin) & (F.col("to_band") == target)
+        return F.sum(F.when(this_move, F.col("invoices")).otherwise(0))
 
     def added_up(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
@@ -70,14 +73,14 @@ def collection_odds_by_horizon(
 
         return F.array_append(horizons, F.transform("counts", chance))
 
-    moves = monthly_moves(open_views(spark, source).invoices, settings, "os_id")
+    moves = monthly_moves(invoices, settings, "os_id")
     flows = moves.groupBy("os_id", "from_band", "to_band").agg(F.sum("invoices").alias("invoices"))
     counts = F.array(*(F.array(*(moved(origin, target) for target in (*BANDS, PAID))) for origin in BANDS))
     unpaid_today = F.array(F.array_repeat(F.lit(0.0), len(BANDS))).cast("array<array<double>>")
-    chains = flows.groupBy("os_id").agg(counts.alias("counts"))
-    chains = chains.withColumn("horizons", F.aggregate(F.sequence(F.lit(1), F.lit(months)), unpaid_today, one_month_more))
+    horizons = F.aggregate(F.sequence(F.lit(1), F.lit(months)), unpaid_today, one_month_more)
+    chains = flows.rollup("os_id").agg(counts.alias("counts"))
 
-    odds = chains.select("os_id", "counts", F.posexplode("horizons").alias("months_ahead", "chances"))
+    odds = chains.select("os_id", "counts", F.posexplode(horizons).alias("months_ahead", "chances"))
     odds = odds.select("*", F.posexplode("chances").alias("band_no", "paid_chance"))
     return odds.select(
         "os_id",
@@ -86,3 +89,32 @@ def collection_odds_by_horizon(
         added_up(F.col("counts")[F.col("band_no")]).cast("long").alias("moves"),
         "paid_chance",
     ).where((F.col("months_ahead") > 0) & (F.col("moves") > 0))
+
+
+def collection_odds_by_horizon(
+    spark: SparkSession, source: Source, settings: Settings = STANDARD, months: int = 12
+) -> DataFrame:
+    """For each payer and age band, the chance that an open invoice is paid within 1 to ``months`` months."""
+    return paid_chances(open_views(spark, source).invoices, settings, months).where(F.col("os_id").isNotNull())
+
+
+def doubtful_debt_provision(
+    spark: SparkSession, source: Source, settings: Settings = STANDARD, months: int = 12
+) -> DataFrame:
+    """How much of each payer's pending money, by age band, is not expected to come in within ``months`` months.
+
+    Where a payer has no history in a band, the chance is that of all payers together, or failing that 0.
+    """
+    invoices = open_views(spark, source).invoices
+    chances = stage(paid_chances(invoices, settings, months).where(F.col("months_ahead") == months))
+    own = chances.select("os_id", "band", F.col("paid_chance").alias("own_chance"))
+    pooled = chances.where(F.col("os_id").isNull()).select("band", F.col("paid_chance").alias("pooled_chance"))
+
+    age_days = days_until(settings.run_date, "issue_date")
+    owed = booked(invoices.where(rules.is_pending(settings)), settings).where(age_days >= 0)
+    bands = owed.groupBy("os_id", age_band(age_days, AGE_LIMITS).alias("band"))
+    bands = bands.agg(F.count("*").alias("invoices"), total().alias("amount"))
+    rated = bands.join(own, ["os_id", "band"], "left").join(pooled, "band", "left")
+    chance = F.coalesce("own_chance", "pooled_chance", F.lit(0.0))
+    provision = F.col("amount") * (1 - chance)
+    return rated.select(*bands.columns, chance.alias("paid_chance"), provision.alias("provision"))

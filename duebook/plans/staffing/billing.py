@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from duebook.functions import rules
 from duebook.functions.calendar import month_end
 from duebook.functions.dates import calendar_months, period_start
-from duebook.functions.text import matches_any
+from duebook.functions.measures import holds
 from duebook.operators import coverage
 from duebook.operators.joins import union_all
 from duebook.settings import STANDARD, Settings
+from duebook.sources.schemas import ASSIGNMENTS, INVOICES, SERVICES, TYPED_INVOICES
 from duebook.sources.views import Source, open_views
 
 
@@ -22,7 +23,7 @@ def unbilled_service_months(
 
     Last month is still being billed, so by default the check ends with the month before it.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, TYPED_INVOICES, SERVICES, ASSIGNMENTS)
     last_day = month_end(last_month) if last_month else month_end(settings.run_date, -2)
     clipped = {
         "first_day": F.greatest("first_day", F.lit(settings.first_day)),
@@ -38,8 +39,9 @@ def unbilled_service_months(
         .groupBy("service_id", "month_start", "client_id")
         .agg(F.sum(F.datediff(F.least(last, F.last_day(month)), F.greatest(first, month)) + 1).alias("staffed_days"))
     )
-    invoices = union_all(view.select("service_id", "period", "status") for view in (views.invoices, views.typed_invoices))
-    not_void = F.col("status").isNull() | ~matches_any("status", [settings.void_status])
+    both_views = (views.invoices, views.typed_invoices)
+    invoices = union_all(view.select("service_id", "period", "status") for view in both_views)
+    not_void = ~holds(rules.has_status(settings, settings.void_status))
     billed = invoices.where(not_void).select("service_id", period_start("period").alias("month_start"))
     billed = billed.where(month.between(settings.first_day, last_day)).distinct()
     unbilled = staffed.join(billed, ["service_id", "month_start"], "left_anti")
@@ -51,7 +53,7 @@ def billed_while_unstaffed(spark: SparkSession, source: Source, settings: Settin
 
     Only services that need an assignee count. The nearest days worked before and after are given.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, SERVICES, ASSIGNMENTS)
     services = views.services.where(rules.has_real_client(settings) & rules.needs_assignee(settings))
     vacancies = coverage.vacancies(services.select("service_id").distinct(), views.assignments)
     invoices = views.invoices.where(rules.is_standing(settings)).withColumn("month_start", period_start("period"))

@@ -9,6 +9,7 @@ from duebook.functions.measures import first_that_fits, ratio
 from duebook.operators import coverage
 from duebook.operators.staffing import assignment_summary
 from duebook.settings import STANDARD, Settings
+from duebook.sources.schemas import ASSIGNMENTS, SERVICES
 from duebook.sources.views import Source, open_views
 
 
@@ -17,7 +18,7 @@ def staffing_gaps(spark: SparkSession, source: Source, settings: Settings = STAN
 
     A stretch that reaches the run date counts only for an active service; for others the service is over.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, SERVICES, ASSIGNMENTS)
     today = F.lit(settings.run_date)
     services = views.services.where(F.col("activated") <= today).select("service_id", "activated", "state").distinct()
     gaps = coverage.vacancies(services, views.assignments).withColumns(
@@ -55,7 +56,7 @@ def daily_staffing_coverage(spark: SparkSession, source: Source, settings: Setti
 
     Services only report the days on which they change a count. The days between are filled in at the end.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, SERVICES, ASSIGNMENTS)
     first_day, today = F.lit(settings.first_day), F.lit(settings.run_date)
     active = views.services.where(rules.is_active(settings) & F.col("activated").isNotNull())
     services = active.select("service_id", "activated", rules.service_kind()).distinct()
@@ -100,7 +101,7 @@ def time_to_first_assignment(spark: SparkSession, source: Source, settings: Sett
 
     The last column also counts the services that are still waiting and are already over the limit.
     """
-    views = open_views(spark, source)
+    views = open_views(spark, source, SERVICES, ASSIGNMENTS)
     activated = views.services.where(F.col("activated") <= settings.run_date)
     services = activated.select("service_id", "activated", rules.service_kind()).distinct()
     starts = assignment_summary(views.assignments.where(F.col("start_date") <= settings.run_date))
@@ -122,7 +123,7 @@ def time_to_first_assignment(spark: SparkSession, source: Source, settings: Sett
 
 def assignee_mismatches(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """Services whose state, assignee and assignments disagree, which makes staffing alerts false or missed."""
-    views = open_views(spark, source)
+    views = open_views(spark, source, SERVICES, ASSIGNMENTS)
     current = coverage.usable(views.assignments).where(coverage.covers(settings.run_date)).distinct()
     counts = current.groupBy("service_id").agg(F.count("*").alias("running"))
     services = views.services.select("service_id", "assignee_id", "state").distinct()

@@ -6,12 +6,13 @@ from duebook.functions.dates import day_first_text
 from duebook.functions.text import client_name
 from duebook.operators import staffing
 from duebook.settings import STANDARD, Settings
+from duebook.sources.schemas import ASSIGNMENTS, SERVICES
 from duebook.sources.views import Source, open_views
 
 
 def _services_and_summary(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
     """Every service once, whether or not the report covers it, and the summary of all assignments."""
-    views = open_views(spark, source)
+    views = open_views(spark, source, SERVICES, ASSIGNMENTS)
     return views.services.select("service_id", "activated").distinct(), staffing.assignment_summary(views.assignments)
 
 

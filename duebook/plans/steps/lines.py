@@ -8,24 +8,25 @@ from duebook.operators.invoices import with_each_service_row, with_each_tag_row,
 from duebook.plans.weekly.reports import report_lines
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.layouts import PENDING
+from duebook.sources.schemas import INVOICES, PAYERS, SERVICES, TAGS
 from duebook.sources.views import Source, open_views
 
 
 def join_payer(spark: SparkSession, source: Source) -> DataFrame:
     """Invoices of a known payer, with its name."""
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, PAYERS)
     return with_payer(views.invoices, views.payers).select("id", "os_id", "payer")
 
 
 def join_service(spark: SparkSession, source: Source) -> DataFrame:
     """Invoices of a known service, with the client's names, once for each row of the service."""
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, SERVICES)
     return with_each_service_row(views.invoices, views.services).select("id", "service_id", "first_name", "surname")
 
 
 def join_tags(spark: SparkSession, source: Source) -> DataFrame:
     """Every invoice once for each of its tag rows, each time with its whole amount, or once with a null tag."""
-    views = open_views(spark, source)
+    views = open_views(spark, source, INVOICES, TAGS)
     return with_each_tag_row(views.invoices, views.tags).select("id", "amount", "tag")
 
 

@@ -1,6 +1,7 @@
 """The weekly job: its four reports, the run that publishes them, and the ways to repeat it."""
 
 from duebook.plans.weekly.backfill import weekly_backfill
+from duebook.plans.weekly.digest import weekly_digest
 from duebook.plans.weekly.drills import weekly_run_closed_gate, weekly_run_restart, weekly_run_same_day_rerun
 from duebook.plans.weekly.export import report_bundle_export
 from duebook.plans.weekly.reports import (
@@ -26,6 +27,7 @@ __all__ = [
     "report_bundle_export",
     "unstaffed_services",
     "weekly_backfill",
+    "weekly_digest",
     "weekly_run",
     "weekly_run_closed_gate",
     "weekly_run_restart",

@@ -3,17 +3,17 @@
 Each works in a new scratch folder and returns what a reader of the archive then finds.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import union_all
-from duebook.plans.weekly.run import prepare_run, report_archive, weekly_run
+from duebook.plans.weekly.run import WeeklyRun, report_archive, stage_lines, weekly_run
 from duebook.session import side_by_side
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.archive import PublishedRun
-from duebook.sinks.layouts import OVERDUE, PENDING
+from duebook.sinks.layouts import LAYOUTS, OVERDUE, PENDING
 from duebook.sinks.scratch import scratch_folder
 from duebook.sources.schemas import WEEKLY_VIEWS
 from duebook.sources.views import Source, open_views
@@ -21,14 +21,14 @@ from duebook.sources.views import Source, open_views
 WEEK = timedelta(weeks=1)
 
 
-def stored_row_counts(spark: SparkSession, runs: list[PublishedRun]) -> DataFrame:
-    """``run_date``, ``report`` and ``row_count`` for every report of the runs, counted in its files."""
-    counts = [
-        run.report(name).agg(F.lit(run.run_date).alias("run_date"), F.lit(name).alias("report"), F.count("*").alias("row_count"))
-        for run in runs
-        for name in run.names
-    ]
-    return union_all(counts) if counts else spark.createDataFrame([], "run_date date, report string, row_count bigint")
+def stored_row_counts(spark: SparkSession, run: PublishedRun | None) -> DataFrame:
+    """Each ``report`` of a run with the ``row_count`` of its files, which is null if there is no run."""
+    if run is None:
+        names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(LAYOUTS))).alias("report"))
+        return names.withColumn("row_count", F.lit(None).cast("long"))
+    return union_all(
+        run.report(name).agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name in run.names
+    )
 
 
 def weekly_run_same_day_rerun(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
@@ -36,15 +36,21 @@ def weekly_run_same_day_rerun(spark: SparkSession, source: Source, settings: Set
 
     Shows that a rerun replaces its own date, even with an empty report, and no other.
     """
-    views, root = open_views(spark, source).require(*WEEKLY_VIEWS), scratch_folder(spark)
-    in_turn = [
-        settings.but(as_of=settings.as_of - WEEK),
-        settings,
-        settings.but(years=(settings.run_date.year,), overdue_days=365),
-    ]
-    for run in side_by_side(spark, lambda each: prepare_run(spark, views, each), in_turn):
-        run.deliver(root)
-    return stored_row_counts(spark, report_archive(root).runs())
+    views, root = open_views(spark, source, *WEEKLY_VIEWS), scratch_folder(spark)
+    last_week = settings.but(as_of=settings.as_of - WEEK)
+    rerun = settings.but(years=(settings.run_date.year,), overdue_days=365)
+    lines = stage_lines(views, settings.but(years=(*settings.years, *rerun.years)))
+
+    def run(run_settings: Settings) -> None:
+        WeeklyRun.compute(views, run_settings, lines).deliver(root)
+
+    def stored_under(run_date: date) -> DataFrame:
+        counts = stored_row_counts(spark, report_archive(root).run(run_date)).fillna(0)
+        return counts.select(F.lit(run_date).alias("run_date"), "report", "row_count")
+
+    side_by_side(spark, run, [last_week, settings])
+    run(rerun)
+    return stored_under(last_week.run_date).unionByName(stored_under(settings.run_date))
 
 
 def weekly_run_closed_gate(
@@ -54,46 +60,43 @@ def weekly_run_closed_gate(
 
     Shows that a run stores all four reports or none. ``stored_rows`` is null for a report that isn't there.
     """
-    views = open_views(spark, source).require(*WEEKLY_VIEWS)
+    views = open_views(spark, source, *WEEKLY_VIEWS)
+    years = (settings.run_date.year, settings.run_date.year + years_ahead)
+    lines = stage_lines(views, settings.but(years=years))
 
     def outcome(year: int) -> DataFrame:
         root = scratch_folder(spark)
-        run = prepare_run(spark, views, settings.but(years=(year,)))
+        run = WeeklyRun.compute(views, settings.but(years=(year,)), lines)
         run.deliver(root)
-        published = report_archive(root).run(settings.run_date)
-
-        def row(name: str, rows: DataFrame, stored_rows: Column) -> DataFrame:
-            return rows.agg(
-                F.lit(year).alias("report_year"),
-                F.lit(name).alias("report"),
-                F.lit(run.manifest.report_rows[name]).cast("long").alias("computed_rows"),
-                F.lit(run.manifest.publish).alias("publish"),
-                stored_rows.cast("long").alias("stored_rows"),
-            )
-
-        if published is None:
-            return union_all(row(name, spark.range(0), F.lit(None)) for name in run.reports)
-        return union_all(row(name, published.report(name), F.count("*")) for name in run.reports)
+        computed = F.create_map(*(F.lit(item) for pair in run.manifest.report_rows.items() for item in pair))
+        return stored_row_counts(spark, report_archive(root).run(settings.run_date)).select(
+            F.lit(year).alias("report_year"),
+            "report",
+            computed[F.col("report")].cast("long").alias("computed_rows"),
+            F.lit(run.manifest.publish).alias("publish"),
+            F.col("row_count").alias("stored_rows"),
+        )
 
-    return union_all(side_by_side(spark, outcome, [settings.run_date.year, settings.run_date.year + years_ahead]))
+    return union_all(side_by_side(spark, outcome, years))
 
 
 def weekly_run_restart(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
-    """Publish last week, abandon this week's run after two of its reports, then run it again.
+    """Publish last week, abandon this week's run after two of its reports, then run it again from the start.
 
     Shows that readers keep getting last week's reports until this week's are all there, with no clean-up.
     """
-    views, root = open_views(spark, source), scratch_folder(spark)
-    archive = report_archive(root)
+    views, root = open_views(spark, source, *WEEKLY_VIEWS), scratch_folder(spark)
+    archive, lines = report_archive(root), stage_lines(views, settings)
 
     def seen_by_reader(stage_name: str) -> DataFrame:
         newest = archive.newest()
-        counts = stored_row_counts(spark, [newest] if newest else [])
-        return counts.select(F.lit(stage_name).alias("stage"), "report", "run_date", "row_count")
+        run_date = F.lit(newest and newest.run_date).cast("date")
+        counts = stored_row_counts(spark, newest).dropna()
+        return counts.select(F.lit(stage_name).alias("stage"), "report", run_date.alias("run_date"), "row_count")
 
-    weekly_run(spark, views, settings.but(as_of=settings.as_of - WEEK), root.path)
+    WeeklyRun.compute(views, settings.but(as_of=settings.as_of - WEEK), lines).deliver(root)
 
-    interrupted = prepare_run(spark, views, settings)
+    interrupted = WeeklyRun.compute(views, settings, lines)
     if interrupted.manifest.publish:
         abandoned = archive.draft(interrupted.reports, settings)
         side_by_side(spark, abandoned.write, [OVERDUE.name, PENDING.name])

@@ -10,7 +10,7 @@ from duebook.operators.profiles import cell_counts
 from duebook.plans.weekly.run import prepare_run
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.archive import ReportArchive
-from duebook.sinks.formats import CSV, FORMATS
+from duebook.sinks.formats import CSV, format_named
 from duebook.sinks.layouts import LAYOUTS
 from duebook.sinks.scratch import Output, output_folder
 from duebook.sources.views import Source
@@ -36,7 +36,7 @@ def report_bundle_export(
 
     Returns their packing list, counted in the files as they read back.
     """
-    chosen_format = FORMATS[file_format]
+    chosen_format = format_named(file_format)
     archive = ReportArchive(output_folder(spark, output) / "exports")
     bundle = archive.draft(prepare_run(spark, source, settings).reports, settings, chosen_format).publish()
     return packing_list({name: bundle.report(name) for name in bundle.names})

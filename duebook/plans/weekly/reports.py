@@ -8,13 +8,13 @@ from duebook.settings import STANDARD, Settings
 from duebook.sinks.attempts import DatedFolder, replace_table
 from duebook.sinks.folders import Folder
 from duebook.sinks.scratch import Output, output_folder
-from duebook.sources.schemas import INVOICES, PAYERS, SERVICES, TAGS, TYPED_INVOICES, View
+from duebook.sources.schemas import ASSIGNMENTS, INVOICES, PAYERS, SERVICES, TAGS, TYPED_INVOICES, View
 from duebook.sources.views import Source, open_views
 
 
 def report_lines(spark: SparkSession, source: Source, invoices: View = INVOICES) -> DataFrame:
     """The invoices of one view, each joined to its payer, its service rows and its tag rows."""
-    views = open_views(spark, source).require(invoices, PAYERS, SERVICES, TAGS)
+    views = open_views(spark, source, invoices, PAYERS, SERVICES, TAGS)
     return invoice_lines(views.table(invoices), views.payers, views.services, views.tags)
 
 
@@ -40,10 +40,8 @@ def collected_on_time(spark: SparkSession, source: Source, settings: Settings =
 
 def unstaffed_services(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """Active services that have gone too long without an assignee, shortest gap first."""
-    views = open_views(spark, source)
-    waiting = staffing.awaiting_assignee(views.services, settings)
-    report = staffing.unstaffed_report(waiting, staffing.assignment_summary(views.assignments), settings)
-    return staffing.shortest_gap_first(report)
+    views = open_views(spark, source, SERVICES, ASSIGNMENTS)
+    return staffing.shortest_gap_first(staffing.unstaffed_rows(views.services, views.assignments, settings))
 
 
 def reject_bad_dates(

@@ -10,16 +10,18 @@ from duebook.functions import rules
 from duebook.functions.dates import DateField
 from duebook.operators import reports, staffing
 from duebook.plans.weekly.reports import rejects_folder, report_lines
-from duebook.session import side_by_side
+from duebook.plans.weekly.snapshot import extract_views
+from duebook.session import at_once
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.archive import ReportArchive
 from duebook.sinks.attempts import replace_table
 from duebook.sinks.folders import Folder
-from duebook.sinks.formats import FORMATS, PARQUET, FileFormat
+from duebook.sinks.formats import PARQUET, FileFormat, format_named
 from duebook.sinks.layouts import COLLECTED, OVERDUE, PENDING, UNSTAFFED
 from duebook.sinks.scratch import Output, output_folder, stage
+from duebook.sources.jdbc import Database
 from duebook.sources.schemas import WEEKLY_VIEWS
-from duebook.sources.views import Source, open_views
+from duebook.sources.views import Source, Views, open_views
 
 
 @dataclass(frozen=True)
@@ -68,18 +70,33 @@ class WeeklyRun:
     rejects: DataFrame
     manifest: Manifest
 
+    @classmethod
+    def compute(cls, views: Views, settings: Settings, lines: DataFrame | None = None) -> "WeeklyRun":
+        """Cut every invoice report and count from the same staged lines, which several runs may share."""
+        lines, unstaffed = at_once(
+            views.spark,
+            lambda: stage_lines(views, settings) if lines is None else lines,
+            lambda: stage(staffing.unstaffed_rows(views.services, views.assignments, settings)),
+        )
+        line_counts, unstaffed_count = at_once(views.spark, lambda: _line_counts(lines, settings), unstaffed.count)
+        return cls(
+            settings,
+            reports={
+                OVERDUE.name: reports.overdue_report(lines, settings),
+                PENDING.name: reports.pending_report(lines, settings),
+                COLLECTED.name: reports.collected_report(lines, settings),
+                UNSTAFFED.name: staffing.shortest_gap_first(unstaffed),
+            },
+            rejects=reports.rejected_lines(lines, settings),
+            manifest=Manifest(settings.run_date, unstaffed=unstaffed_count, **line_counts),
+        )
+
     def deliver(self, root: Folder, file_format: FileFormat = PARQUET) -> None:
         """Publish the reports if the manifest says so. Rejects are stored either way: they may be why not."""
-
-        def store_rejects() -> None:
-            replace_table(rejects_folder(root, self.settings), self.rejects)
-
-        if not self.manifest.publish:
-            store_rejects()
-            return
-        draft = report_archive(root).draft(self.reports, self.settings, file_format)
-        store_rejects()
-        draft.publish(self.manifest.to_frame(root.spark))
+        replace_table(rejects_folder(root, self.settings), self.rejects)
+        if self.manifest.publish:
+            draft = report_archive(root).draft(self.reports, self.settings, file_format)
+            draft.publish(self.manifest.to_frame(root.spark))
 
 
 def report_archive(root: Folder) -> ReportArchive:
@@ -87,6 +104,13 @@ def report_archive(root: Folder) -> ReportArchive:
     return ReportArchive(root / "reports")
 
 
+def stage_lines(views: Views, settings: Settings) -> DataFrame:
+    """Join the views once, and stage the lines that a run for these years may list on any date."""
+    lines = report_lines(views.spark, views)
+    listed = lines.where(rules.is_pending(settings) | rules.is_collected_on_time(lines, settings))
+    return stage(listed.drop("id", "os_id", "service_id"))
+
+
 def _line_counts(lines: DataFrame, settings: Settings) -> dict[str, int]:
     pending = rules.is_pending(settings)
     conditions = {
@@ -101,29 +125,13 @@ def _line_counts(lines: DataFrame, settings: Settings) -> dict[str, int]:
 
 
 def prepare_run(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> WeeklyRun:
-    """Join the views once and stage the result. Every report and count is a filter over those same rows."""
-    views = open_views(spark, source).require(*WEEKLY_VIEWS)
-    lines = report_lines(spark, views)
-    listed = lines.where(rules.is_pending(settings) | rules.is_collected_on_time(lines, settings))
-    waiting = staffing.awaiting_assignee(views.services, settings)
-    unstaffed = staffing.unstaffed_report(waiting, staffing.assignment_summary(views.assignments), settings)
-    listed, unstaffed = side_by_side(spark, stage, [listed.drop("id", "os_id", "service_id"), unstaffed])
-    return WeeklyRun(
-        settings,
-        reports={
-            OVERDUE.name: reports.overdue_report(listed, settings),
-            PENDING.name: reports.pending_report(listed, settings),
-            COLLECTED.name: reports.collected_report(listed, settings),
-            UNSTAFFED.name: staffing.shortest_gap_first(unstaffed),
-        },
-        rejects=reports.rejected_lines(listed, settings),
-        manifest=Manifest(settings.run_date, unstaffed=unstaffed.count(), **_line_counts(listed, settings)),
-    )
+    """Check the five views and compute a run from them, without publishing anything."""
+    return WeeklyRun.compute(open_views(spark, source, *WEEKLY_VIEWS), settings)
 
 
 def weekly_run(
     spark: SparkSession,
-    source: Source,
+    source: Source | Database,
     settings: Settings = STANDARD,
     output: Output = None,
     file_format: str = PARQUET.name,
@@ -131,9 +139,12 @@ def weekly_run(
     """Run the weekly job and return its one-row manifest.
 
     The four reports and the manifest go to ``<output>/reports/run_date=<date>``, all of them or none.
-    Lines with an unreadable issue date go to ``<output>/rejects/run_date=<date>``.
+    Lines with an unreadable issue date go to ``<output>/rejects/run_date=<date>``. A database is first
+    copied to ``<output>/snapshots``, so that every report sees the same rows.
     """
-    chosen_format = FORMATS[file_format]
+    chosen_format, root = format_named(file_format), output_folder(spark, output)
+    if isinstance(source, Database):
+        source = extract_views(spark, source, settings, root.path)
     run = prepare_run(spark, source, settings)
-    run.deliver(output_folder(spark, output), chosen_format)
+    run.deliver(root, chosen_format)
     return run.manifest.to_frame(spark)

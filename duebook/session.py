@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,11 +34,16 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``action`` on every item at once, so that one job's last tasks leave no executor idle.
+def at_once(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions together, so that one job's last tasks leave no executor idle.
 
-    Results come in the order of ``items``. The caller's job group and tags carry over.
+    Results come in the order of the actions. The caller's job group and tags carry over.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        calls = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [call.result() for call in calls]
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Call ``action`` on every item at once."""
+    return at_once(spark, *(partial(action, item) for item in items))

@@ -3,16 +3,16 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.session import side_by_side
+from duebook.session import at_once
 from duebook.settings import Settings
 from duebook.sinks.attempts import ATTEMPT, Attempt, DatedFolder, attempt_label
 from duebook.sinks.folders import Folder
-from duebook.sinks.formats import FORMATS, PARQUET, FileFormat
+from duebook.sinks.formats import PARQUET, FileFormat, format_named
 from duebook.sinks.layouts import LAYOUTS
 
 MANIFEST = "manifest"
@@ -50,7 +50,7 @@ class PublishedRun:
     def report(self, name: str) -> DataFrame:
         """The stored report, under its headers."""
         description = self._reports[name]
-        return FORMATS[description["format"]].read(self.folder(name), description["schema"])
+        return format_named(description["format"]).read(self.folder(name), description["schema"])
 
     def manifest(self) -> DataFrame:
         folder = self.attempt.folder / MANIFEST
@@ -73,11 +73,12 @@ class Draft:
         self._written[name] = _description(name, headed, self.file_format)
 
     def publish(self, manifest: DataFrame | None = None) -> PublishedRun:
-        """Write the reports that are still missing, then the manifest, then the marker."""
+        """Write the reports that are still missing and the manifest, and then the marker."""
         folder = self.attempt.folder
-        side_by_side(folder.spark, self.write, [name for name in self.reports if name not in self._written])
+        writes = [partial(self.write, name) for name in self.reports if name not in self._written]
         if manifest is not None:
-            PARQUET.write(manifest, folder / MANIFEST)
+            writes.append(partial(PARQUET.write, manifest, folder / MANIFEST))
+        at_once(folder.spark, *writes)
         self.attempt.complete({"reports": self._written})
         return PublishedRun(self.settings.run_date, self.attempt)
 

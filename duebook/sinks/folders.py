@@ -1,8 +1,11 @@
 """Folders on any file system that Spark can write to."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,13 +38,19 @@ class Folder:
 
     def create_until_exit(self) -> "Folder":
         """Create a new folder that is removed again when the application ends."""
-        system, path = self._resolve()
-        if system.exists(path):
-            raise FileExistsError(self.path)
-        system.mkdirs(path)
+        system, path = self._create_new()
         system.deleteOnExit(path)
         return self
 
+    @contextmanager
+    def create_for_a_while(self) -> Iterator["Folder"]:
+        """Create a new folder that is removed again when the block ends."""
+        system, path = self._create_new()
+        try:
+            yield self
+        finally:
+            system.delete(path, True)
+
     def children(self, prefix: str = "") -> list["Folder"]:
         """What the folder holds under names that start with ``prefix``, by name."""
         system, path = self._resolve()
@@ -77,6 +86,14 @@ class Folder:
         rows.write.parquet(self.path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    def _create_new(self) -> tuple[JavaObject, JavaObject]:
+        """Only a folder that was made here is ever removed."""
+        system, path = self._resolve()
+        if system.exists(path):
+            raise FileExistsError(self.path)
+        system.mkdirs(path)
+        return system, path
+
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -34,8 +34,18 @@ CSV = FileFormat(
     write_options={**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
     # In the files a null is an empty cell and empty text is "". Spark would read both as null, unless it
     # is given some other text to take for null; a random one can't be in the data.
-    read_options={**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex,
-                  "mode": "FAILFAST"},
+    read_options={
+        **_CSV_DIALECT,
+        "nullValue": uuid.uuid4().hex,
+        "multiLine": True,
+        "enforceSchema": False,
+        "mode": "FAILFAST",
+    },
 )
 
-FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV)}
+
+def format_named(name: str) -> FileFormat:
+    known = {file_format.name: file_format for file_format in (PARQUET, CSV)}
+    if name not in known:
+        raise ValueError(f"reports are written as {' or '.join(known)}, not as {name}")
+    return known[name]

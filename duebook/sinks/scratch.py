@@ -3,6 +3,8 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +27,13 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _unused_folder(spark: SparkSession) -> Folder:
+    return Folder.at(spark, shared_root(spark)) / f"duebook-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty folder that lasts as long as the application."""
-    return (Folder.at(spark, shared_root(spark)) / f"duebook-{uuid.uuid4().hex}").create_until_exit()
+    return _unused_folder(spark).create_until_exit()
 
 
 def output_folder(spark: SparkSession, output: Output) -> Folder:
@@ -41,3 +47,10 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     Unlike a cache, the table outlives lost executors, cuts the lineage and tells the planner its true size.
     """
     return (scratch_folder(rows.sparkSession) / "rows").store(rows, *partition_by)
+
+
+@contextmanager
+def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Like :func:`stage`, but only until the block ends, so that a job that runs for months piles nothing up."""
+    with _unused_folder(rows.sparkSession).create_for_a_while() as folder:
+        yield (folder / "rows").store(rows, *partition_by)

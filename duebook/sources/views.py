@@ -23,6 +23,7 @@ class Views:
         self._read = read
         self._folder = folder
         self._opened: dict[str, DataFrame] = {}
+        self._renamed: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Views":
@@ -55,11 +56,13 @@ class Views:
 
     def table(self, view: View) -> DataFrame:
         """The view under this library's column names."""
-        return view.with_library_names(self.raw(view))
+        if view.name not in self._renamed:
+            self._renamed[view.name] = view.with_library_names(self.raw(view))
+        return self._renamed[view.name]
 
     def require(self, *views: View) -> "Views":
-        """Open the views now, so that a bad source stops a job before it has written anything."""
-        side_by_side(self.spark, self.raw, views)
+        """Open the views now, all at once, so that a bad source stops a job before it has written anything."""
+        side_by_side(self.spark, self.raw, [view for view in views if view.name not in self._opened])
         return self
 
     @property
@@ -94,6 +97,7 @@ class Views:
 Source = str | os.PathLike | Views
 
 
-def open_views(spark: SparkSession, source: Source) -> Views:
+def open_views(spark: SparkSession, source: Source, *required: View) -> Views:
     """The views of a job's ``source`` argument: a folder of Parquet views, or views already opened."""
-    return source if isinstance(source, Views) else Views.from_folder(spark, os.fspath(source))
+    views = source if isinstance(source, Views) else Views.from_folder(spark, os.fspath(source))
+    return views.require(*required)

@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 
 from duebook.functions import rules
 from duebook.functions.dates import DateField, instant
+from duebook.functions.measures import holds
 from duebook.operators.joins import lookup
-from duebook.operators.versions import COMMIT_ORDER, changed_versions, exists_pending, latest, opening_versions
+from duebook.operators.versions import (
+    COMMIT_ORDER,
+    changed_versions,
+    committed_by,
+    exists_pending,
+    latest,
+    opening_versions,
+)
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.scratch import Output, output_folder
 from duebook.sinks.tables import Table, TableSet, replacing
@@ -50,7 +58,7 @@ def first_alerts(deadlines: DataFrame, start: datetime) -> DataFrame:
     )
     due_ts = F.col("overnight.due_ts")
     next_change = F.lead("first_change").over(Window.partitionBy("id").orderBy("day"))
-    at_midnight = F.when(due_ts.isNotNull() & ~(next_change <= due_ts).eqNullSafe(True), alert(due_ts, F.col("overnight")))
+    at_midnight = F.when(due_ts.isNotNull() & ~holds(next_change <= due_ts), alert(due_ts, F.col("overnight")))
     candidates = days.select("id", F.coalesce("on_commit", at_midnight).alias("alert"))
     first = candidates.groupBy("id").agg(F.min("alert").alias("alert")).select("id", "alert.*")
     return first.where(F.col("alert_ts") > instant(start))
@@ -60,14 +68,14 @@ def raised_alerts(tables: TableSet, by: datetime) -> DataFrame:
     """The stored alerts whose time has come by an instant, and whether the invoice is overdue at it."""
     now = instant(by)
     raised = tables.read(ALERTS).where(F.col("alert_ts") <= now)
-    current = latest(tables.read(DEADLINES).where(~(F.col("committed_ts") > now).eqNullSafe(True)).drop("os_id", "amount"))
-    return raised.join(current.select("id", (F.col("due_ts") <= now).eqNullSafe(True).alias("still_overdue")), "id")
+    current = latest(tables.read(DEADLINES).where(committed_by(by)).drop("os_id", "amount"))
+    return raised.join(current.select("id", holds(F.col("due_ts") <= now).alias("still_overdue")), "id")
 
 
 def stream_overdue_alerts(
     spark: SparkSession, source: Source, settings: Settings = STANDARD, output: Output = None, feed: Feed | None = None
 ) -> DataFrame:
-    """Keep, in ``<output>/overdue_alerts``, at most one alert for each invoice that falls overdue after the run instant.
+    """Keep, in ``<output>/overdue_alerts``, one alert for each invoice that falls overdue after the run instant.
 
     A batch works out again the alerts of the invoices it touches, so a late change corrects or withdraws one
     that it disproves. Returns the alerts raised by the end of the period followed.
@@ -83,7 +91,8 @@ def stream_overdue_alerts(
     if ALERTS not in tables:
         pending = opening_versions(views.invoices.where(rules.is_pending(settings)))
         with tables.step():
-            not_yet_due = tables.replace(DEADLINES, _deadlines(pending, settings)).where(F.col("due_ts") > instant(settings.as_of))
+            opening = tables.replace(DEADLINES, _deadlines(pending, settings))
+            not_yet_due = opening.where(F.col("due_ts") > instant(settings.as_of))
             tables.replace(ALERTS, not_yet_due.select("id", F.col("due_ts").alias("alert_ts"), "os_id", "amount"))
     feed = feed or replay(views, CHANGES, tables.folder)
     feed.follow(_deadlines(changed_versions(feed.read(spark, CHANGES)), settings), tables, revise)

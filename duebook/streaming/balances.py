@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions import rules
-from duebook.functions.measures import total
+from duebook.functions.measures import MONEY_TOTAL, total
 from duebook.operators.versions import COMMIT_ORDER, changed_versions, exists_pending, latest, opening_versions
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.scratch import Output, output_folder
@@ -26,7 +26,7 @@ def _debts(versions: DataFrame, settings: Settings) -> DataFrame:
 def _entry(debt: str, sign: int) -> Column:
     """What a debt adds to its payer's balance or, with a negative sign, takes off it."""
     amount = sign * F.col(f"{debt}.amount")
-    return F.struct(F.col(f"{debt}.os_id"), F.lit(sign).alias("pending_invoices"), amount.alias("pending_amount"))
+    return F.struct(F.col(f"{debt}.os_id"), F.lit(sign).alias("invoices"), amount.alias("amount"))
 
 
 def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -39,12 +39,13 @@ def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def _booked(balances: DataFrame, entries: DataFrame) -> DataFrame:
     """The balances after the entries. Entries without a known payer drop."""
-    moved = entries.groupBy("os_id").agg(F.sum("pending_invoices").alias("invoices"), total("pending_amount").alias("amount"))
-    return balances.join(moved, "os_id", "left").fillna(0, ["invoices", "amount"]).select(
+    moved = entries.groupBy("os_id").agg(F.sum("invoices").alias("invoices"), total().alias("amount"))
+    beside = balances.join(moved, "os_id", "left").fillna(0, ["invoices", "amount"])
+    return beside.select(
         "os_id",
         "payer",
         (F.col("pending_invoices") + F.col("invoices")).alias("pending_invoices"),
-        (F.col("pending_amount") + F.col("amount")).cast("decimal(28,2)").alias("pending_amount"),
+        (F.col("pending_amount") + F.col("amount")).cast(MONEY_TOTAL).alias("pending_amount"),
     )
 
 

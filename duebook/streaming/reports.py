@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.functions import rules
 from duebook.operators import reports, staffing
 from duebook.operators.invoices import lines_of_few
-from duebook.session import side_by_side
 from duebook.settings import STANDARD, Settings
-from duebook.sinks.scratch import Output, output_folder, stage
+from duebook.sinks.scratch import Output, output_folder, staged
 from duebook.sinks.tables import Table, TableSet, replacing
 from duebook.sources.schemas import ASSIGNMENTS, INVOICES, PAYERS, SERVICES, TAGS
 from duebook.sources.views import Source, open_views
@@ -27,13 +26,13 @@ def stream_overdue_invoices(
     Payers, services and tags stand still. Pending lines with an unreadable issue date go to a rejects table
     beside the report.
     """
-    views = open_views(spark, source).require(PAYERS, SERVICES, TAGS)
+    views = open_views(spark, source, PAYERS, SERVICES, TAGS)
     tables = TableSet(output_folder(spark, output) / "overdue_stream").kept_under(settings)
 
     def append(batch: DataFrame) -> None:
-        lines = stage(lines_of_few(batch, views.payers, views.services, views.tags))
-        tables.add(OVERDUE_LINES, reports.overdue_report(lines, settings))
-        tables.add(REJECTS, reports.rejected_lines(lines, settings))
+        with staged(lines_of_few(batch, views.payers, views.services, views.tags)) as lines:
+            tables.add(OVERDUE_LINES, reports.overdue_report(lines, settings))
+            tables.add(REJECTS, reports.rejected_lines(lines, settings))
 
     feed = feed or replay(views, INVOICES, tables.folder)
     feed.follow(feed.read(spark, INVOICES).where(rules.is_pending(settings)), tables, append)
@@ -54,9 +53,10 @@ def stream_unstaffed_services(
     summaries = staffing.assignment_summary(feed.read(spark, ASSIGNMENTS))
 
     def revise(batch: DataFrame) -> None:
-        news = stage(batch)
-        concerned = tables.read(WAITING).join(news, "service_id", "left_semi")
-        tables.add(UNSTAFFED, replacing(concerned.select("service_id"), staffing.unstaffed_report(concerned, news, settings)))
+        with staged(batch) as news:
+            concerned = tables.read(WAITING).join(news, "service_id", "left_semi")
+            rows = staffing.unstaffed_report(concerned, news, settings)
+            tables.add(UNSTAFFED, replacing(concerned.select("service_id"), rows))
 
     if UNSTAFFED not in tables:
         with tables.step():

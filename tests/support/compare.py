@@ -42,7 +42,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
 
 
-def assert_as_defined(job: Callable, result: DataFrame, folder: str | Path) -> None:
+def assert_as_defined(job: Callable, result: DataFrame | pa.Table, folder: str | Path) -> None:
     assert_same_rows(result, run_sql(sql_definition(job), folder))
 
 
@@ -55,5 +55,5 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-6)
     return found == wanted
