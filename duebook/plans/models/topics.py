@@ -36,7 +36,7 @@ def phrases(text: Column | str) -> Column:
 
     So is the citation of a replaced invoice, which says nothing about why it wasn't paid.
     """
-    pieces = F.split(plain_upper(F.regexp_replace(text, CITATION, "")), PHRASE_BREAK)
+    pieces = F.split(plain_upper(F.regexp_replace(text, f"(?i){CITATION}", "")), PHRASE_BREAK)
     tidied = F.transform(pieces, lambda piece: F.trim(F.regexp_replace(piece, r"\P{L}+", " ")))
     return F.array_remove(F.array_distinct(tidied), "")
 

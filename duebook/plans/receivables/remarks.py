@@ -71,7 +71,8 @@ def approx_frequent_pending_notes(
     sketches = notes.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))).agg(
         F.expr(f"approx_top_k_accumulate(note, {TRACKED_NOTES})").alias("sketch"), F.count("*").alias("notes")
     )
-    merged = sketches.agg(
+    # Grouping by a constant skips empty partitions, on which Spark 4.1 fails to combine sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_NOTES})").alias("sketch"), F.sum("notes").alias("total")
     )
     tracked = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {TRACKED_NOTES})")), "total")

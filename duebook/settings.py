@@ -40,6 +40,8 @@ class Settings:
     active_state: int = 1
 
     def __post_init__(self) -> None:
+        for name in ("years", "excluded_types", "excluded_clients", "collected_statuses"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
         if self.as_of.tzinfo is not None:
             raise ValueError("as_of must have no time zone, like the timestamps in the views")
         if not self.years:
