@@ -1,9 +1,20 @@
 """Receivables and staffing reports for a care provider, as Spark jobs."""
 
+from duebook.reading import published_reports, stored_table, stored_tables
 from duebook.session import build_session
 from duebook.settings import STANDARD, Settings
 from duebook.sources.jdbc import Database
 from duebook.sources.schemas import SourceError
 from duebook.sources.views import Views
 
-__all__ = ["STANDARD", "Database", "Settings", "SourceError", "Views", "build_session"]
+__all__ = [
+    "STANDARD",
+    "Database",
+    "Settings",
+    "SourceError",
+    "Views",
+    "build_session",
+    "published_reports",
+    "stored_table",
+    "stored_tables",
+]

@@ -66,8 +66,8 @@ def is_billing_period(text: Column | str) -> Column:
 
 def period_start(text: Column | str) -> Column:
     """The first day of an ``MM-YYYY`` billing period; null for anything else."""
-    first_day = F.concat(F.substring(text, 4, 4), F.lit("-"), F.substring(text, 1, 2), F.lit("-01"))
-    return F.when(is_billing_period(text), whole_date(first_day))
+    month, year = (F.substring_index(text, "-", side).try_cast("int") for side in (1, -1))
+    return F.when(is_billing_period(text) & (year > 0), F.make_date(year, month, F.lit(1)))
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import rules
-from duebook.functions.dates import DateField
+from duebook.functions.dates import DateField, period_start
+from duebook.functions.measures import total
 from duebook.operators.columns import computed_once
 from duebook.operators.joins import left_join_many, lookup
 from duebook.settings import Settings
@@ -64,12 +65,36 @@ def with_days_to_pay(invoices: DataFrame) -> DataFrame:
     return dated.withColumn("days_to_pay", F.datediff("paid_date", "sent_date"))
 
 
-def overdue_once(
-    invoices: DataFrame, payers: DataFrame, services: DataFrame, settings: Settings, *service_columns: str
-) -> DataFrame:
-    """The invoices of the overdue report, one row each, with age, payer and the named service columns."""
-    overdue = with_age(invoices.where(rules.is_overdue(invoices, settings)), settings)
-    return with_service(with_payer(overdue, payers), services, *service_columns)
+def with_billed_month(invoices: DataFrame) -> DataFrame:
+    """Add ``month_start``, the first day of the period billed; null unless that is a real ``MM-YYYY``."""
+    return computed_once(invoices, {"month_start": period_start("period")})
+
+
+def overdue_of_known_payer(invoices: DataFrame, payers: DataFrame, settings: Settings) -> DataFrame:
+    """Overdue invoices with their age and payer, before their service is looked up."""
+    return with_payer(with_age(invoices.where(rules.is_overdue(invoices, settings)), settings), payers)
+
+
+def overdue_once(invoices: DataFrame, payers: DataFrame, services: DataFrame, settings: Settings) -> DataFrame:
+    """The invoices of the overdue report, one row each, with their age and payer."""
+    return with_service(overdue_of_known_payer(invoices, payers, settings), services)
+
+
+def overdue_by_client(invoices: DataFrame, payers: DataFrame, services: DataFrame, settings: Settings) -> DataFrame:
+    """Each client's overdue ``invoices``, their ``amount`` and ``max_age_days``. Sums come before the join."""
+    by_service = overdue_of_known_payer(invoices, payers, settings).groupBy("service_id").agg(*debt_figures())
+    clients = with_service(by_service, services.where(F.col("client_id").isNotNull()), "client_id")
+    return clients.groupBy("client_id").agg(*combined_debt_figures())
+
+
+def debt_figures() -> list[Column]:
+    """The number of aged invoices, their money and their greatest age."""
+    return [F.count("*").alias("invoices"), total().alias("amount"), F.max("age_days").alias("max_age_days")]
+
+
+def combined_debt_figures() -> list[Column]:
+    """The same figures for a group that is made of groups which have them."""
+    return [F.sum("invoices").alias("invoices"), total().alias("amount"), F.max("max_age_days").alias("max_age_days")]
 
 
 def standing(invoices: DataFrame, settings: Settings) -> DataFrame:

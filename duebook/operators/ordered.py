@@ -75,6 +75,7 @@ class Ordering:
             result[name] = F.coalesce(F.last(value, ignorenulls=True).over(backwards.rowsBetween(*_BEFORE)), name)
 
         # Only a group that crosses a boundary has anything to carry, so few of these rows are left.
+        # Staging shows Spark how few, which spares the blocks a shuffle for the join.
         cell = {name: f"_carry_{name}" for name in (BLOCK, *self.within)}
         carries = (
             blocks.groupBy(*cell)
@@ -84,4 +85,4 @@ class Ordering:
             .withColumnsRenamed(cell)
         )
         same_cell = [F.col(name).eqNullSafe(F.col(other)) for name, other in cell.items()]
-        return blocks.join(carries, same_cell, "left").drop(*cell.values()).withColumns(result)
+        return blocks.join(stage(carries), same_cell, "left").drop(*cell.values()).withColumns(result)

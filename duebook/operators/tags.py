@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.text import fold
+from duebook.operators.columns import computed_once
 from duebook.operators.joins import lookup
 from duebook.sinks.scratch import stage
 
 
 def folded_tags(tags: DataFrame) -> DataFrame:
-    """One ``(id, tag)`` row for each different tag of an invoice, with spellings merged and blanks dropped."""
-    folded = tags.where(F.col("id").isNotNull() & (F.trim("tag") != "")).select("id", fold("tag").alias("tag"))
-    return folded.where(F.col("tag") != "").distinct()
+    """One row for each different tag of an invoice, with spellings merged and blanks dropped."""
+    written = tags.where(F.col("id").isNotNull()).withColumnRenamed("tag", "written")
+    return computed_once(written, {"tag": fold("written")}).drop("written").where(F.col("tag") != "").distinct()
 
 
 def tag_counts(tags: DataFrame) -> DataFrame:

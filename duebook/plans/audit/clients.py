@@ -1,6 +1,6 @@
 """Finding one person behind several client ids."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions import rules
@@ -25,7 +25,7 @@ def one_slip_links(names: DataFrame) -> DataFrame:
 
     A first name is written with a hole in place of each character and in each gap. Two names are within one
     edit exactly if they share such a pattern, so each is linked to the smallest id with that pattern, and
-    no two names are ever compared.
+    no two names are ever compared. No more names can share a pattern than there are letters to fill its hole.
     """
     holes = names.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("first_name"))))
     holes = holes.withColumn("width", F.explode(F.lit([0, 1])))
@@ -35,9 +35,8 @@ def one_slip_links(names: DataFrame) -> DataFrame:
         F.left("first_name", "at").alias("before"),
         F.substr("first_name", F.col("at") + F.col("width") + 1).alias("after"),
     )
-    pattern = ["surname", "before", "after"]
-    shared = patterns.groupBy(*pattern).agg(F.min("name_id").alias("first_id"), F.count("*").alias("names"))
-    return lookup(patterns, shared.where(F.col("names") > 1), pattern).select("name_id", "first_id")
+    same_pattern = Window.partitionBy("before", "after", "surname")
+    return patterns.select("name_id", F.min("name_id").over(same_pattern).alias("first_id"))
 
 
 def duplicate_client_clusters(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:

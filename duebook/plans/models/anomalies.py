@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions import rules
-from duebook.functions.dates import calendar_months, period_start
+from duebook.functions.dates import calendar_months
 from duebook.functions.measures import first_that_fits
 from duebook.operators import coverage
-from duebook.operators.invoices import with_dates, with_service
+from duebook.operators.invoices import with_billed_month, with_dates, with_service
 from duebook.operators.joins import lookup
 from duebook.operators.tags import folded_tags, tag_counts
 from duebook.session import side_by_side
@@ -44,7 +44,7 @@ def _doublings(value: Column) -> Column:
 def invoice_traits(views: Views, settings: Settings) -> DataFrame:
     """For every invoice, its traits in coarse bands and what makes its peers. Nothing is null."""
     vacancies = coverage.vacancies(views.services.select("service_id").distinct(), views.assignments)
-    invoices = with_dates(views.invoices).withColumn("month_start", period_start("period"))
+    invoices = with_billed_month(with_dates(views.invoices))
     invoices = with_service(invoices, views.services, rules.service_kind(), how="left")
     invoices = coverage.in_vacant_month(invoices, vacancies.withColumn("vacant", F.lit(1)), "left")
     invoices = invoices.join(tag_counts(folded_tags(views.tags)), "id", "left")

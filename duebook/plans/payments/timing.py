@@ -12,34 +12,37 @@ from duebook.operators.invoices import booked, standing, timed_payments, with_da
 from duebook.settings import STANDARD, Settings
 from duebook.sources.views import Source, open_views
 
-# The quantile sketch misplaces a value by at most one part in this many.
-QUANTILE_ACCURACY = 1000
-
 COHORT_YEARS = 3
 
 
-def _payer_payments(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
-    return timed_payments(open_views(spark, source).invoices, settings).where(F.col("os_id").isNotNull())
+def _payment_histogram(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
+    """For each payer and number of ``days_to_pay``, the invoices ``paid`` and their positive amounts as ``weight``."""
+    payments = timed_payments(open_views(spark, source).invoices, settings).where(F.col("os_id").isNotNull())
+    return payments.groupBy("os_id", "days_to_pay").agg(
+        F.count("*").alias("paid"), total(where=F.col("amount") > 0).alias("weight")
+    )
+
+
+def _ranked(histogram: DataFrame) -> DataFrame:
+    payer = Window.partitionBy("os_id")
+    so_far = F.sum("paid").over(payer.orderBy("days_to_pay"))
+    return histogram.withColumns({"so_far": so_far, "all": F.sum("paid").over(payer)})
+
+
+def _percentile(percent: Column | int) -> Column:
+    """The nearest-rank percentile of a ranked histogram."""
+    return F.min(F.when(F.col("so_far") * 100 >= F.col("all") * percent, F.col("days_to_pay")))
 
 
 def days_to_pay_percentiles(
     spark: SparkSession, source: Source, settings: Settings = STANDARD, percents: tuple[int, ...] = (50, 90, 99)
 ) -> DataFrame:
     """Each payer's exact nearest-rank percentiles of days to pay, its mean, and its mean weighted by amount."""
-    histogram = _payer_payments(spark, source, settings).groupBy("os_id", "days_to_pay")
-    histogram = histogram.agg(F.count("*").alias("paid"), total(where=F.col("amount") > 0).alias("weight"))
-    payer = Window.partitionBy("os_id")
-    ranked = histogram.withColumns(
-        {"so_far": F.sum("paid").over(payer.orderBy("days_to_pay")), "all": F.sum("paid").over(payer)}
-    )
     days = F.col("days_to_pay")
-
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("so_far") * 100 >= F.col("all") * percent, days)).alias(f"p{percent}")
-
-    return ranked.groupBy("os_id").agg(
+    payers = _ranked(_payment_histogram(spark, source, settings)).groupBy("os_id")
+    return payers.agg(
         F.sum("paid").alias("invoices"),
-        *map(percentile, percents),
+        *(_percentile(percent).alias(f"p{percent}") for percent in percents),
         ratio(F.sum(days * F.col("paid")), F.sum("paid")).alias("mean_days"),
         ratio(F.sum(days * F.col("weight")), F.sum("weight")).alias("weighted_days"),
     )
@@ -48,14 +51,19 @@ def days_to_pay_percentiles(
 def approx_days_to_pay_quantiles(
     spark: SparkSession, source: Source, settings: Settings = STANDARD, percents: tuple[int, ...] = (50, 75, 90, 99)
 ) -> DataFrame:
-    """Sketched quantiles of days to pay for each payer and, with a null ``os_id``, for all, in one shuffle."""
-    quantiles = F.percentile_approx("days_to_pay", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    groups = _payer_payments(spark, source, settings).rollup("os_id")
-    sketched = groups.agg(
-        F.count("*").alias("invoices"), F.lit(list(percents)).alias("pct"), quantiles.alias("days_to_pay")
+    """Quantiles of days to pay for a dashboard: for each payer and, with a null ``os_id``, for all.
+
+    An error of a percentage point would do. But days are whole numbers, so a histogram is as small as a
+    quantile sketch, merges in the same way, is quicker to build and has no error.
+    """
+    histogram = _payment_histogram(spark, source, settings)
+    each_and_all = histogram.groupingSets([["os_id", "days_to_pay"], ["days_to_pay"]], "os_id", "days_to_pay")
+    return (
+        _ranked(each_and_all.agg(F.sum("paid").alias("paid")))
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .groupBy("os_id", "pct")
+        .agg(F.sum("paid").alias("invoices"), _percentile(F.col("pct")).alias("days_to_pay"))
     )
-    listed = sketched.select("os_id", "invoices", F.inline(F.arrays_zip("pct", "days_to_pay")))
-    return listed.select("os_id", "pct", "invoices", "days_to_pay")
 
 
 def dispatch_delays(spark: SparkSession, source: Source, settings: Settings = STANDARD, days: int = 7) -> DataFrame:

@@ -13,7 +13,7 @@ from duebook.operators.joins import union_all, with_match_flag
 from duebook.session import side_by_side
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.attempts import DatedFolder, replace_table
-from duebook.sinks.scratch import Output, output_folder
+from duebook.sinks.scratch import Output, output_folder, stage
 from duebook.sources.schemas import ASSIGNMENTS, INVOICES, SERVICES, TAGS, TYPED_INVOICES, WEEKLY_VIEWS, View
 from duebook.sources.views import Source, Views, open_views
 
@@ -36,16 +36,25 @@ def _row_rules(view: View, rows: DataFrame, broken_if: dict[str, Column]) -> Fin
     return Findings(tuple(broken_if), view.with_source_names(breaches, "rule_name"))
 
 
+def _with_orphan_flag(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Add ``orphan``: the key is null or no parent has it.
+
+    Only keys are shuffled to find the unknown ones. While those are few, the rows themselves never move.
+    """
+    unknown = stage(rows.select(key).distinct().join(parents.select(key).distinct(), key, "left_anti"))
+    return with_match_flag(rows, unknown, key, "orphan").withColumn("orphan", F.col("orphan") | F.col(key).isNull())
+
+
 def _no_copies(views: Views, view: View, rule_name: str) -> Findings:
     return Findings((rule_name,), surplus_copies(views.raw(view)).withColumn("rule_name", F.lit(rule_name)))
 
 
 def _check_invoices(views: Views, settings: Settings) -> Findings:
-    invoices = with_match_flag(views.invoices, views.payers, "os_id", "known_payer")
-    invoices = with_match_flag(invoices, views.services, "service_id", "known_service")
+    invoices = _with_orphan_flag(views.invoices, views.services, "service_id")
+    invoices = with_match_flag(invoices, views.payers, "os_id", "known_payer")
     broken_if = {
         "unknown_payer": ~F.col("known_payer"),
-        "unknown_service": ~F.col("known_service"),
+        "unknown_service": F.col("orphan"),
         "bad_amount": F.col("amount").isNull() | (F.col("amount") <= 0),
         "no_issue_date": F.col("issue_date").isNull(),
         "sent_before_issue": F.col("sent_date") < F.col("issue_date"),
@@ -57,8 +66,8 @@ def _check_invoices(views: Views, settings: Settings) -> Findings:
 
 def _check_tags(views: Views, settings: Settings) -> Findings:
     invoice_ids = views.invoices.select("id").unionByName(views.typed_invoices.select("id"))
-    tags = with_match_flag(views.tags, invoice_ids, "id", "known_invoice")
-    return _row_rules(TAGS, tags, {"orphan_tag": ~F.col("known_invoice")}) + _no_copies(views, TAGS, "repeated_tag")
+    tags = _with_orphan_flag(views.tags, invoice_ids, "id")
+    return _row_rules(TAGS, tags, {"orphan_tag": F.col("orphan")}) + _no_copies(views, TAGS, "repeated_tag")
 
 
 def _check_services(views: Views, settings: Settings) -> Findings:
@@ -66,9 +75,9 @@ def _check_services(views: Views, settings: Settings) -> Findings:
 
 
 def _check_assignments(views: Views, settings: Settings) -> Findings:
-    assignments = with_match_flag(views.assignments, views.services, "service_id", "known_service")
+    assignments = _with_orphan_flag(views.assignments, views.services, "service_id")
     broken_if = {
-        "orphan_assignment": ~F.col("known_service"),
+        "orphan_assignment": F.col("orphan"),
         "ends_before_start": F.col("end_date") < F.col("start_date"),
     }
     return _row_rules(ASSIGNMENTS, assignments, broken_if)

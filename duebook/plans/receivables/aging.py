@@ -5,10 +5,18 @@ from pyspark.sql import functions as F
 
 from duebook.functions import rules
 from duebook.functions.dates import DateField
-from duebook.functions.measures import age_band, first_that_fits, ratio, total
+from duebook.functions.measures import age_band, first_that_fits, ratio
 from duebook.functions.text import client_name
 from duebook.operators import staffing
-from duebook.operators.invoices import overdue_once, with_age, with_payer, with_service
+from duebook.operators.invoices import (
+    combined_debt_figures,
+    debt_figures,
+    overdue_by_client,
+    overdue_once,
+    with_age,
+    with_payer,
+    with_service,
+)
 from duebook.operators.ordered import Ordering
 from duebook.operators.tags import with_tag_list
 from duebook.settings import STANDARD, Settings
@@ -28,11 +36,9 @@ def aging_by_payer(
     """Each payer's pending invoices and money by age band, with the band's share of the payer's balance."""
     views = open_views(spark, source, INVOICES, PAYERS, SERVICES)
     pending = with_age(views.invoices.where(rules.is_pending(settings)), settings).where(F.col("age_days").isNotNull())
-    bands = (
-        with_service(pending, views.services)
-        .groupBy("os_id", age_band(F.col("age_days"), limits).alias("band"))
-        .agg(F.count("*").alias("invoices"), total().alias("amount"), F.max("age_days").alias("max_age_days"))
-    )
+    band = age_band(F.col("age_days"), limits).alias("band")
+    by_service = pending.groupBy("service_id", "os_id", band).agg(*debt_figures())
+    bands = with_service(by_service, views.services).groupBy("os_id", "band").agg(*combined_debt_figures())
     share = ratio("amount", F.sum("amount").over(Window.partitionBy("os_id")))
     return with_payer(bands, views.payers).select(
         "os_id", "band", "payer", "invoices", "amount", "max_age_days", share.alias("payer_share")
@@ -64,13 +70,8 @@ def overdue_worklist(
 def overdue_client_concentration(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """All clients ranked by overdue money, with running shares and A, B and C tiers."""
     views = open_views(spark, source, INVOICES, PAYERS, SERVICES)
-    overdue = overdue_once(views.invoices, views.payers, views.services, settings, "client_id")
-    clients = (
-        overdue.where((F.col("amount") > 0) & F.col("client_id").isNotNull())
-        .groupBy("client_id")
-        .agg(F.count("*").alias("invoices"), total().alias("amount"))
-    )
     amount = F.col("amount")
+    clients = overdue_by_client(views.invoices.where(amount > 0), views.payers, views.services, settings)
     largest_first = Ordering(within=(), by=("negated", "client_id"))
     ranked = largest_first.scan(
         largest_first.cut(clients.withColumn("negated", -amount)),
@@ -95,10 +96,8 @@ def unsent_invoices(spark: SparkSession, source: Source, settings: Settings = ST
 def clients_at_risk(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """Clients who are on both alert lists: they have overdue invoices and a service long unstaffed."""
     views = open_views(spark, source, INVOICES, PAYERS, SERVICES, ASSIGNMENTS)
-    overdue = overdue_once(views.invoices, views.payers, views.services, settings, "client_id")
-    debts = overdue.groupBy("client_id").agg(
-        F.count("*").alias("overdue_invoices"), total().alias("overdue_amount"), F.max("age_days").alias("max_age_days")
-    )
+    debts = overdue_by_client(views.invoices, views.payers, views.services, settings)
+    debts = debts.withColumnsRenamed({"invoices": "overdue_invoices", "amount": "overdue_amount"})
     waiting = staffing.awaiting_assignee(views.services, settings)
     unstaffed = staffing.over_gap_limit(waiting, staffing.assignment_summary(views.assignments), settings)
     gaps = unstaffed.groupBy("client_id").agg(

@@ -79,9 +79,10 @@ def billing_cube(spark: SparkSession, source: Source, settings: Settings = STAND
 def client_summaries(invoices: DataFrame, services: DataFrame) -> DataFrame:
     """For each payer and issue year, the invoice count and a HyperLogLog sketch of the clients billed."""
     dated = with_dates(invoices, "issue_date").select("os_id", F.year("issue_date").alias("issue_year"), "service_id")
-    billed = with_service(dated.dropna(), services.where(F.col("client_id").isNotNull()), "client_id")
+    yearly = dated.dropna().groupBy("os_id", "issue_year", "service_id").count()
+    billed = with_service(yearly, services.where(F.col("client_id").isNotNull()), "client_id")
     return billed.groupBy("os_id", "issue_year").agg(
-        F.count("*").alias("invoices"), F.hll_sketch_agg("client_id", SKETCH_PRECISION).alias("client_sketch")
+        F.sum("count").alias("invoices"), F.hll_sketch_agg("client_id", SKETCH_PRECISION).alias("client_sketch")
     )
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from duebook.functions import rules
 from duebook.functions.measures import holds, ratio, total
 from duebook.functions.text import fold
+from duebook.operators.columns import computed_once
 from duebook.operators.invoices import overdue_once
-from duebook.operators.joins import left_join_many, lookup
+from duebook.operators.joins import lookup
 from duebook.operators.tags import folded_tags, frequent_pairs, tag_counts
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.scratch import stage
@@ -32,8 +33,10 @@ def overdue_by_tag(spark: SparkSession, source: Source, settings: Settings = STA
     views = open_views(spark, source, INVOICES, PAYERS, SERVICES, TAGS)
     overdue = overdue_once(views.invoices, views.payers, views.services, settings).select("id", "amount", "age_days")
     overdue = stage(overdue)
-    tags = folded_tags(views.tags.join(overdue, "id", "left_semi"))
-    tagged = left_join_many(overdue, lookup(tags, tag_counts(tags), "id"), "id").fillna({"tag": "", "tag_count": 1})
+    tags = stage(folded_tags(lookup(views.tags, overdue, "id")))
+    counts = tag_counts(tags)
+    untagged = overdue.join(counts, "id", "left_anti").withColumns({"tag": F.lit(""), "tag_count": F.lit(1)})
+    tagged = lookup(tags, counts, "id").unionByName(untagged)
     share = F.col("amount") / F.col("tag_count").cast("int")
     return tagged.groupBy("tag").agg(
         F.count("*").alias("invoices"),
@@ -67,7 +70,7 @@ def approx_frequent_pending_notes(
     if min_share < Fraction(1, 1000):
         raise ValueError("a share under 0.1% is too close to the error of the sketch")
     pending = open_views(spark, source).invoices.where(F.col("notes").isNotNull() & rules.is_pending(settings))
-    notes = pending.select(fold("notes").alias("note")).where(F.col("note") != "")
+    notes = computed_once(pending, {"note": fold("notes")}).where(F.col("note") != "")
     sketches = notes.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))).agg(
         F.expr(f"approx_top_k_accumulate(note, {TRACKED_NOTES})").alias("sketch"), F.count("*").alias("notes")
     )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions import rules
-from duebook.functions.calendar import month_end
-from duebook.functions.dates import calendar_months, period_start
+from duebook.functions.calendar import month_end, month_ends
+from duebook.functions.dates import calendar_months
 from duebook.functions.measures import holds
 from duebook.operators import coverage
+from duebook.operators.invoices import with_billed_month
 from duebook.operators.joins import union_all
 from duebook.settings import STANDARD, Settings
 from duebook.sources.schemas import ASSIGNMENTS, INVOICES, SERVICES, TYPED_INVOICES
@@ -42,9 +43,9 @@ def unbilled_service_months(
     both_views = (views.invoices, views.typed_invoices)
     invoices = union_all(view.select("service_id", "period", "status") for view in both_views)
     not_void = ~holds(rules.has_status(settings, settings.void_status))
-    billed = invoices.where(not_void).select("service_id", period_start("period").alias("month_start"))
-    billed = billed.where(month.between(settings.first_day, last_day)).distinct()
-    unbilled = staffed.join(billed, ["service_id", "month_start"], "left_anti")
+    checked_periods = [f"{day:%m-%Y}" for day in month_ends(settings.first_day, last_day)]
+    billed = invoices.where(F.col("period").isin(checked_periods) & not_void).drop("status").distinct()
+    unbilled = staffed.withColumn("period", F.date_format(month, "MM-yyyy")).join(billed, billed.columns, "left_anti")
     return unbilled.select("service_id", "month_start", "client_id", F.col("staffed_days").cast("int"))
 
 
@@ -56,6 +57,6 @@ def billed_while_unstaffed(spark: SparkSession, source: Source, settings: Settin
     views = open_views(spark, source, INVOICES, SERVICES, ASSIGNMENTS)
     services = views.services.where(rules.has_real_client(settings) & rules.needs_assignee(settings))
     vacancies = coverage.vacancies(services.select("service_id").distinct(), views.assignments)
-    invoices = views.invoices.where(rules.is_standing(settings)).withColumn("month_start", period_start("period"))
+    invoices = with_billed_month(views.invoices.where(rules.is_standing(settings)))
     refusable = coverage.in_vacant_month(invoices, vacancies)
     return refusable.select("id", "service_id", "period", "amount", "previous_end", "next_start")

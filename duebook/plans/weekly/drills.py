@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import union_all
-from duebook.plans.weekly.run import WeeklyRun, report_archive, stage_lines, weekly_run
+from duebook.plans.weekly.run import WeeklyRun, stage_lines, weekly_run
 from duebook.session import side_by_side
 from duebook.settings import STANDARD, Settings
-from duebook.sinks.archive import PublishedRun
+from duebook.sinks.archive import PublishedRun, report_archive
 from duebook.sinks.layouts import LAYOUTS, OVERDUE, PENDING
 from duebook.sinks.scratch import scratch_folder
 from duebook.sources.schemas import WEEKLY_VIEWS

@@ -13,7 +13,7 @@ from duebook.plans.weekly.reports import rejects_folder, report_lines
 from duebook.plans.weekly.snapshot import extract_views
 from duebook.session import at_once
 from duebook.settings import STANDARD, Settings
-from duebook.sinks.archive import ReportArchive
+from duebook.sinks.archive import report_archive
 from duebook.sinks.attempts import replace_table
 from duebook.sinks.folders import Folder
 from duebook.sinks.formats import PARQUET, FileFormat, format_named
@@ -99,11 +99,6 @@ class WeeklyRun:
             draft.publish(self.manifest.to_frame(root.spark))
 
 
-def report_archive(root: Folder) -> ReportArchive:
-    """The reports that weekly runs have published under an output folder."""
-    return ReportArchive(root / "reports")
-
-
 def stage_lines(views: Views, settings: Settings) -> DataFrame:
     """Join the views once, and stage the lines that a run for these years may list on any date."""
     lines = report_lines(views.spark, views)

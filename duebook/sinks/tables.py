@@ -62,6 +62,9 @@ class TableSet:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._state["tables"]
 
+    def __iter__(self) -> Iterator[Table]:
+        return (Table(name, *map(tuple, entry["layout"])) for name, entry in self._state["tables"].items())
+
     @property
     def notes(self) -> dict:
         """What the steps so far have recorded, such as how far they got."""
@@ -129,14 +132,15 @@ class TableSet:
         return (self.folder / table.name / f"{PART}={part['label']}").path
 
     def _write(self, table: Table, rows: DataFrame, generation: int | None) -> DataFrame:
-        entry = self._state["tables"].setdefault(table.name, {"schema": rows.schema.jsonValue(), "parts": []})
+        empty = {"layout": [table.key, table.version, table.partition_by], "schema": rows.schema.toDDL(), "parts": []}
+        entry = self._state["tables"].setdefault(table.name, empty)
         part = {"label": self._next_label(), "generation": generation}
         rows.write.parquet(self._path(table, part), partitionBy=list(table.partition_by) or None)
         entry["parts"].append(part)
         return self._scan(table, [part]).drop(PART)
 
     def _scan(self, table: Table, parts: Sequence[dict]) -> DataFrame:
-        schema = StructType.fromJson(self._state["tables"][table.name]["schema"]).add(PART, "string")
+        schema = StructType.fromDDL(self._state["tables"][table.name]["schema"]).add(PART, "string")
         reader = self.folder.spark.read.schema(schema).option("basePath", (self.folder / table.name).path)
         return reader.parquet(*(self._path(table, part) for part in parts)).selectExpr(*schema.names)
 

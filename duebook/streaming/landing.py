@@ -32,7 +32,7 @@ def add_first_arrivals(tables: TableSet, table: Table, changes: DataFrame, key:
     A copy has its original's ``change_day``, so only the days that the batch reaches back to are searched.
     Unlike stream state, this needs neither a limit on lateness nor memory for every change ever seen.
     """
-    unseen = changes.dropDuplicates([key])
+    unseen = changes.distinct()
     if table in tables:
         earliest_day = changes.agg(F.min("change_day")).scalar()
         seen = tables.read(table).where(F.col("change_day") >= earliest_day)

@@ -16,7 +16,9 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     # A zone whose clocks change while the change log runs. No result may depend on it.
     "spark.sql.session.timeZone": "America/New_York",
-    "spark.sql.ui.retainedExecutions": "1",
+    # The jobs here are too short to repay the JVM's slower, optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "4g",
 }
 
 

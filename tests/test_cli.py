@@ -5,24 +5,23 @@ from datetime import date
 
 import pytest
 
+from duebook import published_reports, stored_table
 from duebook.cli import build_parser, main
 from duebook.jobs import JOBS
-from duebook.plans.weekly.run import report_archive
-from duebook.sinks.attempts import read_table
 from duebook.sources.schemas import CHANGES
 from tests.support.books import change, invoice, write_rows
 from tests.support.compare import rows_of
 
 
 def result_of(output, job: str, run_date: object):
-    return read_table(output / "results" / job / f"run_date={run_date}")
+    return stored_table(output.spark, f"{output.path}/results/{job}/run_date={run_date}")
 
 
 def test_weekly_run_takes_its_instant_years_and_thresholds(books, output):
     source = books(invoices=[invoice(1, issued="2024-05-01"), invoice(2, issued="2024-05-05")])
     rules = ["--as-of", "2024-06-03T11:00", "--years", "2023", "2024", "--overdue-days", "30"]
     assert main(["weekly_run", "--source", source, "--output", output.path, "--file-format", "csv", *rules]) == 0
-    assert report_archive(output).run(date(2024, 6, 3)).report("overdue_invoices").count() == 1
+    assert published_reports(output.spark, output.path).run(date(2024, 6, 3)).report("overdue_invoices").count() == 1
     assert rows_of(result_of(output, "weekly_run", "2024-06-03"), "overdue", "pending") == [(1, 2)]
 
 

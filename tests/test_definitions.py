@@ -5,23 +5,45 @@ import pytest
 from duebook.definitions import sql_definition
 from duebook.jobs import JOBS
 from duebook.plans import steps, weekly
+from tests.support.books import write_books
 from tests.support.compare import assert_as_defined
+from tests.support.together import started_together
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 
 
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory) -> str:
+    return write_books(tmp_path_factory.mktemp("empty"), payers=[], services=[])
+
+
+@pytest.fixture(scope="module", params=["awkward", "sample_books"])
+def source(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def on_source(request, spark, source):
+    yield from started_together(request, lambda name: JOBS[name](spark, source).toArrow())
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty):
+    yield from started_together(request, lambda name: JOBS[name](spark, empty).toArrow())
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition_on_awkward_books(spark, awkward, name):
-    result = JOBS[name](spark, awkward).toArrow()
-    assert result.num_rows > 0
-    assert_as_defined(JOBS[name], result, awkward)
+def test_job_matches_its_definition(on_source, source, name):
+    rows = on_source[name].result()
+    assert rows.num_rows > 0
+    assert_as_defined(JOBS[name], rows, source)
 
 
-@pytest.mark.parametrize(
-    "name", ["overdue_invoices", "pending_invoices", "collected_on_time", "unstaffed_services", "weekly_run"]
-)
-def test_weekly_job_matches_its_definition_on_realistic_books(spark, sample_books, name):
-    assert_as_defined(JOBS[name], JOBS[name](spark, sample_books), sample_books)
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job is not weekly.database_snapshot])
+def test_job_copes_with_empty_views(on_empty, empty, name):
+    rows = on_empty[name].result()
+    if name in DEFINED:
+        assert_as_defined(JOBS[name], rows, empty)
 
 
 @pytest.mark.parametrize("job", [steps.report_layout, steps.sink_report_bundle])

@@ -10,8 +10,7 @@ from duebook import STANDARD
 from duebook.jobs import JOBS
 from duebook.plans import weekly
 from duebook.plans.weekly.reports import rejects_folder
-from duebook.plans.weekly.run import report_archive
-from duebook.sinks.archive import Draft, ReportArchive
+from duebook.sinks.archive import Draft, ReportArchive, report_archive
 from duebook.sinks.attempts import read_table
 from duebook.sinks.layouts import COLLECTED, LAYOUTS, OVERDUE, UNSTAFFED
 from tests.support.books import invoice, paid

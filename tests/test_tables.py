@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from duebook import STANDARD
+from duebook import STANDARD, stored_tables
 from duebook.sinks import tables as tables_module
 from duebook.sinks.scratch import shared_root, stage, staged
 from duebook.sinks.tables import Table, TableSet, replacing
@@ -49,7 +49,7 @@ def test_newest_version_wins_through_folding_and_compaction(spark, output, monke
     in_order = sorted((row for rows in (opening, *deliveries) for row in rows), key=lambda row: row[1] or 0)
     newest = {key: (version, deleted) for key, version, deleted in in_order}
     expected = sorted((key, version) for key, (version, deleted) in newest.items() if not deleted)
-    assert rows_of(TableSet(output).read(VERSIONED)) == expected
+    assert rows_of(stored_tables(spark, output.path)[VERSIONED.name]) == expected
 
 
 def test_a_failed_step_shows_nothing(spark, output):
