@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -33,6 +34,8 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         given = {field.name: options[field.name] for field in fields(Settings) if field.name in options}
         settings = Settings(**{"as_of": datetime.now().replace(microsecond=0), **given})

@@ -25,13 +25,12 @@ def whole_date(text: Column | str) -> Column:
 def leading_date(text: Column | str) -> Column:
     """The ``YYYY-M-D`` date that the text starts with, after any spaces.
 
-    A bare cast is several times faster than the pattern. It is trusted where the text opens with a
-    four-digit year and the day is not the 1st, which the cast also supplies when there is no day.
+    A bare cast is several times faster than the pattern. It is tried first where it can't be wrong: on text
+    that opens with a four-digit year and has a second hyphen.
     """
-    cast = F.try_to_date(text)
-    opens_with_year = F.ascii(text).between(ord("1"), ord("9")) & (F.instr(text, "-") == 5)
-    by_pattern = F.try_to_date(F.regexp_extract(text, f"^ *{_YEAR_MONTH_DAY}", 1))
-    return F.when(opens_with_year & (F.dayofmonth(cast) > 1), cast).otherwise(by_pattern)
+    opens_with_year = as_column(text).between("1000", "9999") & (F.instr(text, "-") == 5)
+    by_cast = F.when(opens_with_year & (F.locate("-", text, 6) > 0), F.try_to_date(text))
+    return F.coalesce(by_cast, F.try_to_date(F.regexp_extract(text, f"^ *{_YEAR_MONTH_DAY}", 1)))
 
 
 def instant(moment: datetime) -> Column:

@@ -62,9 +62,9 @@ def payment_deadline(sent_date: Column | str, settings: Settings) -> Column:
 
 
 def paid_in_window(invoices: DataFrame, settings: Settings) -> Column:
-    """Paid between the day of sending and the deadline, both included."""
-    sent_date = DateField.of(invoices, "sent").lenient()
-    return DateField.of(invoices, "paid").lenient().between(sent_date, payment_deadline(sent_date, settings))
+    """Paid between the day of sending and the deadline, both included. Two comparisons would parse twice."""
+    days = F.datediff(DateField.of(invoices, "paid").lenient(), DateField.of(invoices, "sent").lenient())
+    return F.floor(days / (settings.collection_days + 1)) == 0
 
 
 def is_collected_on_time(invoices: DataFrame, settings: Settings) -> Column:

@@ -7,7 +7,7 @@ from duebook.functions import rules
 from duebook.functions.dates import DateField, period_start
 from duebook.functions.measures import total
 from duebook.operators.columns import computed_once
-from duebook.operators.joins import left_join_many, lookup
+from duebook.operators.joins import left_join_many, lookup, narrowed
 from duebook.settings import Settings
 
 _DATE_SOURCES = {"issue_date": "issued", "sent_date": "sent", "paid_date": "paid"}
@@ -38,8 +38,7 @@ def invoice_lines(invoices: DataFrame, payers: DataFrame, services: DataFrame, t
 
 def lines_of_few(invoices: DataFrame, payers: DataFrame, services: DataFrame, tags: DataFrame) -> DataFrame:
     """The same lines for a small share of all invoices. Only their own services and tags are shuffled."""
-    services = lookup(services, invoices.select("service_id").distinct(), "service_id", "left_semi")
-    return invoice_lines(invoices, payers, services, lookup(tags, invoices.select("id"), "id", "left_semi"))
+    return invoice_lines(invoices, payers, narrowed(services, invoices, "service_id"), narrowed(tags, invoices, "id"))
 
 
 def with_service(rows: DataFrame, services: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:

@@ -12,6 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's limit for a broadcast."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _loosened(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with keys recomputed so that the planner assumes nothing about their placement."""
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
@@ -41,10 +47,13 @@ def with_match_flag(rows: DataFrame, table: DataFrame, on: str, name: str) -> Da
 def left_join_many(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
     """A left join in which one row may have a large share of all the matches.
 
-    Spark can split only the left side of a left join, but either side of an inner join. So the matched
-    rows come from an inner join and the others from a check against the distinct keys. Both compare
-    null-safely, which keeps their left sides identical and lets them share one scan and one shuffle.
+    Spark can split only the left side of a left join, but either side of an inner join. So unless the
+    matches are few enough to broadcast, the matched rows come from an inner join and the others from a check
+    against the distinct keys. Both compare null-safely, which keeps their left sides identical and lets them
+    share one scan and one shuffle.
     """
+    if fits_broadcast(matches):
+        return rows.join(matches, on, "left")
     matches = matches.where(F.col(on).isNotNull()).withColumnRenamed(on, "_matched")
     same_key = F.col(on).eqNullSafe(F.col("_matched"))
     matched = rows.join(matches, same_key)
@@ -52,5 +61,10 @@ def left_join_many(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
     return matched.unionByName(unmatched, allowMissingColumns=True).drop("_matched")
 
 
+def narrowed(table: DataFrame, rows: DataFrame, on: str) -> DataFrame:
+    """As much of a large table as a join with a few rows needs, so that the rest of it is never shuffled."""
+    return table if fits_broadcast(table) else lookup(table, rows.select(on).distinct(), on, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -90,6 +90,7 @@ def collections_forecast(
         lambda step: F.col("chances")[F.least(F.col("waited") + step, F.lit(OLDEST_WEEK))],
     )
     still_open = F.aggregate(F.slice("ahead", 1, week), F.lit(1.0), lambda left, chance: left * (1 - chance))
+    expected_cents = 100 * still_open * F.col("chance") * F.col("amount")
     forecasts = (
         owed.withColumn("ahead", ahead)
         .select("*", F.posexplode("ahead").alias("week", "chance"))
@@ -97,7 +98,7 @@ def collections_forecast(
         .agg(
             total().alias("open_amount"),
             total(where=F.col("paid_in_week") == week).alias("actual"),
-            F.floor(F.sum(F.col("amount") * still_open * F.col("chance")), F.lit(2)).cast("double").alias("forecast"),
+            (F.floor(F.sum(expected_cents)) / 100).alias("forecast"),
         )
     )
     return publish("collections_forecast", forecasts, _forecast_quality, output)

@@ -20,7 +20,7 @@ from duebook.sinks.scratch import stage
 # Factor values are hashed into this many effects, which bounds the model whatever the data holds.
 EFFECTS = 2**15
 
-SOLVER = {"labelCol": "label", "weightCol": "weight", "standardization": False, "maxIter": 50, "tol": 1e-4}
+SOLVER = {"labelCol": "label", "weightCol": "weight", "standardization": False, "maxIter": 50, "tol": 1e-3}
 
 
 @dataclass(frozen=True)

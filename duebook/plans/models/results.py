@@ -1,5 +1,6 @@
 """Storing a model's predictions with the figures that say how good they are."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +11,8 @@ from duebook.sinks.folders import Folder
 from duebook.sinks.scratch import Output, output_folder
 from duebook.sinks.tables import Table, TableSet
 
+log = logging.getLogger(__name__)
+
 PREDICTIONS = Table("predictions")
 QUALITY = Table("quality")
 
@@ -27,7 +30,8 @@ def publish(name: str, predictions: DataFrame, assess: Callable[[DataFrame], Dat
     tables = model_tables(output_folder(predictions.sparkSession, output), name)
     with tables.step():
         stored = tables.replace(PREDICTIONS, predictions)
-        tables.replace(QUALITY, assess(stored))
+        quality = tables.replace(QUALITY, assess(stored))
+    log.info("Quality of the %s model: %s", name, quality.first().asDict())
     return stored
 
 

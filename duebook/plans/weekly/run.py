@@ -1,7 +1,9 @@
 """The weekly run: build the reports from one join, decide whether to publish, and publish."""
 
+import logging
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from duebook.sources.jdbc import Database
 from duebook.sources.schemas import WEEKLY_VIEWS
 from duebook.sources.views import Source, Views, open_views
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -93,10 +97,14 @@ class WeeklyRun:
 
     def deliver(self, root: Folder, file_format: FileFormat = PARQUET) -> None:
         """Publish the reports if the manifest says so. Rejects are stored either way: they may be why not."""
-        replace_table(rejects_folder(root, self.settings), self.rejects)
-        if self.manifest.publish:
-            draft = report_archive(root).draft(self.reports, self.settings, file_format)
-            draft.publish(self.manifest.to_frame(root.spark))
+        store_rejects = partial(replace_table, rejects_folder(root, self.settings), self.rejects)
+        if not self.manifest.publish:
+            store_rejects()
+            log.info("Nothing is overdue or collected, so no report was published: %s", self.manifest)
+            return
+        draft = report_archive(root).draft(self.reports, self.settings, file_format)
+        draft.publish(store_rejects, partial(draft.write_manifest, self.manifest.to_frame(root.spark)))
+        log.info("Published %s: %s", draft.attempt.folder.path, self.manifest)
 
 
 def stage_lines(views: Views, settings: Settings) -> DataFrame:

@@ -1,6 +1,6 @@
 """The archive of published reports: ``run_date=<date>/attempt=<n>/report=<name>``."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property, partial
@@ -72,13 +72,13 @@ class Draft:
         self.file_format.write(headed, _report_folder(self.attempt, name))
         self._written[name] = _description(name, headed, self.file_format)
 
-    def publish(self, manifest: DataFrame | None = None) -> PublishedRun:
-        """Write the reports that are still missing and the manifest, and then the marker."""
-        folder = self.attempt.folder
-        writes = [partial(self.write, name) for name in self.reports if name not in self._written]
-        if manifest is not None:
-            writes.append(partial(PARQUET.write, manifest, folder / MANIFEST))
-        at_once(folder.spark, *writes)
+    def write_manifest(self, manifest: DataFrame) -> None:
+        PARQUET.write(manifest, self.attempt.folder / MANIFEST)
+
+    def publish(self, *other_writes: Callable[[], object]) -> PublishedRun:
+        """Write the reports that are still missing, beside any other writes. If all succeed, add the marker."""
+        missing = [partial(self.write, name) for name in self.reports if name not in self._written]
+        at_once(self.attempt.folder.spark, *missing, *other_writes)
         self.attempt.complete({"reports": self._written})
         return PublishedRun(self.settings.run_date, self.attempt)
 

@@ -1,63 +1,83 @@
 """How each report is presented to the accountants: its title, column order and headers."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from duebook.settings import Settings
 
-# The header over each report column. That of the annotation column is a setting.
-HEADERS = {
-    "invoice_no": "ID_Factura",
-    "amount": "Importe",
-    "issue_date": "Fecha de fact.",
-    "sent_date": "Fecha envío OS",
-    "age_days": "Días desde fecha de fact.",
-    "paid_date": "Fecha de cobro",
-    "status": "Estado",
-    "period": "Periodo",
-    "payer": "OS",
-    "client": "Alumno",
-    "notes": "Observaciones",
-    "tag": "Etiqueta",
-    "service_id": "PRESTACION ID",
-    "last_end_date": "FEC. DE ÚLTIMA BAJA",
-    "gap_days": "DÍAS SIN PA",
-}
-
 
 @dataclass(frozen=True)
 class Layout:
+    """A report's columns in order, each with its header. None stands for the annotation header in the settings."""
+
     name: str
     title: str
-    columns: tuple[str, ...]
-    capitals: bool = False
+    columns: Mapping[str, str | None]
 
     def headers(self, settings: Settings) -> list[str]:
-        known = {**HEADERS, "annotation": settings.annotation_header}
-        return [known[column].upper() if self.capitals else known[column] for column in self.columns]
+        return [header or settings.annotation_header for header in self.columns.values()]
 
     def apply(self, report: DataFrame, settings: Settings) -> DataFrame:
         """The report under its headers. They hold dots and spaces, so they go on only at the very end."""
         return report.select(*self.columns).toDF(*self.headers(settings))
 
 
-_INVOICE = ("invoice_no", "amount", "issue_date", "sent_date")
-_ACCOUNT = ("status", "period", "payer", "client")
-_REMARKS = ("notes", "tag")
+# The titles and headers that the accountants know the four reports by.
+OVERDUE = Layout(
+    "overdue_invoices",
+    "Alertas",
+    {
+        "invoice_no": "ID_Factura",
+        "amount": "Importe",
+        "issue_date": "Fecha de fact.",
+        "sent_date": "Fecha envío OS",
+        "age_days": "Días desde fecha de fact.",
+        "status": "Estado",
+        "period": "Periodo",
+        "payer": "OS",
+        "client": "Alumno",
+        "annotation": None,
+        "notes": "Observaciones",
+        "tag": "Etiqueta",
+    },
+)
+
+PENDING = Layout(
+    "pending_invoices",
+    "Alertas (todas)",
+    {column: header for column, header in OVERDUE.columns.items() if column != "annotation"},
+)
 
-OVERDUE = Layout("overdue_invoices", "Alertas", (*_INVOICE, "age_days", *_ACCOUNT, "annotation", *_REMARKS))
-PENDING = Layout("pending_invoices", "Alertas (todas)", (*_INVOICE, "age_days", *_ACCOUNT, *_REMARKS))
 COLLECTED = Layout(
     "collected_on_time",
     "Cobradas dentro de los 60 días",
-    (*_INVOICE, "paid_date", *_ACCOUNT, "annotation", *_REMARKS),
+    {
+        "invoice_no": "ID_Factura",
+        "amount": "Importe",
+        "issue_date": "Fecha de fact.",
+        "sent_date": "Fecha envío OS",
+        "paid_date": "Fecha de cobro",
+        "status": "Estado",
+        "period": "Periodo",
+        "payer": "OS",
+        "client": "Alumno",
+        "annotation": None,
+        "notes": "Observaciones",
+        "tag": "Etiqueta",
+    },
 )
+
 UNSTAFFED = Layout(
     "unstaffed_services",
     "Prestaciones sin PA > 60 días",
-    ("service_id", "client", "last_end_date", "gap_days"),
-    capitals=True,
+    {
+        "service_id": "PRESTACION ID",
+        "client": "ALUMNO",
+        "last_end_date": "FEC. DE ÚLTIMA BAJA",
+        "gap_days": "DÍAS SIN PA",
+    },
 )
 
 LAYOUTS = {layout.name: layout for layout in (OVERDUE, PENDING, COLLECTED, UNSTAFFED)}

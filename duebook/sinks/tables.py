@@ -5,6 +5,7 @@ that lists the parts of every table. Readers follow the newest marker. So the ta
 together or not at all, and a step that dies leaves only unlisted files behind.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -19,6 +20,8 @@ from duebook.settings import Settings
 from duebook.sinks.attempts import Attempts, attempt_label
 from duebook.sinks.folders import Folder
 
+log = logging.getLogger(__name__)
+
 PART = "part"
 DELETED = "deleted"
 
@@ -88,6 +91,7 @@ class TableSet:
         except BaseException:
             self._state = before
             raise
+        log.info("Updated the tables in %s", self.folder.path)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. Folding never rewrites them."""

@@ -66,6 +66,8 @@ class View:
             elif (data_type := field.type_for(column.dataType)) is None:
                 expected, actual = field.data_type.simpleString(), column.dataType.simpleString()
                 problems.append(f"column {field.source_name} is {actual}, not {expected}")
+            elif (column.name, column.dataType) == (field.source_name, data_type):
+                selected.append(field.source_name)
             else:
                 selected.append(f"CAST(`{column.name}` AS {data_type.simpleString()}) AS {field.source_name}")
         if problems:
@@ -73,10 +75,15 @@ class View:
         return rows.selectExpr(*selected)
 
     def with_library_names(self, rows: DataFrame, *extra: str) -> DataFrame:
-        return rows.selectExpr(*(f"{field.source_name} AS {field.name}" for field in self.fields), *extra)
+        return rows.selectExpr(*(_renamed(field.source_name, field.name) for field in self.fields), *extra)
 
     def with_source_names(self, rows: DataFrame, *extra: str) -> DataFrame:
-        return rows.selectExpr(*(f"{field.name} AS {field.source_name}" for field in self.fields), *extra)
+        return rows.selectExpr(*(_renamed(field.name, field.source_name) for field in self.fields), *extra)
+
+
+def _renamed(old: str, new: str) -> str:
+    """A needless alias can keep Spark from seeing that two branches of a plan may share one scan."""
+    return old if old == new else f"{old} AS {new}"
 
 
 KEY = T.LongType()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions import rules
-from duebook.functions.measures import MONEY_TOTAL, total
+from duebook.functions.measures import total
 from duebook.operators.versions import COMMIT_ORDER, changed_versions, exists_pending, latest, opening_versions
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.scratch import Output, output_folder
@@ -24,29 +24,23 @@ def _debts(versions: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _entry(debt: str, sign: int) -> Column:
-    """What a debt adds to its payer's balance or, with a negative sign, takes off it."""
+    """What the debt under an alias adds to its payer's balance or, with a negative sign, takes off it."""
     amount = sign * F.col(f"{debt}.amount")
-    return F.struct(F.col(f"{debt}.os_id"), F.lit(sign).alias("invoices"), amount.alias("amount"))
+    return F.struct(f"{debt}.os_id", F.lit(sign).alias("invoices"), amount.alias("amount"))
 
 
 def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """For each arrived debt that is newer than the known one, entries that reverse the old and book the new."""
-    held = latest(known.join(arrived, "id", "left_semi")).select("id", F.struct("*").alias("old"))
-    pairs = arrived.select("id", F.struct("*").alias("new")).join(held, "id", "left")
+    held = latest(known.join(arrived, "id", "left_semi"))
+    pairs = arrived.alias("new").join(held.alias("old"), "id", "left")
     old_order, new_order = (F.struct(*(f"{side}.{name}" for name in COMMIT_ORDER)) for side in ("old", "new"))
     return pairs.where(new_order > old_order).select(F.inline(F.array(_entry("old", -1), _entry("new", 1))))
 
 
-def _booked(balances: DataFrame, entries: DataFrame) -> DataFrame:
-    """The balances after the entries. Entries without a known payer drop."""
-    moved = entries.groupBy("os_id").agg(F.sum("invoices").alias("invoices"), total().alias("amount"))
-    beside = balances.join(moved, "os_id", "left").fillna(0, ["invoices", "amount"])
-    return beside.select(
-        "os_id",
-        "payer",
-        (F.col("pending_invoices") + F.col("invoices")).alias("pending_invoices"),
-        (F.col("pending_amount") + F.col("amount")).cast(MONEY_TOTAL).alias("pending_amount"),
-    )
+def _balances(entries: DataFrame) -> DataFrame:
+    """Every payer id gets a balance, so that it is right from the start if the payer is registered later."""
+    payers = entries.where(F.col("os_id").isNotNull()).groupBy("os_id")
+    return payers.agg(F.sum("invoices").alias("invoices"), total().alias("amount"))
 
 
 def stream_payer_balance(
@@ -63,14 +57,14 @@ def stream_payer_balance(
     def book(batch: DataFrame) -> None:
         known = tables.mentions(DEBTS)
         arrived = tables.add(DEBTS, latest(batch))
-        tables.replace(BALANCES, _booked(tables.read(BALANCES), _corrections(known, arrived)))
+        tables.replace(BALANCES, _balances(tables.read(BALANCES).unionByName(_corrections(known, arrived))))
 
     if BALANCES not in tables:
         pending = opening_versions(views.invoices.where(rules.is_pending(settings)))
-        nothing_owed = views.payers.withColumns({"pending_invoices": F.lit(0), "pending_amount": F.lit(0)})
         with tables.step():
-            opening = tables.replace(DEBTS, _debts(pending, settings)).select(F.struct("*").alias("new"))
-            tables.replace(BALANCES, _booked(nothing_owed, opening.select(F.inline(F.array(_entry("new", 1))))))
+            opening = tables.replace(DEBTS, _debts(pending, settings))
+            tables.replace(BALANCES, _balances(opening.withColumn("invoices", F.lit(1))))
     feed = feed or replay(views, CHANGES, tables.folder)
     feed.follow(_debts(changed_versions(feed.read(spark, CHANGES)), settings), tables, book)
-    return tables.read(BALANCES)
+    balances = tables.read(BALANCES).withColumnsRenamed({"invoices": "pending_invoices", "amount": "pending_amount"})
+    return views.payers.join(balances, "os_id", "left").fillna(0)

@@ -63,7 +63,7 @@ class Feed:
         if "batch" not in tables.notes:
             # Nothing has arrived yet. An empty batch gives readers empty tables rather than none.
             with tables.step(batch=-1):
-                update(stream.sparkSession.createDataFrame([], stream.schema))
+                update(stream.sparkSession.createDataFrame([], stream.schema).limit(0))
 
 
 def replay(views: Views, view: View, workspace: Folder, batches: int = REPLAY_BATCHES) -> Feed:

@@ -13,8 +13,9 @@ ODD_STATUSES = ["Péndiente", "PENDIENTE ", " COBRADA  TOTAL", "PENDIENTE\n", "
 
 BAD_DATES = [None, "", " ", "sin fecha", "2025", "2025-03", "2025-02-30", "0000-00-00", "0000-05-05", "07/03/2025"]
 RARE_DATES = ["0001-01-01", "1582-10-10", "2052-01-07", "2024-02-29", "+2025-03-07", "\t2025-03-07", "20250-3-7"]
+ODD_ENDS = [None, None, date.min, date.max, date(2025, 2, 28), date(2025, 5, 31), STANDARD.run_date]
 
-AMOUNTS = [None, "0.00", "-50.25", "0.01", "9999999999.99", "1000.00", "1000.00"]
+AMOUNTS = [None, "0.00", "-50.25", "0.01", "9999999999999999.99", "1000.00", "1000.00"]
 PERIODS = [None, "", "3-2025", "13-2025", "03-2025\n", "03/2025", "01-0001", "12-2030"]
 
 NOTES = [
@@ -121,7 +122,7 @@ class _Dice(Random):
 
     def assignment(self) -> dict:
         start = self.mostly(self.past_day(), [date(2025, 3, 1), date(2025, 5, 31), date(2026, 3, 3)], 0.3)
-        end = self.mostly(start + self.days(40), [None, date(2025, 2, 28), date(2025, 5, 31), STANDARD.run_date], 0.3)
+        end = self.mostly(start + self.days(40), ODD_ENDS, 0.3)
         service_id = self.mostly(self.key(SERVICES), [None], 0.05)
         return {"service_id": service_id, "start_date": self.mostly(start, [None], 0.05), "end_date": end}
 

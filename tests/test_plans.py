@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from duebook import streaming
 from duebook.operators.invoices import with_each_tag_row, with_service
-from duebook.plans import payments, receivables, staffing, weekly
+from duebook.plans import changes, payments, receivables, staffing, steps, weekly
+from tests.support.compare import assert_as_defined
 
 # Sizes at which a few thousand rows count as too large to broadcast and as worth splitting.
 AS_IF_LARGE = {
@@ -20,8 +22,8 @@ AS_IF_LARGE = {
 
 @pytest.fixture
 def plan_of(capsys):
-    def explained(rows) -> str:
-        rows.explain("formatted")
+    def explained(rows, mode: str = "formatted") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explained
@@ -63,6 +65,22 @@ def test_analysis_reads_only_its_columns_and_parses_each_date_once(spark, books,
     assert plan.count("regexp_extract") == 2
 
 
+@pytest.mark.parametrize("job", [weekly.overdue_invoices, weekly.collected_on_time, steps.join_tags])
+@pytest.mark.parametrize("sizes", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_invoices_are_scanned_once_and_give_the_same_lines_at_any_size(spark, awkward, configure, plan_of, sizes, job):
+    configure(sizes)
+    result = job(spark, awkward)
+    assert_as_defined(job, result, awkward)
+    as_run = plan_of(result, "simple").partition("== Initial Plan ==")[0]
+    assert as_run.count("FileScan parquet [id") == 1
+
+
+@pytest.mark.parametrize("job", [changes.pending_report_incremental, streaming.stream_overdue_invoices])
+def test_lines_of_a_few_invoices_are_right_when_nothing_can_be_broadcast(spark, awkward, configure, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_as_defined(job, job(spark, awkward), awkward)
+
+
 def test_hot_service_is_split_over_tasks(spark, configure, plan_of):
     configure(AS_IF_LARGE)
     joined = with_service(hot_rows(spark, "service_id"), spark.range(40_000).toDF("service_id"))

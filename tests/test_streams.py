@@ -1,5 +1,7 @@
 """The streams: stops at the worst moments, arrival in any order, and results between batches."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -66,6 +68,28 @@ def test_feed_with_nothing_in_it_gives_an_empty_result(spark, books, tmp_path):
     assert streaming.stream_change_landing(spark, books(), feed=Feed(str(tmp_path))).count() == 0
 
 
+def test_job_with_an_interval_keeps_following_until_it_is_stopped(spark, books, tmp_path, output):
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while TableSet(output / "change_landing").notes.get("batch") != number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    (tmp_path / "feed").mkdir()
+    feed = Feed(str(tmp_path / "feed"), interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_change_landing, spark, books(), output.path, feed)
+        try:
+            for number in range(2):
+                write_rows(tmp_path / "next.parquet", CHANGES, [change(number, "2026-03-03", invoice(1))])
+                (tmp_path / "next.parquet").rename(tmp_path / "feed" / f"{number}.parquet")
+                wait_for_batch(number)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "changes", "invoices") == [(2, 1)]
+
+
 def test_balance_moves_with_each_batch_and_ignores_older_changes(books, deliver):
     source = books(invoices=[invoice(1), invoice(2, amount=50)])
 
