@@ -1,11 +1,15 @@
-"""Adding columns that are costly to compute."""
+"""Making columns: costly ones, and constant ones."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _record(values: Mapping[str, object]) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add new columns, evaluating each once per row.
 
@@ -13,4 +17,9 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Columns that come out of a one-row generator are not copied, and stay in generated code. Filters on the
     other columns still reach the scan.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return rows.select("*", F.inline(F.array(_record(columns))))
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few constant rows, such as labels. Unlike ``createDataFrame``, this needs no Python on the executors."""
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(_record, rows))))

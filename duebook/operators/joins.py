@@ -62,8 +62,9 @@ def left_join_many(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
 
 
 def narrowed(table: DataFrame, rows: DataFrame, on: str) -> DataFrame:
-    """As much of a large table as a join with a few rows needs, so that the rest of it is never shuffled."""
-    return table if fits_broadcast(table) else lookup(table, rows.select(on).distinct(), on, "left_semi")
+    """The table for a join with ``rows``. If it is large and their keys are few, only their part of it."""
+    keys = rows.select(on)
+    return table.join(keys, on, "left_semi") if fits_broadcast(keys) and not fits_broadcast(table) else table
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.columns import literal_rows
 from duebook.sinks.scratch import stage
 
 # Factor values are hashed into this many effects, which bounds the model whatever the data holds.
@@ -39,7 +40,7 @@ def fit_chance(examples: DataFrame, factors: Sequence[str], outcome: Column, wei
     """A logistic model of the chance that ``outcome`` is true."""
     cells = examples.groupBy(*factors, outcome.cast("double").alias("label")).agg(F.sum(weight).alias("weight"))
     # Half an example of each outcome keeps the model defined when one or both never occur.
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "0.5D AS weight")
+    prior = literal_rows(examples.sparkSession, [{"label": 0.0, "weight": 0.5}, {"label": 1.0, "weight": 0.5}])
     fitted = _fit(LogisticRegression(**SOLVER), cells.unionByName(prior, allowMissingColumns=True), factors)
     return FactorModel(fitted, vector_to_array(F.col("probability"))[1])
 
@@ -48,7 +49,7 @@ def fit_mean(examples: DataFrame, factors: Sequence[str], value: Column, weight:
     """A least-squares model of the mean of ``value``; 0 if there are no examples."""
     mean = F.sum(value * weight) / F.sum(weight)
     cells = examples.groupBy(*factors).agg(mean.alias("label"), F.sum(weight).alias("weight"))
-    prior = examples.sparkSession.range(1, numPartitions=1).selectExpr("0D AS label", "1e-9 AS weight")
+    prior = literal_rows(examples.sparkSession, [{"label": 0.0, "weight": 1e-9}])
     solver = LinearRegression(solver="l-bfgs", **SOLVER)
     return FactorModel(_fit(solver, cells.unionByName(prior, allowMissingColumns=True), factors), F.col("prediction"))
 

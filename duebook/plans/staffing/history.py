@@ -43,7 +43,8 @@ def overlapping_assignments(spark: SparkSession, source: Source, settings: Setti
     today = F.lit(settings.run_date)
     spans = coverage.headcount_spans(open_views(spark, source).assignments.distinct())
     crowded = spans.where((F.col("running") > 1) & (F.col("first_day") <= today))
-    return crowded.withColumn("last_day", F.least("last_day", today)).groupBy("service_id").agg(
+    so_far = crowded.withColumn("last_day", F.least("last_day", today))
+    return so_far.groupBy("service_id").agg(
         F.sum(F.datediff("last_day", "first_day") + 1).cast("int").alias("overlap_days"),
         F.min("first_day").alias("first_overlap"),
         F.max("last_day").alias("last_overlap"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.calendar import each_date, mondays
 from duebook.functions.dates import days_until
 from duebook.functions.measures import total
+from duebook.operators.columns import literal_rows
 from duebook.plans.weekly.reports import overdue_invoices
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.archive import ReportArchive
@@ -47,8 +48,9 @@ def weekly_backfill(
     archive = ReportArchive(output_folder(spark, output) / "backfill")
     stored = archive.publish_series(OVERDUE.name, series, run_dates, settings)
 
-    every_date = spark.range(1, numPartitions=1).select(each_date(run_dates).alias("run_date"))
-    return stored.unionByName(every_date, allowMissingColumns=True).groupBy("run_date").agg(
+    every_date = literal_rows(spark, ({"run_date": day} for day in run_dates))
+    by_date = stored.unionByName(every_date, allowMissingColumns=True).groupBy("run_date")
+    return by_date.agg(
         F.count("age_days").alias("row_count"),
         total().alias("listed_amount"),
         F.max("age_days").alias("max_age_days"),

@@ -4,25 +4,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions import rules
-from duebook.functions.measures import MONEY_TOTAL, total
+from duebook.functions.measures import ratio, total
 from duebook.operators import staffing
+from duebook.operators.columns import literal_rows
 from duebook.operators.invoices import with_age, with_days_to_pay, with_payer, with_service
 from duebook.settings import STANDARD, Settings
-from duebook.sinks.layouts import COLLECTED, OVERDUE, PENDING, UNSTAFFED, Layout
+from duebook.sinks.layouts import COLLECTED, LAYOUTS, OVERDUE, PENDING, UNSTAFFED, Layout
 from duebook.sources.schemas import ASSIGNMENTS, INVOICES, PAYERS, SERVICES
 from duebook.sources.views import Source, open_views
 
 
-def _summary(layout: Layout, days: Column, amount: Column) -> Column:
-    """The figures of a report whose rows are those with ``days``."""
-    return F.struct(
-        F.lit(layout.name).alias("report"),
-        F.lit(layout.title).alias("title"),
-        F.count(days).alias("items"),
-        amount.cast(MONEY_TOTAL).alias("amount"),
-        F.avg(days).alias("mean_days"),
-        F.max(days).alias("max_days"),
+def _item(layout: Layout, days: Column) -> Column:
+    return F.struct(F.lit(layout.name).alias("report"), days.alias("days"))
+
+
+def _tallies(items: DataFrame, *by: str) -> DataFrame:
+    return items.groupBy("report", *by).agg(
+        F.count("*").alias("items"),
+        total().alias("amount"),
+        F.sum("days").alias("days"),
+        F.max("days").alias("longest"),
+    )
+
+
+def _invoice_items(invoices: DataFrame, settings: Settings) -> DataFrame:
+    """Each invoice once for every ``report`` whose rules it meets, with the ``days`` that this report is about."""
+    pending, age_days = rules.is_pending(settings), F.col("age_days")
+    listed = invoices.where(pending | rules.is_collected_on_time(invoices, settings))
+    items = F.array(
+        _item(OVERDUE, F.when(rules.is_overdue(invoices, settings), age_days)),
+        _item(PENDING, F.when(pending, age_days)),
+        _item(COLLECTED, F.when(~pending, F.col("days_to_pay"))),
     )
+    dated = with_age(with_days_to_pay(listed), settings)
+    return dated.select("os_id", "service_id", "amount", F.inline(items)).where(F.col("days").isNotNull())
 
 
 def weekly_digest(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
@@ -32,21 +47,20 @@ def weekly_digest(spark: SparkSession, source: Source, settings: Settings = STAN
     Days are the age of a pending invoice, the days to pay of a collected one and the gap of a service.
     """
     views = open_views(spark, source, INVOICES, PAYERS, SERVICES, ASSIGNMENTS)
-    pending, on_time = rules.is_pending(settings), rules.is_collected_on_time(views.invoices, settings)
-    listed = with_age(with_days_to_pay(views.invoices.where(pending | on_time)), settings).select(
-        "os_id",
-        "service_id",
-        "amount",
-        F.when(rules.is_overdue(views.invoices, settings), F.col("age_days")).alias(OVERDUE.name),
-        F.when(pending, F.col("age_days")).alias(PENDING.name),
-        F.when(~pending, F.col("days_to_pay")).alias(COLLECTED.name),
-    )
-    invoices = with_service(with_payer(listed, views.payers), views.services)
-    summaries = (
-        _summary(layout, F.col(layout.name), total(where=F.col(layout.name).isNotNull()))
-        for layout in (OVERDUE, PENDING, COLLECTED)
-    )
-    on_invoices = invoices.agg(F.array(*summaries).alias("reports"))
+    by_service = _tallies(with_payer(_invoice_items(views.invoices, settings), views.payers), "service_id")
     unstaffed = staffing.unstaffed_rows(views.services, views.assignments, settings)
-    on_services = unstaffed.agg(F.array(_summary(UNSTAFFED, F.col("gap_days"), F.lit(None))).alias("reports"))
-    return on_invoices.unionByName(on_services).select(F.inline("reports"))
+    gaps = unstaffed.withColumns({"report": F.lit(UNSTAFFED.name), "days": F.col("gap_days"), "amount": F.lit(0)})
+    figures = (
+        with_service(by_service, views.services)
+        .unionByName(_tallies(gaps), allowMissingColumns=True)
+        .groupBy("report")
+        .agg(
+            F.sum("items").alias("items"),
+            total().alias("amount"),
+            ratio(F.sum("days"), F.sum("items")).alias("mean_days"),
+            F.max("longest").alias("max_days"),
+        )
+    )
+    titles = literal_rows(spark, [{"report": name, "title": layout.title} for name, layout in LAYOUTS.items()])
+    digest = titles.join(figures, "report", "left").fillna(0, ["items", "amount"])
+    return digest.withColumn("amount", F.when(F.col("report") != UNSTAFFED.name, F.col("amount")))

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.operators.columns import literal_rows
 from duebook.operators.joins import union_all
 from duebook.plans.weekly.run import WeeklyRun, stage_lines, weekly_run
 from duebook.session import side_by_side
@@ -24,8 +25,7 @@ WEEK = timedelta(weeks=1)
 def stored_row_counts(spark: SparkSession, run: PublishedRun | None) -> DataFrame:
     """Each ``report`` of a run with the ``row_count`` of its files, which is null if there is no run."""
     if run is None:
-        names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(LAYOUTS))).alias("report"))
-        return names.withColumn("row_count", F.lit(None).cast("long"))
+        return literal_rows(spark, ({"report": name, "row_count": F.lit(None).cast("long")} for name in LAYOUTS))
     return union_all(
         run.report(name).agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name in run.names
     )

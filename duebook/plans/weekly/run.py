@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from duebook.functions import rules
 from duebook.functions.dates import DateField
 from duebook.operators import reports, staffing
+from duebook.operators.columns import literal_rows
 from duebook.plans.weekly.reports import rejects_folder, report_lines
 from duebook.plans.weekly.snapshot import extract_views
 from duebook.session import at_once
@@ -60,9 +61,8 @@ class Manifest:
         }
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        counts = [F.lit(value).cast("long").alias(name) for name, value in asdict(self).items() if name != "run_date"]
-        one_row = spark.range(1, numPartitions=1)
-        return one_row.select(F.lit(self.run_date).alias("run_date"), *counts, F.lit(self.publish).alias("publish"))
+        counts = {name: F.lit(value).cast("long") for name, value in asdict(self).items() if name != "run_date"}
+        return literal_rows(spark, [{"run_date": self.run_date, **counts, "publish": self.publish}])
 
 
 @dataclass(frozen=True)

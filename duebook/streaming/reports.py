@@ -35,7 +35,9 @@ def stream_overdue_invoices(
             tables.add(REJECTS, reports.rejected_lines(lines, settings))
 
     feed = feed or replay(views, INVOICES, tables.folder)
-    feed.follow(feed.read(spark, INVOICES).where(rules.is_pending(settings)), tables, append)
+    invoices = feed.read(spark, INVOICES)
+    rejected = rules.is_pending(settings) & rules.has_bad_issue_date(invoices)
+    feed.follow(invoices.where(rules.is_overdue(invoices, settings) | rejected), tables, append)
     return tables.read(OVERDUE_LINES)
 
 

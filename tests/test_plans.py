@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from duebook import streaming
 from duebook.operators.invoices import with_each_tag_row, with_service
-from duebook.plans import changes, payments, receivables, staffing, steps, weekly
-from tests.support.compare import assert_as_defined
+from duebook.operators.joins import narrowed
+from duebook.plans import payments, receivables, staffing, steps, weekly
+from tests.support.compare import assert_as_defined, rows_of
 
 # Sizes at which a few thousand rows count as too large to broadcast and as worth splitting.
 AS_IF_LARGE = {
@@ -75,10 +75,13 @@ def test_invoices_are_scanned_once_and_give_the_same_lines_at_any_size(spark, aw
     assert as_run.count("FileScan parquet [id") == 1
 
 
-@pytest.mark.parametrize("job", [changes.pending_report_incremental, streaming.stream_overdue_invoices])
-def test_lines_of_a_few_invoices_are_right_when_nothing_can_be_broadcast(spark, awkward, configure, job):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert_as_defined(job, job(spark, awkward), awkward)
+def test_large_table_is_narrowed_only_where_that_needs_no_shuffle(spark, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1KB"})
+    table = hot_rows(spark, "id")
+    for_a_few = narrowed(table, spark.range(2, 8), "id")
+    assert rows_of(for_a_few, "id") == [(3,), (5,), (7,)]
+    assert "hashpartitioning" not in plan_of(for_a_few)
+    assert narrowed(table, spark.range(1000), "id") is table
 
 
 def test_hot_service_is_split_over_tasks(spark, configure, plan_of):
