@@ -9,9 +9,13 @@ from duebook.functions.dates import leading_date
 from duebook.plans import models
 from duebook.plans.models.results import QUALITY, model_tables
 from duebook.plans.models.segments import MEASURES, SEGMENT_MEANS
+from duebook.session import at_once
 from duebook.sources.schemas import ASSIGNMENTS, INVOICES, WEEKLY_VIEWS
 from tests.support.books import assignment, invoice, paid, service, tags_of
 from tests.support.compare import assert_same_rows, expected_rows, rows_of
+from tests.support.together import started_together
+
+PAID, STATUS = "cobro_fec", "factura_cobro_descrip"
 
 # For each model, the rows that it must return without its own estimate.
 FACTS = {
@@ -56,10 +60,16 @@ FACTS = {
 }
 
 
-def altered(spark, source: str, view, alter) -> Views:
-    views = Views.from_folder(spark, source)
-    frames = {each.name: views.raw(each) for each in WEEKLY_VIEWS}
-    return Views.from_frames(spark, {**frames, view.name: alter(frames[view.name])})
+@pytest.fixture
+def seeing_and_blind(spark, sample_books, output):
+    """Run a model on the sample books, and on a copy in which ``hide`` has altered a view's later facts."""
+
+    def run(job, view, hide):
+        frames = {each.name: Views.from_folder(spark, sample_books).raw(each) for each in WEEKLY_VIEWS}
+        hidden = Views.from_frames(spark, {**frames, view.name: hide(frames[view.name])})
+        return at_once(spark, lambda: job(spark, sample_books, output=output.path), lambda: job(spark, hidden))
+
+    return run
 
 
 def stored_quality(output, name: str):
@@ -72,9 +82,14 @@ def area_under_roc(outcomes, chances) -> float:
     return (np.sign(differences).mean() + 1) / 2
 
 
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward):
+    yield from started_together(request, lambda name: getattr(models, name)(spark, awkward).toArrow())
+
+
 @pytest.mark.parametrize("name", FACTS)
-def test_every_odd_row_gets_a_usable_estimate(spark, awkward, name):
-    result = getattr(models, name)(spark, awkward).toArrow()
+def test_every_odd_row_gets_a_usable_estimate(on_awkward, awkward, name):
+    result = on_awkward[name].result()
     *facts, estimate = result.column_names
     assert_same_rows(result.select(facts), expected_rows(FACTS[name], awkward))
     estimates = result[estimate].to_pylist()
@@ -82,57 +97,48 @@ def test_every_odd_row_gets_a_usable_estimate(spark, awkward, name):
     assert all(0 <= value < float("inf") for value in estimates if isinstance(value, float))
 
 
-def test_late_payments_are_ranked_well_without_seeing_later_outcomes(spark, sample_books, output):
-    result = models.late_payment_model(spark, sample_books, output=output.path)
+def test_late_payments_are_ranked_well_without_seeing_later_outcomes(seeing_and_blind, output):
+    earlier = F.when(leading_date("fec_envio_os") < "2025-07-01", F.col(PAID))
+    result, blind = seeing_and_blind(models.late_payment_model, INVOICES, lambda rows: rows.withColumn(PAID, earlier))
     rows = result.toPandas()
     area = area_under_roc(rows.late, rows.late_chance)
     assert area >= 0.8 and abs(rows.late_chance.mean() - rows.late.mean()) <= 0.05
     assert stored_quality(output, "late_payment").area_under_roc == pytest.approx(area, abs=1e-3)
+    assert_same_rows(blind.drop("late"), result.drop("late"))
 
-    forgotten = F.when(leading_date("fec_envio_os") < "2025-07-01", F.col("cobro_fec"))
-    blind = altered(spark, sample_books, INVOICES, lambda invoices: invoices.withColumn("cobro_fec", forgotten))
-    assert_same_rows(models.late_payment_model(spark, blind).drop("late"), result.drop("late"))
 
-
-def test_days_to_pay_beat_the_median_without_seeing_later_payments(spark, sample_books, output):
-    result = models.days_to_pay_model(spark, sample_books, output=output.path)
+def test_days_to_pay_beat_the_median_without_seeing_later_payments(seeing_and_blind, sample_books, output):
+    postponed = F.when(leading_date(PAID) >= "2025-07-01", "2030-01-01").otherwise(F.col(PAID))
+    result, blind = seeing_and_blind(models.days_to_pay_model, INVOICES, lambda rows: rows.withColumn(PAID, postponed))
     rows = result.toPandas()
     learned = "SELECT median(days_to_pay) FROM invoices WHERE is_collected AND days_to_pay >= 0"
     ((median,),) = rows_of(expected_rows(f"{learned} AND paid_date < '2025-07-01'", sample_books))
     error, baseline = ((rows.actual_days - guess).abs().mean() for guess in (rows.predicted_days, median))
     assert error <= 0.82 * baseline
     assert stored_quality(output, "days_to_pay") == pytest.approx((len(rows), error, baseline))
-
-    postponed = F.when(leading_date("cobro_fec") >= "2025-07-01", "2030-01-01").otherwise(F.col("cobro_fec"))
-    blind = altered(spark, sample_books, INVOICES, lambda invoices: invoices.withColumn("cobro_fec", postponed))
-    same_invoices = models.days_to_pay_model(spark, blind).join(result, "id", "left_semi")
-    assert_same_rows(same_invoices.drop("actual_days"), result.drop("actual_days"))
+    assert_same_rows(blind.join(result, "id", "left_semi").drop("actual_days"), result.drop("actual_days"))
 
 
-def test_cash_forecast_beats_zero_without_seeing_who_paid(spark, sample_books, output):
-    result = models.collections_forecast(spark, sample_books, output=output.path)
+def test_cash_forecast_beats_zero_without_seeing_who_paid(seeing_and_blind, output):
+    paid_later = (leading_date(PAID) >= "2026-01-05") & (F.col(STATUS) == "COBRADA TOTAL")
+    unpaid = {STATUS: F.when(paid_later, "PENDIENTE").otherwise(F.col(STATUS))}
+    result, blind = seeing_and_blind(models.collections_forecast, INVOICES, lambda rows: rows.withColumns(unpaid))
     rows = result.toPandas().astype({"actual": float, "open_amount": float})
     error, baseline = (((rows.actual - guess) ** 2).mean() ** 0.5 for guess in (rows.forecast, 0))
     assert error <= 0.7 * baseline
     assert (rows.groupby("os_id").forecast.sum() <= rows.groupby("os_id").open_amount.first()).all()
     assert stored_quality(output, "collections_forecast") == pytest.approx((len(rows), error, baseline))
+    assert_same_rows(blind.drop("actual"), result.drop("actual"))
 
-    paid_later = (leading_date("cobro_fec") >= "2026-01-05") & (F.col("factura_cobro_descrip") == "COBRADA TOTAL")
-    status = F.when(paid_later, "PENDIENTE").otherwise(F.col("factura_cobro_descrip"))
-    blind = altered(spark, sample_books, INVOICES, lambda rows: rows.withColumn("factura_cobro_descrip", status))
-    assert_same_rows(models.collections_forecast(spark, blind).drop("actual"), result.drop("actual"))
 
-
-def test_long_vacancies_are_ranked_well_without_seeing_later_assignments(spark, sample_books, output):
-    result = models.long_vacancy_model(spark, sample_books, output=output.path)
+def test_long_vacancies_are_ranked_well_without_seeing_later_assignments(seeing_and_blind, output):
+    begun = F.col("asignpa_fec1") <= "2025-10-01"
+    result, blind = seeing_and_blind(models.long_vacancy_model, ASSIGNMENTS, lambda rows: rows.where(begun))
     rows = result.toPandas()
     area = area_under_roc(rows.long_vacancy, rows.long_chance)
     assert area >= 0.72
     assert stored_quality(output, "long_vacancy").area_under_roc == pytest.approx(area, abs=1e-3)
-
-    blind = altered(spark, sample_books, ASSIGNMENTS, lambda rows: rows.where("asignpa_fec1 <= '2025-10-01'"))
-    by_then = (scored.where("end_date < '2025-10-01'") for scored in (result, models.long_vacancy_model(spark, blind)))
-    assert_same_rows(*(scored.drop("long_vacancy") for scored in by_then))
+    assert_same_rows(*(scored.where("end_date < '2025-10-01'").drop("long_vacancy") for scored in (blind, result)))
 
 
 def test_suggested_tags_hit_far_more_often_than_the_most_common_one(spark, sample_books, output):

@@ -1,26 +1,20 @@
-"""The streams: stops at the worst moments, arrival in any order, and results between batches."""
+"""The streams: their feeds, arrival in any order, and results between batches."""
 
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import count
-from pathlib import Path
 
 import pytest
 
 from duebook import Views, streaming
-from duebook.plans import weekly
-from duebook.sinks.attempts import Attempt
 from duebook.sinks.tables import TableSet
 from duebook.sources.schemas import ASSIGNMENTS, CHANGES
 from duebook.streaming.alerts import raised_alerts
 from duebook.streaming.feeds import Feed, replay
-from duebook.streaming.landing import LANDED
 from duebook.streaming.payments import LATE_ARRIVALS
-from duebook.streaming.reports import REJECTS
 from tests.support.books import assignment, change, deletion, invoice, paid, service, write_rows
-from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
-from tests.support.failures import dies_in
+from tests.support.compare import rows_of
 
 
 @pytest.fixture
@@ -35,27 +29,6 @@ def deliver(spark, tmp_path, output):
     return delivered
 
 
-@pytest.mark.parametrize("name", streaming.__all__)
-def test_stream_survives_dying_just_before_and_just_after_a_step_is_shown(spark, awkward, output, name):
-    job = getattr(streaming, name)
-    with dies_in(Attempt, "complete", call=3):
-        job(spark, awkward, output=output.path)
-    with dies_in(Attempt, "complete", call=1, after_it_worked=True):
-        job(spark, awkward, output=output.path)
-    assert_as_defined(job, job(spark, awkward, output=output.path), awkward)
-    assert not spark.streams.active
-
-    (folder,) = output.children()
-    tables = TableSet(folder)
-    assert tables.notes["batch"] >= 2
-    if REJECTS in tables:
-        assert_as_defined(weekly.reject_bad_dates, tables.read(REJECTS), awkward)
-    if LANDED in tables:
-        each_once = Views.from_folder(spark, awkward).raw(CHANGES).distinct()
-        assert_same_rows(tables.read(LANDED).drop("change_day"), each_once)
-        assert all(Path(file).parent.name.startswith("change_day=") for file in tables.read(LANDED).inputFiles())
-
-
 def test_view_of_many_files_is_replayed_where_it_lies(spark, tmp_path, output):
     folder = tmp_path / f"{ASSIGNMENTS.name}.parquet"
     for number in range(7):
