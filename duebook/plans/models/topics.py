@@ -70,7 +70,7 @@ def phrase_topics(wordings: DataFrame) -> DataFrame:
 
 
 def pending_note_topics(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
-    """The topics of the notes on pending invoices, with the invoices and the money that each holds up.
+    """The topics of the notes on pending invoices, with the invoices and the money that each holds up, most first.
 
     A topic is named after its most used phrase and lists its leading ``phrases``. An invoice counts once, under
     the first recurring phrase of its notes or else as ``(other)``, so the amounts add up to all that is
@@ -97,10 +97,11 @@ def pending_note_topics(spark: SparkSession, source: Source, settings: Settings
     leading = topics.withColumn("rank", F.row_number().over(most_used_first)).where(F.col("rank") <= PHRASES_SHOWN)
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "phrase")))
     described = leading.groupBy("group").agg(in_rank_order["phrase"].alias("phrases"))
-    return held_up.join(described, "group", "left").select(
+    summary = held_up.join(described, "group", "left").select(
         F.coalesce(F.get("phrases", 0), F.lit(NO_TOPIC)).alias("topic"),
         F.coalesce("phrases", F.array().cast("array<string>")).alias("phrases"),
         "invoices",
         "amount",
         ratio("amount", wordings.agg(total()).scalar()).alias("amount_share"),
     )
+    return summary.orderBy(F.desc("amount"), "topic")

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +66,8 @@ class TableSet:
         return table.name in self._state["tables"]
 
     def __iter__(self) -> Iterator[Table]:
-        return (Table(name, *map(tuple, entry["layout"])) for name, entry in self._state["tables"].items())
+        for name, entry in self._state["tables"].items():
+            yield Table(name, tuple(entry["key"]), tuple(entry["version"]), tuple(entry["partition_by"]))
 
     @property
     def notes(self) -> dict:
@@ -136,7 +137,7 @@ class TableSet:
         return (self.folder / table.name / f"{PART}={part['label']}").path
 
     def _write(self, table: Table, rows: DataFrame, generation: int | None) -> DataFrame:
-        empty = {"layout": [table.key, table.version, table.partition_by], "schema": rows.schema.toDDL(), "parts": []}
+        empty = {**asdict(table), "schema": rows.schema.toDDL(), "parts": []}
         entry = self._state["tables"].setdefault(table.name, empty)
         part = {"label": self._next_label(), "generation": generation}
         rows.write.parquet(self._path(table, part), partitionBy=list(table.partition_by) or None)
@@ -153,9 +154,7 @@ class TableSet:
         rows = self._scan(table, parts)
         if not table.key or len(parts) == 1:
             return rows.drop(PART)
-        can_replace = F.col(PART) != parts[0]["label"]
-        if table.version:
-            can_replace = F.col(table.version[0]).isNotNull()
+        can_replace = F.col(table.version[0]).isNotNull() if table.version else F.col(PART) != parts[0]["label"]
         recency = F.struct(*table.version, PART)
         newest = rows.where(can_replace).groupBy(*table.key).agg(F.max(recency).alias("_newest"))
         compared = lookup(rows, newest, table.key, "left")

@@ -4,17 +4,21 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from duebook.sinks.attempts import Attempts
 from duebook.sinks.folders import Folder
 from duebook.sinks.tables import TableSet
-from duebook.sources.schemas import View
+from duebook.sources.schemas import SourceError, View
 from duebook.sources.views import Views
 
 REPLAY_BATCHES = 3
 
+# By default, Spark silently skips a file that was written a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -34,10 +38,13 @@ class Feed:
 
     def read(self, spark: SparkSession, view: View) -> DataFrame:
         """The stream, under this library's column names."""
-        reader = spark.readStream.schema(self.schema or view.schema)
+        reader = spark.readStream.schema(self.schema or view.schema).option("maxFileAge", ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return view.with_library_names(view.conform(reader.parquet(self.folder)))
+        try:
+            return view.with_library_names(view.conform(reader.parquet(self.folder)))
+        except AnalysisException as error:
+            raise SourceError(f"the feed of {view.name} is missing or unreadable: {error}") from error
 
     def follow(self, stream: DataFrame, tables: TableSet, update: Callable[[DataFrame], object]) -> None:
         """Call ``update`` with each batch of a stream derived from this feed, in one step of ``tables``.

@@ -1,5 +1,6 @@
 """The streams: their feeds, arrival in any order, and results between batches."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -7,7 +8,7 @@ from itertools import count
 
 import pytest
 
-from duebook import Views, streaming
+from duebook import SourceError, Views, streaming
 from duebook.sinks.tables import TableSet
 from duebook.sources.schemas import ASSIGNMENTS, CHANGES
 from duebook.streaming.alerts import raised_alerts
@@ -41,6 +42,18 @@ def test_feed_with_nothing_in_it_gives_an_empty_result(spark, books, tmp_path):
     assert streaming.stream_change_landing(spark, books(), feed=Feed(str(tmp_path))).count() == 0
 
 
+def test_missing_feed_is_a_source_error(spark, books, tmp_path):
+    with pytest.raises(SourceError, match="feed"):
+        streaming.stream_change_landing(spark, books(), feed=Feed(str(tmp_path / "nowhere")))
+
+
+def test_file_written_long_before_it_arrives_is_still_read(books, deliver, tmp_path):
+    deliver(streaming.stream_change_landing, books(), [change(2, "2026-03-03", invoice(1))])
+    write_rows(tmp_path / "feed" / "old.parquet", CHANGES, [change(1, "2026-03-03", invoice(1))])
+    os.utime(tmp_path / "feed" / "old.parquet", (1_000_000_000, 1_000_000_000))
+    assert rows_of(deliver(streaming.stream_change_landing, books(), []), "changes") == [(2,)]
+
+
 def test_job_with_an_interval_keeps_following_until_it_is_stopped(spark, books, tmp_path, output):
     def wait_for_batch(number: int) -> None:
         deadline = time.monotonic() + 120
