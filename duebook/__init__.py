@@ -6,6 +6,7 @@ from duebook.settings import STANDARD, Settings
 from duebook.sources.jdbc import Database
 from duebook.sources.schemas import SourceError
 from duebook.sources.views import Views
+from duebook.upkeep import compact_tables, superseded_folders
 
 __all__ = [
     "STANDARD",
@@ -14,7 +15,9 @@ __all__ = [
     "SourceError",
     "Views",
     "build_session",
+    "compact_tables",
     "published_reports",
     "stored_table",
     "stored_tables",
+    "superseded_folders",
 ]

@@ -23,13 +23,18 @@ def attempt_label(number: int) -> str:
     return f"{number:09d}-{uuid.uuid4().hex[:8]}"
 
 
+def label_number(folder: Folder) -> int:
+    """The number of a folder named ``<kind>=<label>``."""
+    return int(folder.name.partition("=")[2].partition("-")[0])
+
+
 @dataclass(frozen=True)
 class Attempt:
     folder: Folder
 
     @property
     def number(self) -> int:
-        return int(self.folder.name.removeprefix(f"{ATTEMPT}=").partition("-")[0])
+        return label_number(self.folder)
 
     def is_complete(self) -> bool:
         return (self.folder / MARKER).exists()
@@ -65,6 +70,11 @@ class Attempts:
         """The attempt that readers see."""
         return next((attempt for attempt in reversed(self.all()) if attempt.is_complete()), None)
 
+    def superseded(self) -> list[Folder]:
+        """The attempts that began before the one that readers see."""
+        newest = self.newest()
+        return [attempt.folder for attempt in self.all() if newest and attempt.number < newest.number]
+
 
 @dataclass(frozen=True)
 class DatedFolder:

@@ -52,10 +52,11 @@ class Folder:
             system.delete(path, True)
 
     def children(self, prefix: str = "") -> list["Folder"]:
-        """What the folder holds under names that start with ``prefix``, by name."""
+        """The folders in this one whose names start with ``prefix``, by name."""
         system, path = self._resolve()
-        names = [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
-        return [self / name for name in sorted(names) if name.startswith(prefix)]
+        entries = system.listStatus(path) if system.exists(path) else []
+        names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return [self / name for name in names if name.startswith(prefix)]
 
     def move_to(self, target: "Folder") -> None:
         system, path = self._resolve()

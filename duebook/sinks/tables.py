@@ -17,11 +17,12 @@ from pyspark.sql.types import StructType
 
 from duebook.operators.joins import lookup
 from duebook.settings import Settings
-from duebook.sinks.attempts import Attempts, attempt_label
+from duebook.sinks.attempts import Attempts, attempt_label, label_number
 from duebook.sinks.folders import Folder
 
 log = logging.getLogger(__name__)
 
+STEPS = "steps"
 PART = "part"
 DELETED = "deleted"
 
@@ -58,7 +59,7 @@ class TableSet:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._markers = Attempts(folder / "steps")
+        self._markers = Attempts(folder / STEPS)
         newest = self._markers.newest()
         self._state = newest.contents() if newest else {"labels_used": 0, "notes": {}, "tables": {}}
 
@@ -126,6 +127,13 @@ class TableSet:
         """The rows of all parts of a keyed table: the newest of every key, and a few that they replace."""
         return self._scan(table, self._parts(table)).drop(PART)
 
+    def superseded(self) -> list[Folder]:
+        """Earlier markers, and the parts that were written before the newest marker but aren't listed in it."""
+        listed = {self._path(table, part) for table in self for part in self._parts(table)}
+        written = (part for table in self for part in (self.folder / table.name).children(f"{PART}="))
+        earlier = (part for part in written if label_number(part) < self._state["labels_used"])
+        return [*self._markers.superseded(), *(part for part in earlier if part.path not in listed)]
+
     def _next_label(self) -> str:
         self._state["labels_used"] += 1
         return attempt_label(self._state["labels_used"])
