@@ -51,6 +51,7 @@ class Ordering:
             following: The nearest non-null value after this row.
         """
         position = F.struct(*self.by)
+        # The first three windows are over one summary row per block; the other two stay inside a block.
         group = Window.partitionBy(*self.within)
         earlier_blocks = group.orderBy(BLOCK).rowsBetween(*_BEFORE)
         later_blocks = group.orderBy(F.desc(BLOCK)).rowsBetween(*_BEFORE)

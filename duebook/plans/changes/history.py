@@ -134,6 +134,7 @@ def overdue_week_over_week(spark: SparkSession, source: Source, settings: Settin
     listed_week = F.when(F.col("known_payer") & F.col("known_service"), F.col("due_week"))
     versions = versions.select("id", *COMMIT_ORDER, "week", "amount", "way_out", listed_week.alias("due_week"))
 
+    # Only an invoice's last version of each week reaches this window, however often it changed.
     timeline = Window.partitionBy("id").orderBy("week")
     neighbours = {
         "last_week": F.coalesce(F.lead("week").over(timeline) - 1, F.lit(settings.follow_weeks)),

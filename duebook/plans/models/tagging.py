@@ -38,12 +38,15 @@ def _each_word() -> Column:
 
 def learn_word_rules(noted: DataFrame, tags: DataFrame) -> DataFrame:
     """From invoices with ``notes`` and their tags, each ``word`` with its best ``tag`` and a ``confidence``."""
-    tagged = noted.join(tags.select("id").distinct(), "id")
-    usage = tagged.select(_each_word()).groupBy("word").agg(F.count("*").alias("invoices"))
-    together = noted.join(tags, "id").select("tag", _each_word()).groupBy("word", "tag").count()
-    best = together.groupBy("word").agg(F.max(F.struct("count", "tag")).alias("best"))
+    # One more row for each tagged invoice, with a null tag, counts a word's invoices in the same pass.
+    with_totals = tags.unionByName(tags.select("id").distinct(), allowMissingColumns=True)
+    together = noted.join(with_totals, "id").select("tag", _each_word()).groupBy("word", "tag").count()
+    best = together.groupBy("word").agg(
+        F.max(F.when(F.col("tag").isNotNull(), F.struct("count", "tag"))).alias("best"),
+        F.max("count").alias("invoices"),
+    )
     confidence = F.col("best.count") / (F.col("invoices") + DOUBT)
-    return best.join(usage, "word").select("word", "best.tag", confidence.alias("confidence"))
+    return best.select("word", "best.tag", confidence.alias("confidence"))
 
 
 def suggest_tags(noted: DataFrame, word_rules: DataFrame) -> DataFrame:

@@ -89,7 +89,10 @@ def _fragments(postings: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def joined_up(fragments: DataFrame, gap: timedelta) -> DataFrame:
-    """Join each payer's fragments of sessions wherever they overlap or lie at most ``gap`` apart."""
+    """Join each payer's fragments of sessions wherever they overlap or lie at most ``gap`` apart.
+
+    A payer has at most two fragments for each ``gap`` of time, however many postings it has.
+    """
     in_time = Window.partitionBy("os_id").orderBy("first_ts", "last_ts")
     reach = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap)
     marked = fragments.withColumn("opens", F.col("first_ts") > reach)

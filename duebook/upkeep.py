@@ -20,8 +20,8 @@ def compact_tables(spark: SparkSession, folder: str | os.PathLike) -> None:
 def superseded_folders(spark: SparkSession, output: str | os.PathLike) -> list[str]:
     """The folders under ``output`` that newer results have replaced, or that dead jobs left behind.
 
-    They can be removed once the readers that opened them have finished. What a running job is still writing
-    is never listed. Age alone is no guide, since a current table may consist mostly of very old parts.
+    They can be removed once the readers that opened them have finished; no later reader will need them.
+    Age alone is no guide, since a current table may consist mostly of very old parts.
     """
     return [folder.path for folder in _superseded(Folder.at(spark, output))]
 
