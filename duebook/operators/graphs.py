@@ -1,14 +1,14 @@
 """Following links between rows through any number of steps.
 
 The number of passes grows with the logarithm of the longest path. Each pass is staged in shared
-storage, so plans stay short and a lost executor costs only the tasks it was running.
+storage and freed after the next, so plans stay short and a lost executor costs only the tasks it was running.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import lookup
-from duebook.sinks.scratch import stage
+from duebook.sinks.scratch import Passes
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
@@ -16,12 +16,13 @@ def chain_roots(links: DataFrame) -> DataFrame:
 
     Every pass replaces a row's ancestor by that ancestor's own, which doubles the distance covered.
     """
-    reach = stage(
+    passes = Passes()
+    reach = passes.store(
         links.select("id", F.col("parent_id").alias("root_id"), F.lit(1).alias("depth"), F.lit(True).alias("moved"))
     )
     while not reach.where("moved").isEmpty():
         onward = reach.select("id", "root_id", "depth").toDF("root_id", "next_id", "steps")
-        reach = stage(
+        reach = passes.store(
             reach.join(onward, "root_id", "left").select(
                 "id",
                 F.coalesce("next_id", "root_id").alias("root_id"),
@@ -40,9 +41,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("target"))
-    stars = stage(downward.where(F.col("node") != F.col("target")).distinct())
+    passes = Passes()
+    stars = passes.store(downward.where(F.col("node") != F.col("target")).distinct())
     while not _is_star_forest(stars):
-        stars = stage(_small_star(_large_star(stars)))
+        stars = passes.store(_small_star(_large_star(stars)))
     centres = stars.select(F.col("target").alias("node"), "target").distinct()
     return stars.unionByName(centres).withColumnRenamed("target", "component")
 

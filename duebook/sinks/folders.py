@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can write to."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -38,9 +38,14 @@ class Folder:
 
     def create_until_exit(self) -> "Folder":
         """Create a new folder that is removed again when the application ends."""
+        self.create_until_freed()
+        return self
+
+    def create_until_freed(self) -> Callable[[], object]:
+        """Like :meth:`create_until_exit`, but returns a function that removes the new folder sooner."""
         system, path = self._create_new()
         system.deleteOnExit(path)
-        return self
+        return lambda: system.delete(path, True)
 
     @contextmanager
     def create_for_a_while(self) -> Iterator["Folder"]:
@@ -64,12 +69,15 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all."""
         draft = self / f"{name}.draft"
         system, path = draft._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)

@@ -2,8 +2,10 @@
 
 import os
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.sinks.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Output = str | os.PathLike | None
 
+_writers: Counter[SparkSession] = Counter()
+_counting_writers = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-machine session may go without the setting."""
@@ -41,16 +47,56 @@ def output_folder(spark: SparkSession, output: Output) -> Folder:
     return scratch_folder(spark) if output is None else Folder.at(spark, output)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, unless the session has its own setting for that."""
+    with _counting_writers:
+        ours = spark in _writers or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if ours:
+            _writers[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        with _counting_writers:
+            if ours:
+                _writers[spark] -= 1
+                if not _writers[spark]:
+                    del _writers[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+def _store(folder: Folder, rows: DataFrame, *partition_by: str) -> DataFrame:
+    with _freeing_shuffles(folder.spark):
+        return (folder / "rows").store(rows, *partition_by)
+
+
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once into shared storage.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage and tells the planner its true size.
+    The shuffles that made it are freed at once, so a job's steps don't add up on disk.
     """
-    return (scratch_folder(rows.sparkSession) / "rows").store(rows, *partition_by)
+    return _store(scratch_folder(rows.sparkSession), rows, *partition_by)
 
 
 @contextmanager
 def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like :func:`stage`, but only until the block ends, so that a job that runs for months piles nothing up."""
     with _unused_folder(rows.sparkSession).create_for_a_while() as folder:
-        yield (folder / "rows").store(rows, *partition_by)
+        yield _store(folder, rows, *partition_by)
+
+
+class Passes:
+    """Stages the passes of a loop in which each pass reads only the one before, and frees that one afterwards."""
+
+    def __init__(self):
+        self._free_latest: Callable[[], object] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = _unused_folder(rows.sparkSession)
+        free = folder.create_until_freed()
+        stored = _store(folder, rows)
+        self._free_latest()
+        self._free_latest = free
+        return stored
