@@ -78,5 +78,6 @@ def extend_matches(bucket: Bucket, min_words: int) -> tuple[np.ndarray, np.ndarr
         match = (rightwards.intervals(min_words - left) * (len(anchors) + 1) + leftwards.intervals(left))[reaching]
         order = np.argsort(match, kind="stable")
         members, heads = reaching[order], np.flatnonzero(changes(match[order]))
-        found.append((members[heads], np.full(len(heads), left), np.add.reduceat(bucket.copies[members], heads)))
+        first = members[heads]
+        found.append((first, bucket.seeds[first] - left, np.add.reduceat(bucket.copies[members], heads)))
     return tuple(np.concatenate(column) for column in zip(*found))
