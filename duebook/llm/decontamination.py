@@ -181,10 +181,12 @@ def _windows(rows: pa.RecordBatch, texts: list[str], matching: Matching, sieve:
     useful = np.concatenate([width - slot_counts >= matching.min_literals, slot_counts > 0])
     chosen = np.flatnonzero(useful & sieve.may_hold(shapes) if sieve else useful)
 
+    is_template = chosen < len(first)
     text, first = text.take(chosen, mode="wrap"), first.take(chosen, mode="wrap")
     start, end = words.offsets(text, first, first + width)
     covered = first[:, None] + np.arange(width)
-    slots = values.view(np.int64)[covered[is_slot[covered]]]
+    filled = is_slot[covered] & is_template[:, None]
+    slots = values.view(np.int64)[covered[filled]]
     return {
         **{name: rows[name].take(text) for name in (*KEY, "doc_id")},
         "shape": shapes[chosen],
@@ -192,5 +194,5 @@ def _windows(rows: pa.RecordBatch, texts: list[str], matching: Matching, sieve:
         "length": words.counts[text],
         "start": start,
         "end": end,
-        "slots": pa.ListArray.from_arrays(pa.array(bounds_of(is_slot[covered].sum(axis=1)), pa.int32()), slots),
+        "slots": pa.ListArray.from_arrays(pa.array(bounds_of(filled.sum(axis=1)), pa.int32()), slots),
     }
