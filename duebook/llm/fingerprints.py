@@ -93,16 +93,20 @@ def compare_texts(rows: DataFrame, others: Mapping[str, str], winnowing: Winnowi
     """
     added = {"fingerprint": "string"} | {f"{name}_fingerprint": "string" for name in others}
     added |= {f"near_{name}": "double" for name in others}
-    kept = rows.drop("text", *others.values(), *added).schema
+    # Arrow functions can't take every column name, so the kept columns travel as one record.
+    names = rows.drop("text", *others.values(), *added).columns
+    record = F.struct(F.lit(0).alias("text"), *(f"`{name.replace('`', '``')}`" for name in names))
+    compared = (F.col(column).cast("string").alias(f"text_{name}") for name, column in others.items())
+    packed = rows.select(record.alias("kept"), F.col("text").cast("string"), *compared)
 
     def work(chunk, texts):
         own = winnowing.prints(texts)
-        columns = {name: chunk[name] for name in kept.names} | {"fingerprint": list(map(as_text, own))}
-        for name, column in others.items():
-            theirs = winnowing.prints(decoded(chunk[column]))
+        columns = {"kept": chunk["kept"], "fingerprint": list(map(as_text, own))}
+        for name in others:
+            theirs = winnowing.prints(decoded(chunk[f"text_{name}"]))
             columns[f"{name}_fingerprint"] = list(map(as_text, theirs))
             columns[f"near_{name}"] = list(map(likeness, own, theirs))
         return columns
 
-    texts = rows.withColumns({name: F.col(name).cast("string") for name in ("text", *others.values())})
-    return map_texts(texts, work, ", ".join(filter(None, [kept.toDDL(), *map(" ".join, added.items())])))
+    schema = ", ".join([packed.select("kept").schema.toDDL(), *map(" ".join, added.items())])
+    return map_texts(packed, work, schema).select("kept.*", *added).drop("text")
