@@ -129,7 +129,7 @@ def _secrets(text: str, encoding: tiktoken.Encoding, test: EfficiencyTest) -> li
 
 
 def _random_strings(text: str, encoding: tiktoken.Encoding, test: EfficiencyTest) -> Iterator[Secret]:
-    for match in re.finditer(rf"{_KEY_CHARACTER}{{{test.min_length},}}={{0,2}}", text):
+    for match in re.finditer(rf"{_KEY_CHARACTER}{{{test.min_length},}}={{0,6}}", text):
         unknown = _KNOWN.sub("", match[0])
         if len(unknown) >= test.min_length and len(unknown) < test.max_ratio * _tokens(unknown, encoding):
             yield Secret("random", *match.span(), match.start())

@@ -159,6 +159,7 @@ class TokenCounter:
             cuts[:-2] = (before == _SPACE) & (after >= _VISIBLE)
             # What follows a text's last byte belongs to another text.
             cuts[edges[1:] - 1] = False
+            cuts[1:] |= cuts[:-1] & (np.frombuffer(data, np.uint8) != ord(" "))
             cuts[1:-1] |= (before >= _VISIBLE) & (after == _SPACE)
             cuts[1:-1] |= (before == _ALPHANUMERIC) & (after == _PUNCTUATION)
             for special in self._specials:
