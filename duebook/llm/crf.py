@@ -16,7 +16,7 @@ from duebook.llm.learning import Adam
 
 # Emissions are cut off here, which keeps all odds far inside the range of a double.
 _LARGEST_LOGIT = 25.0
-_STEPS, _RATE, _PRIOR = 300, 0.1, 0.05
+_STEPS, _RATE, _PRIOR, _DROPOUT = 300, 0.1, 0.05, 0.3
 
 
 class Tagged(NamedTuple):
@@ -81,6 +81,9 @@ class ChainModel:
         optimizer, random = Adam([weights, shared], _RATE), np.random.default_rng(seed)
         for number in random.permutation(max(_STEPS, 5 * len(batches)) if tagged else 0):
             (word, feature), continues, tags = batches[number % len(batches)]
+            # Dropping some features at random keeps a stem useful on its own, for forms that were never seen.
+            shown = random.random(len(word)) >= _DROPOUT
+            word, feature = word[shown], feature[shown]
             emissions = np.bincount(word, weights[feature], len(tags)) + shared[0]
             inside, both = forward_backward(emissions, continues, shared[1])
             excess, adjacent = inside - tags, np.count_nonzero(tags & np.roll(tags, 1) & continues)

@@ -9,6 +9,7 @@ of toxic words, and a logistic fit turns that and its length into its score.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,8 +23,10 @@ from duebook.llm.workers import Columns, text_chunks, with_text_columns
 from duebook.sinks.scratch import staged
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
-# A cue occurs in several toxic texts, which are at least this share of the texts that have it.
-CUE_PRECISION = 0.6
+# A cue occurs in several toxic texts, and at least this share of its uses are in toxic texts.
+CUE_PRECISION = 0.5
+# Its log-likelihood ratio exceeds by this much what the best of so many features would reach by chance.
+CUE_MARGIN = 1
 
 _SKETCH_WORDS, _SKETCH_SIZE = 4, 8
 
@@ -133,29 +136,36 @@ def _without_near_copies(chunks: Sequence[tuple[list[str], np.ndarray]]) -> list
     return kept
 
 
+def _uses(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A text's number and a feature for each of its distinct words, so that a stem gains from every form it takes."""
+    words, features, _ = _describe(texts)
+    text = owners_of(words.counts)
+    distinct = np.unique(features[0] + text.astype(np.uint64), return_index=True)[1]
+    return np.tile(text[distinct], len(features)), features[:, distinct].ravel()
+
+
 def find_cues(chunks: Sequence[tuple[list[str], np.ndarray]]) -> np.ndarray:
     """The features whose lean towards toxic texts passes a likelihood-ratio test, corrected for how many are tried.
 
-    A text counts once for each of its distinct words with the feature, so a stem gains from every form it takes.
+    The test is repeated on the toxic texts that have no cue yet, among which those of a rarer language stand out.
     """
-    empty = np.empty(0, np.uint64)
-    in_toxic = (_describe([text for text, flag in zip(*chunk) if flag])[1] for chunk in chunks)
-    tried = np.unique(np.concatenate([empty, *map(np.unique, in_toxic)]))
-    if not len(tried):
-        return empty
-    forms, holders, totals = *np.zeros((2, 2, len(tried))), np.ones(2)
+    text, features = _uses([own for chunk in chunks for own in compress(*chunk)])
+    tried, feature = np.unique(features, return_inverse=True)
+    in_clean, all_clean, is_cue = np.zeros(len(tried)), 1, np.zeros(len(tried), bool)
     for texts, toxic in chunks:
-        words, features, _ = _describe(texts)
-        text = owners_of(words.counts)
-        distinct = np.unique(features[0] + text.astype(np.uint64), return_index=True)[1]
-        features, text = features[:, distinct], text[distinct]
-        totals += np.bincount(toxic[text], minlength=2)
-        numbers = np.searchsorted(tried[:-1], features)
-        pairs, counts = np.unique((text * len(tried) + numbers)[tried[numbers] == features], return_counts=True)
-        cell = toxic[pairs // len(tried)].astype(np.int64), pairs % len(tried)
-        np.add.at(forms, cell, counts)
-        np.add.at(holders, cell, 1)
-    expected = np.outer(totals / totals.sum(), forms.sum(axis=0))
-    evidence = (forms * np.log(np.maximum(forms, 1) / expected)).sum(axis=0)
-    typical = (holders[1] > 1) & (holders[1] >= CUE_PRECISION * holders.sum(axis=0)) & (forms[1] > expected[1])
-    return tried[typical & (evidence >= np.log(len(tried)))]
+        used = np.sort(_uses(list(compress(texts, ~toxic)))[1])
+        in_clean += np.searchsorted(used, tried, side="right") - np.searchsorted(used, tried)
+        all_clean += len(used)
+    while len(text):
+        seen = np.stack([in_clean, np.bincount(feature, minlength=len(tried))])
+        expected = np.outer([all_clean, len(feature)], seen.sum(axis=0)) / (all_clean + len(feature))
+        evidence = (seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
+        holders = np.bincount(np.unique(text * len(tried) + feature) % len(tried), minlength=len(tried))
+        typical = (holders > 1) & (seen[1] >= CUE_PRECISION * seen.sum(axis=0)) & (seen[1] > expected[1])
+        found = typical & (evidence >= np.log(1 + np.count_nonzero(holders > 1)) + CUE_MARGIN)
+        if not found.any():
+            break
+        is_cue |= found
+        unexplained = ~np.isin(text, text[found[feature]])
+        text, feature = text[unexplained], feature[unexplained]
+    return tried[is_cue]
