@@ -14,16 +14,16 @@ HIDDEN_UNITS = 32
 # One example in so many is kept from the network, to choose the temperature on.
 CALIBRATION_FOLDS = 5
 
-_STEPS, _BATCH, _RATE, _DECAY = 1500, 256, 0.005, 1e-3
+_STEPS, _BATCH, _RATE, _DECAY = 1000, 256, 0.005, 2e-3
 _TEMPERATURES = np.geomspace(0.25, 8, 61)
 
 
 @dataclass(frozen=True)
 class Network:
-    """Standardised inputs, a hidden layer of rectified units, and one output whose logit the temperature divides."""
+    """Centred, scaled inputs, a hidden layer of rectified units, and one output whose logit the temperature divides."""
 
     centre: np.ndarray
-    scale: np.ndarray
+    scale: float
     layers: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     temperature: float = 1.0
 
@@ -45,8 +45,10 @@ class Network:
         prior = np.log([(positives + 1) / (len(labels) - positives + 1)])
         layers = random.normal(0, width**-0.5, (width, HIDDEN_UNITS)), *np.zeros((2, HIDDEN_UNITS)), prior
         if not 0 < positives < len(labels):
-            return cls(np.zeros(width), np.ones(width), layers)
-        network, optimizer = cls(features.mean(axis=0), features.std(axis=0) + 1e-3, layers), Adam(layers, _RATE)
+            return cls(np.zeros(width), 1.0, layers)
+        # One scale for all inputs: scaling each on its own would blow up the dimensions that hold only noise.
+        network = cls(features.mean(axis=0), features.std(axis=0).max() + 1e-3, layers)
+        optimizer = Adam(layers, _RATE)
         for batch in random.integers(len(labels), size=(_STEPS, _BATCH)):
             optimizer.descend(network.gradients(features[batch], labels[batch]))
         return network

@@ -71,18 +71,19 @@ class WordVectors:
         return cls(table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1))
 
     def pool(self, texts: list[str]) -> np.ndarray:
-        """For each text the mean and the spread of its word vectors, and how alike neighbouring ones are.
+        """For each text the mean and the spread of its word vectors, how many recur, and how alike neighbours are.
 
         The sums are damped as if a few neutral words followed, so that a text of three words isn't extreme.
         """
         hashes, bounds = _tokens(texts)
         rows = hashes & (len(self.table) - 1)
-        pooled = np.zeros((len(texts), 2 * DIMENSIONS + 2))
+        pooled = np.zeros((len(texts), 2 * DIMENSIONS + 3))
         for sums, start, stop in zip(pooled, bounds.tolist(), bounds[1:].tolist()):
+            sums[-3] = np.count_nonzero(~changes(np.sort(rows[start:stop])))
             for first in range(start, stop, _POOLED_AT_ONCE):
                 with_next = self.table[rows[first : min(first + _POOLED_AT_ONCE + 1, stop)]]
                 vectors, cosines = with_next[:_POOLED_AT_ONCE], np.einsum("ij,ij->i", with_next[:-1], with_next[1:])
                 sums[:DIMENSIONS] += vectors.sum(axis=0)
-                sums[DIMENSIONS:-2] += np.einsum("ij,ij->j", vectors, vectors)
+                sums[DIMENSIONS:-3] += np.einsum("ij,ij->j", vectors, vectors)
                 sums[-2:] += cosines.sum(), np.count_nonzero(cosines > 1 - 1e-6)
         return (pooled / (np.diff(bounds)[:, None] + 4)).astype(np.float32)
