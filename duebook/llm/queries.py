@@ -4,6 +4,9 @@ The folder holds ``documents`` (doc_id, text, source), and where needed ``labels
 ``benchmark`` (item_id, text). Texts and spans are reported as counts and digests, which are cheap to compare.
 """
 
+from collections.abc import Callable
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,12 @@ QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.7, 0.5
 QUALITY_HOLDOUT, TOXICITY_HOLDOUT = (4, 2), (5, 0)
 
 
+def sql_definition(query: Callable) -> str | None:
+    """The query's result stated in DuckDB SQL, for a corpus with unique ids, if it has such a statement."""
+    statement = files(__package__) / "sql" / f"{query.__name__}.sql"
+    return statement.read_text("utf-8") if statement.is_file() else None
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
