@@ -3,6 +3,7 @@
 from duebook.reading import published_reports, stored_table, stored_tables
 from duebook.session import build_session
 from duebook.settings import STANDARD, Settings
+from duebook.sinks.tables import StaleTablesError
 from duebook.sources.jdbc import Database
 from duebook.sources.schemas import SourceError
 from duebook.sources.views import Views
@@ -13,6 +14,7 @@ __all__ = [
     "Database",
     "Settings",
     "SourceError",
+    "StaleTablesError",
     "Views",
     "build_session",
     "compact_tables",

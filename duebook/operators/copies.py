@@ -1,4 +1,4 @@
-"""Exact copies of a row."""
+"""Tables as bags of rows: exact copies, and what one table has more of than another. Nulls are equal."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,13 +7,27 @@ COPIES_PER_CHUNK = 10_000
 
 
 def surplus_copies(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Every copy of a row beyond the first, nulls being equal.
+    """Every copy of a row beyond the first. Copies are counted where they are read."""
+    return written_out(rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_surplus")), "_surplus", chunk)
 
-    Copies are counted where they are read. They are then dealt out in chunks and written out again, so
-    that a row repeated a billion times never sits in one task.
+
+def written_out(counted: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Each row as often as its column ``copies`` says.
+
+    The copies are first dealt out in chunks, so that a row repeated a billion times never sits in one task.
     """
-    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_surplus")).where(F.col("_surplus") > 0)
-    chunks = counted.withColumn("_left", F.explode(F.sequence("_surplus", F.lit(1), F.lit(-chunk))))
-    dealt = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_left")
+    columns = counted.drop(copies).columns
+    starts = F.sequence(copies, F.lit(1), F.lit(-chunk))
+    chunks = counted.where(F.col(copies) > 0).withColumn("_left", F.explode(starts))
+    dealt = chunks.repartition(counted.sparkSession.sparkContext.defaultParallelism, *columns, "_left")
     copy_numbers = F.sequence(F.lit(1), F.least("_left", F.lit(chunk)))
-    return dealt.withColumn("_copy", F.explode(copy_numbers)).select(*rows.columns)
+    return dealt.withColumn("_copy", F.explode(copy_numbers)).select(*columns)
+
+
+def copies_in_each(**tables: DataFrame) -> DataFrame:
+    """Every different row of tables with the same columns, and under each table's name how often it is there."""
+    first, *others = (rows.withColumn("_table", F.lit(name)) for name, rows in tables.items())
+    for other in others:
+        first = first.unionByName(other)
+    counts = (F.count_if(F.col("_table") == name).alias(name) for name in tables)
+    return first.groupBy(*first.drop("_table").columns).agg(*counts)

@@ -5,7 +5,7 @@ or rewrites the table, and deliveries may come late, twice or out of order.
 """
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,15 +66,19 @@ def stored_pending_report(tables: TableSet, on: date) -> DataFrame:
 
 
 def pending_report_incremental(
-    spark: SparkSession, source: Source, settings: Settings = STANDARD, output: Output = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = STANDARD,
+    output: Output = None,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Refresh the aging report in ``<output>/pending_report`` from the change log, month by month.
 
     The first run stores the run date's full report. A refresh joins only the changed invoices, and replaces
-    or removes all their lines. Returns the report, aged to the end of the period followed.
+    or removes all their lines. Returns the report, aged to the day of ``until``.
     """
-    views = open_views(spark, source, CHANGES, PAYERS, SERVICES, TAGS)
-    tables = TableSet(output_folder(spark, output) / "pending_report")
+    views, until = open_views(spark, source, CHANGES, PAYERS, SERVICES, TAGS), settings.followed_until(until)
+    tables = TableSet(output_folder(spark, output) / "pending_report").kept_under(settings.timeless())
     fixed = (views.payers, views.services, views.tags)
     stored_columns = ["id", *COMMIT_ORDER, *(name for name in PENDING.columns if name != "age_days")]
 
@@ -88,4 +92,4 @@ def pending_report_incremental(
         with tables.step():
             tables.replace(PENDING_LINES, reports.aged(opening, settings).select(*stored_columns))
     merge_deliveries(tables, views.changes, "month", refresh)
-    return stored_pending_report(tables, settings.until.date())
+    return stored_pending_report(tables, until.date())

@@ -18,7 +18,7 @@ class Settings:
         excluded_clients: Placeholder client ids that stand for no real person.
         null_name_text: What the invoice reports print for a missing part of a name.
         annotation_header: Header of the blank column that accountants fill in by hand.
-        follow_weeks: How far past ``as_of`` the jobs on the change log follow it.
+        follow_weeks: How far past ``as_of`` the jobs on the change log follow it, unless given an ``until``.
     """
 
     as_of: datetime
@@ -63,10 +63,17 @@ class Settings:
         """Where the daily, weekly and monthly series start: 1 January of the first year."""
         return date(min(self.years), 1, 1)
 
-    @property
-    def until(self) -> datetime:
-        """The instant up to which the change log is followed."""
-        return self.as_of + timedelta(weeks=self.follow_weeks)
+    def followed_until(self, until: datetime | None = None) -> datetime:
+        """The instant up to which a job follows the change log."""
+        if until is None:
+            return self.as_of + timedelta(weeks=self.follow_weeks)
+        if until.tzinfo is not None or until < self.as_of:
+            raise ValueError("until must have no time zone and must not lie before as_of")
+        return until
+
+    def timeless(self) -> "Settings":
+        """The same rules at a fixed instant, for comparing those of results that hold no ages."""
+        return self.but(as_of=datetime.min)
 
     def but(self, **changes) -> "Settings":
         """A copy with some fields changed."""

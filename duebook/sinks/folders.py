@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can write to."""
 
+import hashlib
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -63,17 +65,36 @@ class Folder:
         names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
         return [self / name for name in names if name.startswith(prefix)]
 
+    def file_names(self) -> list[str]:
+        system, path = self._resolve()
+        entries = system.listStatus(path) if system.exists(path) else []
+        return [entry.getPath().getName() for entry in entries if entry.isFile()]
+
+    def qualified_path(self) -> str:
+        """The path in the one form that every way of writing it leads to."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
+    def fingerprint(self) -> str:
+        """A digest of the paths, sizes and times of all files here, which changes whenever one of them does."""
+        system, path = self._resolve()
+        listing, files = system.listFiles(path, True), []
+        while listing.hasNext():
+            file = listing.next()
+            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
     def move_to(self, target: "Folder") -> None:
         system, path = self._resolve()
-        if not system.rename(path, target._resolve()[1]):
-            raise OSError(f"could not move {self.path} to {target.path}")
+        if target.exists() or not system.rename(path, target._resolve()[1]):
+            raise (FileExistsError if target.exists() else OSError)(f"could not move {self.path} to {target.path}")
 
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 
     def write_bytes(self, name: str, content: bytes) -> None:
-        """Add a small file that appears whole or not at all."""
-        draft = self / f"{name}.draft"
+        """Add a small, new file that appears whole or not at all."""
+        draft = self / f"{name}.{uuid.uuid4().hex[:8]}.draft"
         system, path = draft._resolve()
         stream = system.create(path, False)
         try:

@@ -7,6 +7,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +30,12 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="duebook-"))
-    return context.getCheckpointDir()
+    return _one_machine_root()
+
+
+@cache
+def _one_machine_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='duebook-')}"
 
 
 def _unused_folder(spark: SparkSession) -> Folder:

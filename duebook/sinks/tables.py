@@ -8,7 +8,7 @@ together or not at all, and a step that dies leaves only unlisted files behind.
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from copy import deepcopy
+from copy import copy, deepcopy
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.operators.joins import lookup
+from duebook.operators.ranges import near_keys_of
 from duebook.settings import Settings
 from duebook.sinks.attempts import Attempts, attempt_label, label_number
 from duebook.sinks.folders import Folder
@@ -30,6 +31,13 @@ DELETED = "deleted"
 # logarithm of its steps.
 PARTS_PER_FOLD = 20
 
+# A page is the least that Parquet reads, so a table that is looked up by key has small ones.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
+
+
+class StaleTablesError(RuntimeError):
+    """Another writer has changed the tables since they were opened."""
+
 
 @dataclass(frozen=True)
 class Table:
@@ -40,12 +48,18 @@ class Table:
             a row whose ``deleted`` column is true mentions its key without being shown.
         version: Columns that say which of two mentions is newer. Otherwise, the later part wins.
         partition_by: Columns that divide each part into folders.
+        sorted_by: An integer column that orders each file, so that a few of its values can be read cheaply.
     """
 
     name: str
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sorted_by: str | None = None
+
+    def rearranged(self, rows: DataFrame) -> DataFrame:
+        """The rows of several parts, dealt anew into the files of one."""
+        return rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows.hint("rebalance", *self.partition_by)
 
 
 def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
@@ -55,12 +69,13 @@ def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 class TableSet:
-    """The tables of one job as they stood when opened. Any number may read; one at a time may write."""
+    """The tables of one job as they stood when opened. A step fails if another writer has made one since."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
         self._markers = Attempts(folder / STEPS)
         newest = self._markers.newest()
+        self._newest = newest
         self._state = newest.contents() if newest else {"labels_used": 0, "notes": {}, "tables": {}}
 
     def __contains__(self, table: Table) -> bool:
@@ -68,20 +83,27 @@ class TableSet:
 
     def __iter__(self) -> Iterator[Table]:
         for name, entry in self._state["tables"].items():
-            yield Table(name, tuple(entry["key"]), tuple(entry["version"]), tuple(entry["partition_by"]))
+            columns = (tuple(entry[role]) for role in ("key", "version", "partition_by"))
+            yield Table(name, *columns, entry.get("sorted_by"))
 
     @property
     def notes(self) -> dict:
         """What the steps so far have recorded, such as how far they got."""
         return self._state["notes"]
 
-    def kept_under(self, settings: Settings) -> "TableSet":
+    def kept_under(self, settings: Settings, **parameters: object) -> "TableSet":
         """Refuse to continue tables that were begun under other rules, which would mix two kinds of rows."""
-        rules = repr(settings.but(follow_weeks=0))
+        rules = ", ".join([repr(settings.but(follow_weeks=0)), *(f"{k}={v}" for k, v in sorted(parameters.items()))])
         if self.notes.setdefault("settings", rules) != rules:
             raise ValueError(f"the tables in {self.folder.path} are kept under {self.notes['settings']}")
         return self
 
+    def as_they_stand(self) -> "TableSet":
+        """A view of the tables for reading, which later writes don't change."""
+        view = copy(self)
+        view._state = deepcopy(self._state)
+        return view
+
     @contextmanager
     def step(self, **notes: object) -> Iterator[None]:
         """Show readers everything written in the block, and the notes, at once. On an error, show nothing."""
@@ -89,7 +111,7 @@ class TableSet:
         try:
             yield
             self.notes.update(notes)
-            self._markers.labelled(self._next_label()).complete(self._state)
+            self._commit()
         except BaseException:
             self._state = before
             raise
@@ -110,13 +132,14 @@ class TableSet:
             folded = self._newest_mentions(table, parts[-PARTS_PER_FOLD:])
             del parts[-PARTS_PER_FOLD:]
             generation += 1
-            self._write(table, folded.hint("rebalance", *table.partition_by), generation)
+            self._write(table, table.rearranged(folded), generation)
         return stored
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one part, which is read without a join. Deletions are still remembered."""
+        rows = self._newest_mentions(table, self._parts(table))
         with self.step():
-            self.replace(table, self._newest_mentions(table, self._parts(table)))
+            self.replace(table, table.rearranged(rows) if table.sorted_by else rows)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
@@ -124,9 +147,17 @@ class TableSet:
         return rows.where(~F.col(DELETED)).drop(DELETED) if table.key else rows
 
     def mentions(self, table: Table) -> DataFrame:
-        """The rows of all parts of a keyed table: the newest of every key, and a few that they replace."""
+        """The rows of all parts. In a keyed table those are the newest of every key, and a few that they replace."""
         return self._scan(table, self._parts(table)).drop(PART)
 
+    def mentions_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The :meth:`mentions` in a sorted table of the values that ``rows`` have in its sort column.
+
+        Only the pages near those values are read, however much else the table holds.
+        """
+        nearby = self.mentions(table).where(near_keys_of(rows, table.sorted_by))
+        return lookup(nearby, rows.select(table.sorted_by).distinct(), table.sorted_by, "left_semi")
+
     def superseded(self) -> list[Folder]:
         """Earlier markers, and the parts that were written before the newest marker but aren't listed in it."""
         listed = {self._path(table, part) for table in self for part in self._parts(table)}
@@ -134,6 +165,20 @@ class TableSet:
         earlier = (part for part in written if label_number(part) < self._state["labels_used"])
         return [*self._markers.superseded(), *(part for part in earlier if part.path not in listed)]
 
+    def _commit(self) -> None:
+        """Markers are numbered without gaps, so two writers that start from the same one collide on the next."""
+        stale = StaleTablesError(f"the tables in {self.folder.path} were changed by another writer; open them again")
+        base_is_gone = not self._newest.is_complete() if self._newest else self._markers.newest() is not None
+        if base_is_gone:
+            raise stale
+        self._state["labels_used"] += 1
+        marker = self._markers.labelled(f"{self._newest.number + 1 if self._newest else 1:09d}")
+        try:
+            marker.complete(self._state)
+        except FileExistsError as error:
+            raise stale from error
+        self._newest = marker
+
     def _next_label(self) -> str:
         self._state["labels_used"] += 1
         return attempt_label(self._state["labels_used"])
@@ -148,7 +193,10 @@ class TableSet:
         empty = {**asdict(table), "schema": rows.schema.toDDL(), "parts": []}
         entry = self._state["tables"].setdefault(table.name, empty)
         part = {"label": self._next_label(), "generation": generation}
-        rows.write.parquet(self._path(table, part), partitionBy=list(table.partition_by) or None)
+        writer = rows.write
+        if table.sorted_by:
+            writer = rows.sortWithinPartitions(table.sorted_by).write.options(**_SMALL_PAGES)
+        writer.parquet(self._path(table, part), partitionBy=list(table.partition_by) or None)
         entry["parts"].append(part)
         return self._scan(table, [part]).drop(PART)
 

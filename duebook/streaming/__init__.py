@@ -2,8 +2,8 @@
 
 Each is a function of ``(spark, source, settings, output, feed)``, like the batch jobs. It takes up where its
 last call with the same ``output`` stopped, works through what has arrived since, and returns the result as
-stored. Without a ``feed``, it replays the stored view. No result depends on how the rows are batched, on
-the order in which they arrive or on where a job was stopped.
+stored. Without a ``feed``, it replays the rows that the stored view has gained. No result depends on how the
+rows are batched, on the order in which they arrive or on where a job was stopped.
 """
 
 from duebook.streaming.alerts import stream_overdue_alerts

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from duebook.functions import rules
 from duebook.functions.dates import DateField, instant
 from duebook.functions.measures import holds
-from duebook.operators.joins import lookup
 from duebook.operators.versions import (
     COMMIT_ORDER,
     changed_versions,
@@ -28,7 +27,7 @@ from duebook.sources.schemas import CHANGES
 from duebook.sources.views import Source, open_views
 from duebook.streaming.feeds import Feed, replay
 
-DEADLINES = Table("deadlines")
+DEADLINES = Table("deadlines", sorted_by="id")
 ALERTS = Table("alerts", key=("id",))
 
 
@@ -73,20 +72,25 @@ def raised_alerts(tables: TableSet, by: datetime) -> DataFrame:
 
 
 def stream_overdue_alerts(
-    spark: SparkSession, source: Source, settings: Settings = STANDARD, output: Output = None, feed: Feed | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = STANDARD,
+    output: Output = None,
+    feed: Feed | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Keep, in ``<output>/overdue_alerts``, one alert for each invoice that falls overdue after the run instant.
 
     A batch works out again the alerts of the invoices it touches, so a late change corrects or withdraws one
-    that it disproves. Returns the alerts raised by the end of the period followed.
+    that it disproves. Returns the alerts raised by ``until``.
     """
-    views = open_views(spark, source)
+    views, until = open_views(spark, source), settings.followed_until(until)
     tables = TableSet(output_folder(spark, output) / "overdue_alerts").kept_under(settings)
 
     def revise(batch: DataFrame) -> None:
-        touched = tables.add(DEADLINES, batch).select("id").distinct()
-        deadlines = lookup(tables.read(DEADLINES), touched, "id", "left_semi")
-        tables.add(ALERTS, replacing(touched, first_alerts(deadlines, settings.as_of)))
+        arrived = tables.add(DEADLINES, batch)
+        alerts = first_alerts(tables.mentions_of(DEADLINES, arrived), settings.as_of)
+        tables.add(ALERTS, replacing(arrived.select("id").distinct(), alerts))
 
     if ALERTS not in tables:
         pending = opening_versions(views.invoices.where(rules.is_pending(settings)))
@@ -96,4 +100,4 @@ def stream_overdue_alerts(
             tables.replace(ALERTS, not_yet_due.select("id", F.col("due_ts").alias("alert_ts"), "os_id", "amount"))
     feed = feed or replay(views, CHANGES, tables.folder)
     feed.follow(_deadlines(changed_versions(feed.read(spark, CHANGES)), settings), tables, revise)
-    return raised_alerts(tables, settings.until)
+    return raised_alerts(tables, until)

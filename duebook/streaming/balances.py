@@ -13,7 +13,7 @@ from duebook.sources.schemas import CHANGES
 from duebook.sources.views import Source, open_views
 from duebook.streaming.feeds import Feed, replay
 
-DEBTS = Table("debts", key=("id",), version=COMMIT_ORDER)
+DEBTS = Table("debts", key=("id",), version=COMMIT_ORDER, sorted_by="id")
 BALANCES = Table("balances")
 
 
@@ -31,8 +31,7 @@ def _entry(debt: str, sign: int) -> Column:
 
 def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """For each arrived debt that is newer than the known one, entries that reverse the old and book the new."""
-    held = latest(known.join(arrived, "id", "left_semi"))
-    pairs = arrived.alias("new").join(held.alias("old"), "id", "left")
+    pairs = arrived.alias("new").join(latest(known).alias("old"), "id", "left")
     old_order, new_order = (F.struct(*(f"{side}.{name}" for name in COMMIT_ORDER)) for side in ("old", "new"))
     return pairs.where(new_order > old_order).select(F.inline(F.array(_entry("old", -1), _entry("new", 1))))
 
@@ -52,12 +51,13 @@ def stream_payer_balance(
     to another payer leaves the first one's balance.
     """
     views = open_views(spark, source)
-    tables = TableSet(output_folder(spark, output) / "payer_balance")
+    tables = TableSet(output_folder(spark, output) / "payer_balance").kept_under(settings.timeless())
 
     def book(batch: DataFrame) -> None:
-        known = tables.mentions(DEBTS)
+        before = tables.as_they_stand()
         arrived = tables.add(DEBTS, latest(batch))
-        tables.replace(BALANCES, _balances(tables.read(BALANCES).unionByName(_corrections(known, arrived))))
+        corrections = _corrections(before.mentions_of(DEBTS, arrived), arrived)
+        tables.replace(BALANCES, _balances(tables.read(BALANCES).unionByName(corrections)))
 
     if BALANCES not in tables:
         pending = opening_versions(views.invoices.where(rules.is_pending(settings)))

@@ -1,15 +1,18 @@
 """Where a stream's rows come from, and how each batch reaches the stored tables exactly once."""
 
+import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.sinks.attempts import Attempts
+from duebook.operators.copies import copies_in_each, written_out
 from duebook.sinks.folders import Folder
+from duebook.sinks.scratch import staged
 from duebook.sinks.tables import TableSet
 from duebook.sources.schemas import SourceError, View
 from duebook.sources.views import Views
@@ -49,20 +52,22 @@ class Feed:
     def follow(self, stream: DataFrame, tables: TableSet, update: Callable[[DataFrame], object]) -> None:
         """Call ``update`` with each batch of a stream derived from this feed, in one step of ``tables``.
 
-        The step records the batch's number. If Spark offers that batch again after a stop, it is only
-        drained, which brings Spark's own state up to date.
+        The step records the batch's number and the query that counted it. If Spark offers that batch again
+        after a stop, it is only drained, which brings Spark's own state up to date.
         """
+        progress, feed = tables.folder / "progress", Folder.at(tables.folder.spark, self.folder).qualified_path()
+        _check_resumable(tables, progress, feed)
 
         def on_batch(batch: DataFrame, number: int) -> None:
             if number <= tables.notes.get("batch", -1):
                 batch.write.format("noop").mode("append").save()
                 return
-            with tables.step(batch=number):
+            with tables.step(batch=number, query=_query_id(progress), feed=feed):
                 update(batch)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-        query = writer.start(checkpointLocation=(tables.folder / "progress").path)
+        query = writer.start(checkpointLocation=progress.path)
         try:
             query.awaitTermination()
         finally:
@@ -73,20 +78,49 @@ class Feed:
                 update(stream.sparkSession.createDataFrame([], stream.schema).limit(0))
 
 
+def _query_id(progress: Folder) -> str | None:
+    return json.loads(progress.read_text("metadata"))["id"] if (progress / "metadata").exists() else None
+
+
+def _check_resumable(tables: TableSet, progress: Folder, feed: str) -> None:
+    """Refuse to go on unless Spark's record of the files read and the tables' record of the batches belong together."""
+    notes, where = tables.notes, tables.folder.path
+    if notes.get("feed", feed) != feed:
+        raise SourceError(f"the tables in {where} follow {notes['feed']}, not {feed}; use that feed or a new output")
+    planned, finished = (
+        max((int(name) for name in (progress / log).file_names() if name.isdigit()), default=-1)
+        for log in ("offsets", "commits")
+    )
+    same_query = "query" not in notes or notes["query"] == _query_id(progress)
+    if not (same_query and finished <= notes.get("batch", -1) <= planned):
+        raise SourceError(f"{progress.path} doesn't belong to the tables beside it; restore both or use a new output")
+
+
 def replay(views: Views, view: View, workspace: Folder, batches: int = REPLAY_BATCHES) -> Feed:
     """A feed of a stored view's rows, unchanged, in about ``batches`` batches.
 
-    A view that is a folder of enough files is read where it lies. Any other is copied into ``workspace``
-    once, so that a job that was stopped finds the same files again.
+    The feed is a folder in ``workspace``, to which each call adds the rows that the view has gained. They are found
+    by comparing rows, so the view may have been rewritten, moved or extracted anew. It may not have lost any.
     """
-    spark, rows, folder = views.spark, views.raw(view), views.location(view)
-    if folder is None or len(rows.inputFiles()) < batches:
-        copies = Attempts(workspace / "replay")
-        copy = copies.newest()
-        if copy is None:
-            copy = copies.begin()
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(copy.folder.path)
-            copy.complete({"view": view.name})
-        folder = copy.folder.path
-    stored = spark.read.parquet(folder)
-    return Feed(folder, files_per_batch=max(1, len(stored.inputFiles()) // batches), schema=stored.schema)
+    rows, folder = views.raw(view), workspace / "replay"
+
+    def deliver(new_rows: DataFrame, count: int) -> Feed:
+        files_before = len(_data_files(folder))
+        if count:
+            new_rows.write.mode("append").option("maxRecordsPerFile", math.ceil(count / batches)).parquet(folder.path)
+        files = len(_data_files(folder.create()))
+        return Feed(folder.path, max(1, (files - files_before or files) // batches), schema=rows.schema)
+
+    if not _data_files(folder):
+        return deliver(rows, rows.count())
+    compared = copies_in_each(_now=rows, _fed=views.spark.read.schema(rows.schema).parquet(folder.path))
+    gained = (F.col("_now") - F.col("_fed")).alias("_gained")
+    with staged(compared.select(*rows.columns, gained).where("_gained != 0")) as differences:
+        least, count = differences.agg(F.min("_gained"), F.sum("_gained")).first()
+        if least is not None and least < 0:
+            raise SourceError(f"view {view.name} has lost rows that were streamed before; use a new output")
+        return deliver(written_out(differences, "_gained"), count or 0)
+
+
+def _data_files(folder: Folder) -> list[str]:
+    return [name for name in folder.file_names() if name.endswith(".parquet")]

@@ -17,7 +17,7 @@ from duebook.sources.views import Source, open_views
 from duebook.streaming.feeds import Feed, replay
 from duebook.streaming.landing import add_first_arrivals, as_landed
 
-MILESTONES = Table("milestones")
+MILESTONES = Table("milestones", sorted_by="id")
 MATCHES = Table("matches", key=("id",))
 
 LATE_ARRIVALS = Table("late_arrivals")
@@ -56,12 +56,12 @@ def stream_sent_to_collected(
 
     Either change may arrive first, and any time later. A payment that bounces afterwards stays listed.
     """
-    tables = TableSet(output_folder(spark, output) / "sent_to_collected")
+    tables = TableSet(output_folder(spark, output) / "sent_to_collected").kept_under(settings.timeless())
 
     def rematch(batch: DataFrame) -> None:
-        touched = tables.add(MILESTONES, batch).select("id").distinct()
-        milestones = lookup(tables.read(MILESTONES), touched, "id", "left_semi")
-        tables.add(MATCHES, replacing(touched, timely_collections(milestones, settings)))
+        arrived = tables.add(MILESTONES, batch)
+        matches = timely_collections(tables.mentions_of(MILESTONES, arrived), settings)
+        tables.add(MATCHES, replacing(arrived.select("id").distinct(), matches))
 
     feed = feed or replay(open_views(spark, source), CHANGES, tables.folder)
     feed.follow(_milestones(feed.read(spark, CHANGES), settings), tables, rematch)
@@ -121,6 +121,7 @@ def stream_remittance_sessions(
     ``max_delay_hours`` to arrive go to a table of their own instead.
     """
     tables = TableSet(output_folder(spark, output) / "remittances")
+    tables.kept_under(settings.timeless(), gap_minutes=gap_minutes, max_delay_hours=max_delay_hours)
     gap = timedelta(minutes=gap_minutes)
     too_late = F.col("received_ts") > F.col("committed_ts") + F.lit(timedelta(hours=max_delay_hours))
 

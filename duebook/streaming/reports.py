@@ -1,36 +1,52 @@
 """The two alert reports, built as their rows arrive, by the operators that the weekly run uses."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions import rules
 from duebook.operators import reports, staffing
 from duebook.operators.invoices import lines_of_few
+from duebook.operators.ranges import near_keys_of
+from duebook.session import side_by_side
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.scratch import Output, output_folder, staged
 from duebook.sinks.tables import Table, TableSet, replacing
-from duebook.sources.schemas import ASSIGNMENTS, INVOICES, PAYERS, SERVICES, TAGS
-from duebook.sources.views import Source, open_views
+from duebook.sources.schemas import ASSIGNMENTS, INVOICES, PAYERS, SERVICES, TAGS, View
+from duebook.sources.views import Source, Views, open_views
 from duebook.streaming.feeds import Feed, replay
 
 OVERDUE_LINES = Table("overdue_lines")
 REJECTS = Table("rejects")
-WAITING = Table("waiting_services")
+WAITING = Table("waiting_services", sorted_by="service_id")
 UNSTAFFED = Table("unstaffed_services", key=("service_id",))
 
 
+def _sorted_copy(tables: TableSet, views: Views, view: View) -> DataFrame:
+    """The view in the order of its key, stored beside the report. It is copied again only if it may have changed."""
+    table, fingerprint = Table(view.name, sorted_by=view.names[0]), views.fingerprint(view)
+    if fingerprint is None or tables.notes.get(view.name) != fingerprint:
+        with tables.step(**{view.name: fingerprint}):
+            tables.replace(table, table.rearranged(views.table(view)))
+    return tables.read(table)
+
+
 def stream_overdue_invoices(
     spark: SparkSession, source: Source, settings: Settings = STANDARD, output: Output = None, feed: Feed | None = None
 ) -> DataFrame:
     """Append to the overdue report in ``<output>/overdue_stream`` as invoice extracts arrive, and return it.
 
-    Payers, services and tags stand still. Pending lines with an unreadable issue date go to a rejects table
-    beside the report.
+    Payers, services and tags stand still during a call, and a batch reads only those near its own keys. Pending
+    lines with an unreadable issue date go to a rejects table beside the report.
     """
     views = open_views(spark, source, PAYERS, SERVICES, TAGS)
     tables = TableSet(output_folder(spark, output) / "overdue_stream").kept_under(settings)
+    services, tags = (_sorted_copy(tables, views, view) for view in (SERVICES, TAGS))
 
     def append(batch: DataFrame) -> None:
-        with staged(lines_of_few(batch, views.payers, views.services, views.tags)) as lines:
+        with staged(batch) as arrived:
+            of_services, of_tags = side_by_side(spark, partial(near_keys_of, arrived), ["service_id", "id"])
+            lines = lines_of_few(arrived, views.payers, services.where(of_services), tags.where(of_tags))
             tables.add(OVERDUE_LINES, reports.overdue_report(lines, settings))
             tables.add(REJECTS, reports.rejected_lines(lines, settings))
 
@@ -56,7 +72,7 @@ def stream_unstaffed_services(
 
     def revise(batch: DataFrame) -> None:
         with staged(batch) as news:
-            concerned = tables.read(WAITING).join(news, "service_id", "left_semi")
+            concerned = tables.mentions_of(WAITING, news)
             rows = staffing.unstaffed_report(concerned, news, settings)
             tables.add(UNSTAFFED, replacing(concerned.select("service_id"), rows))
 

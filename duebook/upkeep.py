@@ -11,7 +11,10 @@ from duebook.sinks.tables import STEPS, TableSet
 
 
 def compact_tables(spark: SparkSession, folder: str | os.PathLike) -> None:
-    """Rewrite each table of a merge or a stream as one part, so that it reads faster. Its job must not be running."""
+    """Rewrite each table of a merge or a stream as one part, so that it reads faster.
+
+    If the job is running, whichever of the two finishes its step later fails, and nothing is lost.
+    """
     tables = TableSet(Folder.at(spark, folder))
     for table in list(tables):
         tables.compact(table)

@@ -1,6 +1,7 @@
 """The streams: their feeds, arrival in any order, and results between batches."""
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -8,14 +9,15 @@ from itertools import count
 
 import pytest
 
-from duebook import SourceError, Views, streaming
+from duebook import STANDARD, SourceError, streaming
+from duebook.plans import changes, weekly
 from duebook.sinks.tables import TableSet
-from duebook.sources.schemas import ASSIGNMENTS, CHANGES
+from duebook.sources.schemas import ASSIGNMENTS, CHANGES, INVOICES, PAYERS, SERVICES, TAGS
 from duebook.streaming.alerts import raised_alerts
-from duebook.streaming.feeds import Feed, replay
+from duebook.streaming.feeds import Feed
 from duebook.streaming.payments import LATE_ARRIVALS
-from tests.support.books import assignment, change, deletion, invoice, paid, service, write_rows
-from tests.support.compare import rows_of
+from tests.support.books import assignment, change, deletion, invoice, paid, service, tags_of, write_rows
+from tests.support.compare import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -30,12 +32,59 @@ def deliver(spark, tmp_path, output):
     return delivered
 
 
-def test_view_of_many_files_is_replayed_where_it_lies(spark, tmp_path, output):
-    folder = tmp_path / f"{ASSIGNMENTS.name}.parquet"
-    for number in range(7):
-        write_rows(folder / f"{number}.parquet", ASSIGNMENTS, [assignment(number, "2025-01-01")])
-    feed = replay(Views.from_folder(spark, str(tmp_path)), ASSIGNMENTS, output)
-    assert (feed.folder, feed.files_per_batch, output.exists()) == (str(folder), 2, False)
+def test_stream_equals_the_batch_report_while_its_views_grow_file_by_file(spark, tmp_path, output):
+    source = tmp_path / "views"
+    write_rows(source / f"{PAYERS.name}.parquet", PAYERS, [{"os_id": 1}])
+    write_rows(source / f"{SERVICES.name}.parquet", SERVICES, [service(1)])
+    for files in range(1, 5):
+        write_rows(source / f"{INVOICES.name}.parquet" / f"{files}.parquet", INVOICES, [invoice(files)])
+        write_rows(source / f"{TAGS.name}.parquet" / f"{files}.parquet", TAGS, tags_of(files, "nueva"))
+        streamed = streaming.stream_overdue_invoices(spark, source, output=output.path).toArrow()
+        assert streamed.num_rows == files
+        assert_same_rows(streamed, weekly.overdue_invoices(spark, source))
+
+
+def test_replay_follows_a_view_to_a_new_place_but_refuses_one_that_lost_rows(spark, books, output):
+    def numbers(*ids: int):
+        source = books(invoices=map(invoice, ids))
+        return rows_of(streaming.stream_overdue_invoices(spark, source, output=output.path), "invoice_no")
+
+    numbers(1, 2)
+    assert numbers(3, 2, 1) == [("A-1",), ("A-2",), ("A-3",)]
+    with pytest.raises(SourceError, match="lost rows"):
+        numbers(2, 3, 4)
+
+
+@pytest.mark.parametrize("lost", ["progress", "steps"])
+def test_output_that_lacks_one_of_its_two_records_is_refused(spark, books, deliver, tmp_path, output, lost):
+    deliver(streaming.stream_change_landing, books(), [change(1, "2026-03-03", invoice(1))])
+    restored = shutil.copytree(output.path, tmp_path / "restored", ignore=shutil.ignore_patterns(lost))
+    with pytest.raises(SourceError, match="doesn't belong"):
+        streaming.stream_change_landing(spark, books(), restored, Feed(str(tmp_path / "feed")))
+
+
+def test_another_feed_is_refused(spark, books, deliver, tmp_path, output):
+    deliver(streaming.stream_change_landing, books(), [change(1, "2026-03-03", invoice(1))])
+    elsewhere = shutil.copytree(tmp_path / "feed", tmp_path / "elsewhere")
+    with pytest.raises(SourceError, match="use that feed"):
+        streaming.stream_change_landing(spark, books(), output.path, Feed(str(elsewhere)))
+
+
+@pytest.mark.parametrize(
+    "job, other_rules",
+    [
+        (streaming.stream_sent_to_collected, {"settings": STANDARD.but(collection_days=30)}),
+        (streaming.stream_payer_balance, {"settings": STANDARD.but(pending_status="IMPAGA")}),
+        (streaming.stream_remittance_sessions, {"gap_minutes": 5}),
+        (streaming.stream_remittance_sessions, {"max_delay_hours": 1}),
+        (changes.pending_report_incremental, {"settings": STANDARD.but(null_name_text="?")}),
+    ],
+)
+def test_job_resumes_on_a_later_day_but_not_under_other_rules(spark, books, output, job, other_rules):
+    for settings in (STANDARD, STANDARD.but(as_of=datetime(2026, 3, 9))):
+        job(spark, books(), settings, output.path)
+    with pytest.raises(ValueError, match="kept under"):
+        job(spark, books(), output=output.path, **other_rules)
 
 
 def test_feed_with_nothing_in_it_gives_an_empty_result(spark, books, tmp_path):

@@ -7,9 +7,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from duebook import STANDARD, stored_tables
+from duebook import STANDARD, StaleTablesError, stored_tables
 from duebook.sinks import tables as tables_module
-from duebook.sinks.scratch import shared_root, stage, staged
+from duebook.sinks.scratch import Passes, shared_root, stage, staged
 from duebook.sinks.tables import Table, TableSet, replacing
 from tests.support.compare import rows_of
 
@@ -66,6 +66,21 @@ def test_a_failed_step_shows_nothing(spark, output):
         assert (seen.notes, LINES in seen, rows_of(seen.read(LOG))) == ({"done": 1}, False, rows_of(rows))
 
 
+@pytest.mark.parametrize("earlier_steps", [0, 2])
+def test_a_writer_that_was_overtaken_fails_and_loses_no_step(spark, output, earlier_steps):
+    def append(tables: TableSet, number: int) -> None:
+        with tables.step():
+            tables.add(Table("numbers"), spark.range(number, number + 1))
+
+    for number in range(earlier_steps):
+        append(TableSet(output), number)
+    slow, quick = TableSet(output), TableSet(output)
+    append(quick, earlier_steps)
+    with pytest.raises(StaleTablesError):
+        append(slow, 99)
+    assert rows_of(stored_tables(spark, output.path)["numbers"]) == [(number,) for number in range(earlier_steps + 1)]
+
+
 def test_tables_refuse_to_continue_under_other_rules(output):
     with TableSet(output).kept_under(STANDARD).step():
         pass
@@ -83,4 +98,7 @@ def test_scratch_tables_live_in_the_shared_folder(spark):
         brief = first_file(rows)
         assert brief.exists()
     assert lasting.exists() and not brief.exists()
+    passes = Passes()
+    finished = first_file(passes.store(spark.range(3)))
+    assert first_file(passes.store(spark.range(3))).exists() and not finished.exists()
     assert all(file.is_relative_to(urlparse(shared_root(spark)).path) for file in (lasting, brief))
