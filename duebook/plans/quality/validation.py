@@ -100,7 +100,8 @@ def source_validation(
     the unchanged row with its rule, in ``<output>/quarantine/<view>`` under the run date. Returns the rows
     checked and failed for every rule.
     """
-    views = open_views(spark, source, *WEEKLY_VIEWS, TYPED_INVOICES)
+    views = open_views(spark, source)
+    side_by_side(spark, lambda view: view.conform(views.delivered(view), strict=True), (*WEEKLY_VIEWS, TYPED_INVOICES))
     quarantine = output_folder(spark, output) / "quarantine"
 
     def tally(view: View) -> DataFrame:

@@ -3,8 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from duebook.sources.conversion import Conversion, always_fits
+
+WOULD_CHANGE = "has a value that would change in its declared type"
+
 
 class SourceError(Exception):
     """A view is missing, unreachable or not of its declared shape."""
@@ -22,8 +27,14 @@ class Field:
     data_type: T.DataType
     any_date: bool = False
 
-    def type_for(self, found: T.DataType) -> T.DataType | None:
-        """The type to read a column of type ``found`` as, or None if it can't be this column."""
+    def type_for(self, found: T.DataType, strict: bool = False) -> T.DataType | None:
+        """The type to read a column of type ``found`` as, or None if it can't be this column.
+
+        Unless ``strict``, a number may come in any numeric type, and a code as a boolean.
+        """
+        both_numeric = isinstance(found, T.NumericType) and isinstance(self.data_type, T.NumericType)
+        if not strict and (both_numeric or (found, self.data_type) == (T.BooleanType(), CODE)):
+            return self.data_type
         is_text = isinstance(found, (T.StringType, T.VarcharType, T.CharType))
         is_timestamp = isinstance(found, (T.TimestampType, T.TimestampNTZType))
         is_date = isinstance(found, T.DateType)
@@ -42,7 +53,7 @@ class Field:
 
 @dataclass(frozen=True)
 class View:
-    """A source view. Its first field is the number on which a database read is divided."""
+    """A source view. Its first field is its key, or the key of the rows that it belongs to."""
 
     name: str
     fields: tuple[Field, ...]
@@ -55,24 +66,40 @@ class View:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns under their lower-case source names. Reports every mismatch at once."""
+    def conversions(self, rows: DataFrame) -> dict[str, Conversion]:
+        """By source name, the columns whose delivered type has values that the declared one doesn't."""
+        declared = {field.source_name: field for field in self.fields}
+        pairs = ((column, declared.get(column.name.lower())) for column in rows.schema)
+        return {
+            field.source_name: Conversion.of(F.col(column.name), column.dataType, field.data_type)
+            for column, field in pairs
+            if field and field.type_for(column.dataType) and not always_fits(column.dataType, field.data_type)
+        }
+
+    def conform(self, rows: DataFrame, strict: bool = False) -> DataFrame:
+        """The declared columns under their lower-case source names. Reports every mismatch of shape at once.
+
+        Reading a value that its declared type can't hold exactly is an error.
+        """
         found = {column.name.lower(): column for column in rows.schema}
-        selected, problems = [], []
+        selected, problems, conversions = [], [], self.conversions(rows)
         for field in self.fields:
             column = found.get(field.source_name)
             if column is None:
                 problems.append(f"column {field.source_name} is missing")
-            elif (data_type := field.type_for(column.dataType)) is None:
+            elif (data_type := field.type_for(column.dataType, strict)) is None:
                 expected, actual = field.data_type.simpleString(), column.dataType.simpleString()
                 problems.append(f"column {field.source_name} is {actual}, not {expected}")
             elif (column.name, column.dataType) == (field.source_name, data_type):
-                selected.append(field.source_name)
+                selected.append(F.col(field.source_name))
+            elif conversion := conversions.get(field.source_name):
+                error = F.raise_error(f"view {self.name}: column {field.source_name} {WOULD_CHANGE}")
+                selected.append(F.when(conversion.refused, error).otherwise(conversion.value).alias(field.source_name))
             else:
-                selected.append(f"CAST(`{column.name}` AS {data_type.simpleString()}) AS {field.source_name}")
+                selected.append(F.col(column.name).cast(data_type).alias(field.source_name))
         if problems:
             raise SourceError(f"view {self.name}: {'; '.join(problems)}")
-        return rows.selectExpr(*selected)
+        return rows.select(*selected)
 
     def with_library_names(self, rows: DataFrame, *extra: str) -> DataFrame:
         return rows.selectExpr(*(_renamed(field.source_name, field.name) for field in self.fields), *extra)

@@ -7,21 +7,25 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.session import side_by_side
+from duebook.sinks.attempts import Attempts
+from duebook.sinks.folders import Folder
 from duebook.sources import schemas
-from duebook.sources.schemas import SourceError, View
+from duebook.sources.schemas import WOULD_CHANGE, SourceError, View
 
 
 class Views:
     """The billing system's views. Each is opened, and checked against its declared shape, on first use.
 
     The properties give a view under this library's column names. There, ``issued``, ``sent`` and
-    ``paid`` are dates as the source delivers them, which may be dirty text.
+    ``paid`` are dates as the source delivers them, which may be dirty text. Numbers that come in another
+    type are converted, and a view is refused if that would change a value.
     """
 
     def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], folder: str | None = None):
         self.spark = spark
         self._read = read
         self._folder = folder
+        self._delivered: dict[str, DataFrame] = {}
         self._opened: dict[str, DataFrame] = {}
         self._renamed: dict[str, DataFrame] = {}
 
@@ -40,18 +44,40 @@ class Views:
         """Views that the caller has built, by view name and with source column names."""
         return cls(spark, frames.__getitem__)
 
-    def location(self, view: View) -> str | None:
-        """The view's Parquet file or directory, if the views are stored in a folder."""
-        return self._folder and f"{self._folder}/{view.name}.parquet"
+    def fingerprint(self, view: View) -> str | None:
+        """A text that changes whenever the view does, or None if that can't be told without reading it."""
+        return self._folder and (Folder.at(self.spark, self._folder) / f"{view.name}.parquet").fingerprint()
 
-    def raw(self, view: View) -> DataFrame:
-        """The view under its source column names."""
-        if view.name not in self._opened:
+    @property
+    def reconciliations(self) -> Attempts | None:
+        """Where views that are stored in a folder keep the outcomes of their checks against their source."""
+        return self._folder and Attempts(Folder.at(self.spark, self._folder) / "reconciliations")
+
+    def unless_refused(self) -> "Views":
+        """These views, if they were never checked against their source or passed their latest check."""
+        latest = self.reconciliations and self.reconciliations.newest()
+        if latest and (differing := latest.contents()["differing"]):
+            raise SourceError(f"the snapshot in {self._folder} differs from its source in {', '.join(differing)}")
+        return self
+
+    def delivered(self, view: View) -> DataFrame:
+        """The view as the source has it, unchecked."""
+        if view.name not in self._delivered:
             try:
-                rows = self._read(view.name)
+                self._delivered[view.name] = self._read(view.name)
             except (AnalysisException, KeyError) as error:
                 raise SourceError(f"view {view.name} is missing or unreadable: {error}") from error
-            self._opened[view.name] = view.conform(rows)
+        return self._delivered[view.name]
+
+    def raw(self, view: View) -> DataFrame:
+        """The view under its source column names, in its declared types."""
+        if view.name not in self._opened:
+            rows = self.delivered(view)
+            conformed = view.conform(rows)
+            for name, conversion in view.conversions(rows).items():
+                if not rows.where(conversion.refused).isEmpty():
+                    raise SourceError(f"view {view.name}: column {name} {WOULD_CHANGE}")
+            self._opened[view.name] = conformed
         return self._opened[view.name]
 
     def table(self, view: View) -> DataFrame:
@@ -100,4 +126,4 @@ Source = str | os.PathLike | Views
 def open_views(spark: SparkSession, source: Source, *required: View) -> Views:
     """The views of a job's ``source`` argument: a folder of Parquet views, or views already opened."""
     views = source if isinstance(source, Views) else Views.from_folder(spark, os.fspath(source))
-    return views.require(*required)
+    return views.unless_refused().require(*required)
