@@ -29,6 +29,11 @@ def mondays(first: date, last: date) -> list[date]:
     return [day for day in days(first, last) if day.weekday() == 0]
 
 
+def month_starts(first: date, last: date) -> list[date]:
+    """The first days of the months from that of ``first`` to that of ``last``."""
+    return [day for day in days(month_start(first), last) if day.day == 1]
+
+
 def month_ends(first: date, last: date) -> list[date]:
     return [day for day in days(first, last) if (day + DAY).day == 1]
 

@@ -112,12 +112,16 @@ class DateField:
         return days_until(as_of.date(), (self.value + F.lit(rest_of_day)).cast("date"))
 
     def in_years(self, years: Iterable[int]) -> Column:
-        """Whether the date lies in one of the years, in a form that Parquet and JDBC scans accept."""
+        """Whether the date lies in one of the years."""
+        years = sorted(set(years))
+        return self.may_be_in(years) & F.year(self.lenient()).isin(*years) if self.is_text else self.may_be_in(years)
+
+    def may_be_in(self, years: Iterable[int]) -> Column:
+        """A test that every date of these years passes, in a form that Parquet and JDBC scans accept."""
         years = sorted(set(years))
         if self.is_text:
             openings = [*(f"{year:04d}-" for year in years), " "]
-            may_match = reduce(or_, (self.value.startswith(opening) for opening in openings))
-            return may_match & F.year(self.lenient()).isin(*years)
+            return reduce(or_, (self.value.startswith(opening) for opening in openings))
 
         def new_year(year: int) -> Column:
             return F.lit(f"{year:04d}-01-01").cast(self.data_type)

@@ -9,7 +9,7 @@ from duebook.settings import Settings
 
 
 def has_status(settings: Settings, *statuses: str) -> Column:
-    """Whether the status is one of ``statuses``. The usual spellings skip the slower, collated comparison."""
+    """Whether the status is one of ``statuses``. The usual spellings skip the slower comparison."""
     status = F.col("status")
     usual = status.isin(*settings.standing_statuses, settings.void_status)
     return F.when(usual, status.isin(*statuses)).otherwise(matches_any(status, statuses))
@@ -52,6 +52,12 @@ def is_overdue(invoices: DataFrame, settings: Settings) -> Column:
     return is_pending(settings) & issued_in_years(invoices, settings) & is_past_due(invoices, settings)
 
 
+def is_overdue_when_aged(aged: DataFrame, settings: Settings) -> Column:
+    """:func:`is_overdue` for rows that have their ``issue_date`` and ``age_days``, so that no date is parsed again."""
+    in_years = DateField.of(aged, "issued").may_be_in(settings.years) & F.year("issue_date").isin(*settings.years)
+    return is_pending(settings) & in_years & (F.col("age_days") > settings.overdue_days)
+
+
 def first_overdue_day(issue_date: Column | str, settings: Settings) -> Column:
     return F.date_add(issue_date, settings.overdue_days + 1)
 

@@ -6,8 +6,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-IGNORE_CASE_AND_ACCENTS = "UNICODE_CI_AI"
-
 # A replacement invoice opens its notes with the number of the invoice that it replaces.
 REPLACES = "Reemplaza a "
 CITATION = rf"^{REPLACES}([0-9]{{5}}-[0-9]{{8}})"
@@ -27,8 +25,11 @@ _BARE_LETTERS = _bare_letters()
 
 
 def matches_any(text: Column | str, options: Iterable[str]) -> Column:
-    """Whether the text is one of ``options``, ignoring case and accents. Spaces count."""
-    return F.collate(text, IGNORE_CASE_AND_ACCENTS).isin(*options)
+    """Whether the text is one of ``options``, ignoring case and accents. Every other character counts.
+
+    Spark's accent-insensitive collations would also overlook control and zero-width characters.
+    """
+    return plain_upper(text).isin(*(plain_upper(F.lit(option)) for option in options))
 
 
 def plain_upper(text: Column | str) -> Column:

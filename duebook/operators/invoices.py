@@ -47,9 +47,16 @@ def with_service(rows: DataFrame, services: DataFrame, *columns: Column | str, h
 
 
 def with_age(invoices: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``issue_date`` and ``age_days``; both are null unless the issue date is a date alone."""
+    """Add ``issue_date`` and ``age_days``; both are null unless the issue date is a date alone.
+
+    Text is parsed once. Rows that were aged before, as they best are before any join, stay as they are.
+    """
+    if "age_days" in invoices.columns:
+        return invoices
     issued = DateField.of(invoices, "issued")
-    return invoices.withColumns({"issue_date": issued.strict(), "age_days": issued.age_days(settings.as_of)})
+    dated = computed_once(invoices, {"issue_date": issued.strict()})
+    start = DateField.of(dated, "issue_date") if issued.is_text else issued
+    return dated.withColumn("age_days", start.age_days(settings.as_of))
 
 
 def with_dates(invoices: DataFrame, *names: str) -> DataFrame:
@@ -71,7 +78,8 @@ def with_billed_month(invoices: DataFrame) -> DataFrame:
 
 def overdue_of_known_payer(invoices: DataFrame, payers: DataFrame, settings: Settings) -> DataFrame:
     """Overdue invoices with their age and payer, before their service is looked up."""
-    return with_payer(with_age(invoices.where(rules.is_overdue(invoices, settings)), settings), payers)
+    aged = with_age(invoices, settings)
+    return with_payer(aged.where(rules.is_overdue_when_aged(aged, settings)), payers)
 
 
 def overdue_once(invoices: DataFrame, payers: DataFrame, services: DataFrame, settings: Settings) -> DataFrame:

@@ -41,25 +41,31 @@ def aged(lines: DataFrame, settings: Settings) -> DataFrame:
 
 def pending_report(lines: DataFrame, settings: Settings, flag_overdue: bool = False) -> DataFrame:
     """Every pending line with its age and, on request, whether it is also on the overdue report."""
-    flag = [rules.is_overdue(lines, settings).alias("overdue")] if flag_overdue else []
-    return aged(pending_lines(lines, settings), settings).select(*PENDING.columns, *flag)
+    pending = aged(lines.where(rules.is_pending(settings)), settings)
+    flag = [rules.is_overdue_when_aged(pending, settings).alias("overdue")] if flag_overdue else []
+    return pending.select(*PENDING.columns, *flag)
 
 
 def overdue_report(lines: DataFrame, settings: Settings) -> DataFrame:
     """The pending lines of the report years that are past due."""
-    overdue = lines.where(rules.is_overdue(lines, settings))
-    return with_annotation(aged(overdue, settings)).select(*OVERDUE.columns)
+    dated = aged(lines, settings)
+    return with_annotation(dated.where(rules.is_overdue_when_aged(dated, settings))).select(*OVERDUE.columns)
 
 
 def collected_report(lines: DataFrame, settings: Settings) -> DataFrame:
-    """The lines collected on time. Dates are shown as entered, except that timestamps lose their time."""
+    """The lines collected on time."""
+    return as_collected_report(collected_lines(lines, settings), settings)
+
+
+def as_collected_report(lines: DataFrame, settings: Settings) -> DataFrame:
+    """Lay out lines that were collected on time. Dates are shown as entered, but timestamps lose their time."""
     shown = {
         "issue_date": DateField.of(lines, "issued").without_time(),
         "sent_date": DateField.of(lines, "sent").without_time(),
         "paid_date": DateField.of(lines, "paid").without_time(),
         "client": client_name(settings.null_name_text),
     }
-    return with_annotation(collected_lines(lines, settings).withColumns(shown)).select(*COLLECTED.columns)
+    return with_annotation(lines.withColumns(shown)).select(*COLLECTED.columns)
 
 
 def rejected_lines(lines: DataFrame, settings: Settings) -> DataFrame:

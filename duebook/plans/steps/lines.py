@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.functions.text import client_name
 from duebook.operators import reports
 from duebook.operators.invoices import with_each_service_row, with_each_tag_row, with_payer
-from duebook.plans.weekly.reports import report_lines
+from duebook.plans.weekly.reports import aged_lines, report_lines
 from duebook.settings import STANDARD, Settings
-from duebook.sinks.layouts import PENDING
+from duebook.sinks.layouts import OVERDUE
 from duebook.sources.schemas import INVOICES, PAYERS, SERVICES, TAGS
 from duebook.sources.views import Source, open_views
 
@@ -50,6 +50,14 @@ def project_annotation(spark: SparkSession, source: Source, settings: Settings =
     return reports.with_annotation(project_pending(spark, source, settings))
 
 
-def age_invoices(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
-    """The lines of all invoices with a readable issue date, of any status, in the form of the aging report."""
-    return reports.aged(report_lines(spark, source), settings).select(*PENDING.columns)
+def age_invoices(
+    spark: SparkSession, source: Source, settings: Settings = STANDARD, older_than: int | None = None
+) -> DataFrame:
+    """The pending lines with a readable issue date, of any year, aged and laid out.
+
+    With ``older_than``, only those of a greater age in days are kept, and they get the blank column for remarks.
+    """
+    lines = reports.pending_report(aged_lines(spark, source, settings), settings)
+    if older_than is None:
+        return lines
+    return reports.with_annotation(lines.where(lines.age_days > older_than)).select(*OVERDUE.columns)

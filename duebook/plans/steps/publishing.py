@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duebook.operators.joins import union_all
 from duebook.plans.weekly.export import packing_list, report_bundle_export
 from duebook.plans.weekly.reports import overdue_invoices
-from duebook.plans.weekly.run import prepare_run
+from duebook.plans.weekly.run import count_run, prepare_run
 from duebook.plans.weekly.snapshot import control_figures
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.archive import ReportArchive
@@ -23,13 +23,13 @@ def scan_views(spark: SparkSession, source: Source) -> DataFrame:
 
 def agg_run_counts(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """How many lines a run would extract for each report, before bad dates drop. Nothing is published."""
-    manifest = prepare_run(spark, source, settings).manifest.to_frame(spark)
+    manifest = count_run(spark, source, settings).to_frame(spark)
     return manifest.select("run_date", "pending_in_years", "pending_all", "collected", "unstaffed")
 
 
 def agg_publish_gate(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """Whether a run would publish, with the two counts that decide it. Nothing is published."""
-    manifest = prepare_run(spark, source, settings).manifest.to_frame(spark)
+    manifest = count_run(spark, source, settings).to_frame(spark)
     return manifest.select("run_date", "overdue", "collected", "publish")
 
 

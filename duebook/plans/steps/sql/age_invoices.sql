@@ -1,3 +1,2 @@
 SELECT invoice_no, amount, issue_date, fec_envio_os AS sent_date, age_days, status, period, payer, client, notes, tag
-FROM report_lines
-WHERE strict_issue_date IS NOT NULL
+FROM pending_lines

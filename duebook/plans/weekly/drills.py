@@ -3,6 +3,9 @@
 Each works in a new scratch folder and returns what a reader of the archive then finds.
 """
 
+import threading
+from contextlib import suppress
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +13,13 @@ from pyspark.sql import functions as F
 
 from duebook.operators.columns import literal_rows
 from duebook.operators.joins import union_all
-from duebook.plans.weekly.run import WeeklyRun, stage_lines, weekly_run
+from duebook.plans.weekly.run import MANIFEST_COUNTS, weekly_run
 from duebook.session import side_by_side
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.archive import PublishedRun, report_archive
-from duebook.sinks.layouts import LAYOUTS, OVERDUE, PENDING
+from duebook.sinks.folders import Folder
+from duebook.sinks.formats import PARQUET, FileFormat
+from duebook.sinks.layouts import LAYOUTS
 from duebook.sinks.scratch import scratch_folder
 from duebook.sources.schemas import WEEKLY_VIEWS
 from duebook.sources.views import Source, open_views
@@ -22,6 +27,22 @@ from duebook.sources.views import Source, open_views
 WEEK = timedelta(weeks=1)
 
 
+class RunStopped(Exception):
+    """The restart drill has stopped a run on purpose."""
+
+
+@dataclass(frozen=True)
+class StopsAfterTwoReports(FileFormat):
+    """A format that fails from its third write on, as storage that goes away would."""
+
+    writes_left: threading.Semaphore = field(default_factory=lambda: threading.Semaphore(2))
+
+    def write(self, rows: DataFrame, folder: Folder) -> None:
+        if not self.writes_left.acquire(blocking=False):
+            raise RunStopped(folder.path)
+        super().write(rows, folder)
+
+
 def stored_row_counts(spark: SparkSession, run: PublishedRun | None) -> DataFrame:
     """Each ``report`` of a run with the ``row_count`` of its files, which is null if there is no run."""
     if run is None:
@@ -39,10 +60,9 @@ def weekly_run_same_day_rerun(spark: SparkSession, source: Source, settings: Set
     views, root = open_views(spark, source, *WEEKLY_VIEWS), scratch_folder(spark)
     last_week = settings.but(as_of=settings.as_of - WEEK)
     rerun = settings.but(years=(settings.run_date.year,), overdue_days=365)
-    lines = stage_lines(views, settings.but(years=(*settings.years, *rerun.years)))
 
     def run(run_settings: Settings) -> None:
-        WeeklyRun.compute(views, run_settings, lines).deliver(root)
+        weekly_run(spark, views, run_settings, root.path)
 
     def stored_under(run_date: date) -> DataFrame:
         counts = stored_row_counts(spark, report_archive(root).run(run_date)).fillna(0)
@@ -62,18 +82,17 @@ def weekly_run_closed_gate(
     """
     views = open_views(spark, source, *WEEKLY_VIEWS)
     years = (settings.run_date.year, settings.run_date.year + years_ahead)
-    lines = stage_lines(views, settings.but(years=years))
 
     def outcome(year: int) -> DataFrame:
         root = scratch_folder(spark)
-        run = WeeklyRun.compute(views, settings.but(years=(year,)), lines)
-        run.deliver(root)
-        computed = F.create_map(*(F.lit(item) for pair in run.manifest.report_rows.items() for item in pair))
+        manifest = weekly_run(spark, views, settings.but(years=(year,)), root.path).first()
+        counts = ((name, manifest[column]) for name, column in MANIFEST_COUNTS.items())
+        computed = F.create_map(*(F.lit(item) for pair in counts for item in pair))
         return stored_row_counts(spark, report_archive(root).run(settings.run_date)).select(
             F.lit(year).alias("report_year"),
             "report",
             computed[F.col("report")].cast("long").alias("computed_rows"),
-            F.lit(run.manifest.publish).alias("publish"),
+            F.lit(manifest.publish).alias("publish"),
             F.col("row_count").alias("stored_rows"),
         )
 
@@ -81,12 +100,12 @@ def weekly_run_closed_gate(
 
 
 def weekly_run_restart(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
-    """Publish last week, abandon this week's run after two of its reports, then run it again from the start.
+    """Publish last week, stop this week's run after two of its reports, then run it again from the start.
 
     Shows that readers keep getting last week's reports until this week's are all there, with no clean-up.
     """
     views, root = open_views(spark, source, *WEEKLY_VIEWS), scratch_folder(spark)
-    archive, lines = report_archive(root), stage_lines(views, settings)
+    archive = report_archive(root)
 
     def seen_by_reader(stage_name: str) -> DataFrame:
         newest = archive.newest()
@@ -94,12 +113,9 @@ def weekly_run_restart(spark: SparkSession, source: Source, settings: Settings =
         counts = stored_row_counts(spark, newest).dropna()
         return counts.select(F.lit(stage_name).alias("stage"), "report", run_date.alias("run_date"), "row_count")
 
-    WeeklyRun.compute(views, settings.but(as_of=settings.as_of - WEEK), lines).deliver(root)
-
-    interrupted = WeeklyRun.compute(views, settings, lines)
-    if interrupted.manifest.publish:
-        abandoned = archive.draft(interrupted.reports, settings)
-        side_by_side(spark, abandoned.write, [OVERDUE.name, PENDING.name])
+    weekly_run(spark, views, settings.but(as_of=settings.as_of - WEEK), root.path)
+    with suppress(RunStopped):
+        weekly_run(spark, views, settings, root.path, StopsAfterTwoReports(PARQUET.name))
     stopped = seen_by_reader("stopped")
 
     weekly_run(spark, views, settings, root.path)

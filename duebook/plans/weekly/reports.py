@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators import reports, staffing
-from duebook.operators.invoices import invoice_lines
+from duebook.operators.invoices import invoice_lines, with_age
 from duebook.settings import STANDARD, Settings
 from duebook.sinks.attempts import DatedFolder, replace_table
 from duebook.sinks.folders import Folder
@@ -18,6 +18,12 @@ def report_lines(spark: SparkSession, source: Source, invoices: View = INVOICES)
     return invoice_lines(views.table(invoices), views.payers, views.services, views.tags)
 
 
+def aged_lines(spark: SparkSession, source: Source, settings: Settings, invoices: View = INVOICES) -> DataFrame:
+    """The same lines with their ages. Those are worked out before the joins, so a filter on them spares the joins."""
+    views = open_views(spark, source, invoices, PAYERS, SERVICES, TAGS)
+    return invoice_lines(with_age(views.table(invoices), settings), views.payers, views.services, views.tags)
+
+
 def rejects_folder(root: Folder, settings: Settings) -> Folder:
     """The table of a run date's unreadable issue dates."""
     return DatedFolder(root / "rejects", "run_date").on(settings.run_date).folder
@@ -25,12 +31,12 @@ def rejects_folder(root: Folder, settings: Settings) -> Folder:
 
 def overdue_invoices(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """The alert list: pending invoices of the report years that are past due, one line for each tag."""
-    return reports.overdue_report(report_lines(spark, source), settings)
+    return reports.overdue_report(aged_lines(spark, source, settings), settings)
 
 
 def pending_invoices(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """The full aging list: pending invoices of any year. Those dated in the future have a negative age."""
-    return reports.pending_report(report_lines(spark, source), settings)
+    return reports.pending_report(aged_lines(spark, source, settings), settings)
 
 
 def collected_on_time(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
@@ -54,7 +60,7 @@ def reject_bad_dates(
 
 def pending_invoices_typed_dates(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """The aging list of the view with typed dates, aged to the second and with the overdue lines flagged."""
-    return reports.pending_report(report_lines(spark, source, TYPED_INVOICES), settings, flag_overdue=True)
+    return reports.pending_report(aged_lines(spark, source, settings, TYPED_INVOICES), settings, flag_overdue=True)
 
 
 def collected_on_time_typed_dates(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from duebook.functions import rules
 from duebook.functions.dates import DateField
+from duebook.functions.measures import first_that_fits
 from duebook.operators import reports, staffing
-from duebook.operators.columns import literal_rows
-from duebook.plans.weekly.reports import rejects_folder, report_lines
+from duebook.operators.columns import computed_once, literal_rows
+from duebook.operators.invoices import invoice_lines, with_age
+from duebook.plans.weekly.reports import rejects_folder
 from duebook.plans.weekly.snapshot import extract_views
 from duebook.session import at_once
 from duebook.settings import STANDARD, Settings
@@ -28,6 +30,14 @@ from duebook.sources.views import Source, Views, open_views
 
 log = logging.getLogger(__name__)
 
+# The manifest's column for the lines of each report.
+MANIFEST_COUNTS = {
+    OVERDUE.name: "overdue",
+    PENDING.name: "pending",
+    COLLECTED.name: "collected",
+    UNSTAFFED.name: "unstaffed",
+}
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -46,20 +56,28 @@ class Manifest:
     unstaffed: int
     rejected: int
 
+    @classmethod
+    def of(cls, lines: DataFrame, unstaffed: DataFrame, settings: Settings) -> "Manifest":
+        """Count the :func:`listed_lines` and the rows of the staffing report.
+
+        ``observe`` would spare this small job, but in Spark 4.1 it leaves the session unable to apply MLlib models.
+        """
+        kind = F.col("kind")
+        conditions = {
+            "pending_in_years": (kind != "collected") & F.col("in_years"),
+            "pending_all": kind != "collected",
+            "pending": kind.isin("overdue", "waiting"),
+            **{name: kind == name for name in ("overdue", "collected", "rejected")},
+        }
+        counts = lines.agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+        of_lines, services = at_once(lines.sparkSession, counts.first, unstaffed.count)
+        return cls(settings.run_date, unstaffed=services, **of_lines.asDict())
+
     @property
     def publish(self) -> bool:
         """A week with nothing overdue and nothing collected is not worth the accountants' time."""
         return self.overdue + self.collected > 0
 
-    @property
-    def report_rows(self) -> dict[str, int]:
-        return {
-            OVERDUE.name: self.overdue,
-            PENDING.name: self.pending,
-            COLLECTED.name: self.collected,
-            UNSTAFFED.name: self.unstaffed,
-        }
-
     def to_frame(self, spark: SparkSession) -> DataFrame:
         counts = {name: F.lit(value).cast("long") for name, value in asdict(self).items() if name != "run_date"}
         return literal_rows(spark, [{"run_date": self.run_date, **counts, "publish": self.publish}])
@@ -75,24 +93,28 @@ class WeeklyRun:
     manifest: Manifest
 
     @classmethod
-    def compute(cls, views: Views, settings: Settings, lines: DataFrame | None = None) -> "WeeklyRun":
-        """Cut every invoice report and count from the same staged lines, which several runs may share."""
+    def compute(cls, views: Views, settings: Settings) -> "WeeklyRun":
+        """Join the views once and stage the lines by kind. Counts read one flag, and a report only its own kinds."""
         lines, unstaffed = at_once(
             views.spark,
-            lambda: stage_lines(views, settings) if lines is None else lines,
+            lambda: stage(listed_lines(views, settings), "kind"),
             lambda: stage(staffing.unstaffed_rows(views.services, views.assignments, settings)),
         )
-        line_counts, unstaffed_count = at_once(views.spark, lambda: _line_counts(lines, settings), unstaffed.count)
+
+        def of_kinds(*kinds: str) -> DataFrame:
+            return lines.where(F.col("kind").isin(*kinds))
+
+        overdue = reports.with_annotation(reports.aged(of_kinds("overdue"), settings))
         return cls(
             settings,
             reports={
-                OVERDUE.name: reports.overdue_report(lines, settings),
-                PENDING.name: reports.pending_report(lines, settings),
-                COLLECTED.name: reports.collected_report(lines, settings),
+                OVERDUE.name: overdue.select(*OVERDUE.columns),
+                PENDING.name: reports.aged(of_kinds("overdue", "waiting"), settings).select(*PENDING.columns),
+                COLLECTED.name: reports.as_collected_report(of_kinds("collected"), settings),
                 UNSTAFFED.name: staffing.shortest_gap_first(unstaffed),
             },
-            rejects=reports.rejected_lines(lines, settings),
-            manifest=Manifest(settings.run_date, unstaffed=unstaffed_count, **line_counts),
+            rejects=reports.rejected_lines(of_kinds("rejected"), settings),
+            manifest=Manifest.of(lines, unstaffed, settings),
         )
 
     def deliver(self, root: Folder, file_format: FileFormat = PARQUET) -> None:
@@ -107,24 +129,29 @@ class WeeklyRun:
         log.info("Published %s: %s", draft.attempt.folder.path, self.manifest)
 
 
-def stage_lines(views: Views, settings: Settings) -> DataFrame:
-    """Join the views once, and stage the lines that a run for these years may list on any date."""
-    lines = report_lines(views.spark, views)
-    listed = lines.where(rules.is_pending(settings) | rules.is_collected_on_time(lines, settings))
-    return stage(listed.drop("id", "os_id", "service_id"))
-
+def listed_lines(views: Views, settings: Settings) -> DataFrame:
+    """The lines that a run counts or lists, each with its ``kind`` and whether it was issued ``in_years``.
 
-def _line_counts(lines: DataFrame, settings: Settings) -> dict[str, int]:
-    pending = rules.is_pending(settings)
-    conditions = {
-        "pending_in_years": pending & rules.issued_in_years(lines, settings),
-        "pending_all": pending,
-        "overdue": rules.is_overdue(lines, settings),
-        "pending": pending & DateField.of(lines, "issued").strict().isNotNull(),
-        "collected": rules.is_collected_on_time(lines, settings),
-        "rejected": pending & rules.has_bad_issue_date(lines),
+    Every rule is applied to the invoices, before tags multiply them.
+    """
+    invoices, pending = views.invoices, rules.is_pending(settings)
+    listed = with_age(invoices.where(pending | rules.is_collected_on_time(invoices, settings)), settings)
+    kinds = {
+        "collected": ~pending,
+        "overdue": rules.is_overdue_when_aged(listed, settings),
+        "waiting": F.col("issue_date").isNotNull(),
+        "rejected": DateField.of(invoices, "issued").present(),
     }
-    return lines.agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items())).first().asDict()
+    verdicts = {"kind": first_that_fits(kinds, "undated"), "in_years": rules.issued_in_years(invoices, settings)}
+    lines = invoice_lines(computed_once(listed, verdicts), views.payers, views.services, views.tags)
+    return lines.drop("id", "os_id", "service_id")
+
+
+def count_run(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> Manifest:
+    """The manifest that a run would have. Only the columns that decide it are read, and nothing is written."""
+    views = open_views(spark, source, *WEEKLY_VIEWS)
+    unstaffed = staffing.unstaffed_rows(views.services, views.assignments, settings)
+    return Manifest.of(listed_lines(views, settings), unstaffed, settings)
 
 
 def prepare_run(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> WeeklyRun:
@@ -137,7 +164,7 @@ def weekly_run(
     source: Source | Database,
     settings: Settings = STANDARD,
     output: Output = None,
-    file_format: str = PARQUET.name,
+    file_format: str | FileFormat = PARQUET.name,
 ) -> DataFrame:
     """Run the weekly job and return its one-row manifest.
 

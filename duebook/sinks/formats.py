@@ -44,7 +44,10 @@ CSV = FileFormat(
 )
 
 
-def format_named(name: str) -> FileFormat:
+def format_named(name: str | FileFormat) -> FileFormat:
+    """One of the formats above by its name, or a variant of one as it is."""
+    if isinstance(name, FileFormat):
+        return name
     known = {file_format.name: file_format for file_format in (PARQUET, CSV)}
     if name not in known:
         raise ValueError(f"reports are written as {' or '.join(known)}, not as {name}")

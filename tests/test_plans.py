@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from duebook import STANDARD, Views
 from duebook.operators.invoices import with_each_tag_row, with_service
 from duebook.operators.joins import narrowed
 from duebook.plans import payments, receivables, staffing, steps, weekly
+from duebook.plans.weekly.run import listed_lines
+from duebook.sinks.folders import Folder
 from tests.support.compare import assert_as_defined, rows_of
 
 # Sizes at which a few thousand rows count as too large to broadcast and as worth splitting.
@@ -65,6 +68,19 @@ def test_analysis_reads_only_its_columns_and_parses_each_date_once(spark, books,
     assert plan.count("regexp_extract") == 2
 
 
+@pytest.mark.parametrize("job", [weekly.overdue_invoices, weekly.pending_invoices, receivables.aging_by_payer])
+def test_aging_parses_the_issue_date_once(spark, books, plan_of, job):
+    assert plan_of(job(spark, books())).count("regexp_extract") == 1
+
+
+def test_counting_a_run_reads_no_free_text_and_stores_nothing(spark, books, plan_of, monkeypatch):
+    counts = listed_lines(Views.from_folder(spark, books()), STANDARD).groupBy("kind", "in_years").count()
+    columns_read = " ".join(re.findall("ReadSchema: (.*)", plan_of(counts)))
+    assert not re.search("factura_obs|nrocomprobante|etiqueta|alumno_nombre|os_nombre", columns_read)
+    monkeypatch.delattr(Folder, "store")
+    assert steps.agg_run_counts(spark, books()).count() == steps.agg_publish_gate(spark, books()).count() == 1
+
+
 @pytest.mark.parametrize("job", [weekly.overdue_invoices, weekly.collected_on_time, steps.join_tags])
 @pytest.mark.parametrize("sizes", [{}, AS_IF_LARGE], ids=["small", "large"])
 def test_invoices_are_scanned_once_and_give_the_same_lines_at_any_size(spark, awkward, configure, plan_of, sizes, job):

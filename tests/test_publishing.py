@@ -88,6 +88,28 @@ def test_readers_never_see_a_run_that_died(spark, source, output):
     assert (run.run_date, [run.report(name).count() for name in run.names]) == (STANDARD.run_date, [1, 1, 1, 1])
 
 
+def test_restart_drill_stops_a_real_run_and_would_show_a_marker_written_early(spark, source, monkeypatch):
+    def seen() -> set[tuple]:
+        return set(rows_of(weekly.weekly_run_restart(spark, source), "stage", "run_date", "row_count"))
+
+    def hasty(draft: Draft, *other_writes):
+        draft.write(OVERDUE.name)
+        draft.attempt.complete({"reports": draft._written})
+        draft.write(UNSTAFFED.name)
+
+    assert seen() == {("stopped", LAST_WEEK.run_date, 1), ("restarted", STANDARD.run_date, 1)}
+    monkeypatch.setattr(Draft, "publish", hasty)
+    assert ("stopped", STANDARD.run_date, 1) in seen()
+
+
+def test_rerun_and_gate_drills_report_what_is_stored(spark, books):
+    source = books(invoices=[invoice(1), paid(2, "2026-01-06", "2026-01-20", issued="2026-01-05")])
+    rerun = weekly.weekly_run_same_day_rerun(spark, source).where("row_count != 1")
+    assert rows_of(rerun) == [(STANDARD.run_date, OVERDUE.name, 0)]
+    gate = weekly.weekly_run_closed_gate(spark, source).where("report = 'pending_invoices'")
+    assert rows_of(gate.drop("report")) == [(2026, 1, True, 1), (2030, 1, False, None)]
+
+
 def test_backfill_equals_separate_runs_and_replaces_only_its_dates(spark, awkward, output):
     weekly.weekly_backfill(spark, awkward, output=output.path, first=date(2026, 2, 10), last=date(2026, 3, 3))
     nothing_due = STANDARD.but(overdue_days=5000)
