@@ -13,9 +13,6 @@ from duebook.settings import STANDARD, Settings
 from duebook.sinks.scratch import Output, stage
 from duebook.sources.views import Source, open_views
 
-# Invoices that have waited this many weeks or more are all taken to have the same weekly chance.
-OLDEST_WEEK = 52
-
 # The habit of all payers together counts as this many weeks of waiting in a payer's own record.
 POOLED_WEIGHT = 3
 
@@ -38,9 +35,9 @@ def waits_at(cutoff: date, invoices: DataFrame, settings: Settings, weeks: int)
     ).agg(F.count("*").alias("invoices"), total().alias("amount"))
 
 
-def weekly_chances(waits: DataFrame) -> DataFrame:
+def weekly_chances(waits: DataFrame, oldest_week: int) -> DataFrame:
     """For each payer, ``chances``: at each age in weeks, how likely an open invoice is to be paid that week."""
-    age, waited, was_paid, oldest = F.col("age"), F.col("waited"), ~F.col("is_open"), F.lit(OLDEST_WEEK)
+    age, waited, was_paid, oldest = F.col("age"), F.col("waited"), ~F.col("is_open"), F.lit(oldest_week)
     paid_at_age = (was_paid & (F.least(waited, oldest) == age)).cast("int")
     weeks_from_age = F.greatest(waited + was_paid.cast("int") - age, F.lit(0))
     weeks_at_age = F.when(age == oldest, weeks_from_age).otherwise(F.least(weeks_from_age, F.lit(1)))
@@ -74,20 +71,22 @@ def collections_forecast(
     output: Output = None,
     cutoff: date | None = None,
     weeks: int = 8,
+    oldest_week: int = 52,
 ) -> DataFrame:
     """The cash expected from each payer's open invoices in each week after ``cutoff``, beside what came.
 
-    Each invoice is paid with the payer's past chance for its age, week after week. The cutoff defaults to
-    ``weeks`` before the run date, which tests the forecast; the baseline forecasts nothing.
+    Each invoice is paid with the payer's past chance for its age, week after week; ages from ``oldest_week`` on
+    share one chance. The cutoff defaults to ``weeks`` before the run date, which tests the forecast; the baseline
+    forecasts nothing.
     """
     cutoff = cutoff or settings.run_date - timedelta(weeks=weeks)
     waits = stage(waits_at(cutoff, open_views(spark, source).invoices, settings, weeks))
-    owed = waits.where("is_open").join(weekly_chances(waits.drop("paid_in_week")), "os_id")
+    owed = waits.where("is_open").join(weekly_chances(waits.drop("paid_in_week"), oldest_week), "os_id")
 
     week = F.col("week")
     ahead = F.transform(
         F.sequence(F.lit(0), F.lit(weeks - 1)),
-        lambda step: F.col("chances")[F.least(F.col("waited") + step, F.lit(OLDEST_WEEK))],
+        lambda step: F.col("chances")[F.least(F.col("waited") + step, F.lit(oldest_week))],
     )
     still_open = F.aggregate(F.slice("ahead", 1, week), F.lit(1.0), lambda left, chance: left * (1 - chance))
     expected_cents = 100 * still_open * F.col("chance") * F.col("amount")

@@ -7,33 +7,60 @@ passes then go over the cells, so their cost doesn't grow with the number of exa
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Predictor
+from pyspark.ml import Pipeline, PipelineModel, Predictor
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.columns import literal_rows
 from duebook.sinks.scratch import stage
 
-# Factor values are hashed into this many effects, which bounds the model whatever the data holds.
-EFFECTS = 2**15
-
 SOLVER = {"labelCol": "label", "weightCol": "weight", "standardization": False, "maxIter": 50, "tol": 1e-3}
 
 
+@dataclass(frozen=True)
+class Levels:
+    """A table that gives every ``value`` seen of every ``factor`` an ``index`` of its own, and how many each has."""
+
+    table: DataFrame
+    counts: dict[str, int]
+
+    @classmethod
+    def of(cls, cells: DataFrame, factors: Sequence[str]) -> "Levels":
+        values = cells.select(*(F.col(name).cast("string") for name in factors)).unpivot([], None, "factor", "value")
+        index = F.row_number().over(Window.partitionBy("factor").orderBy("value")) - 1
+        table = stage(values.dropna().distinct().withColumn("index", index))
+        return cls(table, dict.fromkeys(factors, 1) | dict(table.groupBy("factor").count().collect()))
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"_{factor}_index" for factor in self.counts]
+
+    def indexed(self, rows: DataFrame) -> DataFrame:
+        """Add the :attr:`columns`. An unknown value gets the index after the last, which the encoder drops."""
+        for (factor, count), column in zip(self.counts.items(), self.columns):
+            known = self.table.where(F.col("factor") == factor).select("value", "index").toDF("_value", "_index")
+            kind = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
+            index = F.coalesce("_index", F.lit(count)).alias(column, metadata=kind)
+            same_value = F.col(factor).cast("string") == F.col("_value")
+            rows = rows.join(known, same_value, "left").select(*rows.columns, index)
+        return rows
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """A fitted model. A factor value that is null, or was never seen, has no effect."""
 
+    levels: Levels
     fitted: PipelineModel
     estimate: Column
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the model's estimate as the column ``name``."""
-        return self.fitted.transform(rows).select(*rows.columns, self.estimate.alias(name))
+        return self.fitted.transform(self.levels.indexed(rows)).select(*rows.columns, self.estimate.alias(name))
 
 
 def fit_chance(examples: DataFrame, factors: Sequence[str], outcome: Column, weight: Column) -> FactorModel:
@@ -42,7 +69,7 @@ def fit_chance(examples: DataFrame, factors: Sequence[str], outcome: Column, wei
     # Half an example of each outcome keeps the model defined when one or both never occur.
     prior = literal_rows(examples.sparkSession, [{"label": 0.0, "weight": 0.5}, {"label": 1.0, "weight": 0.5}])
     fitted = _fit(LogisticRegression(**SOLVER), cells.unionByName(prior, allowMissingColumns=True), factors)
-    return FactorModel(fitted, vector_to_array(F.col("probability"))[1])
+    return FactorModel(*fitted, vector_to_array(F.col("probability"))[1])
 
 
 def fit_mean(examples: DataFrame, factors: Sequence[str], value: Column, weight: Column) -> FactorModel:
@@ -51,12 +78,14 @@ def fit_mean(examples: DataFrame, factors: Sequence[str], value: Column, weight:
     cells = examples.groupBy(*factors).agg(mean.alias("label"), F.sum(weight).alias("weight"))
     prior = literal_rows(examples.sparkSession, [{"label": 0.0, "weight": 1e-9}])
     solver = LinearRegression(solver="l-bfgs", **SOLVER)
-    return FactorModel(_fit(solver, cells.unionByName(prior, allowMissingColumns=True), factors), F.col("prediction"))
+    return FactorModel(*_fit(solver, cells.unionByName(prior, allowMissingColumns=True), factors), F.col("prediction"))
 
 
-def _fit(solver: Predictor, cells: DataFrame, factors: Sequence[str]) -> PipelineModel:
+def _fit(solver: Predictor, cells: DataFrame, factors: Sequence[str]) -> tuple[Levels, PipelineModel]:
     """The penalty pulls each effect towards none as one more example would, so it fades as evidence grows."""
     cells = stage(cells)
-    hasher = FeatureHasher(numFeatures=EFFECTS, inputCols=factors, categoricalCols=factors, outputCol="features")
+    levels = Levels.of(cells, factors)
+    encoder = OneHotEncoder(inputCols=levels.columns, outputCols=[f"{column}_flags" for column in levels.columns])
+    assembler = VectorAssembler(inputCols=encoder.getOutputCols(), outputCol="features")
     solver.setRegParam(1 / float(cells.agg(F.sum("weight")).first()[0]))
-    return PipelineModel([hasher, solver.fit(hasher.transform(cells))])
+    return levels, Pipeline(stages=[encoder, assembler, solver]).fit(stage(levels.indexed(cells)))

@@ -1,11 +1,12 @@
 """Recurring reasons for non-payment, found in the notes that staff write.
 
 Notes are a few short phrases each, too short for topic models built on word counts. But phrases about one
-matter tend to be written next to each other. So phrases that follow one another far more often than chance
-allows are linked, and each group of linked phrases is a topic. The number of topics comes from the data.
+matter tend to be written next to each other. So every phrase starts as a group, and each group merges with
+the one that it is most closely tied to, until none meet far more often than chance allows. Ties are weighed between
+whole groups, so a chance meeting or a filler phrase can't join two matters. The number of topics comes from the data.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions import rules
@@ -13,21 +14,19 @@ from duebook.functions.measures import ratio, total
 from duebook.functions.text import CITATION, plain_upper
 from duebook.operators.graphs import connected_components
 from duebook.operators.joins import lookup
+from duebook.plans.models.results import model_tables
 from duebook.settings import STANDARD, Settings
-from duebook.sinks.scratch import stage
+from duebook.sinks.scratch import Output, Passes, output_folder, stage
+from duebook.sinks.tables import Table
 from duebook.sources.views import Source, open_views
 
 PHRASE_BREAK = r"[.,;:!?()\r\n]+| - "
 
-# A phrase recurs if it is on this many invoices, and on this share of those with notes.
-MIN_INVOICES = 3
-MIN_SHARE = 0.001
+# Two groups are tied if they meet this many times as often as expected, at the 0.1% level of a G-test.
+MIN_LIFT = 2
+MIN_G = 10.83
 
-# Two phrases are linked if they meet this many times as often as expected, at the 1% level of a G-test.
-MIN_LIFT = 3
-MIN_G = 6.63
-
-PHRASES_SHOWN = 8
+TOPIC_PHRASES = Table("phrases")
 NO_TOPIC = "(other)"
 
 
@@ -41,67 +40,95 @@ def phrases(text: Column | str) -> Column:
     return F.array_remove(F.array_distinct(tidied), "")
 
 
-def phrase_links(wordings: DataFrame, recurring: DataFrame) -> DataFrame:
-    """Pairs of recurring phrases that belong together. Only neighbours in a note are paired."""
-    neighbours = F.arrays_zip(F.col("phrases").alias("first"), F.slice("phrases", 2, F.size("phrases")).alias("second"))
-    meetings = wordings.select("invoices", F.inline(neighbours))
-    pairs = meetings.groupBy("first", "second").agg(F.sum("invoices").alias("met"))
-    for side in ("first", "second"):
+def _meetings(wordings: DataFrame, recurring: DataFrame) -> DataFrame:
+    """How often each recurring phrase ``one`` has ``met`` each ``other`` as its neighbour, on either side."""
+    neighbours = F.arrays_zip(F.col("phrases").alias("one"), F.slice("phrases", 2, F.size("phrases")).alias("other"))
+    pairs = _summed(wordings.select(F.inline(neighbours), F.col("uses").alias("met")))
+    for side in ("one", "other"):
         pairs = lookup(pairs, recurring.select(F.col("phrase").alias(side)), side)
-    pairs = compared = stage(pairs)
-    for side in ("first", "second"):
-        compared = lookup(compared, pairs.groupBy(side).agg(F.sum("met").alias(f"as_{side}")), side)
+    return pairs.selectExpr("stack(2, one, other, other, one) AS (one, other)", "met")
+
+
+def _summed(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("one", "other").agg(F.sum("met").alias("met"))
 
+
+def _closest_ties(meetings: DataFrame) -> DataFrame:
+    """Each group that is tied to others, with the one that it meets the most times more often than expected."""
+    totals = meetings.groupBy("one").agg(F.sum("met"))
+    compared = lookup(lookup(meetings, totals.toDF("one", "of_one"), "one"), totals.toDF("other", "of_other"), "other")
     met, expected = F.col("met"), F.col("expected")
-    by_chance = F.col("as_first") * ratio("as_second", pairs.agg(F.sum("met")).scalar())
+    by_chance = F.col("of_one") * ratio("of_other", meetings.agg(F.sum("met")).scalar())
     g_statistic = 2 * (met * F.log(met / expected) - (met - expected))
-    related = compared.withColumn("expected", by_chance).where((met >= MIN_LIFT * expected) & (g_statistic >= MIN_G))
-    return related.select("first", "second")
+    tied = (F.col("one") != F.col("other")) & (met >= MIN_LIFT * expected) & (g_statistic >= MIN_G)
+    ties = compared.withColumn("expected", by_chance).where(tied)
+    return ties.groupBy("one").agg(F.max_by("other", F.struct(met / expected, "other")).alias("other"))
+
 
+def _merged(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
+    moved = lookup(rows, merges.toDF(column, "into"), column, "left")
+    return moved.withColumn(column, F.coalesce("into", column)).drop("into")
 
-def phrase_topics(wordings: DataFrame) -> DataFrame:
-    """Each recurring ``phrase`` with its ``uses`` and its ``group``, from ``phrases`` lists with ``invoices``."""
-    usage = wordings.select(F.explode("phrases").alias("phrase"), "invoices").groupBy("phrase")
-    enough = F.greatest(F.lit(MIN_INVOICES), MIN_SHARE * wordings.agg(F.sum("invoices")).scalar())
-    recurring = stage(usage.agg(F.sum("invoices").alias("uses")).where(F.col("uses") >= enough))
-    components = connected_components(phrase_links(wordings, recurring)).toDF("phrase", "component")
-    grouped = recurring.join(components, "phrase", "left")
-    return grouped.select("phrase", "uses", F.coalesce("component", "phrase").alias("group"))
 
+def phrase_topics(wordings: DataFrame, min_invoices: int) -> DataFrame:
+    """Each recurring ``phrase`` with its ``uses`` and its ``topic``, from ``phrases`` lists with their ``uses``."""
+    usage = wordings.select(F.explode("phrases").alias("phrase"), "uses").groupBy("phrase")
+    recurring = stage(usage.agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_invoices))
+    grouping, meeting = Passes(), Passes()
+    groups, meetings = recurring.withColumn("group", F.col("phrase")), _meetings(wordings, recurring)
+    while True:
+        meetings = meeting.store(_summed(meetings))
+        merges = connected_components(_closest_ties(meetings))
+        if merges.isEmpty():
+            break
+        groups = grouping.store(_merged(groups, merges, "group"))
+        meetings = _merged(_merged(meetings, merges, "one"), merges, "other")
+    names = groups.groupBy("group").agg(F.min_by("phrase", _by_use()).alias("topic"))
+    return lookup(groups, names, "group").select("topic", "phrase", "uses")
 
-def pending_note_topics(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
+
+def _by_use() -> Column:
+    return F.struct(-F.col("uses"), "phrase")
+
+
+def pending_note_topics(
+    spark: SparkSession, source: Source, settings: Settings = STANDARD, output: Output = None, min_invoices: int = 3
+) -> DataFrame:
     """The topics of the notes on pending invoices, with the invoices and the money that each holds up, most first.
 
-    A topic is named after its most used phrase and lists its leading ``phrases``. An invoice counts once, under
-    the first recurring phrase of its notes or else as ``(other)``, so the amounts add up to all that is
-    pending with a note.
+    Topics are learned from the notes of all invoices, where a phrase recurs if it is on ``min_invoices`` of them. A
+    topic is named after its most used phrase and lists all its ``phrases`` by use; they are also stored, one to a
+    row, in ``<output>/models/note_topics``. An invoice counts once, under the first recurring phrase of its notes or
+    else as ``(other)``, so the amounts add up to all that is pending with a note.
     """
-    noted = open_views(spark, source).invoices.where((F.trim("notes") != "") & rules.is_pending(settings))
+    noted, pending = open_views(spark, source).invoices.where(F.trim("notes") != ""), rules.is_pending(settings)
     notes = noted.groupBy("notes").agg(
-        F.min("id").alias("note_id"), F.count("*").alias("invoices"), total().alias("amount")
+        F.min("id").alias("note_id"),
+        F.count("*").alias("uses"),
+        F.count_if(pending).alias("invoices"),
+        total(where=pending).alias("amount"),
     )
     wordings = stage(notes.withColumn("phrases", phrases("notes")).drop("notes"))
-    topics = stage(phrase_topics(wordings))
+    tables = model_tables(output_folder(spark, output), "note_topics")
+    with tables.step():
+        topics = tables.replace(TOPIC_PHRASES, phrase_topics(wordings, min_invoices))
 
-    mentions = wordings.select("note_id", "invoices", "amount", F.posexplode_outer("phrases").alias("place", "phrase"))
-    first_group = F.min_by("group", F.when(F.col("group").isNotNull(), F.col("place")))
+    unpaid = wordings.where(F.col("invoices") > 0)
+    mentions = unpaid.select("note_id", "invoices", "amount", F.posexplode_outer("phrases").alias("place", "phrase"))
+    first_topic = F.min_by("topic", F.when(F.col("topic").isNotNull(), F.col("place")))
     held_up = (
         lookup(mentions, topics, "phrase", "left")
         .groupBy("note_id", "invoices", "amount")
-        .agg(first_group.alias("group"))
-        .groupBy("group")
+        .agg(F.coalesce(first_topic, F.lit(NO_TOPIC)).alias("topic"))
+        .groupBy("topic")
         .agg(F.sum("invoices").alias("invoices"), total().alias("amount"))
     )
-
-    most_used_first = Window.partitionBy("group").orderBy(F.desc("uses"), "phrase")
-    leading = topics.withColumn("rank", F.row_number().over(most_used_first)).where(F.col("rank") <= PHRASES_SHOWN)
-    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "phrase")))
-    described = leading.groupBy("group").agg(in_rank_order["phrase"].alias("phrases"))
-    summary = held_up.join(described, "group", "left").select(
-        F.coalesce(F.get("phrases", 0), F.lit(NO_TOPIC)).alias("topic"),
+    described = topics.groupBy("topic").agg(F.sort_array(F.collect_list(_by_use()))["phrase"].alias("phrases"))
+    summary = held_up.join(described, "topic", "left").select(
+        "topic",
         F.coalesce("phrases", F.array().cast("array<string>")).alias("phrases"),
         "invoices",
         "amount",
-        ratio("amount", wordings.agg(total()).scalar()).alias("amount_share"),
+        ratio("amount", unpaid.agg(total()).scalar()).alias("amount_share"),
     )
     return summary.orderBy(F.desc("amount"), "topic")

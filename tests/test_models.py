@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from duebook import Views
 from duebook.functions.dates import leading_date
 from duebook.plans import models
+from duebook.plans.models.factors import fit_chance
 from duebook.plans.models.results import QUALITY, model_tables
 from duebook.plans.models.segments import MEASURES, SEGMENT_MEANS
+from duebook.plans.models.topics import TOPIC_PHRASES
 from duebook.session import at_once
 from duebook.sources.schemas import ASSIGNMENTS, INVOICES, WEEKLY_VIEWS
 from tests.support.books import assignment, invoice, paid, service, tags_of
@@ -192,6 +194,32 @@ def test_topics_gather_phrases_that_are_written_together(spark, books):
     ]
 
 
+def test_a_phrase_that_bridges_two_matters_joins_neither_to_the_other(spark, books, output):
+    matters = [[f"{matter} {letter}" for letter in "abcdefghij"] for matter in ("pago", "error", *"uvwxyz")]
+    notes = [f"{own[0]}, {phrase}" for own in matters for phrase in own[1:] for _ in range(10)]
+    notes += 30 * ["pago a, ver luego"] + 25 * ["error a, ver luego"]
+    source = books(invoices=[invoice(number, notes=note) for number, note in enumerate(notes)])
+    topics = dict(rows_of(models.pending_note_topics(spark, source, output=output.path), "topic", "phrases"))
+    assert len(topics) == 8 and topics["ERROR A"] == [phrase.upper() for phrase in matters[1]]
+    assert sorted(topics["PAGO A"]) == [*(phrase.upper() for phrase in matters[0]), "VER LUEGO"]
+    assert model_tables(output, "note_topics").read(TOPIC_PHRASES).count() == 81
+
+
+def test_silence_promises_and_errors_are_different_topics(spark, sample_books):
+    topics = rows_of(models.pending_note_topics(spark, sample_books), "topic", "phrases")
+    reasons = ("NO ATIENDEN", "CHEQUE LISTO", "RAZON SOCIAL DESACTUALIZADA")
+    holding = {topic: phrases for topic, phrases in topics if any(phrase.startswith(reasons) for phrase in phrases)}
+    assert len(holding) == 3 and all(len(phrases) > 4 for phrases in holding.values())
+
+
+def test_every_payer_has_an_effect_of_its_own(spark):
+    examples = spark.range(40_000).select((F.col("id") % 2000).alias("os_id"))
+    model = fit_chance(examples, ["os_id"], F.col("os_id") % 2 == 1, F.lit(1))
+    chances = dict(rows_of(model.score(spark.range(2001).toDF("os_id"), "chance")))
+    assert chances.pop(2000) == pytest.approx(0.5, abs=0.05) and chances[35] > 0.8 and chances[212] < 0.2
+    assert all(round(chance) == os_id % 2 for os_id, chance in chances.items())
+
+
 def test_planted_oddities_score_highest_for_the_right_reason(spark, books):
     oddities = {
         "amount": {"amount": 10_000},
