@@ -49,11 +49,12 @@ def aging_roll_rates(spark: SparkSession, source: Source, settings: Settings = S
     return flows.withColumn("roll_rate", ratio("invoices", in_band))
 
 
-def paid_chances(invoices: DataFrame, settings: Settings, months: int) -> DataFrame:
-    """For each payer and band with ``moves``, the ``paid_chance`` within 1 to ``months`` ``months_ahead``.
+def paid_chances(invoices: DataFrame, settings: Settings, months: int, borrow: bool = False) -> DataFrame:
+    """For each payer and band, its ``moves`` and the ``paid_chance`` within 1 to ``months`` ``months_ahead``.
 
     A null ``os_id`` stands for all payers together. A payer's pooled moves define a Markov chain, which fits
-    in one row and is stepped forward there.
+    in one row and is stepped forward there. In a band without moves of its own, an invoice stays put or, with
+    ``borrow``, moves as those of all payers together do.
     """
 
     def moved(origin: str, target: str) -> Column:
@@ -75,10 +76,14 @@ def paid_chances(invoices: DataFrame, settings: Settings, months: int) -> DataFr
 
     moves = monthly_moves(invoices, settings, "os_id")
     flows = moves.groupBy("os_id", "from_band", "to_band").agg(F.sum("invoices").alias("invoices"))
+    flows = stage(flows) if borrow else flows
     counts = F.array(*(F.array(*(moved(origin, target) for target in (*BANDS, PAID))) for origin in BANDS))
     unpaid_today = F.array(F.array_repeat(F.lit(0.0), len(BANDS))).cast("array<array<double>>")
     horizons = F.aggregate(F.sequence(F.lit(1), F.lit(months)), unpaid_today, one_month_more)
     chains = flows.rollup("os_id").agg(counts.alias("counts"))
+    if borrow:
+        filled = F.zip_with("counts", "pooled", lambda own, pooled: F.when(added_up(own) > 0, own).otherwise(pooled))
+        chains = chains.withColumn("pooled", flows.agg(counts).scalar()).withColumn("counts", filled)
 
     odds = chains.select("os_id", "counts", F.posexplode(horizons).alias("months_ahead", "chances"))
     odds = odds.select("*", F.posexplode("chances").alias("band_no", "paid_chance"))
@@ -103,10 +108,11 @@ def doubtful_debt_provision(
 ) -> DataFrame:
     """How much of each payer's pending money, by age band, is not expected to come in within ``months`` months.
 
-    Where a payer has no history in a band, the chance is that of all payers together, or failing that 0.
+    In every band in which a payer has no history, be it the invoice's band now or one that it may reach, the invoice
+    is taken to move as those of all payers together do. Where nobody has any history, it is never paid.
     """
     invoices = open_views(spark, source).invoices
-    chances = stage(paid_chances(invoices, settings, months).where(F.col("months_ahead") == months))
+    chances = stage(paid_chances(invoices, settings, months, borrow=True).where(F.col("months_ahead") == months))
     own = chances.select("os_id", "band", F.col("paid_chance").alias("own_chance"))
     pooled = chances.where(F.col("os_id").isNull()).select("band", F.col("paid_chance").alias("pooled_chance"))
 

@@ -1,8 +1,16 @@
-WITH RECURSIVE shares AS (
+WITH RECURSIVE own_shares AS (
     SELECT os_id, from_band, to_band, count(*) / sum(count(*)) OVER (PARTITION BY os_id, from_band) AS share
     FROM band_moves
     GROUP BY ROLLUP (os_id), from_band, to_band
 ),
+shares AS (
+    SELECT * FROM own_shares
+    UNION ALL
+    SELECT payers.os_id, from_band, to_band, share
+    FROM (SELECT DISTINCT os_id FROM band_moves) AS payers, own_shares AS pooled
+    WHERE pooled.os_id IS NULL AND NOT EXISTS (
+        SELECT 1 FROM own_shares AS own WHERE own.os_id = payers.os_id AND own.from_band = pooled.from_band)
+),
 -- The chance that an invoice from a band arrives in a state with exactly its nth move.
 arrivals(os_id, band, step, reached, chance) AS (
     SELECT os_id, from_band, 1, to_band, share FROM shares
