@@ -19,6 +19,7 @@ from duebook.session import build_session
 from duebook.settings import Settings
 from duebook.sinks.attempts import DatedFolder, replace_table
 from duebook.sinks.folders import Folder
+from duebook.sinks.tables import StaleTablesError
 from duebook.sources.jdbc import Database
 from duebook.sources.schemas import SourceError
 from duebook.sources.views import Views
@@ -38,13 +39,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         given = {field.name: options[field.name] for field in fields(Settings) if field.name in options}
-        settings = Settings(**{"as_of": datetime.now().replace(microsecond=0), **given})
+        now = datetime.now().replace(microsecond=0)
+        settings = Settings(**{"as_of": now, **given})
+        if "follow_weeks" not in given:
+            options.setdefault("until", max(now, settings.as_of))
         spark = build_session()
         result = _run(spark, JOBS[options["job"]], settings, options)
         if options["output"]:
             results = DatedFolder(Folder.at(spark, options["output"]) / "results" / options["job"], "run_date")
             result = replace_table(results.on(settings.run_date).folder, result)
-    except (SourceError, ValueError) as error:
+    except (SourceError, StaleTablesError, ValueError) as error:
         print(f"duebook: {error}", file=sys.stderr)
         return 1
     result.show(ROWS_SHOWN)
@@ -74,8 +78,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--interval", help='keep following the feed, looking this often, such as "5 minutes"')
     for name, parameter in parameters.items():
         if name not in _SHARED_PARAMETERS:
-            command.add_argument(_flag(name), **_typed(parameter.annotation))
-    rules = command.add_argument_group("settings", "The run instant defaults to now. See duebook.Settings.")
+            required = parameter.default is parameter.empty
+            command.add_argument(_flag(name), required=required, **_typed(parameter.annotation))
+    rules = command.add_argument_group("settings", "--as-of and --until default to now. See duebook.Settings.")
     for field in fields(Settings):
         rules.add_argument(_flag(field.name), **_typed(field.type))
 

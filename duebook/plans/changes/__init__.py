@@ -1,5 +1,6 @@
 """Jobs on the invoice change log: copies kept current, and the past that the views no longer show."""
 
+from duebook.plans.changes.effects import invoice_edit_trail, receivables_rollforward
 from duebook.plans.changes.history import (
     bounced_payments,
     invoice_status_history,
@@ -10,9 +11,11 @@ from duebook.plans.changes.merging import invoice_upsert, pending_report_increme
 
 __all__ = [
     "bounced_payments",
+    "invoice_edit_trail",
     "invoice_status_history",
     "invoice_upsert",
     "overdue_invoices_as_of",
     "overdue_week_over_week",
     "pending_report_incremental",
+    "receivables_rollforward",
 ]

@@ -1,5 +1,7 @@
 """What invoices went through after the views were taken."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from duebook.functions.dates import DateField, instant, seconds_between
 from duebook.functions.measures import first_that_fits, holds, total
 from duebook.functions.text import plain_upper
 from duebook.operators import reports
-from duebook.operators.invoices import invoice_lines
+from duebook.operators.invoices import invoice_lines, with_age, with_payer
 from duebook.operators.joins import lookup, with_match_flag
 from duebook.operators.ordered import Ordering
 from duebook.operators.versions import (
@@ -30,34 +32,32 @@ from duebook.sources.views import Source, open_views
 WEEK_SECONDS = 7 * 24 * 3600
 
 
-def status_stretches(invoices: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row for each stretch of time in which an invoice existed with one status.
+def _statuses(versions: DataFrame, *facts: str) -> DataFrame:
+    status = F.when(~F.col("deleted"), plain_upper("status"))
+    return versions.select("id", *COMMIT_ORDER, "deleted", status.alias("status"), *facts)
 
-    Invoices that never changed skip the ordering, and one that changed very often is spread over many tasks.
-    """
 
-    def statuses(versions: DataFrame) -> DataFrame:
-        status = F.when(~F.col("deleted"), plain_upper("status"))
-        return versions.select("id", *COMMIT_ORDER, "deleted", status.alias("status"))
+def status_stretches(invoices: DataFrame, changes: DataFrame, *facts: str) -> DataFrame:
+    """One row for each stretch of time in which an invoice that has changes existed with one status.
 
-    opening = statuses(opening_versions(invoices))
-    later = stage(latest(statuses(changed_versions(changes)), "committed_ts"))
-    changed_ids = later.select("id").distinct()
+    ``earlier`` holds the columns ``facts`` as they stood just before the stretch. An invoice that changed very often
+    is spread over many tasks.
+    """
+    later = stage(latest(_statuses(changed_versions(changes), *facts), "committed_ts"))
+    opening = lookup(_statuses(opening_versions(invoices), *facts), later.select("id").distinct(), "id", "left_semi")
 
     in_time = Ordering(within=("id",), by=("committed_ts",))
-    state, before = F.struct("deleted", "status"), F.col("before")
-    versions = in_time.cut(lookup(opening, changed_ids, "id", "left_semi").unionByName(later))
-    turns = in_time.scan(versions, previous={"before": state}).where(before.isNull() | (before != state))
+    state, earlier = F.struct("deleted", "status"), F.col("earlier")
+    versions = in_time.scan(
+        in_time.cut(opening.unionByName(later)), previous={"earlier": F.struct(state.alias("state"), *facts)}
+    )
     numbered = in_time.scan(
-        stage(turns.drop("before", "change_id")),
+        stage(versions.where(earlier.isNull() | (earlier.state != state)).drop("change_id", *facts)),
         running={"version_no": (~F.col("deleted")).cast("int")},
         following={"valid_to": F.col("committed_ts")},
     )
-    unchanged = lookup(opening, changed_ids, "id", "left_anti").withColumn("version_no", F.lit(1))
-    stretches = numbered.where(~F.col("deleted")).unionByName(unchanged, allowMissingColumns=True)
-    return stretches.select(
-        "id", F.col("version_no").cast("int"), "status", F.col("committed_ts").alias("valid_from"), "valid_to"
-    )
+    stretches = numbered.where(~F.col("deleted")).withColumnRenamed("committed_ts", "valid_from")
+    return stretches.select("id", F.col("version_no").cast("int"), "status", "valid_from", "valid_to", "earlier")
 
 
 def invoice_status_history(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -67,35 +67,41 @@ def invoice_status_history(spark: SparkSession, source: Source, output: Output =
     null for a status that lasts. A change of spelling alone starts no new row; a return after a delete does.
     """
     views = open_views(spark, source, INVOICES, CHANGES)
-    history = status_stretches(views.invoices, views.changes)
+    untouched = lookup(views.invoices, views.changes.select("id").distinct(), "id", "left_anti")
+    unchanged = untouched.select("id", F.lit(1).alias("version_no"), plain_upper("status").alias("status"))
+    changed = status_stretches(views.invoices, views.changes).drop("earlier")
+    history = changed.unionByName(unchanged, allowMissingColumns=True)
     return replace_table(output_folder(spark, output) / "status_history", history)
 
 
 def bounced_payments(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
     """Each time that a collected invoice went straight back to pending: money that was reported but never came.
 
-    ``collected_ts`` is null if the invoice view already shows the payment, and ``resolved_ts`` is null if the
-    invoice is still pending.
+    The number, payer and amount are those that the invoice had when it was last shown as collected. ``collected_ts``
+    is null if the invoice view already shows the payment, and ``resolved_ts`` is null if it is still pending.
     """
-    views = open_views(spark, source, INVOICES, CHANGES)
-    history = stage(status_stretches(views.invoices, views.changes).dropna("all", subset=["valid_from", "valid_to"]))
+    views = open_views(spark, source, INVOICES, CHANGES, PAYERS)
+    history = stage(status_stretches(views.invoices, views.changes, "invoice_no", "os_id", "amount"))
     collected = history.where(rules.is_collected(settings)).select("id", "valid_from", "valid_to")
-    pending = history.where(rules.is_pending(settings)).select("id", "valid_from", "valid_to")
+    pending = history.where(rules.is_pending(settings)).select("id", "valid_from", "valid_to", "earlier")
     bounces = collected.toDF("id", "collected_ts", "bounced_ts").join(
-        pending.toDF("id", "bounced_ts", "resolved_ts"), ["id", "bounced_ts"]
+        pending.toDF("id", "bounced_ts", "resolved_ts", "earlier"), ["id", "bounced_ts"]
     )
-    return bounces.select("id", "collected_ts", "bounced_ts", "resolved_ts")
+    named = with_payer(bounces.select("*", "earlier.*"), views.payers, "left")
+    return named.select("id", "invoice_no", "os_id", "payer", "amount", "collected_ts", "bounced_ts", "resolved_ts")
 
 
-def overdue_invoices_as_of(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
-    """The overdue report that a run at the end of the period followed would have given, with that day's statuses.
+def overdue_invoices_as_of(
+    spark: SparkSession, source: Source, settings: Settings = STANDARD, until: datetime | None = None
+) -> DataFrame:
+    """The overdue report that a run at the instant ``until`` would have given, with that day's statuses.
 
     Running the plain report for another date only shifts the ages. This rebuilds the invoices themselves.
     """
     views = open_views(spark, source, INVOICES, CHANGES, PAYERS, SERVICES, TAGS)
-    invoices = invoices_at(settings.until, views.invoices, views.changes)
-    lines = invoice_lines(invoices, views.payers, views.services, views.tags)
-    return reports.overdue_report(lines, settings.but(as_of=settings.until))
+    then = settings.but(as_of=settings.followed_until(until))
+    invoices = with_age(invoices_at(then.as_of, views.invoices, views.changes), then)
+    return reports.overdue_report(invoice_lines(invoices, views.payers, views.services, views.tags), then)
 
 
 def _weekly_versions(versions: DataFrame, settings: Settings) -> DataFrame:
@@ -119,31 +125,37 @@ def _weekly_versions(versions: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def overdue_week_over_week(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> DataFrame:
-    """For each later weekly run, the invoices that entered the overdue report, stayed on it or left, and how.
+def overdue_week_over_week(
+    spark: SparkSession, source: Source, settings: Settings = STANDARD, until: datetime | None = None
+) -> DataFrame:
+    """For each weekly run up to ``until``, the invoices that entered the overdue report, stayed on it or left, and how.
 
     Each run sees the changes committed by then. Those that left count with the amount they last had on it.
-    Versions that hold for the same weeks are summed first, so no invoice is copied for each week.
+    Versions that hold for the same weeks are summed first, so no invoice is copied for each week, and invoices that
+    never changed go straight to that sum.
     """
-    views = open_views(spark, source, INVOICES, CHANGES, PAYERS, SERVICES)
-    opening = opening_versions(views.invoices.where(rules.is_pending(settings)))
-    later = changed_versions(views.changes.where(committed_by(settings.until)))
-    versions = _weekly_versions(opening, settings).unionByName(_weekly_versions(later, settings))
+    views, until = open_views(spark, source, INVOICES, CHANGES, PAYERS, SERVICES), settings.followed_until(until)
+    weeks = (until - settings.as_of) // timedelta(weeks=1)
+    opening = _weekly_versions(opening_versions(views.invoices.where(rules.is_pending(settings))), settings)
+    seen = changed_versions(views.changes.where(committed_by(settings.as_of + timedelta(weeks=weeks))))
+    versions = with_match_flag(opening.unionByName(_weekly_versions(seen, settings)), seen, "id", "changed")
     versions = with_match_flag(versions, views.payers, "os_id", "known_payer")
     versions = with_match_flag(versions, views.services, "service_id", "known_service")
-    listed_week = F.when(F.col("known_payer") & F.col("known_service"), F.col("due_week"))
-    versions = versions.select("id", *COMMIT_ORDER, "week", "amount", "way_out", listed_week.alias("due_week"))
+    listed_week = F.when(F.col("known_payer") & F.col("known_service"), F.col("due_week")).alias("due_week")
+    versions = stage(versions.select("id", *COMMIT_ORDER, "week", "amount", "way_out", listed_week, "changed"))
 
     # Only an invoice's last version of each week reaches this window, however often it changed.
     timeline = Window.partitionBy("id").orderBy("week")
     neighbours = {
-        "last_week": F.coalesce(F.lead("week").over(timeline) - 1, F.lit(settings.follow_weeks)),
+        "last_week": F.coalesce(F.lead("week").over(timeline) - 1, F.lit(weeks)),
         "earlier_due_week": F.lag("due_week").over(timeline),
         "earlier_amount": F.lag("amount").over(timeline),
     }
+    unchanged = versions.where(~F.col("changed")).withColumn("last_week", F.lit(weeks))
     alike = (
-        latest(versions, "week")
+        latest(versions.where("changed"), "week")
         .withColumns(neighbours)
+        .unionByName(unchanged, allowMissingColumns=True)
         .groupBy("week", "last_week", "due_week", "earlier_due_week", "way_out")
         .agg(F.count("*").alias("invoices"), total().alias("amount"), total("earlier_amount").alias("earlier_amount"))
     )

@@ -79,7 +79,66 @@ def test_history_ignores_spelling_and_restarts_after_a_delete(spark, books, outp
         (1, 4, "PENDIENTE", march[7], None),
         (2, 1, None, None, None),
     ]
-    assert rows_of(changes.bounced_payments(spark, source)) == [(1, march[4], march[5], march[6])]
+    assert rows_of(changes.bounced_payments(spark, source)) == [
+        (1, "A-1", 1, "Norte", 100, march[4], march[5], march[6])
+    ]
+
+
+def test_a_bounce_names_the_payer_and_amount_as_last_collected(spark, books):
+    log = [
+        change(1, "2026-03-03", paid(1, None, None, os_id=2, amount=80)),
+        change(2, "2026-03-04", invoice(1, amount=999)),
+        change(3, "2026-03-03", invoice(2, status="ANULADA")),
+        change(4, "2026-03-04", invoice(2)),
+    ]
+    source = books(invoices=[paid(1, None, None), paid(2, None, None)], changes=log)
+    bounces = changes.bounced_payments(spark, source)
+    assert rows_of(bounces) == [(1, "A-1", 2, "Sur", 80, None, datetime(2026, 3, 4), None)]
+
+
+def test_report_as_of_an_instant_has_the_statuses_and_ages_of_that_instant(spark, books):
+    log = [change(1, "2026-03-09 11:00:00", paid(1, None, None)), deletion(2, "2026-03-09 11:00:01", 2)]
+    opening = [invoice(1), invoice(2), invoice(3, issued="2026-01-22"), invoice(4, issued="2026-01-23")]
+    report = changes.overdue_invoices_as_of(spark, books(invoices=opening, changes=log), until=datetime(2026, 3, 9, 11))
+    assert rows_of(report, "invoice_no", "age_days") == [("A-2", 281), ("A-3", 46)]
+
+
+def test_trail_compares_each_change_with_the_row_just_before_it(spark, books, output):
+    bare = {"id": 2, "notes": ""}
+    log = [
+        change(2, "2026-03-03", invoice(1, amount="-0.5", sent="hoy")),
+        change(1, "2026-03-03", invoice(1, sent="hoy")),
+        change(3, "2026-03-04", bare, operation="I"),
+        deletion(4, "2026-03-05", 2),
+        change(5, "2026-03-06", invoice(2)),
+    ]
+    changes.invoice_edit_trail(spark, books(invoices=[invoice(1, sent="")], changes=log + log), output.path)
+    assert rows_of(read_table(output / "edit_trail").drop("id", "changed_ts")) == [
+        (1, "fec_envio_os", "", "hoy", False, False),
+        (2, "imptotal", "100.00", "-0.50", False, True),
+        (4, "factura_obs", "", None, True, False),
+    ]
+
+
+def test_rollforward_books_every_kind_of_movement(spark, books):
+    log = [
+        change(1, "2026-03-31 23:59:59", invoice(1, os_id=2, amount=130)),
+        change(2, "2026-04-01 00:00:00", paid(1, None, None, amount=5)),
+        change(3, "2026-04-02", invoice(1, os_id=None, amount=7)),
+        deletion(4, "2026-03-05", 2),
+        change(5, "2026-03-06", invoice(2, amount=20)),
+        change(6, "2026-05-01", invoice(3, amount=1000)),
+    ]
+    source = books(invoices=[invoice(1), invoice(2, amount=50), invoice(4, amount=None)], changes=log + log)
+    march, april = date(2026, 3, 1), date(2026, 4, 1)
+    assert rows_of(changes.receivables_rollforward(spark, source, until=datetime(2026, 4, 9))) == [
+        (None, march, 0, 0, 0, 0, 0, 0, 0, 0),
+        (None, april, 0, 0, 7, 0, 0, 0, 0, 7),
+        (1, march, 150, 20, 0, 0, -50, -100, 0, 20),
+        (1, april, 20, 0, 0, 0, 0, 0, 0, 20),
+        (2, march, 0, 0, 0, 0, 0, 100, 30, 130),
+        (2, april, 130, 0, 0, -130, 0, 0, 0, 0),
+    ]
 
 
 def test_a_run_sees_changes_committed_up_to_its_instant(spark, books):

@@ -1,7 +1,7 @@
 """The command line."""
 
 import json
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -31,6 +31,22 @@ def test_a_jobs_own_parameters_are_options(books, output):
     assert rows_of(result_of(output, "aging_by_payer", "2025-06-21"), "band") == [("11-30",)]
 
 
+@pytest.mark.parametrize(
+    "job, ages",
+    [
+        ("overdue_invoices_as_of", []),
+        ("overdue_week_over_week", []),
+        ("stream_overdue_alerts", []),
+        ("pending_report_incremental", [8]),
+    ],
+)
+def test_nothing_is_reported_for_the_future(books, output, job, ages):
+    today = datetime.now().date()
+    source, as_of = books(invoices=[invoice(1, issued=str(today - timedelta(8)))]), today - timedelta(7)
+    assert main([job, "--source", source, "--output", output.path, "--as-of", str(as_of)]) == 0
+    assert [row.age_days for row in result_of(output, job, as_of).collect()] == ages
+
+
 def test_stream_follows_a_feed(books, output, tmp_path):
     write_rows(tmp_path / "feed" / "first.parquet", CHANGES, 2 * [change(1, "2026-03-03", invoice(1))])
     arguments = ["--source", books(), "--output", output.path, "--as-of", "2026-03-09"]
