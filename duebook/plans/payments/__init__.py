@@ -1,5 +1,6 @@
 """How payers pay. Windows here run over counts per payer and day, never over a payer's invoices."""
 
+from duebook.plans.payments.inflation import late_payment_cost
 from duebook.plans.payments.punctuality import collected_late, payer_scorecard, payer_slowdown
 from duebook.plans.payments.timing import (
     approx_days_to_pay_quantiles,
@@ -15,6 +16,7 @@ __all__ = [
     "collection_cohorts",
     "days_to_pay_percentiles",
     "dispatch_delays",
+    "late_payment_cost",
     "payer_scorecard",
     "payer_slowdown",
     "payment_survival_curve",

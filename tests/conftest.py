@@ -47,6 +47,8 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture(scope="session")
 def sample_books() -> str:
     """Three years of realistic, dirty books: about 25,000 invoices."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -9,14 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from duebook.definitions import sql_definition, with_shared_terms
-from duebook.sources.schemas import ALL_VIEWS
 
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
-        for view in ALL_VIEWS:
-            path = Path(folder) / f"{view.name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(view.name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

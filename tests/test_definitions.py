@@ -10,6 +10,7 @@ from tests.support.compare import assert_as_defined
 from tests.support.together import started_together
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
+NEED_MORE_THAN_VIEWS = {"database_snapshot", "snapshot_reconciliation"}
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def test_job_matches_its_definition(on_source, source, name):
     assert_as_defined(JOBS[name], rows, source)
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job is not weekly.database_snapshot])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_MORE_THAN_VIEWS])
 def test_job_copes_with_empty_views(on_empty, empty, name):
     rows = on_empty[name].result()
     if name in DEFINED:

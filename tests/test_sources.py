@@ -1,6 +1,7 @@
 """Reading the views from files, a catalog and a database, and checking them before a run."""
 
 import uuid
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 
 from duebook import STANDARD, Database, SourceError, Views
 from duebook.plans import quality, steps, weekly
-from duebook.sinks.attempts import read_table
+from duebook.sinks.attempts import Attempts, read_table
+from duebook.sources.conversion import Conversion
 from duebook.sources.jdbc import Snapshots
-from duebook.sources.schemas import ALL_VIEWS, ASSIGNMENTS, INVOICES, TAGS, WEEKLY_VIEWS
-from tests.support.books import invoice
+from duebook.sources.schemas import ALL_VIEWS, AMOUNT, ASSIGNMENTS, CODE, INVOICES, SERVICES, TAGS, WEEKLY_VIEWS
+from tests.support.books import assignment, invoice, tags_of
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 
+STATE = "prestacion_estado"
+
 
 @pytest.fixture
 def frames(spark, books) -> dict:
@@ -72,6 +76,112 @@ def test_snapshot_loses_and_doubles_nothing(spark, awkward, database, output):
         assert_same_rows(snapshot.raw(view), Views.from_folder(spark, awkward).raw(view))
 
 
+def database_of(spark, view, rows) -> Database:
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    rows.write.jdbc(f"{url};create=true", view.name)
+    return Database(url)
+
+
+@pytest.mark.usefixtures("database")
+def test_connections_share_the_rows_despite_far_off_ids_nulls_and_a_hot_key(spark, books):
+    ids = [*range(1000), -(2**63), 2**63 - 1, 10**12, *[None] * 1000, *[7] * 1000]
+    days = (f"{2000 + number % 23}-{1 + number % 12:02d}-01" for number in range(len(ids)))
+    rows = Views.from_folder(spark, books(assignments=map(assignment, ids, days))).raw(ASSIGNMENTS)
+    extracted = database_of(spark, ASSIGNMENTS, rows).read(spark, ASSIGNMENTS)
+    shares = [count for _, count in extracted.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 8 and max(shares) <= 1.5 * len(ids) / 8
+    assert_same_rows(extracted, rows)
+
+
+def test_no_snapshot_is_kept_of_a_view_that_changed_while_it_was_read(spark, database, output, monkeypatch):
+    def read_after_an_insert(self, spark, view):
+        return read(self, spark, view).unionAll(read(self, spark, view).limit(1))
+
+    read = Database.read
+    monkeypatch.setattr(Database, "read", read_after_an_insert)
+    with pytest.raises(SourceError, match="changed while it was read"):
+        Snapshots(output).take(database, STANDARD.run_date, [TAGS])
+    with pytest.raises(SourceError, match="no complete snapshot"):
+        Snapshots(output).open(STANDARD.run_date)
+
+
+@pytest.mark.parametrize(
+    "found, wanted, outcomes",
+    [
+        ("double", AMOUNT, {"0.1": "0.10", "-19.99": "-19.99", "0.125": None, "1e16": None, "NaN": None, "inf": None}),
+        ("double", AMOUNT, {"1234567890123456.8": "1234567890123456.80", "0.30000000000000004": None, "1e-9": None}),
+        ("float", AMOUNT, {"0.1": "0.10", "1234.56": "1234.56", "0.001": None}),
+        ("decimal(38,20)", AMOUNT, {"1.5": "1.50", "1.50000000000000000001": None, "10000000000000000": None}),
+        ("boolean", CODE, {"true": "1", "false": "0"}),
+        ("bigint", CODE, {"2147483647": "2147483647", "2147483648": None}),
+        ("double", CODE, {"1.0": "1", "1.5": None}),
+    ],
+)
+def test_a_number_converts_only_if_it_stays_the_same(spark, found, wanted, outcomes):
+    texts = spark.range(1).select(F.explode(F.lit([*outcomes, None])).alias("text"))
+    rows = texts.withColumn("number", F.col("text").cast(found))
+    conversion = Conversion.of(rows.number, rows.schema["number"].dataType, wanted)
+    converted = rows.select("text", conversion.value.cast("string"), conversion.refused).collect()
+    assert converted == [*((text, value, value is None) for text, value in outcomes.items()), (None, None, False)]
+
+
+@pytest.mark.parametrize("amount_type", ["double", "decimal(19,4)"])
+def test_weekly_run_converts_other_types_and_stops_at_a_value_that_would_change(spark, frames, output, amount_type):
+    def run(amount: str):
+        frames[INVOICES.name] = frames[INVOICES.name].withColumn("imptotal", F.lit(amount).cast(amount_type))
+        return weekly.weekly_run(spark, Views.from_frames(spark, frames), output=output.path)
+
+    frames[SERVICES.name] = frames[SERVICES.name].withColumn("prestacion_estado", F.lit(True))
+    with pytest.raises(SourceError, match="imptotal has a value that would change"):
+        run("19.995")
+    assert not output.exists()
+    assert rows_of(run("19.99"), "overdue", "unstaffed") == [(1, 1)]
+
+
+@pytest.mark.usefixtures("database")
+def test_a_database_read_converts_in_the_same_way(spark, frames, output):
+    def extract(amount: float):
+        database = database_of(spark, INVOICES, frames[INVOICES.name].withColumn("imptotal", F.lit(amount)))
+        return Snapshots(output).take(database, STANDARD.run_date, [INVOICES])
+
+    assert rows_of(extract(19.99).invoices, "amount") == [(Decimal("19.99"),)]
+    with pytest.raises(SourceError, match="would change"):
+        extract(19.995)
+
+
+def test_intake_stores_an_accepted_view_and_only_quarantines_a_refused_one(spark, frames, output):
+    def stored(delivery: str):
+        return Attempts(output / "intake" / delivery / "run_date=2026-03-02").newest().folder
+
+    frames[INVOICES.name] = frames[INVOICES.name].withColumn("imptotal", F.explode(F.lit([2.5, 0.125, None])))
+    original, frames[SERVICES.name] = frames[SERVICES.name], frames[SERVICES.name].withColumn(STATE, F.lit(True))
+    figures = quality.source_type_conformance(spark, Views.from_frames(spark, frames), output=output.path)
+    assert rows_of(figures) == [("amounts", 3, 1, 1, 2.5, False), ("states", 1, 0, 0, 1, True)]
+    assert [child.name for child in stored("amounts").children()] == ["quarantine", "verdict"]
+    quarantined = spark.read.parquet((stored("amounts") / "quarantine").path)
+    assert rows_of(quarantined, "imptotal", "refused_column") == [(0.125, "imptotal")]
+    assert_same_rows(spark.read.parquet((stored("states") / f"{SERVICES.name}.parquet").path), original)
+
+
+def test_snapshot_with_equal_counts_but_other_rows_is_refused_until_a_check_passes(spark, books):
+    rows = {"invoices": [invoice(1), invoice(2, notes="")], "tags": tags_of(None, "a", "a", "b")}
+    snapshot, altered = books(**rows), books(invoices=[invoice(1), invoice(2)], tags=tags_of(None, "a", "A", "b"))
+    differences = quality.snapshot_reconciliation(spark, altered, snapshot)
+    assert rows_of(differences) == [(INVOICES.name, 2, 1, 1, 1, 1), (TAGS.name, None, 3, 3, 1, 1)]
+    verdicts = spark.read.parquet((Views.from_folder(spark, snapshot).reconciliations.newest().folder / "views").path)
+    assert rows_of(verdicts.where("NOT agrees").drop("agrees")) == [(INVOICES.name, 2, 2), (TAGS.name, 3, 3)]
+    with pytest.raises(SourceError, match="differs from its source"):
+        weekly.weekly_run(spark, snapshot)
+    assert quality.snapshot_reconciliation(spark, books(**rows), snapshot).count() == 0
+    assert weekly.weekly_run(spark, snapshot).first().publish
+
+
+def test_snapshot_agrees_with_its_database(spark, database, output):
+    Snapshots(output).take(database, STANDARD.run_date)
+    snapshot = Attempts(output / "snapshot_date=2026-03-02").newest().folder
+    assert quality.snapshot_reconciliation(spark, database, snapshot.path).count() == 0
+
+
 def test_weekly_run_reads_a_database(spark, awkward, database):
     assert_as_defined(weekly.weekly_run, weekly.weekly_run(spark, database), awkward)
 
