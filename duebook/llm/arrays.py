@@ -1,11 +1,12 @@
 """Small numpy helpers for many sequences that lie end to end in one array."""
 
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
+_USUAL_LENGTH = 2**19
 
 
 def bounds_of(lengths) -> np.ndarray:
@@ -44,16 +45,21 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-@lru_cache(maxsize=4)
-def _powers(bits: int) -> tuple[np.ndarray, ...]:
-    return tuple(np.cumprod(np.full(2**bits, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
+def _powers(count: int) -> tuple[np.ndarray, ...]:
+    """The first powers of the base, and those of its inverse."""
+    return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
+
+
+@cache
+def _usual_powers() -> tuple[np.ndarray, ...]:
+    return _powers(_USUAL_LENGTH)
 
 
 class RollingHash:
     """Karp-Rabin hashes of any stretch of a sequence, each in constant time. Equal stretches hash alike anywhere."""
 
     def __init__(self, values: np.ndarray):
-        powers, self._inverses = _powers(len(values).bit_length())
+        powers, self._inverses = _usual_powers() if len(values) < _USUAL_LENGTH else _powers(len(values) + 1)
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum((values + 1) * powers[: len(values)], out=self._sums[1:])
 

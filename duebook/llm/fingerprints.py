@@ -93,7 +93,7 @@ def compare_texts(rows: DataFrame, others: Mapping[str, str], winnowing: Winnowi
     """
     added = {"fingerprint": "string"} | {f"{name}_fingerprint": "string" for name in others}
     added |= {f"near_{name}": "double" for name in others}
-    # Arrow functions can't take every column name, so the kept columns travel as one record.
+    # Arrow functions can't take every column name, so the kept columns travel as one record, which is never empty.
     names = rows.drop("text", *others.values(), *added).columns
     record = F.struct(F.lit(0).alias("text"), *(f"`{name.replace('`', '``')}`" for name in names))
     compared = (F.col(column).cast("string").alias(f"text_{name}") for name, column in others.items())

@@ -149,7 +149,12 @@ def find_cues(chunks: Sequence[tuple[list[str], np.ndarray]]) -> np.ndarray:
 
     The test is repeated on the toxic texts that have no cue yet, among which those of a rarer language stand out.
     """
-    text, features = _uses([own for chunk in chunks for own in compress(*chunk)])
+    in_toxic, numbered = [_uses([])], 0
+    for texts, toxic in chunks:
+        text, features = _uses(list(compress(texts, toxic)))
+        in_toxic.append((text + numbered, features))
+        numbered += len(texts)
+    text, features = map(np.concatenate, zip(*in_toxic))
     tried, feature = np.unique(features, return_inverse=True)
     in_clean, all_clean, is_cue = np.zeros(len(tried)), 1, np.zeros(len(tried), bool)
     for texts, toxic in chunks:
