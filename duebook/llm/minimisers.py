@@ -4,11 +4,15 @@ A window's *minimiser* is its run of ``seed_words`` words with the smallest hash
 alone, so equal windows share it, at the same place. A *run* is a longest series of consecutive windows with the
 same minimiser, and its *piece* is the words that they cover.
 
+A minimiser with too many different pieces for one task is lengthened: its pieces are divided by where the minimiser
+lies in the window, and each share is grouped anew by all the words that its windows have in common.
+
 Only first occurrences are ever reported back to the documents. A window that was sent and is not heard of again
 is a later copy, so a passage that a third of the corpus shares costs one row on the way back.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +25,8 @@ from duebook.llm.arrays import RollingHash, changes, stretches, window_minima
 from duebook.llm.documents import KEY, KEY_SCHEMA, keyed_texts
 from duebook.llm.words import Characters, Words
 from duebook.llm.workers import Columns, map_partitions, map_texts, whole_groups
-from duebook.operators.joins import lookup
+from duebook.operators.columns import computed_once
+from duebook.operators.joins import lookup, union_all
 from duebook.sinks.scratch import stage, staged
 
 # What a window is: the only one with its words, the first of several, or a later one.
@@ -38,7 +43,7 @@ class Sampling:
     Attributes:
         window_words: The length of a window.
         seed_words: The length of a minimiser. Longer ones repeat less by chance but make more pieces.
-        crowd: The most runs of one minimiser that a task compares. Beyond it they are spread window by window.
+        crowd: The most different pieces that one group may have. A larger one is divided.
     """
 
     window_words: int
@@ -75,13 +80,13 @@ def marked_texts(docs: DataFrame, sampling: Sampling, compare: Comparison) -> Da
     """Each row's ``doc_id`` and ``text``, with the ``marks`` that :func:`window_states` reads."""
     texts = keyed_texts(docs)
     shared = _shared_runs(texts, sampling)
-    with staged(_distinct_pieces(texts, shared, sampling)) as pieces:
-        compared = _compare_buckets(pieces.where(~F.col("crowded")), sampling, compare)
-        firsts = stage(compared.unionByName(_spread_crowds(pieces.where("crowded"), sampling)))
+    with ExitStack() as scratch:
+        pieces = _uncrowded(_pieces(texts, shared, sampling), sampling, scratch)
+        firsts = stage(_compare_buckets(pieces, sampling, compare))
     sent = shared.select(*KEY, F.inline("runs")).select(*_PLACE, "windows", F.lit(LATER).cast("byte").alias("state"))
     mark = F.struct("state", "start", "windows")
     marks = sent.unionByName(firsts).groupBy(*KEY).agg(F.sort_array(F.collect_list(mark), False).alias("marks"))
-    return texts.join(marks, list(KEY), "left").select("doc_id", "text", "marks")
+    return lookup(texts, marks, KEY, "left").select("doc_id", "text", "marks")
 
 
 def window_states(words: Words, marks: pa.ListArray) -> np.ndarray:
@@ -133,7 +138,7 @@ def _shared_runs(texts: DataFrame, sampling: Sampling) -> DataFrame:
     schema = f"{KEY_SCHEMA}, minimiser long, start int, windows int, seed int"
     with staged(map_texts(texts, lambda rows, chunk: _runs(rows, chunk, sampling), schema)) as runs:
         repeated = runs.groupBy("minimiser").count().where(F.col("count") > 1)
-        run = F.struct("minimiser", "start", "windows", "seed", (F.col("count") > sampling.crowd).alias("crowded"))
+        run = F.struct("minimiser", "start", "windows", "seed")
         return stage(lookup(runs, repeated, "minimiser").groupBy(*KEY).agg(F.collect_set(run).alias("runs")))
 
 
@@ -149,15 +154,60 @@ def _pack(rows: pa.RecordBatch, texts: list[str], window_words: int) -> Columns:
     }
 
 
-def _distinct_pieces(texts: DataFrame, shared: DataFrame, sampling: Sampling) -> DataFrame:
-    """Each piece once, with its first place and its ``copies``. Copies are folded before they are shuffled."""
-    schema = f"{KEY_SCHEMA}, start int, minimiser long, seed int, crowded boolean, piece string"
+def _pieces(texts: DataFrame, shared: DataFrame, sampling: Sampling) -> DataFrame:
+    schema = f"{KEY_SCHEMA}, start int, minimiser long, seed int, piece string"
     pieces = map_texts(texts.join(shared, list(KEY)), lambda *chunk: _pack(*chunk, sampling.window_words), schema)
-    content = ("minimiser", "seed", "crowded", "piece")
-    folded = pieces.groupBy(*content).agg(F.min(F.struct(*_PLACE)).alias("place"), F.count("*").alias("copies"))
+    return pieces.withColumn("copies", F.lit(1))
+
+
+def _folded(pieces: DataFrame) -> DataFrame:
+    """Each piece once, with its first place and all its ``copies``. They are folded before they are shuffled."""
+    content = ("minimiser", "seed", "piece")
+    folded = pieces.groupBy(*content).agg(F.min(F.struct(*_PLACE)).alias("place"), F.sum("copies").alias("copies"))
     return folded.select(*content, "place.*", "copies")
 
 
+def _uncrowded(pieces: DataFrame, sampling: Sampling, scratch: ExitStack) -> DataFrame:
+    """The same windows in distinct pieces, of which no ``minimiser`` has more than the crowd limit.
+
+    Each pass divides the crowds into shares a quarter as wide. A share of one window is a single piece.
+    """
+    settled, span = [], sampling.window_words - sampling.seed_words + 1
+    pieces = scratch.enter_context(staged(_folded(pieces)))
+    while span > 1:
+        sizes = pieces.groupBy("minimiser").count()
+        crowds = scratch.enter_context(staged(sizes.where(F.col("count") > sampling.crowd)))
+        if crowds.isEmpty():
+            break
+        settled.append(pieces.join(crowds, "minimiser", "left_anti"))
+        span = -(-span // 4)
+        divided = _divided(pieces.join(crowds, "minimiser", "left_semi"), sampling, span)
+        pieces = scratch.enter_context(staged(_folded(divided)))
+    return union_all([*settled, pieces])
+
+
+def _divided(pieces: DataFrame, sampling: Sampling, span: int) -> DataFrame:
+    """Cut pieces so that, in the windows of each, the words before the minimiser number the same to within ``span``."""
+    words, seed, fewest, width = F.col("words"), F.col("seed"), F.col("fewest"), sampling.window_words
+    in_last_window = seed - (F.size(words) - width)
+    shares = F.sequence(in_last_window - in_last_window % span, seed, F.lit(span))
+    most = F.least(fewest + span - 1, F.lit(width - sampling.seed_words))
+    in_first, in_last = F.least(most, seed), F.greatest(fewest, in_last_window)
+    common = F.slice(words, seed - fewest + 1, width - (most - fewest))
+    return (
+        computed_once(pieces, {"words": F.split("piece", " ")})
+        .withColumn("fewest", F.explode(shares))
+        .select(
+            *KEY,
+            "copies",
+            (F.col("start") + seed - in_first).alias("start"),
+            F.xxhash64(fewest, common).alias("minimiser"),
+            in_first.alias("seed"),
+            F.array_join(F.slice(words, seed - in_first + 1, width + in_first - in_last), " ").alias("piece"),
+        )
+    )
+
+
 def _first_occurrences(pieces: pa.Table, window_words: int, compare: Comparison) -> Columns:
     pieces = pieces.sort_by([(name, "ascending") for name in _PLACE])
     words = pc.split_pattern(pieces["piece"].combine_chunks(), " ")
@@ -182,16 +232,3 @@ def _compare_buckets(pieces: DataFrame, sampling: Sampling, compare: Comparison)
             yield _first_occurrences(bucket, sampling.window_words, compare)
 
     return map_partitions(pieces.repartition("minimiser").sortWithinPartitions("minimiser"), work, _MARKS)
-
-
-def _spread_crowds(pieces: DataFrame, sampling: Sampling) -> DataFrame:
-    """The same marks for minimisers that are too common for one task: each of their windows is its own group."""
-    words, offset, width = F.col("words"), F.col("offset"), sampling.window_words
-    windows = pieces.select(*_PLACE, "copies", F.explode(F.array(F.split("piece", " "))).alias("words")).select(
-        "*", F.explode(F.sequence(F.lit(0), F.size(words) - width)).alias("offset")
-    )
-    content = F.unhex(F.sha2(F.array_join(F.slice(words, offset + 1, width), " "), 256))
-    place = F.struct(*KEY, (F.col("start") + offset).alias("start"))
-    state = F.when(F.sum("copies") > 1, FIRST).otherwise(ONLY).cast("byte")
-    counted = windows.groupBy(content).agg(F.min(place).alias("place"), state.alias("state"))
-    return counted.select("place.*", F.lit(1).alias("windows"), "state")
