@@ -128,7 +128,8 @@ def _plan(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
     taken = copies.where(offset + size / 2 <= F.col("target")).withColumns(
         {"block": _quotient(offset, F.lit(recipe.block_words)), "order": F.xxhash64(seed, "number", offset)}
     )
-    return rows, taken.join(deal_blocks(sources, recipe), ["number", "block"])
+    # The planner takes the tree for as small as its root, and would broadcast it unless it is staged.
+    return rows, taken.join(stage(deal_blocks(sources, recipe)), ["number", "block"])
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
