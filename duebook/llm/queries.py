@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm.decontamination import find_leaks
+from duebook.llm.fingerprints import with_fingerprints
 from duebook.llm.jaccard import similarity_classes
 from duebook.llm.learning import in_fold
 from duebook.llm.mixing import mix_report
@@ -55,6 +56,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_report(read_table(spark, folder, "documents"))
 
 
+def document_prints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's winnowed hashes with their positions."""
+    return with_fingerprints(_texts(spark, folder)).drop("text")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its matches of each pattern and their digest, and all its ``kind:start:end`` spans."""
 
@@ -117,3 +123,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def _verdict(holdout: tuple[int, int], threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", in_fold(*holdout).alias("held_out"), "score", predicted.alias("predicted")]
+
+
+QUERIES = (
+    repeated_passages,
+    repeated_windows,
+    near_duplicate_classes,
+    document_prints,
+    benchmark_leaks,
+    secret_spans,
+    token_lengths,
+    quality_scores,
+    toxicity_scores,
+    source_mix,
+)

@@ -71,7 +71,7 @@ class ToxicityModel:
         toxic = np.concatenate([np.empty(0, bool), *(toxic for _, toxic in chunks)])
         return cls(chain, fit_logistic(np.concatenate(summaries), softened(toxic)))
 
-    def judge(self, texts: list[str]) -> Columns:
+    def assess(self, texts: list[str]) -> Columns:
         """Each text's ``score``, and its ``spans``: the stretches of words that are more likely inside than not."""
         words, inside = _tagged_by(self.chain, texts)
         flagged = np.flatnonzero(inside > 0.5)
@@ -91,7 +91,7 @@ class ToxicityModel:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         schema = "score double, spans array<struct<start: long, end: long, chance: double>>"
-        return with_text_columns(docs, lambda texts: shared.value.judge(texts), schema)
+        return with_text_columns(docs, lambda texts: shared.value.assess(texts), schema)
 
 
 def _describe(texts: list[str]) -> tuple[Words, np.ndarray, np.ndarray]:
