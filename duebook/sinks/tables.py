@@ -74,9 +74,8 @@ class TableSet:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._markers = Attempts(folder / STEPS)
-        newest = self._markers.newest()
-        self._newest = newest
-        self._state = newest.contents() if newest else {"labels_used": 0, "notes": {}, "tables": {}}
+        self._newest = self._markers.newest()
+        self._state = self._newest.contents() if self._newest else {"labels_used": 0, "notes": {}, "tables": {}}
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._state["tables"]
