@@ -3,8 +3,11 @@
     spark-submit corpus_pipeline.py FOLDER OUTPUT
 
 ``FOLDER`` holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage gets all that the one
-before kept, and its result is written as Parquet before the next begins. The first four keep the columns that they
-are given. Every stage turns an empty table into an empty table.
+before kept, and its result is written as Parquet before the next begins.
+
+Every stage reads texts of any length whole, takes a null text as empty and a null id or source as one more value, and
+turns an empty table into an empty table. Other columns pass through, null or not and whatever their names, except that
+the last stage replaces ``shard``, ``position`` and ``repeat``. Repeated rows are treated alike, except by the second.
 """
 
 import argparse
@@ -18,7 +21,7 @@ from duebook.sinks.scratch import Passes
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. A null text is judged as the empty one, and repeated rows alike."""
+    """Drop what the quality classifier rejects. A score equal to the threshold stays."""
     model = llm.QualityModel.fit(docs, training_labels(spark, sf_dir, QUALITY_HOLDOUT))
     return model.keep(docs, QUALITY_THRESHOLD)
 
