@@ -25,7 +25,7 @@ from duebook.llm.shingles import Shingling, size_class_of
 from duebook.llm.workers import Columns, map_partitions, map_texts, text_chunks, whole_groups
 from duebook.operators.graphs import connected_components
 from duebook.operators.joins import lookup
-from duebook.sinks.scratch import stage, staged
+from duebook.sinks.scratch import Passes, stage, staged
 
 # About this many shingles make a tile, and a cell holds one or two tiles.
 TILE_SHINGLES = 400_000
@@ -94,7 +94,7 @@ class _Search:
 
     @classmethod
     def over(cls, docs: DataFrame, shingling: Shingling, tile_shingles: int) -> "_Search":
-        texts = keyed_texts(docs)
+        texts, passes = keyed_texts(docs), Passes()
         schema = f"{KEY_SCHEMA}, doc_id long, n_shingles long, digest binary, signatures array<long>"
         sketched = map_texts(texts, lambda *chunk: _sketch(*chunk, shingling), schema)
         with staged(sketched.withColumn("serial", F.monotonically_increasing_id())) as sketches:
@@ -102,8 +102,9 @@ class _Search:
             rows = stage(lookup(sketches.drop("signatures"), nodes, "digest").drop("digest"))
             firsts = rows.where(F.col("serial") == F.col("node"))
             own = sketches.select("serial", "signatures").join(firsts.select("serial", "node"), "serial")
-            with staged(own.select("node", F.explode("signatures").alias("signature"))) as all_signatures:
-                signatures = _rare_shared(all_signatures, shingling)
+            all_signatures = passes.store(own.select("node", F.explode("signatures").alias("signature")))
+        with staged(all_signatures.groupBy("signature").count().where(F.col("count") > 1)) as shared:
+            signatures = passes.store(_without_commonest(all_signatures.join(shared, "signature"), shingling))
         wanted = firsts.join(signatures.select("node").distinct(), "node").select(*KEY, "node", "n_shingles")
         weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
         found = with_findings(docs.select("doc_id", "text"), wanted, "inner", once=True)
@@ -191,13 +192,12 @@ def _sketch(rows: pa.RecordBatch, texts: list[str], shingling: Shingling) -> Col
     }
 
 
-def _rare_shared(signatures: DataFrame, shingling: Shingling) -> DataFrame:
-    """The signatures that several nodes hold, less the commonest ones of each node, which it has to spare."""
+def _without_commonest(shared: DataFrame, shingling: Shingling) -> DataFrame:
+    """Signatures with the ``count`` of their holders, less the commonest of each node, which it has to spare."""
     signature = F.col("signature")
     commonest_first = Window.partitionBy("node", size_class_of(signature)).orderBy(F.desc("count"), signature)
-    with staged(signatures.groupBy("signature").count().where(F.col("count") > 1)) as shared:
-        ranked = signatures.join(shared, "signature").withColumn("rank", F.row_number().over(commonest_first))
-        return stage(ranked.where(F.col("rank") > shingling.spare(signature)).select("signature", "node"))
+    ranked = shared.withColumn("rank", F.row_number().over(commonest_first))
+    return ranked.where(F.col("rank") > shingling.spare(signature)).select("signature", "node")
 
 
 def _search_cells(rows: pa.Table, shingling: Shingling, spanning: bool) -> Columns:
