@@ -53,6 +53,10 @@ class Network:
             optimizer.descend(network.gradients(features[batch], labels[batch]))
         return network
 
+    @property
+    def is_constant(self) -> bool:
+        return not self.layers[2].any()
+
     def _forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         first, first_bias, second, second_bias = self.layers
         inputs = (features - self.centre) / self.scale
@@ -119,6 +123,11 @@ class QualityModel:
         return with_text_columns(docs, work, f"{column} double")
 
     def keep(self, docs: DataFrame, threshold: float) -> DataFrame:
-        """The rows that score ``threshold`` or more, with all their columns unchanged."""
+        """The rows that score ``threshold`` or more, with all their columns unchanged.
+
+        A model that lacked examples of either label can't tell texts apart, and rejects none.
+        """
+        if self.network.is_constant:
+            return docs
         scored = self.score(docs.selectExpr("text", "struct(*) AS whole_row"))
         return scored.where(scored.score >= threshold).select("whole_row.*")

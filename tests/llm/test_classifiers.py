@@ -67,6 +67,11 @@ def test_without_examples_every_text_scores_one_half(spark, model):
     assert all(0.5 < score < 0.8 for score, in rows_of(one_sided.score(docs), "score"))
 
 
+def test_a_model_without_labels_rejects_nothing(spark):
+    docs = corpus(spark, [(1, "some words"), (2, None)])
+    assert QualityModel.fit(docs, spark.createDataFrame([], LABELS)).keep(docs, 0.7).count() == 2
+
+
 def test_spans_point_at_offending_words_even_at_the_end_of_a_long_text(spark, models):
     text = "😀 " + " ".join(prose(Random(3), 70_000)) + " VROKZZ, snarg! an"
     spans = models["toxic"].score(corpus(spark, [(1, text)])).first().spans
