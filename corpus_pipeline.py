@@ -21,8 +21,9 @@ from duebook.sinks.scratch import Passes
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. A score equal to the threshold stays."""
-    model = llm.QualityModel.fit(docs, training_labels(spark, sf_dir, QUALITY_HOLDOUT))
+    """Drop what a classifier fitted to the folder's labelled corpus rejects. A score equal to the threshold stays."""
+    labels = training_labels(spark, sf_dir, QUALITY_HOLDOUT)
+    model = llm.QualityModel.fit(read_table(spark, sf_dir, "documents"), labels)
     return model.keep(docs, QUALITY_THRESHOLD)
 
 
