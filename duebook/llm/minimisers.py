@@ -83,7 +83,8 @@ def marked_texts(docs: DataFrame, sampling: Sampling, compare: Comparison) -> Da
     with ExitStack() as scratch:
         pieces = _uncrowded(_pieces(texts, shared, sampling), sampling, scratch)
         firsts = stage(_compare_buckets(pieces, sampling, compare))
-    sent = shared.select(*KEY, F.inline("runs")).select(*_PLACE, "windows", F.lit(LATER).cast("byte").alias("state"))
+    extent, later = (F.col("windows") * F.col("copies")).alias("windows"), F.lit(LATER).cast("byte").alias("state")
+    sent = shared.select(*KEY, F.inline("runs")).select(*_PLACE, extent, later)
     mark = F.struct("state", "start", "windows")
     marks = sent.unionByName(firsts).groupBy(*KEY).agg(F.sort_array(F.collect_list(mark), False).alias("marks"))
     return lookup(texts, marks, KEY, "left").select("doc_id", "text", "marks")
@@ -119,26 +120,33 @@ def cut_out(words: Words, removed: np.ndarray) -> Columns:
 
 
 def _runs(rows: pa.RecordBatch, texts: list[str], sampling: Sampling) -> Columns:
+    """Where a text stutters, each run has the piece of the one before. Those are listed once, with their ``copies``."""
     words = Characters(texts).words()
-    seeds = RollingHash(words.hashes()).sliding(sampling.seed_words)
+    rolling = RollingHash(words.hashes())
+    seeds = rolling.sliding(sampling.seed_words)
     text, first = words.windows(sampling.window_words)
     chosen = window_minima(seeds, sampling.window_words - sampling.seed_words + 1)[first]
     heads = np.flatnonzero(changes(chosen))
+    windows = np.diff(heads, append=len(chosen))
+    pieces = rolling.between(first[heads], first[heads] + windows + sampling.window_words - 1)
+    fresh = np.flatnonzero(changes(pieces) | changes(text[heads]))
+    listed = heads[fresh]
     return {
-        **{name: rows[name].take(text[heads]) for name in KEY},
-        "minimiser": seeds[chosen[heads]].view(np.int64),
-        "start": first[heads] - words.bounds[text[heads]],
-        "windows": np.diff(heads, append=len(chosen)),
-        "seed": chosen[heads] - first[heads],
+        **{name: rows[name].take(text[listed]) for name in KEY},
+        "minimiser": seeds[chosen[listed]].view(np.int64),
+        "start": first[listed] - words.bounds[text[listed]],
+        "windows": windows[fresh],
+        "seed": chosen[listed] - first[listed],
+        "copies": np.diff(fresh, append=len(heads)),
     }
 
 
 def _shared_runs(texts: DataFrame, sampling: Sampling) -> DataFrame:
     """For each document, the ``runs`` whose minimiser occurs again. The windows of the others can't repeat."""
-    schema = f"{KEY_SCHEMA}, minimiser long, start int, windows int, seed int"
+    schema = f"{KEY_SCHEMA}, minimiser long, start int, windows int, seed int, copies int"
     with staged(map_texts(texts, lambda rows, chunk: _runs(rows, chunk, sampling), schema)) as runs:
-        repeated = runs.groupBy("minimiser").count().where(F.col("count") > 1)
-        run = F.struct("minimiser", "start", "windows", "seed")
+        repeated = runs.groupBy("minimiser").agg(F.sum("copies").alias("count")).where(F.col("count") > 1)
+        run = F.struct("minimiser", "start", "windows", "seed", "copies")
         return stage(lookup(runs, repeated, "minimiser").groupBy(*KEY).agg(F.collect_set(run).alias("runs")))
 
 
@@ -155,9 +163,8 @@ def _pack(rows: pa.RecordBatch, texts: list[str], window_words: int) -> Columns:
 
 
 def _pieces(texts: DataFrame, shared: DataFrame, sampling: Sampling) -> DataFrame:
-    schema = f"{KEY_SCHEMA}, start int, minimiser long, seed int, piece string"
-    pieces = map_texts(texts.join(shared, list(KEY)), lambda *chunk: _pack(*chunk, sampling.window_words), schema)
-    return pieces.withColumn("copies", F.lit(1))
+    schema = f"{KEY_SCHEMA}, start int, minimiser long, seed int, copies int, piece string"
+    return map_texts(texts.join(shared, list(KEY)), lambda *chunk: _pack(*chunk, sampling.window_words), schema)
 
 
 def _folded(pieces: DataFrame) -> DataFrame:

@@ -72,6 +72,12 @@ def test_a_passage_goes_from_fifty_words_on_and_the_text_around_it_is_untouched(
     ]
 
 
+def test_a_very_long_stutter_is_cut_without_a_piece_for_every_word(spark):
+    docs = corpus(spark, [(1, "start " + "word " * 2_000_000 + "end")])
+    assert rows_of(remove_repeated_windows(docs), "n_removed", "text") == [(2_000_000, "start  end")]
+    assert rows_of(remove_repeated_passages(docs), "n_removed", "text") == [(1_999_999, "start word  end")]
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_windows])
 def test_empty_corpus(spark, operator):
     assert operator(corpus(spark, [])).count() == 0
