@@ -2,8 +2,8 @@
 
 The :mod:`field <duebook.llm.crf>` learns from labelled words. Corpora are usually labelled by document only, so
 the words are labelled by distant supervision: a word of a toxic text is inside a span if it has a *cue*, a spelling
-or a stem that is far too typical of toxic texts to be chance. A document's marginals add up to its expected number
-of toxic words, and a logistic fit turns that and its length into its score.
+or a stem that is far too typical of toxic texts to be chance. A document's marginals add up to a soft count of its
+toxic words, and a logistic fit turns that and its length into its score.
 """
 
 from collections.abc import Sequence
@@ -117,8 +117,9 @@ def _tagged_by(chain: ChainModel, texts: list[str]) -> tuple[Words, np.ndarray]:
 
 
 def _summarise(words: Words, inside: np.ndarray) -> np.ndarray:
-    expected = np.bincount(owners_of(words.counts), inside, len(words.counts))
-    return np.column_stack([np.ones(len(expected)), np.log1p(expected), np.log1p(100 * expected / (words.counts + 10))])
+    """Marginals are squared, so that the faint chances of a long text's innocent words don't add up."""
+    toxic = np.bincount(owners_of(words.counts), inside**2, len(words.counts))
+    return np.column_stack([np.ones(len(toxic)), np.log1p(toxic), np.log1p(100 * toxic / (words.counts + 10))])
 
 
 def _without_near_copies(chunks: Sequence[tuple[list[str], np.ndarray]]) -> list[tuple[list[str], np.ndarray]]:

@@ -72,6 +72,10 @@ def test_a_model_without_labels_rejects_nothing(spark):
     assert QualityModel.fit(docs, spark.createDataFrame([], LABELS)).keep(docs, 0.7).count() == 2
 
 
+def test_length_alone_makes_no_text_toxic(models):
+    assert models["toxic"].assess([" ".join(prose(Random(4), 500_000))])["score"][0] < 0.1
+
+
 def test_spans_point_at_offending_words_even_at_the_end_of_a_long_text(spark, models):
     text = "😀 " + " ".join(prose(Random(3), 70_000)) + " VROKZZ, snarg! an"
     spans = models["toxic"].score(corpus(spark, [(1, text)])).first().spans
