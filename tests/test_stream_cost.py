@@ -1,5 +1,10 @@
 """A stream's batch reads what it touches, however much history lies beside it."""
 
+import json
+from collections.abc import Callable
+from functools import partial
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,13 +15,24 @@ from duebook.streaming.feeds import Feed
 from tests.support.books import change, invoice, paid, service, write_rows
 
 
-def rows_read_by_stage(spark) -> dict[int, int]:
-    """The rows that each of the session's latest stages read from storage."""
-    context, no_filter = spark.sparkContext._jsc.sc(), spark._jvm.java.util.ArrayList()
+def rows_read(spark, folder: Path, action: Callable[[], object]) -> int:
+    """The rows that the action's tasks read from storage, by an event log that is written to a new folder."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    folder.mkdir()
+    place = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, plain)
+    log.start()
     context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(no_filter, False, False, no_quantiles, no_filter).take(150)
-    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
 
 
 @pytest.mark.parametrize(
@@ -38,11 +54,11 @@ def test_rows_read_stay_level_with_ten_times_the_untouched_history(spark, books,
             source, view = books(), CHANGES
             old = (change(number, "2026-03-03", invoice(number, sent="hoy")) for number in ids)
             new = [change(history, "2026-03-04", paid(7, None, None))]
-        for name, rows in {"old": old, "new": new}.items():
-            write_rows(feed / f"{name}.parquet", view, rows)
-            last_stage = max(rows_read_by_stage(spark), default=-1)
-            job(spark, source, output=tmp_path / f"output-{history}", feed=Feed(str(feed)))
-        return sum(rows for stage, rows in rows_read_by_stage(spark).items() if stage > last_stage)
+        catch_up = partial(job, spark, source, output=tmp_path / f"output-{history}", feed=Feed(str(feed)))
+        write_rows(feed / "old.parquet", view, old)
+        catch_up()
+        write_rows(feed / "new.parquet", view, new)
+        return rows_read(spark, tmp_path / f"log-{history}", catch_up)
 
     assert 0 < cost_of_a_small_batch(100_000) <= 1.2 * cost_of_a_small_batch(10_000)
 
