@@ -4,6 +4,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from duebook.llm.learning import Adam, labelled_sample, log_loss, sigmoid, softened
@@ -105,9 +106,11 @@ class QualityModel:
             return {"lot": rows["lot"], "label": rows["label"], "pooled": pooled}
 
         sample = labelled_sample(docs, labels, label, max_examples)
-        examples = map_texts(sample, pool, "lot long, label int, pooled array<float>").toArrow().sort_by("lot")
-        features = examples["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        return cls(vectors, Network.fit(features, examples["label"].to_numpy()))
+        examples = map_texts(sample, pool, "lot long, label int, pooled array<float>")
+        network = Network.fit(*_in_lot_order(examples.toArrow(), width))
+        # Arrow would keep the collected examples' memory for as long as the job runs.
+        pa.default_memory_pool().release_unused()
+        return cls(vectors, network)
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
         """Add or replace ``column``: the chance that the text is good, from the whole text and nothing else.
@@ -131,3 +134,9 @@ class QualityModel:
             return docs
         scored = self.score(docs.selectExpr("text", "struct(*) AS whole_row"))
         return scored.where(scored.score >= threshold).select("whole_row.*")
+
+
+def _in_lot_order(examples: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pooled vectors and the labels, in an order that doesn't depend on the partitions."""
+    order = np.argsort(examples["lot"].to_numpy())
+    return pc.list_flatten(examples["pooled"]).to_numpy().reshape(-1, width)[order], examples["label"].to_numpy()[order]

@@ -64,10 +64,11 @@ class WordVectors:
             yield {"row": used, "sums": pa.FixedSizeListArray.from_arrays(sums[used].ravel(), DIMENSIONS)}
 
         partial = map_partitions(docs.select(F.col("text").cast("string")), context_sums, "row int, sums array<int>")
-        totals = partial.repartition("row").groupBy("row").agg(*(F.sum(F.col("sums")[n]) for n in range(DIMENSIONS)))
-        rows, *columns = (column.to_numpy() for column in totals.toArrow().columns)
+        sums = (F.sum(F.col("sums")[place]).cast("float") for place in range(DIMENSIONS))
+        totals = partial.repartition("row").groupBy("row").agg(F.array(*sums).alias("sums"))
         table = np.zeros((2**table_bits, DIMENSIONS), np.float32)
-        table[rows] = np.column_stack(columns)
+        for batch in totals.toArrow().to_batches():
+            table[batch["row"].to_numpy()] = batch["sums"].flatten().to_numpy().reshape(-1, DIMENSIONS)
         return cls(table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1))
 
     def pool(self, texts: list[str]) -> np.ndarray:
