@@ -4,7 +4,10 @@ A text's *template* is its lower-cased words with a typed placeholder for each *
 or a unit. Windows of the templates are hashed and joined. Matching windows that lie in line make a stretch, which
 counts if it is long enough and its slots are consistent: a value that the item repeats is repeated in the document
 too, and different values stay different. Windows of the plain words are joined as well, so that a copy in another
-case, whose names can't be told, is still found. Punctuation and spacing never matter.
+case, whose names can't be told, is still found.
+
+Every text is read twice. Word by word, punctuation and spacing never matter. Phrase by phrase, a name or a quantity of
+several words is one slot, so that "Bob" may become "Mary Ann", and "$5" "twenty-five euros".
 
 A null text has no words, and a text or item with fewer words than a window matches nothing. Texts of any length are
 read whole. Repeated rows get the same result each, and null ids are ids like any other; items under one id count as
@@ -13,16 +16,18 @@ one. An empty corpus gives no rows, and an empty benchmark leaves every document
 
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import RollingHash, bounds_of, stretches
+from duebook.llm.arrays import RollingHash, bounds_of, changes, owners_of, stretches
 from duebook.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_findings
 from duebook.llm.words import CAPITAL, DIGIT, Characters, Words
-from duebook.llm.workers import Columns, map_texts
+from duebook.llm.workers import Columns, map_partitions, text_chunks
 from duebook.sinks.scratch import stage
 
 # Words that stand for a number.
@@ -36,9 +41,16 @@ UNIT_WORDS = """millimeter millimetre centimeter centimetre meter metre kilomete
 # Their symbols, and units without a regular plural.
 UNIT_SYMBOLS = """mm cm m km ft yd mi mg g kg oz lb lbs ml l sec min h hr hrs mph kph usd eur gbp kw kwh
     inch inches foot feet yen percent celsius fahrenheit""".split()
+# Words that often open a sentence. Their capital doesn't make them part of a name that follows.
+OPENING_WORDS = """a after also an and as at because before but by can did does each every for from given how if in is
+    last later next now on since so suppose the then today what when where which while who why will with
+    yesterday""".split()
 
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
-_WINDOWS = f"{KEY_SCHEMA}, doc_id long, shape long, position int, length int, start int, end int, slots array<long>"
+_WINDOWS = (
+    f"{KEY_SCHEMA}, doc_id long, by_phrase boolean, shape long, position int, length int, start int, end int, "
+    "slots array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -65,7 +77,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Returns ``doc_id``, ``item_id``, the stretch's ``start`` and exclusive ``end`` in code points, ``n_words``, the
     ``coverage`` of the item, the ``consistency`` of the slots and ``n_changed``, the values that were replaced.
-    Clean documents give no rows, and repeated rows are listed once. Other columns are ignored.
+    Overlapping stretches from one item are one row, with the figures of the longest; if that was found by phrases,
+    a slot counts as one word. Clean documents give no rows, and repeated rows are listed once. Other columns are
+    ignored.
     """
     return _leaks(docs, benchmark, matching).drop(*KEY)
 
@@ -77,9 +91,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
-    known = stage(map_texts(items, lambda *chunk: _windows(*chunk, matching), _WINDOWS))
+    known = stage(_windows_of(items, matching))
     sieve = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(known.select("shape"), matching.filter_bits))
-    suspects = map_texts(keyed_texts(docs), lambda *chunk: _windows(*chunk, matching, sieve.value), _WINDOWS)
+    suspects = _windows_of(keyed_texts(docs), matching, sieve)
 
     position, width = F.col("position"), matching.window_words
     hits = suspects.join(known.select("shape", F.struct("*").alias("item")), "shape").select(
@@ -87,13 +101,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         "doc_id",
         F.col("item.doc_id").alias("item_id"),
         F.col("item.length").alias("item_words"),
+        "by_phrase",
         (position - F.col("item.position")).alias("shift"),
         "position",
         "start",
         "end",
         F.arrays_zip(F.col("item.slots").alias("was"), F.col("slots").alias("now")).alias("pairs"),
     )
-    line = (*KEY, "doc_id", "item_id", "item_words", "shift")
+    line = (*KEY, "doc_id", "item_id", "item_words", "by_phrase", "shift")
     # A line has at most two hits for each word of the item, once those of repeated rows are folded.
     fresh = F.least(position - F.lag(position).over(Window.partitionBy(*line).orderBy(position)), F.lit(width))
     found = (
@@ -109,13 +124,25 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         .where(F.col("n_words") >= F.least(F.lit(matching.min_words), "item_words"))
     )
     pairs = F.col("pairs")
-    return found.select(
+    judged = found.select(
         *KEY,
         *("doc_id", "item_id", "start", "end", "n_words"),
         (F.col("n_words") / F.col("item_words")).alias("coverage"),
         _consistency(pairs).alias("consistency"),
         F.size(F.filter(pairs, lambda pair: pair.was != pair.now)).cast("long").alias("n_changed"),
-    ).where(F.col("consistency") >= matching.min_consistency)
+    )
+    return _merged(judged.where(F.col("consistency") >= matching.min_consistency))
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """One row for the stretches from an item that overlap, such as those that both readings of a copy give."""
+    pair = (*KEY, "doc_id", "item_id")
+    by_start = Window.partitionBy(*pair).orderBy("start")
+    reached = F.max("end").over(by_start.rangeBetween(Window.unboundedPreceding, -1))
+    opened = found.withColumn("opening", F.when(F.col("start") >= F.coalesce(reached, F.lit(0)), F.col("start")))
+    passages = opened.withColumn("start", F.max("opening").over(by_start)).groupBy(*pair, "start")
+    longest = F.max(F.struct("n_words", "coverage", "consistency", "n_changed"))
+    return passages.agg(F.max("end").alias("end"), longest.alias("longest")).select(*pair, "start", "end", "longest.*")
 
 
 def _consistency(pairs: Column) -> Column:
@@ -156,22 +183,61 @@ def _lexicon() -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], np.repeat([_NUMBER, _UNIT], [len(NUMBER_WORDS), len(units)])[order]
 
 
-def _slots(texts: list[str]) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, with 1,250.50 as one, the hash of each in lower case, and its placeholder if it is a slot."""
-    characters = Characters(texts)
-    inside, digit, middle = characters.kinds >= DIGIT, characters.kinds == DIGIT, characters.codes[1:-1]
-    inside[1:-1] |= digit[:-2] & digit[2:] & ((middle == ord(".")) | (middle == ord(",")))
-    words = Words(characters, *stretches(inside))
-    values, initial = words.hashes(characters.lower_case()), characters.kinds[words.starts]
-    hashes, placeholders = _lexicon()
-    entry = np.searchsorted(hashes[:-1], values)
-    tests = [initial == DIGIT, hashes[entry] == values, initial == CAPITAL]
-    return words, values, np.select(tests, [_NUMBER, placeholders[entry], _NAME], _LITERAL).astype(np.uint64)
+@cache
+def _openers() -> np.ndarray:
+    return Characters(OPENING_WORDS).words().hashes()
+
 
+class _Reading(NamedTuple):
+    """Some texts as words or phrases, with the hash of each in lower case and its placeholder if it is a slot."""
 
-def _windows(rows: pa.RecordBatch, texts: list[str], matching: Matching, sieve: BloomFilter | None = None) -> Columns:
+    words: Words
+    values: np.ndarray
+    placeholders: np.ndarray
+    by_phrase: bool = False
+
+    @classmethod
+    def of(cls, texts: list[str]) -> "_Reading":
+        """Word by word, with 1,250.50 as one word."""
+        characters = Characters(texts)
+        inside, digit, middle = characters.kinds >= DIGIT, characters.kinds == DIGIT, characters.codes[1:-1]
+        inside[1:-1] |= digit[:-2] & digit[2:] & ((middle == ord(".")) | (middle == ord(",")))
+        words = Words(characters, *stretches(inside))
+        values, initial = words.hashes(characters.lower_case()), characters.kinds[words.starts]
+        hashes, placeholders = _lexicon()
+        entry = np.searchsorted(hashes[:-1], values)
+        tests = [initial == DIGIT, hashes[entry] == values, initial == CAPITAL]
+        return cls(words, values, np.select(tests, [_NUMBER, placeholders[entry], _NAME], _LITERAL).astype(np.uint64))
+
+    def phrases(self) -> "_Reading":
+        """Names that are one character apart become one slot, and so do numbers and units, typed by the first."""
+        words, is_name = self.words, self.placeholders == _NAME
+        is_quantity = (self.placeholders != _LITERAL) & ~is_name
+        is_name[is_name] = ~np.isin(self.values[is_name], _openers())
+        alike = (is_name[1:] & is_name[:-1]) | (is_quantity[1:] & is_quantity[:-1])
+        begins = changes(owners_of(words.counts))
+        begins[1:] |= ~alike | (words.starts[1:] > words.stops[:-1] + 1)
+        edges = np.flatnonzero(np.append(begins, True))
+        first, stop = edges[:-1], edges[1:]
+        phrases = Words(words.characters, words.starts[first], words.stops[stop - 1])
+        return _Reading(phrases, RollingHash(self.values).between(first, stop), self.placeholders[first], True)
+
+
+def _windows_of(texts: DataFrame, matching: Matching, sieve: Broadcast | None = None) -> DataFrame:
+    """The windows of both readings; given a broadcast :class:`BloomFilter`, only those that it may hold."""
+
+    def work(batches):
+        for rows, chunk in text_chunks(batches):
+            by_word = _Reading.of(chunk)
+            for reading in (by_word, by_word.phrases()):
+                yield _windows(rows, reading, matching, sieve and sieve.value)
+
+    return map_partitions(texts, work, _WINDOWS)
+
+
+def _windows(rows: pa.RecordBatch, reading: _Reading, matching: Matching, sieve: BloomFilter | None) -> Columns:
     """The template windows with their slot values, and the plain windows where those differ from them."""
-    words, values, placeholders = _slots(texts)
+    words, values, placeholders, by_phrase = reading
     width, is_slot = matching.window_words, placeholders != _LITERAL
     text, first = words.windows(width)
     slots_before = bounds_of(is_slot)
@@ -189,6 +255,7 @@ def _windows(rows: pa.RecordBatch, texts: list[str], matching: Matching, sieve:
     slots = values.view(np.int64)[covered[filled]]
     return {
         **{name: rows[name].take(text) for name in (*KEY, "doc_id")},
+        "by_phrase": np.full(len(chosen), by_phrase),
         "shape": shapes[chosen],
         "position": first - words.bounds[text],
         "length": words.counts[text],

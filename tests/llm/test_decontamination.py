@@ -45,6 +45,26 @@ def test_copies_and_reparameterisations_are_found_and_lookalikes_are_not(spark,
     assert rows_of(leaks, "doc_id", "start", "end", "coverage")[0] == (1, 2, 1 + len(ITEM), 1.0)
 
 
+def test_values_may_have_more_or_fewer_words_than_the_items(spark, benchmark):
+    longer = {"a": "Mary Ann", "b": "Jean-Luc Martin", "x": "twenty-five", "y": "3 thousand", "u": "miles"}
+    texts = {
+        1: QUESTION.format(**longer),
+        2: QUESTION.replace(" {u}", "{u}").format(a="Ida", b="Tom", x=7, y=9, u="mi"),
+        3: QUESTION.replace("If {a}", "If Carl Otto").replace("for {b}", "for Dora Lee").format(**longer),
+    }
+    leaks = find_leaks(corpus(spark, texts.items()), benchmark)
+    assert rows_of(leaks, "doc_id", "start", "end", "coverage", "consistency", "n_changed") == [
+        (1, 0, len(texts[1]) - 1, 1.0, 1.0, 4),
+        (2, 0, len(texts[2]) - 1, 1.0, 1.0, 4),
+    ]
+
+
+def test_a_phrase_ends_with_its_text_and_each_copy_is_one_row(spark, benchmark):
+    docs = corpus(spark, [(1, "written by Mary"), (2, f"{ITEM} {ITEM}")]).coalesce(1).sortWithinPartitions("doc_id")
+    spans = rows_of(find_leaks(docs, benchmark), "doc_id", "start", "end")
+    assert spans == [(2, 0, len(ITEM) - 1), (2, len(ITEM) + 1, 2 * len(ITEM))]
+
+
 def test_odd_rows_and_clashing_columns(spark, benchmark):
     long_leak = " ".join([*prose(Random(1), 80_000), ITEM])
     docs = with_clashes(corpus(spark, [*odd_rows(), (9007, ITEM), (None, ITEM), (1, long_leak), (1, long_leak)]))
