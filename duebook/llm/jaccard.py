@@ -34,17 +34,28 @@ _NODE_WEIGHT = 200
 
 
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tile_shingles: int = TILE_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """For each input row ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
     A component is everything reachable by links. Its id is its smallest ``doc_id``, null only if it has none, and
     its size counts rows. Other columns are ignored; the module says how odd rows are treated.
+
+    ``count_links`` adds ``n_links``, the other rows that a row is linked with, its copies included. Copies cost
+    nothing, but the work for a crowd of near copies then grows with the square of its size.
     """
-    members = _Search.over(docs, Shingling.of(shingle_words, threshold), tile_shingles).members()
+    search = _Search.over(docs, Shingling.of(shingle_words, threshold), tile_shingles)
+    members = search.members()
     names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size"))
     named = lookup(members, names, "component")
-    return named.select("doc_id", "n_shingles", "component_id", F.col("size").alias("component_size"))
+    columns = "doc_id", "n_shingles", "component_id", F.col("size").alias("component_size")
+    if count_links:
+        return lookup(named, search.link_counts(), "node").select(*columns, "n_links")
+    return named.select(*columns)
 
 
 def drop_near_duplicates(
@@ -70,8 +81,7 @@ def similar_pairs(
     """
     search = _Search.over(docs, Shingling.of(shingle_words, threshold), tile_shingles)
     names = search.rows.groupBy("node").agg(F.min("doc_id").alias("representative_id"))
-    links = search.links(search.open_cells(search.signatures.withColumn("component", F.col("node"))), spanning=False)
-    named = lookup(lookup(links.distinct(), names.toDF("node", "one"), "node"), names.toDF("other", "two"), "other")
+    named = lookup(lookup(search.all_links(), names.toDF("node", "one"), "node"), names.toDF("other", "two"), "other")
     ends = F.least("one", "two").alias("left_id"), F.array_sort(F.array("one", "two"))[1].alias("right_id")
     return named.select(*ends, "similarity"), lookup(search.rows, names, "node").select("doc_id", "representative_id")
 
@@ -121,6 +131,20 @@ class _Search:
         late = connected_components(self.links(cells, spanning=True).select("node", "other"))
         return stage(_relabelled(_relabelled(self.rows.withColumn("component", F.col("node")), early), late))
 
+    def all_links(self) -> DataFrame:
+        """Every link once, as ``node``, ``other`` and ``similarity``."""
+        cells = self.open_cells(self.signatures.withColumn("component", F.col("node")))
+        return self.links(cells, spanning=False).distinct()
+
+    def link_counts(self) -> DataFrame:
+        """For each ``node``, the ``n_links`` of any of its rows: its other rows and those of the linked nodes."""
+        sizes = self.rows.groupBy("node").agg(F.count("*").alias("n_links"))
+        backwards = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+        ends = self.all_links().select(F.inline(F.array(F.struct("node", "other"), backwards)))
+        partners = lookup(ends, sizes.withColumnRenamed("node", "other"), "other").drop("other")
+        copies = sizes.withColumn("n_links", F.col("n_links") - 1)
+        return copies.unionByName(partners).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
     def _likely_cells(self) -> DataFrame:
         """Two cells for each node, with others whose signatures have the same first holder.
 

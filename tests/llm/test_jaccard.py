@@ -71,6 +71,15 @@ def test_pairs_hold_every_link_between_different_sets(spark):
     assert rows_of(members) == sorted((doc_id, first.get(own, doc_id)) for doc_id, own in sets.items())
 
 
+def test_link_counts_agree_with_all_pairs_of_rows(spark):
+    rows = families(2) + odd_rows()
+    links = all_links({number: shingles(text, 3) for number, (_, text) in enumerate(rows)}, 80)
+    counts = Counter(end for ends in links for end in ends)
+    found = similarity_classes(with_clashes(corpus(spark, rows)), 3, 0.8, tile_shingles=4000, count_links=True)
+    expected = Counter((doc_id, counts[number]) for number, (doc_id, _) in enumerate(rows))
+    assert Counter(rows_of(found, "doc_id", "n_links")) == expected
+
+
 def test_threshold_is_inclusive(spark):
     words = [f"w{number}" for number in range(100)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:90])), (3, " ".join(words[11:]))]
