@@ -7,7 +7,7 @@ from duebook.functions import rules
 from duebook.functions.dates import DateField, period_start
 from duebook.functions.measures import total
 from duebook.operators.columns import computed_once
-from duebook.operators.joins import left_join_many, lookup, narrowed
+from duebook.operators.joins import join_spread, left_join_many, lookup, narrowed
 from duebook.settings import Settings
 
 _DATE_SOURCES = {"issue_date": "issued", "sent_date": "sent", "paid_date": "paid"}
@@ -20,7 +20,7 @@ def with_payer(invoices: DataFrame, payers: DataFrame, how: str = "inner") -> Da
 
 def with_each_service_row(invoices: DataFrame, services: DataFrame) -> DataFrame:
     """Add the client's names, once for each row of the service. Invoices of an unknown service drop."""
-    return invoices.join(services.select("service_id", "first_name", "surname"), "service_id")
+    return join_spread(invoices, services.select("service_id", "first_name", "surname"), "service_id", spread_by="id")
 
 
 def with_each_tag_row(invoices: DataFrame, tags: DataFrame) -> DataFrame:

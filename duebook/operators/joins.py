@@ -2,15 +2,23 @@
 
 Nothing here is hinted: Spark broadcasts a side only after checking its size, and otherwise shuffles
 both and splits a hot partition over many tasks. It splits only joins of a certain shape, and these
-functions give a join that shape.
+functions give a join that shape. It also goes by compressed bytes, which understate a key whose rows are much
+alike, so the joins that multiply rows count their hot keys and salt them.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A hot key's rows are divided into pieces of about this many.
+PIECE_ROWS = 1_000_000
+# Only so many of the largest keys are salted. The others are joined as usual.
+MAX_SALTED_KEYS = 100
+
+_SAMPLED_PER_PIECE = 100
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's limit for a broadcast."""
@@ -44,20 +52,48 @@ def with_match_flag(rows: DataFrame, table: DataFrame, on: str, name: str) -> Da
     return lookup(rows, keys, on, "left").withColumn(name, F.col(name).isNotNull())
 
 
+def hot_keys(rows: DataFrame, on: str) -> dict[object, int]:
+    """The keys that have too many rows for one task, by a sample of that column, with the pieces that each needs."""
+    if rows.isStreaming:
+        return {}
+    sampled = rows.select(on).dropna().sample(min(1.0, _SAMPLED_PER_PIECE / PIECE_ROWS), seed=0)
+    pieces = sampled.groupBy(on).agg(F.ceil(F.count("*") / _SAMPLED_PER_PIECE).alias("_pieces"))
+    return dict(pieces.where("_pieces > 1").orderBy(F.desc("_pieces"), on).take(MAX_SALTED_KEYS))
+
+
+def _salted_join(many: DataFrame, few: DataFrame, on: str, hot: Mapping[object, int], spread: Column) -> DataFrame:
+    """An inner join that deals a hot key's rows in ``many`` to pieces, and repeats its rows in ``few`` for each."""
+    of_key = F.create_map(*(F.lit(value) for entry in hot.items() for value in entry))[F.col(on)]
+    pieces = F.when(F.col(on).isin(*hot), of_key).otherwise(1).cast("long")
+    dealt = many.withColumn("_salt", F.pmod(spread, pieces))
+    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(repeated, [on, "_salt"]).drop("_salt")
+
+
+def join_spread(rows: DataFrame, table: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """An inner join in which one key may have a large share of the rows, which then differ in ``spread_by``."""
+    hot = {} if fits_broadcast(table) else hot_keys(rows, on)
+    return _salted_join(rows, table, on, hot, F.xxhash64(spread_by)) if hot else rows.join(table, on)
+
+
 def left_join_many(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
     """A left join in which one row may have a large share of all the matches.
 
     Spark can split only the left side of a left join, but either side of an inner join. So unless the
     matches are few enough to broadcast, the matched rows come from an inner join and the others from a check
     against the distinct keys. Both compare null-safely, which keeps their left sides identical and lets them
-    share one scan and one shuffle.
+    share one scan and one shuffle, unless a key has to be salted. Its matches may all be equal, so they are dealt by
+    the partition that they come from, which is the same when a lost task is run again.
     """
     if fits_broadcast(matches):
         return rows.join(matches, on, "left")
-    matches = matches.where(F.col(on).isNotNull()).withColumnRenamed(on, "_matched")
-    same_key = F.col(on).eqNullSafe(F.col("_matched"))
-    matched = rows.join(matches, same_key)
-    unmatched = rows.join(matches.select("_matched").distinct(), same_key, "left").where(F.col("_matched").isNull())
+    keyed = matches.where(F.col(on).isNotNull()).withColumnRenamed(on, "_matched")
+    same_key, hot = F.col(on).eqNullSafe(F.col("_matched")), hot_keys(matches, on)
+    matched = rows.join(keyed, same_key)
+    if hot:
+        salted = _salted_join(matches, rows, on, hot, F.spark_partition_id())
+        matched = salted.select(*matched.drop("_matched").columns)
+    unmatched = rows.join(keyed.select("_matched").distinct(), same_key, "left").where(F.col("_matched").isNull())
     return matched.unionByName(unmatched, allowMissingColumns=True).drop("_matched")
 
 

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook import STANDARD, Views
-from duebook.operators.invoices import with_each_tag_row, with_service
+from duebook.operators import joins
+from duebook.operators.invoices import with_each_service_row, with_each_tag_row, with_service
 from duebook.operators.joins import narrowed
 from duebook.plans import payments, receivables, staffing, steps, weekly
 from duebook.plans.weekly.run import listed_lines
 from duebook.sinks.folders import Folder
-from tests.support.compare import assert_as_defined, rows_of
+from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 
 # Sizes at which a few thousand rows count as too large to broadcast and as worth splitting.
 AS_IF_LARGE = {
@@ -112,3 +113,35 @@ def test_invoice_with_most_of_the_tags_is_split_over_tasks(spark, configure, pla
     joined = with_each_tag_row(spark.range(40_000), hot_rows(spark, "id"))
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+def rows_of_largest_task(rows) -> int:
+    return rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
+def test_hot_keys_are_salted_by_their_rows_without_adaptive_execution(spark, configure, monkeypatch):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "PIECE_ROWS", 1000)
+    numbers = spark.range(40_000, numPartitions=16)
+    key = F.when(F.col("id") % 2 == 0, 1).when(F.col("id") % 7 > 0, F.col("id"))
+    invoices = numbers.withColumn("service_id", key)
+    services = numbers.union(spark.range(2)).selectExpr("id AS service_id", "'Ana' AS first_name", "'Paz' AS surname")
+    tags = numbers.select(key.alias("id"), F.lit("igual").alias("tag"))
+    for salted, plain in [
+        (with_each_service_row(invoices, services), invoices.join(services, "service_id")),
+        (with_each_tag_row(invoices, tags), invoices.join(tags, "id", "left")),
+    ]:
+        assert_same_rows(salted, plain)
+        assert 3 * rows_of_largest_task(salted) < rows_of_largest_task(plain)
+
+
+@pytest.mark.parametrize("job", [weekly.overdue_invoices, weekly.collected_on_time])
+def test_salting_changes_no_line_and_lets_years_reach_the_scan(spark, awkward, configure, monkeypatch, plan_of, job):
+    configure(AS_IF_LARGE)
+    monkeypatch.setattr(joins, "PIECE_ROWS", 1)
+    monkeypatch.setattr(joins, "_SAMPLED_PER_PIECE", 1)
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 10)
+    result = job(spark, awkward)
+    plan = plan_of(result)
+    assert "_salt" in plan and "SPARK_PARTITION_ID" in plan and "StringStartsWith(cbtefch,2025-)" in plan
+    assert_as_defined(job, result, awkward)
