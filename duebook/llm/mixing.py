@@ -156,36 +156,42 @@ def deal_blocks(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """For sources ``(number, quota)``, the ``shard`` of every ``block``. Shards differ by at most one block."""
     blocks = sources.agg(F.sum("quota")).first()[0] or 0
     shards = max(-(-blocks * recipe.block_words // recipe.shard_words), 1)
-    quotas = F.sort_array(F.collect_list(F.struct("number", "quota")))["quota"]
-    nodes = sources.agg(quotas.alias("counts")).select(
-        F.lit(0).cast("long").alias("shard"),
-        F.lit(shards).cast("long").alias("shards"),
-        F.transform("counts", lambda count: count * 0).alias("firsts"),
-        "counts",
-    )
+    zero = F.lit(0).cast("long")
+    quotas = F.sort_array(F.collect_list(_share(F.col("number"), zero, F.col("quota"))))
+    nodes = sources.agg(zero.alias("shard"), (zero + shards).alias("shards"), quotas.alias("shares"))
     for level in range(1, (shards - 1).bit_length() + 1):
         nodes = _split(nodes, *divmod(blocks, shards), recipe.seed)
         if level % _LEVELS_PER_STEP == 0:
             nodes = stage(nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "shard"))
 
-    leaves = nodes.select("shard", F.posexplode(F.arrays_zip("firsts", "counts")).alias("number", "share"))
-    first, count = F.col("share.firsts"), F.col("share.counts")
-    slots = leaves.where(count > 0).join(sources.select("number", "quota"), "number")
+    first, count = F.col("first"), F.col("count")
+    leaves = nodes.select("shard", F.inline("shares")).where(count > 0)
+    slots = leaves.join(sources.select("number", "quota"), "number")
     turn = F.pmod(F.xxhash64(F.lit(recipe.seed), "number"), "quota")
     block = (F.col("slot").cast("decimal(18,0)") * _PRIME + turn) % F.col("quota")
     dealt = slots.withColumn("slot", F.explode(F.sequence(first, first + count - 1)))
     return dealt.select("number", block.cast("long").alias("block"), "shard")
 
 
+def _share(number: Column, first: Column, count: Column) -> Column:
+    """A node's ``count`` slots of one source, from the ``first`` on."""
+    return F.struct(number.alias("number"), first.alias("first"), count.alias("count"))
+
+
 def _split(nodes: DataFrame, per_shard: int, left_over: int, seed: int) -> DataFrame:
-    """Halve each node's run of ``shards``. A node holds ``counts`` slots of each source, from ``firsts`` on."""
-    shard, shards, firsts, counts, drawn = map(F.col, ("shard", "shards", "firsts", "counts", "drawn"))
+    """Halve each node's run of ``shards``. Empty ``shares`` go, so a node never lists more sources than blocks."""
+    shard, shards, shares = map(F.col, nodes.columns)
     half = _quotient(shards + 1, F.lit(2))
     capacity = half * per_shard + F.least(F.greatest(left_over - shard, F.lit(0)), half)
-    draw = multivariate_hypergeometric(counts, capacity, F.xxhash64(F.lit(seed), shard, shards))
-    after, rest = F.zip_with(firsts, drawn, lambda a, b: a + b), F.zip_with(counts, drawn, lambda a, b: a - b)
-    halves = ((shard, half, firsts, drawn), (shard + half, shards - half, after, rest))
-    children = F.array(*(F.struct(*(part.alias(name) for part, name in zip(own, nodes.columns))) for own in halves))
+    draw = multivariate_hypergeometric(shares["count"], capacity, F.xxhash64(F.lit(seed), shard, shards))
+    left = F.zip_with(shares, "drawn", lambda own, drawn: _share(own.number, own.first, drawn))
+    right = F.zip_with(shares, "drawn", lambda own, drawn: _share(own.number, own.first + drawn, own.count - drawn))
+
+    def child(start: Column, width: Column, own: Column) -> Column:
+        filled = F.filter(own, lambda share: share.count > 0)
+        return F.struct(start.alias("shard"), width.alias("shards"), filled.alias("shares"))
+
+    children = F.array(child(shard, half, left), child(shard + half, shards - half, right))
     return computed_once(nodes, {"drawn": draw}).select(F.inline(children)).where(shards > 0)
 
 

@@ -107,6 +107,14 @@ def test_tree_deals_every_block_once_and_evenly(spark):
     assert set(per_shard) == set(range(295)) and set(per_shard.values()) == {22, 23}
 
 
+def test_many_small_sources_are_spread_as_by_a_uniform_shuffle(spark):
+    sources = spark.range(1001).selectExpr("CAST(id AS int) AS number", "IF(id = 500, 1000L, 1L) AS quota")
+    dealt = deal_blocks(sources, Recipe(block_words=1, shard_words=20)).collect()
+    assert len({row[:2] for row in dealt}) == len(dealt) == 2000
+    of_largest = Counter(row.shard for row in dealt if row.number == 500)
+    assert sum((of_largest[shard] - 10) ** 2 for shard in range(100)) / 100 == pytest.approx(5, rel=0.45)
+
+
 def test_draws_follow_the_multivariate_hypergeometric_law(spark):
     counts, drawn, trials = [5, 0, 3, 4], 5, 20_000
     draw = multivariate_hypergeometric(F.lit(counts).cast("array<long>"), F.lit(drawn), F.col("id"))
