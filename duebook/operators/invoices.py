@@ -7,10 +7,11 @@ from duebook.functions import rules
 from duebook.functions.dates import DateField, period_start
 from duebook.functions.measures import total
 from duebook.operators.columns import computed_once
-from duebook.operators.joins import join_spread, left_join_many, lookup, narrowed
+from duebook.operators.joins import fits_broadcast, hot_keys, join_both, join_spread, left_join_many, lookup, narrowed
 from duebook.settings import Settings
 
 _DATE_SOURCES = {"issue_date": "issued", "sent_date": "sent", "paid_date": "paid"}
+_CLIENT_NAMES = ("service_id", "first_name", "surname")
 
 
 def with_payer(invoices: DataFrame, payers: DataFrame, how: str = "inner") -> DataFrame:
@@ -18,9 +19,9 @@ def with_payer(invoices: DataFrame, payers: DataFrame, how: str = "inner") -> Da
     return invoices.join(payers, "os_id", how)
 
 
-def with_each_service_row(invoices: DataFrame, services: DataFrame) -> DataFrame:
+def with_each_service_row(invoices: DataFrame, services: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the client's names, once for each row of the service. Invoices of an unknown service drop."""
-    return join_spread(invoices, services.select("service_id", "first_name", "surname"), "service_id", spread_by="id")
+    return join_spread(invoices, services.select(*_CLIENT_NAMES), "service_id", spread_by="id", keys_from=keys_from)
 
 
 def with_each_tag_row(invoices: DataFrame, tags: DataFrame) -> DataFrame:
@@ -31,9 +32,15 @@ def with_each_tag_row(invoices: DataFrame, tags: DataFrame) -> DataFrame:
 def invoice_lines(invoices: DataFrame, payers: DataFrame, services: DataFrame, tags: DataFrame) -> DataFrame:
     """The rows that the weekly reports list. Each carries its invoice's whole amount, so don't sum them.
 
-    Tags multiply rows and are joined last. Filters that are applied to the result reach the invoice scan.
+    The names of clients and payers widen every row, so they are joined last, the few payers at the very end.
+    Tags follow the services only if they need no shuffle, or if one invoice has so many that its lines would meet
+    again in one task. Filters that are applied to the result reach the invoice scan.
     """
-    return with_each_tag_row(with_each_service_row(with_payer(invoices, payers), services), tags)
+    if fits_broadcast(tags) or hot_keys(tags, "id"):
+        lines = with_each_tag_row(with_each_service_row(invoices, services), tags)
+    else:
+        lines = with_each_service_row(with_each_tag_row(invoices, tags), services, keys_from=invoices)
+    return with_payer(lines, payers)
 
 
 def lines_of_few(invoices: DataFrame, payers: DataFrame, services: DataFrame, tags: DataFrame) -> DataFrame:
@@ -41,6 +48,18 @@ def lines_of_few(invoices: DataFrame, payers: DataFrame, services: DataFrame, ta
     return invoice_lines(invoices, payers, narrowed(services, invoices, "service_id"), narrowed(tags, invoices, "id"))
 
 
+def lines_of_many(
+    invoices: DataFrame, payers: DataFrame, services: DataFrame, tags: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """The same lines with one shuffle of the invoices where there would be two. Filter the invoices, not the result.
+
+    Hot services are looked for in ``keys_from``, if given. The unfiltered view is quicker to sample.
+    """
+    if fits_broadcast(services) or fits_broadcast(tags) or hot_keys(tags, "id"):
+        return invoice_lines(invoices, payers, services, tags)
+    return with_payer(join_both(invoices, services.select(*_CLIENT_NAMES), "service_id", tags, "id", keys_from), payers)
+
+
 def with_service(rows: DataFrame, services: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:
     """Add some columns of the row's service. Repeated service rows multiply nothing."""
     return lookup(rows, services.select("service_id", *columns).distinct(), "service_id", how)

@@ -9,7 +9,7 @@ alike, so the joins that multiply rows count their hot keys and salt them.
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A hot key's rows are divided into pieces of about this many.
@@ -67,13 +67,18 @@ def _salted_join(many: DataFrame, few: DataFrame, on: str, hot: Mapping[object,
     pieces = F.when(F.col(on).isin(*hot), of_key).otherwise(1).cast("long")
     dealt = many.withColumn("_salt", F.pmod(spread, pieces))
     repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(repeated, [on, "_salt"]).drop("_salt")
+    return dealt.join(repeated, [on, "_salt"])
 
 
-def join_spread(rows: DataFrame, table: DataFrame, on: str, spread_by: str) -> DataFrame:
-    """An inner join in which one key may have a large share of the rows, which then differ in ``spread_by``."""
-    hot = {} if fits_broadcast(table) else hot_keys(rows, on)
-    return _salted_join(rows, table, on, hot, F.xxhash64(spread_by)) if hot else rows.join(table, on)
+def join_spread(
+    rows: DataFrame, table: DataFrame, on: str, spread_by: str, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """An inner join in which one key may have a large share of the rows, which then differ in ``spread_by``.
+
+    Hot keys are looked for in ``keys_from``, if given, so that rows which come out of a join are not made twice.
+    """
+    hot = {} if fits_broadcast(table) else hot_keys(rows if keys_from is None else keys_from, on)
+    return _salted_join(rows, table, on, hot, F.xxhash64(spread_by)).drop("_salt") if hot else rows.join(table, on)
 
 
 def left_join_many(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
@@ -97,6 +102,26 @@ def left_join_many(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
     return matched.unionByName(unmatched, allowMissingColumns=True).drop("_matched")
 
 
+def join_both(
+    rows: DataFrame, table: DataFrame, on: str, matches: DataFrame, by: str, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """``rows.join(table, on).join(matches, by, "left")`` with one shuffle of the rows, for when they are wide.
+
+    Only the rows' keys meet the matches. Each list of matches then travels with the rows through the join with the
+    table, and so arrives in the task that holds its row. No ``by`` may have more matches than one list can hold.
+    A hot ``on`` is salted as in :func:`join_spread`.
+    """
+    match = F.struct(*matches.drop(by).columns)
+    lists = matches.repartition(by).groupBy(by).agg(F.collect_list(match).alias("_list"))
+    together = rows.unionByName(rows.select(by, on).join(lists, by), allowMissingColumns=True)
+    if hot := hot_keys(rows if keys_from is None else keys_from, on):
+        joined, same_row = _salted_join(together, table, on, hot, F.xxhash64(by)), Window.partitionBy(on, "_salt", by)
+    else:
+        joined, same_row = together.join(table, on), Window.partitionBy(on, by)
+    found = joined.withColumn("_found", F.first("_list", ignorenulls=True).over(same_row))
+    return found.where(F.col("_list").isNull()).select("*", F.inline_outer("_found")).drop("_list", "_found", "_salt")
+
+
 def narrowed(table: DataFrame, rows: DataFrame, on: str) -> DataFrame:
     """The table for a join with ``rows``. If it is large and their keys are few, only their part of it."""
     keys = rows.select(on)

@@ -1,6 +1,7 @@
 """The weekly run: build the reports from one join, decide whether to publish, and publish."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
@@ -13,7 +14,7 @@ from duebook.functions.dates import DateField
 from duebook.functions.measures import first_that_fits
 from duebook.operators import reports, staffing
 from duebook.operators.columns import computed_once, literal_rows
-from duebook.operators.invoices import invoice_lines, with_age
+from duebook.operators.invoices import invoice_lines, lines_of_many, with_age
 from duebook.plans.weekly.reports import rejects_folder
 from duebook.plans.weekly.snapshot import extract_views
 from duebook.session import at_once
@@ -38,6 +39,9 @@ MANIFEST_COUNTS = {
     UNSTAFFED.name: "unstaffed",
 }
 
+# Numbers, then texts that repeat, then free ones: rows in this order compress better in a shuffle.
+_CARRIED = ("id", "service_id", "os_id", "amount", "status", "period", "issued", "sent", "paid", "invoice_no", "notes")
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -95,9 +99,10 @@ class WeeklyRun:
     @classmethod
     def compute(cls, views: Views, settings: Settings) -> "WeeklyRun":
         """Join the views once and stage the lines by kind. Counts read one flag, and a report only its own kinds."""
+        lines_of = partial(lines_of_many, keys_from=views.invoices)
         lines, unstaffed = at_once(
             views.spark,
-            lambda: stage(listed_lines(views, settings), "kind"),
+            lambda: stage(listed_lines(views, settings, lines_of), "kind"),
             lambda: stage(staffing.unstaffed_rows(views.services, views.assignments, settings)),
         )
 
@@ -129,22 +134,22 @@ class WeeklyRun:
         log.info("Published %s: %s", draft.attempt.folder.path, self.manifest)
 
 
-def listed_lines(views: Views, settings: Settings) -> DataFrame:
+def listed_lines(views: Views, settings: Settings, lines_of: Callable[..., DataFrame] = invoice_lines) -> DataFrame:
     """The lines that a run counts or lists, each with its ``kind`` and whether it was issued ``in_years``.
 
-    Every rule is applied to the invoices, before tags multiply them.
+    Invoices are chosen before the joins. Ages and verdicts are worked out after them, so that no shuffle carries them.
     """
     invoices, pending = views.invoices, rules.is_pending(settings)
-    listed = with_age(invoices.where(pending | rules.is_collected_on_time(invoices, settings)), settings)
+    listed = invoices.where(pending | rules.is_collected_on_time(invoices, settings)).select(*_CARRIED)
+    lines = with_age(lines_of(listed, views.payers, views.services, views.tags), settings)
     kinds = {
         "collected": ~pending,
-        "overdue": rules.is_overdue_when_aged(listed, settings),
+        "overdue": rules.is_overdue_when_aged(lines, settings),
         "waiting": F.col("issue_date").isNotNull(),
         "rejected": DateField.of(invoices, "issued").present(),
     }
     verdicts = {"kind": first_that_fits(kinds, "undated"), "in_years": rules.issued_in_years(invoices, settings)}
-    lines = invoice_lines(computed_once(listed, verdicts), views.payers, views.services, views.tags)
-    return lines.drop("id", "os_id", "service_id")
+    return computed_once(lines, verdicts).drop("id", "os_id", "service_id")
 
 
 def count_run(spark: SparkSession, source: Source, settings: Settings = STANDARD) -> Manifest:

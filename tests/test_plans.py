@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from duebook import STANDARD, Views
 from duebook.operators import joins
-from duebook.operators.invoices import with_each_service_row, with_each_tag_row, with_service
+from duebook.operators.invoices import (
+    invoice_lines,
+    lines_of_many,
+    with_each_service_row,
+    with_each_tag_row,
+    with_service,
+)
 from duebook.operators.joins import narrowed
 from duebook.plans import payments, receivables, staffing, steps, weekly
 from duebook.plans.weekly.run import listed_lines
 from duebook.sinks.folders import Folder
+from duebook.sources.schemas import ALL_VIEWS, PAYERS
+from tests.support.books import invoice, service, tags_of
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 
 # Sizes at which a few thousand rows count as too large to broadcast and as worth splitting.
@@ -145,3 +153,61 @@ def test_salting_changes_no_line_and_lets_years_reach_the_scan(spark, awkward, c
     plan = plan_of(result)
     assert "_salt" in plan and "SPARK_PARTITION_ID" in plan and "StringStartsWith(cbtefch,2025-)" in plan
     assert_as_defined(job, result, awkward)
+
+
+@pytest.fixture
+def large_views(spark, awkward, configure) -> Views:
+    """The awkward books as if only their payers were few enough to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frames = {view.name: Views.from_folder(spark, awkward).raw(view) for view in ALL_VIEWS}
+    return Views.from_frames(spark, {**frames, PAYERS.name: F.broadcast(frames[PAYERS.name])})
+
+
+@pytest.fixture
+def stored_rows(monkeypatch) -> list:
+    """The rows of every table that is stored during the test, with the plans that made them."""
+    stored, store = [], Folder.store
+
+    def noting(folder, rows, *partition_by):
+        stored.append(rows)
+        return store(folder, rows, *partition_by)
+
+    monkeypatch.setattr(Folder, "store", noting)
+    return stored
+
+
+def shuffles_of(plan: str, *columns: str) -> list[int]:
+    """How many shuffles of a formatted plan carry each of the columns."""
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [sum(bool(re.search(rf"\b{column}#", carried)) for carried in shuffles) for column in columns]
+
+
+@pytest.mark.parametrize("drill", [weekly.weekly_run_restart])
+def test_each_run_shuffles_its_invoices_once(spark, awkward, large_views, plan_of, stored_rows, drill):
+    assert_as_defined(drill, drill(spark, large_views), awkward)
+    plans = [plan_of(rows) for rows in stored_rows if "kind" in rows.columns]
+    assert [shuffles_of(plan, "notes", "surname", "payer", "age_days") for plan in plans] == 3 * [[1, 1, 0, 0]]
+
+
+def test_report_shuffles_names_only_in_their_own_views(spark, large_views, plan_of):
+    assert shuffles_of(plan_of(weekly.pending_invoices(spark, large_views)), "surname", "payer") == [1, 1]
+
+
+@pytest.mark.parametrize("hot", [{}, {"service_id": {1: 3}}, {"id": {1: 3}}], ids=["even", "service", "invoice"])
+def test_lines_equal_plain_joins_with_repeated_and_null_keys(spark, books, configure, monkeypatch, hot):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for module in ("joins", "invoices"):
+        monkeypatch.setattr(f"duebook.operators.{module}.hot_keys", lambda rows, on: hot.get(on, {}))
+    keys = [(1, 1), (1, 1), (1, 2), (2, 1), (3, 2), (4, 9), (5, None), (None, 1), (None, 1), (6, 1)]
+    source = books(
+        invoices=[*(invoice(number, service_id=key) for number, key in keys), invoice(7, os_id=9)],
+        services=[service(1), service(1), service(2, surname=None), service(2), service(3)],
+        tags=[*tags_of(1, "a", "a", None), *tags_of(2, None), *tags_of(4, "b"), *tags_of(None, "c"), *tags_of(8, "d")],
+    )
+    views = Views.from_folder(spark, source)
+    names = views.services.select("service_id", "first_name", "surname")
+    plain = views.invoices.join(views.payers, "os_id").join(names, "service_id").join(views.tags, "id", "left")
+    for lines_of in (invoice_lines, lines_of_many):
+        lines = lines_of(views.invoices, views.payers, views.services, views.tags)
+        assert sorted(lines.columns) == sorted(plain.columns)
+        assert_same_rows(lines.select(*plain.columns), plain)
