@@ -32,9 +32,10 @@ def invoice_ledger(
         with_dates(views.table(view)).drop("issued", "sent", "paid").withColumn("source_view", F.lit(view.name))
         for view in (INVOICES, TYPED_INVOICES)
     )
-    invoices = with_payer(invoices, views.payers, "left")
+    # Names widen every row, so they are joined after the tags, and the few payers at the very end.
+    invoices = with_tag_list(invoices, views.tags)
     invoices = with_service(invoices, views.services, client_name(settings.null_name_text).alias("client"), how="left")
-    ledger = with_tag_list(invoices, views.tags).select(
+    ledger = with_payer(invoices, views.payers, "left").select(
         "source_view",
         "id",
         "invoice_no",

@@ -211,3 +211,10 @@ def test_lines_equal_plain_joins_with_repeated_and_null_keys(spark, books, confi
         lines = lines_of(views.invoices, views.payers, views.services, views.tags)
         assert sorted(lines.columns) == sorted(plain.columns)
         assert_same_rows(lines.select(*plain.columns), plain)
+
+
+def test_ledger_shuffles_no_names_with_its_invoices(spark, awkward, large_views, plan_of, stored_rows):
+    assert_as_defined(receivables.invoice_ledger, receivables.invoice_ledger(spark, large_views), awkward)
+    (ledger,) = stored_rows
+    of_invoices = re.findall(r"\) Exchange\nInput .*invoice_no#.*", plan_of(ledger))
+    assert of_invoices and not re.search("client#|payer#", " ".join(of_invoices))
