@@ -182,7 +182,7 @@ def shuffles_of(plan: str, *columns: str) -> list[int]:
     return [sum(bool(re.search(rf"\b{column}#", carried)) for carried in shuffles) for column in columns]
 
 
-@pytest.mark.parametrize("drill", [weekly.weekly_run_restart])
+@pytest.mark.parametrize("drill", [weekly.weekly_run_restart, weekly.weekly_run_same_day_rerun])
 def test_each_run_shuffles_its_invoices_once(spark, awkward, large_views, plan_of, stored_rows, drill):
     assert_as_defined(drill, drill(spark, large_views), awkward)
     plans = [plan_of(rows) for rows in stored_rows if "kind" in rows.columns]
@@ -190,7 +190,7 @@ def test_each_run_shuffles_its_invoices_once(spark, awkward, large_views, plan_o
 
 
 def test_report_shuffles_names_only_in_their_own_views(spark, large_views, plan_of):
-    assert shuffles_of(plan_of(weekly.pending_invoices(spark, large_views)), "surname", "payer") == [1, 1]
+    assert shuffles_of(plan_of(weekly.pending_invoices(spark, large_views)), "surname", "payer") == [1, 0]
 
 
 @pytest.mark.parametrize("hot", [{}, {"service_id": {1: 3}}, {"id": {1: 3}}], ids=["even", "service", "invoice"])
