@@ -61,12 +61,20 @@ def hot_keys(rows: DataFrame, on: str) -> dict[object, int]:
     return dict(pieces.where("_pieces > 1").orderBy(F.desc("_pieces"), on).take(MAX_SALTED_KEYS))
 
 
-def _salted_join(many: DataFrame, few: DataFrame, on: str, hot: Mapping[object, int], spread: Column) -> DataFrame:
-    """An inner join that deals a hot key's rows in ``many`` to pieces, and repeats its rows in ``few`` for each."""
+def _salted(
+    many: DataFrame, few: DataFrame, on: str, hot: Mapping[object, int], spread: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_salt`` that deals a hot key's rows in ``many`` to pieces, and repeat its rows in ``few`` for each."""
     of_key = F.create_map(*(F.lit(value) for entry in hot.items() for value in entry))[F.col(on)]
     pieces = F.when(F.col(on).isin(*hot), of_key).otherwise(1).cast("long")
     dealt = many.withColumn("_salt", F.pmod(spread, pieces))
     repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt, repeated
+
+
+def _salted_join(many: DataFrame, few: DataFrame, on: str, hot: Mapping[object, int], spread: Column) -> DataFrame:
+    """An inner join that takes each piece of a hot key on its own."""
+    dealt, repeated = _salted(many, few, on, hot, spread)
     return dealt.join(repeated, [on, "_salt"])
 
 
@@ -105,21 +113,22 @@ def left_join_many(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
 def join_both(
     rows: DataFrame, table: DataFrame, on: str, matches: DataFrame, by: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """``rows.join(table, on).join(matches, by, "left")`` with one shuffle of the rows, for when they are wide.
+    """``rows.join(table, on).join(matches, by, "left")`` with one shuffle and one sort of the rows, which are wide.
 
-    Only the rows' keys meet the matches. Each list of matches then travels with the rows through the join with the
-    table, and so arrives in the task that holds its row. No ``by`` may have more matches than one list can hold.
-    A hot ``on`` is salted as in :func:`join_spread`.
+    Only the rows' keys meet the matches. Each list of matches is then shuffled with the rows, and so arrives in the
+    task that holds its row. The sort that puts them side by side also serves the join with the table. No ``by`` may
+    have more matches than one list can hold. A hot ``on`` is salted as in :func:`join_spread`.
     """
     match = F.struct(*matches.drop(by).columns)
     lists = matches.repartition(by).groupBy(by).agg(F.collect_list(match).alias("_list"))
     together = rows.unionByName(rows.select(by, on).join(lists, by), allowMissingColumns=True)
+    keys = [on]
     if hot := hot_keys(rows if keys_from is None else keys_from, on):
-        joined, same_row = _salted_join(together, table, on, hot, F.xxhash64(by)), Window.partitionBy(on, "_salt", by)
-    else:
-        joined, same_row = together.join(table, on), Window.partitionBy(on, by)
-    found = joined.withColumn("_found", F.first("_list", ignorenulls=True).over(same_row))
-    return found.where(F.col("_list").isNull()).select("*", F.inline_outer("_found")).drop("_list", "_found", "_salt")
+        together, table = _salted(together, table, on, hot, F.xxhash64(by))
+        keys.append("_salt")
+    own_list = F.first("_list", ignorenulls=True).over(Window.partitionBy(*keys, by))
+    found = together.repartition(*keys).withColumn("_found", own_list).where(F.col("_list").isNull())
+    return found.join(table, keys).select("*", F.inline_outer("_found")).drop("_list", "_found", "_salt")
 
 
 def narrowed(table: DataFrame, rows: DataFrame, on: str) -> DataFrame:

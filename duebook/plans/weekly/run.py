@@ -98,11 +98,14 @@ class WeeklyRun:
 
     @classmethod
     def compute(cls, views: Views, settings: Settings) -> "WeeklyRun":
-        """Join the views once and stage the lines by kind. Counts read one flag, and a report only its own kinds."""
+        """Join the views once and stage the lines. Counts read only their flags, and each report picks its kinds.
+
+        The lines are stored as they come: a folder for each kind would take another sort of them all, which spills.
+        """
         lines_of = partial(lines_of_many, keys_from=views.invoices)
         lines, unstaffed = at_once(
             views.spark,
-            lambda: stage(listed_lines(views, settings, lines_of), "kind"),
+            lambda: stage(listed_lines(views, settings, lines_of)),
             lambda: stage(staffing.unstaffed_rows(views.services, views.assignments, settings)),
         )
 

@@ -16,7 +16,7 @@ from duebook.operators.invoices import (
 )
 from duebook.operators.joins import narrowed
 from duebook.plans import payments, receivables, staffing, steps, weekly
-from duebook.plans.weekly.run import listed_lines
+from duebook.plans.weekly.run import listed_lines, prepare_run
 from duebook.sinks.folders import Folder
 from duebook.sources.schemas import ALL_VIEWS, PAYERS
 from tests.support.books import invoice, service, tags_of
@@ -189,6 +189,18 @@ def test_each_run_shuffles_its_invoices_once(spark, awkward, large_views, plan_o
     assert [shuffles_of(plan, "notes", "surname", "payer", "age_days") for plan in plans] == 3 * [[1, 1, 0, 0]]
 
 
+@pytest.mark.parametrize("hot", [{}, {"service_id": {1: 3}}], ids=["even", "service"])
+def test_run_sorts_its_invoices_once(spark, awkward, large_views, monkeypatch, plan_of, stored_rows, hot):
+    monkeypatch.setattr(joins, "hot_keys", lambda rows, on: hot.get(on, {}))
+    pending = prepare_run(spark, large_views).reports["pending_invoices"]
+    assert_as_defined(weekly.pending_invoices, pending, awkward)
+    (plan,) = (plan_of(rows) for rows in stored_rows if "kind" in rows.columns)
+    assert shuffles_of(plan, "notes") == [1]
+    assert len(re.findall(r"\) Sort\nInput .*\bnotes#", plan)) == 1
+    # Writing into a folder for each value of a column sorts the rows by that column.
+    assert pending.inputFiles() and not any("/kind=" in path for path in pending.inputFiles())
+
+
 def test_report_shuffles_names_only_in_their_own_views(spark, large_views, plan_of):
     assert shuffles_of(plan_of(weekly.pending_invoices(spark, large_views)), "surname", "payer") == [1, 0]
 
